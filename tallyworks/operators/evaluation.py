@@ -1,0 +1,24 @@
+"""Measuring models."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.operators.ordering import slice_by_range, total_before
+
+
+def area_under_roc(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group, the number of ``rows`` and the exact ``auc``: the chance that a true row outscores a false one.
+
+    Ties count half, and null scores are the lowest. The area is null unless both labels occur.
+    """
+    levels = df.groupBy(*keys, score).agg(
+        F.count_if(F.col(label)).alias("_true"), F.count_if(~F.col(label)).alias("_false")
+    )
+    ranked = total_before(slice_by_range(levels, keys, [score]), [score], F.col("_false"), "_outscored")
+    wins = F.sum(F.col("_true") * (F.col("_outscored") + F.col("_false") / 2))
+    return ranked.groupBy(*keys).agg(
+        F.sum(F.col("_true") + F.col("_false")).alias("rows"),
+        F.try_divide(wins, F.sum("_true").cast("double") * F.sum("_false")).alias("auc"),
+    )
