@@ -13,6 +13,9 @@ DATE_TIME_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}
 # The month by which SQL databases compare and average calendar intervals.
 DAYS_PER_MONTH = 30
 
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
+
 
 def wall_clock(moment: datetime) -> Column:
     """A timestamp literal without a zone; ``lit`` would read the moment in the machine's zone."""
@@ -29,6 +32,12 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def seconds_begun(start: Column, end: Column) -> Column:
+    """Seconds from start to end with any fraction counted as one more, for exact tests against a limit."""
+    whole = elapsed_seconds(start, end)
+    return whole + (end - start > whole.cast("interval second")).cast("int")
+
+
 def month_of(moment: Column) -> Column:
     """The first day of the moment's month."""
     return F.trunc(moment.cast("date"), "month")

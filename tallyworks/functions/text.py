@@ -16,7 +16,9 @@ NOT_XML = r"[^\x09\x0A\x0D\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]+"
 
 def null_if_missing(text: Column) -> Column:
     """Null where the text is exactly one of ``MISSING_WORDS``; nothing is trimmed."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    # ``isin`` would generate code for every word, and over a wide table too much of it to be compiled.
+    words = F.split(F.lit(",".join(MISSING_WORDS)), ",")
+    return F.when((F.octet_length(text) > max(map(len, MISSING_WORDS))) | ~F.array_contains(words, text), text)
 
 
 def matches_wholly(text: Column, pattern: str) -> Column:

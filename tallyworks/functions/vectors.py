@@ -27,14 +27,14 @@ def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, difference), F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def exact_squared_distance(a: Column, b: Column, estimate: Column) -> Column:
-    """The squared distance of whole-number vectors as a decimal; null beyond 38 digits.
+def distance_order(a: Column, b: Column, squared: Column) -> list[Column]:
+    """Sort keys that order whole-number vectors exactly by distance, given their ``squared_distance``.
 
-    ``estimate`` is their ``squared_distance``. Decimal arithmetic is only paid for where that may be off.
+    Where doubles are exact the first key decides. Beyond that the sum is redone in decimals, and only beyond
+    their 38 digits does it come down to doubles again.
     """
-    whole = "decimal(38,0)"
     gaps = F.zip_with(a, b, lambda x, y: x.cast("decimal(20,0)") - y.cast("decimal(20,0)"))
-    summed = F.aggregate(
-        gaps, F.lit(0).cast(whole), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
-    return F.when(estimate < EXACT_IN_DOUBLE, estimate.cast("bigint").cast(whole)).otherwise(summed)
+    zero = F.lit(0).cast("decimal(38,0)")
+    exact = F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    needs_decimals = squared.between(float(EXACT_IN_DOUBLE), 9e37)
+    return [F.when(needs_decimals, float(EXACT_IN_DOUBLE)).otherwise(squared), F.when(needs_decimals, exact)]

@@ -1,9 +1,16 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
-Every node joins the neighbour with the least hash, and the graph is rebuilt on those leaders. Each step
-removes a fixed share of the nodes on average, so even a long chain takes only logarithmically many.
+In each step, every node is given the leader with the least hash among the nodes that some task sees it
+linked to, and the graph is rebuilt on the leaders. That removes at least a fixed share of the nodes on
+average, so even a long chain takes only logarithmically many steps, and most graphs take two or three.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,50 +18,88 @@ from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import skew_join
 from tallyworks.sources.folders import materialize
 
+# A task takes its edges in portions of about this many, which bounds its memory.
+EDGES_PER_PORTION = 1 << 20
+
+# The task functions travel with the job, so executors need NumPy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _least_linked(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For nodes numbered from 0, the least one that the edges lead to, by hooking and pointer jumping."""
+    least = np.arange(count)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := least[least], least):
+            least = jumped
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return least
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _offers(edges: pa.Table) -> pa.RecordBatch:
+    """Every node of some edges, with the node of least hash that those edges link it to."""
+    a, b, a_hash, b_hash = (column.to_numpy() for column in edges.columns)
+    # The hash of one 64-bit integer is one-to-one, so numbering the hashes numbers the nodes.
+    _, first, numbers = np.unique(np.concatenate([a_hash, b_hash]), return_index=True, return_inverse=True)
+    nodes = np.concatenate([a, b])[first]
+    return pa.record_batch({"node": nodes, "offer": nodes[_least_linked(*np.split(numbers, 2), len(nodes))]})
+
+
+def _elect(edges: DataFrame, step: int, portion: int) -> DataFrame:
+    """Each node's ``leader``: the best of the offers that tasks make it."""
+    hashed = edges.select("a", "b", F.xxhash64(F.lit(step), "a"), F.xxhash64(F.lit(step), "b"))
+    offers = hashed.mapInArrow(lambda batches: map(_offers, _portions(batches, portion)), "node BIGINT, offer BIGINT")
+    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("leader"))
+
 
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     links = edges.where(F.col("a") != F.col("b"))
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ends = F.least("a", "b").cast("bigint").alias("a"), F.greatest("a", "b").cast("bigint").alias("b")
+    return links.select(*ends).distinct()
 
 
-def _follow(df: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
+def _follow(df: DataFrame, column: str, leaders: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Replace a column of nodes by their leaders. A node without one stays."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    led = skew_join(df, lookup, [column], "left", spread_by=[spread_by])
+    led = skew_join(df, lookup, [column], "left", skewed_like=stored)
     return led.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _elect(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's ``leader``: the one with the least hash among itself and its neighbours."""
-    a_first = F.xxhash64(F.lit(step), "a") <= F.xxhash64(F.lit(step), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("leader"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``, named by its least node, and that component's ``size``.
+def connected_components(nodes: DataFrame, edges: DataFrame, portion: int = EDGES_PER_PORTION) -> DataFrame:
+    """Give each whole-number ``node`` its ``component``, named by its least node, and that one's ``size``.
 
     Edges have the columns ``a`` and ``b``.
     """
-    edges, steps = materialize(_simple(edges)), []
+    steps = [nodes.select("node", F.col("node").alias("leader"))]
+    edges = materialize(_simple(edges))
     while not edges.isEmpty():
-        leaders = materialize(_elect(edges, len(steps)))
-        edges = materialize(_simple(_follow(_follow(edges, "a", leaders, "b"), "b", leaders, "a")))
+        leaders = materialize(_elect(edges, len(steps), portion))
+        edges = materialize(_simple(_follow(_follow(edges, "a", leaders), "b", leaders, edges)))
         steps.append(leaders)
     # The chain of leaders is resolved from its small end, so that the whole of it costs linear work.
-    steps.insert(0, nodes.select("node", F.col("node").alias("leader")))
     roots = steps.pop()
     while steps:
-        roots = materialize(_follow(steps.pop(), "leader", roots, "node"))
+        roots = materialize(_follow(steps.pop(), "leader", roots))
     figures = {"component": F.min("node"), "size": F.count("*")}
     return with_group_figures(roots, ["leader"], figures, spread_by=["node"]).drop("leader")
 
 
 def linked_by_sharing(memberships: DataFrame, member: str, group: str) -> DataFrame:
-    """The connected components of members, where members of one group are linked.
+    """The connected components of members, where the members of one group are linked.
 
     Each member is tied to its group's least member only, which links the same members as all pairs would.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_join
+from tallyworks.sources.folders import materialize
 
 
 def with_group_figures(
@@ -45,13 +46,14 @@ def groups_with_distinct(df: DataFrame, keys: Sequence[str], column: str, count:
     return groups.where(F.col("_distinct") == count).drop("_distinct")
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the non-null values of several columns of one type in a single pass.
+def value_counts(df: DataFrame, columns: Sequence[str], ignore: Sequence = ()) -> DataFrame:
+    """Count the values of several columns of one type in a single pass, but for nulls and ignored ones.
 
     Gives ``column_name``, ``value``, ``count`` and the ``share`` within the column, most frequent first.
     """
-    values = df.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
-    counts = values.groupBy("column_name", "value").count()
+    values = df.unpivot([], list(columns), "column_name", "value")
+    counts = materialize(values.groupBy("column_name", "value").count())
+    counts = counts.where(F.col("value").isNotNull() & ~F.col("value").isin(*ignore))
     return (
         with_group_figures(counts, ["column_name"], {"total": F.sum("count")}, spread_by=["value"])
         .select("column_name", "value", "count", (F.col("count") / F.col("total")).alias("share"))

@@ -47,35 +47,53 @@ def _salted(
     return with_salt(split, F.pmod(identity, ways)), with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
+def equi_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    also: Column | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join on equal keys and keep the left ones. ``also`` is a further condition; ``null_safe`` matches nulls."""
+    twins = {key: f"_right_{key}" for key in keys}
+    equal = F.equal_null if null_safe else operator.eq
+    conditions = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
+    if also is not None:
+        conditions.append(also)
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+
+
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
-    also: Column | None = None,
-    null_safe: bool = False,
     spread_by: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
+    **matching,
 ) -> DataFrame:
     """Join facts, in which a key may be very frequent, to a lookup with few rows per key.
 
-    If either side is within the broadcast threshold this is a plain join. Beyond it, the facts of hot keys
-    are salted by the ``spread_by`` columns or, without any, by their input partition, which also parts
-    identical rows. ``skewed_like`` is a table to find hot keys in when the facts are costly to compute:
-    the one they were derived from. ``also`` is a further condition, and ``null_safe`` lets null keys match.
+    If either side is within the broadcast threshold this is a plain join. Spark overestimates joins and
+    aggregates by far, so a lookup that looks too large is stored to learn its true size. If it is too large
+    indeed, the facts of hot keys are salted by the ``spread_by`` columns or, without any, by their input
+    partition, which also parts identical rows.
+
+    ``skewed_like`` is the table to look for hot keys in when the facts are costly to compute: the one they
+    were derived from. Further options are those of ``equi_join``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how!r}")
     probed = facts if skewed_like is None else skewed_like
-    if not (is_small(probed) or is_small(lookup)):
-        facts, lookup = _salted(facts, lookup, hot_keys(probed, keys), keys, spread_by, "_salt")
-        keys = [*keys, "_salt"]
-    twins = {key: f"_lookup_{key}" for key in keys}
-    equal = F.equal_null if null_safe else operator.eq
-    conditions = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
-    joined = facts.join(lookup.withColumnsRenamed(twins), conditions if also is None else [*conditions, also], how)
-    return joined.drop("_salt", *twins.values())
+    if not is_small(probed) and not is_small(lookup):
+        lookup = materialize(lookup)
+        if not is_small(lookup):
+            facts, lookup = _salted(facts, lookup, hot_keys(probed, keys), keys, spread_by, "_salt")
+            keys = [*keys, "_salt"]
+    return equi_join(facts, lookup, keys, how, **matching).drop("_salt")
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Lloyd's k-means for many samples at once, each from its own starting centres.
 
-Rows are packed into blocks of bounded size. A sample of one block iterates inside its task, so millions of
-small samples cost a single pass. A larger sample iterates across the cluster: its blocks send per-centre
-sums, and only those are shuffled. As in any k-means, each task holds the centres of the sample it works on.
+Rows are packed into blocks of bounded size, and a sample is treated by what it takes up:
+
+* One block: it iterates inside its task, so millions of small samples cost a single pass.
+* Many blocks: they stay where they are and get the centres, and only per-centre sums are shuffled.
+* More centres than a block holds: rows and centres meet in a join, and neither is ever gathered.
 """
 
 import sys
@@ -11,13 +13,13 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tallyworks.functions.numbers import quotient
-from tallyworks.functions.vectors import difference
-from tallyworks.operators.joins import skew_join, with_match
+from tallyworks.functions.vectors import difference, squared_distance
+from tallyworks.operators.joins import grid_join, skew_join, with_match, without_match
 from tallyworks.sources.folders import materialize
 
 BLOCK_ROWS = 4096
@@ -32,11 +34,12 @@ _CELLS = 1 << 22
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _unpack(flat: np.ndarray, count: int, origin: np.ndarray) -> np.ndarray:
-    """Rows relative to the sample's origin, so that means of large values keep their fractions."""
-    rows = flat.reshape(count, -1)
-    rough = rows.astype(np.float64) - origin
-    return np.where(np.abs(rough) < 2**62, rows - origin, rough)
+def _unpack(block) -> tuple[np.ndarray, np.ndarray]:
+    """A block's points and centres. Both are relative to the origin, so means of large values keep fractions."""
+    rows = block.vals.reshape(len(block.rows), -1)
+    rough = rows.astype(np.float64) - block.origin
+    points = np.where(np.abs(rough) < 2**62, rows - block.origin, rough)
+    return points, block.centres.reshape(len(block.names), -1)
 
 
 def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -62,7 +65,7 @@ def _block_totals(blocks: pd.DataFrame) -> pd.DataFrame:
     """What each block adds to every coordinate of the centres."""
     totals = []
     for block in blocks.itertuples():
-        points, centres = _unpack(block.vals, len(block.rows), block.origin), block.centres.reshape(len(block.names), -1)
+        points, centres = _unpack(block)
         sums, counts = _totals(points, _assign(points, centres), len(centres))
         totals.append((sums.ravel(), counts.repeat(centres.shape[1])))
     return pd.DataFrame(totals, columns=["sums", "counts"])
@@ -73,7 +76,7 @@ def _finish_block(blocks: pd.DataFrame, iterations: pd.Series) -> pd.DataFrame:
     """Run the iterations that are left on each block alone, and assign its rows."""
     assigned = []
     for block, left in zip(blocks.itertuples(), iterations):
-        points, centres = _unpack(block.vals, len(block.rows), block.origin), block.centres.reshape(len(block.names), -1)
+        points, centres = _unpack(block)
         chosen = _assign(points, centres)
         for _ in range(left):
             sums, counts = _totals(points, chosen, len(centres))
@@ -85,42 +88,100 @@ def _finish_block(blocks: pd.DataFrame, iterations: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(assigned, columns=["centres", "distances"])
 
 
-_BLOCK_WITH_MODEL = ("rows", "vals", "names", "origin", "centres")
+def _block_with_model() -> Column:
+    return F.struct("rows", "vals", "names", "origin", "centres")
+
 
+def _in_order(position: str, value: str) -> Column:
+    """An aggregate that lists a bounded group's values by position."""
+    return F.sort_array(F.collect_list(F.struct(position, value)))
 
-def _starting_models(seeds: DataFrame) -> DataFrame:
+
+def _starting_models(seeds: DataFrame, sample: Sequence[str]) -> DataFrame:
     """Per sample, the centres' ``names`` and their flattened coordinates relative to the first, the ``origin``."""
-    gathered = seeds.groupBy("_sample").agg(F.sort_array(F.collect_list(F.struct("row_no", "vals"))).alias("seeds"))
     origin = F.col("seeds")[0].vals
     centres = F.flatten(F.transform("seeds", lambda seed: F.zip_with(seed.vals, origin, difference)))
-    return gathered.select("_sample", F.col("seeds.row_no").alias("names"), origin.alias("origin"), centres.alias("centres"))
+    return (
+        seeds.groupBy(*sample)
+        .agg(_in_order("row_no", "vals").alias("seeds"))
+        .select(*sample, F.col("seeds.row_no").alias("names"), origin.alias("origin"), centres.alias("centres"))
+    )
 
 
-def _move_centres(blocks: DataFrame, models: DataFrame) -> DataFrame:
+def _move_centres(blocks: DataFrame, models: DataFrame, sample: Sequence[str]) -> DataFrame:
     """One iteration across the cluster. ``moved`` tells whether it changed a model."""
-    totals = skew_join(blocks, models, ["_sample"], spread_by=["_block"]).select(
-        "_sample", _block_totals(F.struct(*_BLOCK_WITH_MODEL)).alias("totals")
-    )
+    met = skew_join(blocks, models, sample, spread_by=["_block"])
     means = (
-        totals.select("_sample", F.posexplode(F.arrays_zip("totals.sums", "totals.counts")).alias("slot", "part"))
-        .groupBy("_sample", "slot")
+        met.select(*sample, _block_totals(_block_with_model()).alias("totals"))
+        .select(*sample, F.posexplode(F.arrays_zip("totals.sums", "totals.counts")).alias("slot", "part"))
+        .groupBy(*sample, "slot")
         .agg(F.try_divide(F.sum("part.sums"), F.sum("part.counts")).alias("mean"))
-        .groupBy("_sample")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"].alias("means"))
+        .groupBy(*sample)
+        .agg(_in_order("slot", "mean")["mean"].alias("means"))
     )
-    moved = F.zip_with("means", "centres", lambda mean, old: F.coalesce(mean, old))
-    return models.join(means, "_sample").withColumns({"moved": moved != F.col("centres"), "centres": moved}).drop("means")
+    centres = F.zip_with("means", "centres", lambda mean, old: F.coalesce(mean, old))
+    changes = {"moved": centres != F.col("centres"), "centres": centres}
+    return models.join(means, list(sample)).withColumns(changes).drop("means")
 
 
-def _iterate_across_cluster(blocks: DataFrame, models: DataFrame, iterations: int) -> DataFrame:
-    blocks = materialize(with_match(blocks, models, ["_sample"]).repartition("_sample", "_block"))
+def _iterate_over_blocks(blocks: DataFrame, models: DataFrame, sample: Sequence[str], iterations: int) -> DataFrame:
+    blocks = materialize(with_match(blocks, models, sample).repartition(*sample, "_block"))
     for _ in range(iterations):
-        models = materialize(_move_centres(blocks, models))
+        models = materialize(_move_centres(blocks, models, sample))
         if models.where("moved").isEmpty():
             break
     return models.drop("moved")
 
 
+def _cluster_in_blocks(
+    rows: DataFrame, seeds: DataFrame, sample: Sequence[str], iterations: int, block_rows: int
+) -> DataFrame:
+    members = _in_order("row_no", "vals")
+    grouped = rows.groupBy(*sample, quotient(F.col("row_no"), block_rows).alias("_block"))
+    blocks = materialize(grouped.agg(members.row_no.alias("rows"), F.flatten(members.vals).alias("vals")))
+    is_spread = (F.count("*") > 1) & (F.col("_width") > 0)
+    spread = blocks.groupBy(*sample).agg(is_spread.alias("spread"))
+    models = materialize(_starting_models(seeds, sample).join(spread, list(sample)))
+    if not models.where("spread").isEmpty():
+        fitted = _iterate_over_blocks(blocks, models.where("spread"), sample, iterations)
+        models = models.where("not spread").unionByName(fitted)
+    finished = _finish_block(_block_with_model(), F.when(F.col("spread"), 0).otherwise(iterations))
+    triples = F.inline(F.arrays_zip("rows", "to.centres", "to.distances")).alias("row_no", "centre", "distance")
+    return skew_join(blocks, models, sample, spread_by=["_block"]).withColumn("to", finished).select(*sample, triples)
+
+
+def _assign_by_join(points: DataFrame, centres: DataFrame, sample: Sequence[str]) -> DataFrame:
+    """Add each point's ``centre`` and ``distance``: one pass finds the least distance, and one settles ties."""
+    squared = squared_distance(F.col("vals"), F.col("place"))
+    met = grid_join(points, centres, sample, "row_no", "centre")
+    bounded = materialize(met.groupBy(*points.columns).agg(F.min(squared).alias("least")))
+    tied = grid_join(bounded, centres, sample, "row_no", "centre").where(squared <= F.col("least") + TIE)
+    chosen = F.min("centre").alias("centre"), F.sqrt(F.min_by(squared, "centre")).alias("distance")
+    return tied.groupBy(*points.columns).agg(*chosen)
+
+
+def _cluster_by_joins(rows: DataFrame, seeds: DataFrame, sample: Sequence[str], iterations: int) -> DataFrame:
+    origins = seeds.groupBy(*sample).agg(F.min_by("vals", "row_no").alias("origin"))
+    shifted = F.zip_with("vals", "origin", difference).alias("vals")
+    points, centres = (
+        materialize(skew_join(side, origins, sample, spread_by=["row_no"]).select(*sample, "row_no", shifted))
+        for side in (rows, seeds)
+    )
+    centres = centres.toDF(*sample, "centre", "place")
+    for _ in range(iterations):
+        means = (
+            _assign_by_join(points, centres, sample)
+            .select(*sample, "centre", F.posexplode("vals").alias("axis", "value"))
+            .groupBy(*sample, "centre", "axis")
+            .agg(F.avg("value").alias("mean"))
+            .groupBy(*sample, "centre")
+            .agg(_in_order("axis", "mean")["mean"].alias("means"))
+        )
+        moved = centres.join(means, [*sample, "centre"], "left")
+        centres = materialize(moved.withColumn("place", F.coalesce("means", "place")).drop("means"))
+    return _assign_by_join(points, centres, sample).drop("vals")
+
+
 def kmeans(
     rows: DataFrame, seeds: DataFrame, keys: Sequence[str], iterations: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -129,24 +190,14 @@ def kmeans(
     Gives every row that has a seed its ``centre``, named by the seed's ``row_no``, and the ``distance`` to
     it. Ties go to the lower name, and a centre without rows stays where it is.
     """
-
-    def by_sample(matrix: DataFrame) -> DataFrame:
-        sample = F.struct(*keys, F.size("vals").alias("_width"))
-        return matrix.select(sample.alias("_sample"), F.col("row_no").cast("bigint"), "vals")
-
-    members = F.sort_array(F.collect_list(F.struct("row_no", "vals")))
-    blocks = materialize(
-        by_sample(rows)
-        .groupBy("_sample", quotient(F.col("row_no"), block_rows).alias("_block"))
-        .agg(members.row_no.alias("rows"), F.flatten(members.vals).alias("vals"))
-    )
-    spread = blocks.groupBy("_sample").agg(((F.count("*") > 1) & (F.col("_sample._width") > 0)).alias("spread"))
-    models = materialize(_starting_models(by_sample(seeds)).join(spread, "_sample"))
-    if not models.where("spread").isEmpty():
-        models = models.where("not spread").union(_iterate_across_cluster(blocks, models.where("spread"), iterations))
-    finished = _finish_block(F.struct(*_BLOCK_WITH_MODEL), F.when(F.col("spread"), 0).otherwise(iterations))
-    assigned = skew_join(blocks, models, ["_sample"], spread_by=["_block"]).select("_sample", "rows", finished.alias("to"))
-    return assigned.select(
-        *[F.col("_sample")[key].alias(key) for key in keys],
-        F.inline(F.arrays_zip("rows", "to.centres", "to.distances")).alias("row_no", "centre", "distance"),
+    sample = [*keys, "_width"]
+    rows, seeds = (
+        matrix.select(*keys, F.size("vals").alias("_width"), F.col("row_no").cast("bigint"), "vals")
+        for matrix in (rows, seeds)
     )
+    crowded = seeds.groupBy(*sample).count().where(F.col("count") > block_rows)
+    if crowded.isEmpty():
+        return _cluster_in_blocks(rows, seeds, sample, iterations, block_rows).drop("_width")
+    in_blocks = _cluster_in_blocks(rows, without_match(seeds, crowded, sample), sample, iterations, block_rows)
+    by_joins = _cluster_by_joins(rows, with_match(seeds, crowded, sample), sample, iterations)
+    return in_blocks.unionByName(by_joins).drop("_width")

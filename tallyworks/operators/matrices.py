@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import quotient
-from tallyworks.functions.vectors import element_or_null, exact_squared_distance, squared_distance, varies
+from tallyworks.functions.vectors import distance_order, element_or_null, squared_distance, varies
 from tallyworks.operators.expansion import count_out
+from tallyworks.operators.groups import filter_groups
 from tallyworks.operators.joins import grid_join, skew_join
 from tallyworks.operators.ordering import number_rows
 from tallyworks.operators.ranking import top_k
@@ -42,32 +43,27 @@ def rows_overlapping_all(rows: DataFrame, required: DataFrame, keys: Sequence[st
     return skew_join(rows, needs, keys, "anti", also=misses, spread_by=["row_no"])
 
 
-def _product_of_sizes(arrays: Column) -> Column:
-    return F.aggregate(arrays, F.lit(1).cast("bigint"), lambda product, one: F.try_multiply(product, F.size(one.vals)))
+def _combinations(rows: Column) -> Column:
+    return F.aggregate(rows, F.lit(1).cast("bigint"), lambda product, row: product * F.size(row.vals))
 
 
 def cartesian_product(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``combination`` of one element from each row of a matrix, the last row varying fastest.
 
-    Nothing is joined. The combinations are counted out across the cluster, and each ``combination_no`` is
-    read as digits that pick the elements. Only the matrix is gathered, and every combination is as long as
-    the matrix has rows.
+    Rows are not joined. The combinations are counted out across the cluster, and each ``combination_no`` is
+    read as digits that pick the elements. A matrix is only gathered once it is known to have a result, and
+    then is no larger than one combination plus the at most 62 rows that offer a choice.
     """
-    matrices = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("row_no", "vals"))).alias("_rows"))
+    too_many = F.raise_error("a matrix has more combinations than can be numbered")
+    has_result = F.when(F.min(F.size("vals")) == 0, False).when(F.sum(F.log2(F.size("vals"))) <= 62, True)
     choices = F.col("_choices")
-    too_many = F.raise_error("a matrix has more combinations than 64 bits can number")
-    strides = F.transform(
-        "_rows", lambda row: _product_of_sizes(F.filter(choices, lambda other: other.row_no > row.row_no))
-    )
+    strides = F.transform("_rows", lambda row: _combinations(F.filter(choices, lambda one: one.row_no > row.row_no)))
     counted = (
-        matrices.where(F.forall("_rows", lambda row: F.size(row.vals) > 0))
+        filter_groups(rows, keys, has_result.otherwise(too_many))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("row_no", "vals"))).alias("_rows"))
         .withColumn("_choices", F.filter("_rows", lambda row: F.size(row.vals) > 1))
-        .select(
-            *keys,
-            F.col("_rows.vals").alias("_arrays"),
-            strides.alias("_strides"),
-            F.coalesce(_product_of_sizes(choices), too_many).alias("_count"),
-        )
+        .withColumns({"_arrays": F.col("_rows.vals"), "_strides": strides, "_count": _combinations(choices)})
     )
 
     def pick(array: Column, stride: Column) -> Column:
@@ -96,8 +92,7 @@ def pairwise_distances(x: DataFrame, y: DataFrame, keys: Sequence[str]) -> DataF
 
 def nearest_rows(x: DataFrame, y: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """For each row of y, the k nearest whole-number rows of x. Exactly equal distances favour the lower row."""
-    exact = exact_squared_distance(F.col("_x"), F.col("_y"), F.col("_squared"))
-    measured = _measured(x, y, keys).select(*keys, "x_row", "y_row", "_squared", exact.alias("_exact"))
-    beyond_decimals = F.when(F.col("_exact").isNull(), F.col("_squared"))
-    nearest = top_k(measured, [F.asc_nulls_last("_exact"), beyond_decimals, "x_row"], k, [*keys, "y_row"])
+    coarse, fine = distance_order(F.col("_x"), F.col("_y"), F.col("_squared"))
+    measured = _measured(x, y, keys).withColumns({"_coarse": coarse, "_fine": fine}).drop("_x", "_y")
+    nearest = top_k(measured, ["_coarse", "_fine", "x_row"], k, [*keys, "y_row"])
     return nearest.select(*keys, "y_row", "place", "x_row", F.sqrt("_squared").alias("distance"))

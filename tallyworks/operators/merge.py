@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import without_match
 from tallyworks.session import is_small
 from tallyworks.sources.folders import materialize
-from tallyworks.sources.tables import write_tables
 from tallyworks.sources.versions import Versions
 
 # Reduces rows to one per key, with the same columns. It must not matter in which order or how often a
@@ -52,5 +51,4 @@ class KeyedTable:
         if self.versions.current():
             rows = upsert(self.rows(), materialize(rows), self.key, self.resolve)
             rejected = without_match(self.quarantine(), rejected, [self.delivery]).unionByName(rejected)
-        with self.versions.publish() as folder:
-            write_tables({"rows": rows, "quarantine": rejected}, folder)
+        self.versions.publish_tables({"rows": rows, "quarantine": rejected})

@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
+from tallyworks.functions.aggregates import share
 from tallyworks.functions.numbers import quotient
-from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import skew_join, with_match
-from tallyworks.operators.ordering import number_rows
 from tallyworks.operators.ranking import top_k
 from tallyworks.sources.folders import materialize
 
@@ -74,57 +73,56 @@ def _place_on_curve(vals: pd.Series, curves: pd.Series) -> pd.Series:
     return pd.Series(places)
 
 
-def _packed(points: DataFrame, name: str, *parts: Column | str) -> DataFrame:
+def _packed(points: DataFrame, sample: Sequence[str], name: str, *parts: Column | str) -> DataFrame:
     """One row per sample and part, with its ``rows`` and their flattened ``vals`` in a struct."""
-    grouped = points.groupBy("_sample", *parts).agg(F.sort_array(F.collect_list(F.struct("row_no", "vals"))).alias(name))
+    members = F.sort_array(F.collect_list(F.struct("row_no", "vals")))
+    grouped = points.groupBy(*sample, *parts).agg(members.alias(name))
     pack = F.struct(F.col(name).row_no.alias("rows"), F.flatten(F.col(name).vals).alias("vals"))
-    return grouped.select("_sample", pack.alias(name))
+    return grouped.select(*sample, pack.alias(name))
 
 
-def _search(leaves: DataFrame, queries: str = "leaf") -> DataFrame:
-    """For every packed query row, the nearest other row of the leaf beside it."""
+def _search(leaves: DataFrame, sample: Sequence[str], queries: str = "leaf") -> DataFrame:
+    """For every packed query row, the nearest other row of the leaf beside it; infinitely far if none."""
     nearest = _nearest_in_leaf(f"{queries}.rows", f"{queries}.vals", "leaf.rows", "leaf.vals")
-    found = leaves.select("_sample", F.col(queries).rows.alias("asking"), nearest.alias("found"))
+    found = leaves.select(*sample, F.col(queries).rows.alias("asking"), nearest.alias("found"))
     triples = F.arrays_zip("asking", "found.rows", "found.distances")
-    return found.select("_sample", F.inline(triples).alias("row_no", "neighbour_row", "distance"))
+    return found.select(*sample, F.inline(triples).alias("row_no", "neighbour_row", "distance"))
 
 
-def _closest(found: DataFrame) -> DataFrame:
-    best = found.groupBy("_sample", "row_no").agg(F.min(F.struct("distance", "neighbour_row")).alias("best"))
-    return best.select("_sample", "row_no", "best.neighbour_row", "best.distance")
-
-
-def _search_curves(points: DataFrame, curves: range, leaf_rows: int) -> DataFrame:
+def _search_curves(points: DataFrame, sample: Sequence[str], curves: range, leaf_rows: int) -> DataFrame:
     placed = points.withColumn("_curve", F.explode(F.lit(list(curves))))
     placed = materialize(placed.withColumn("_place", _place_on_curve("vals", "_curve")))
-    ranked = number_rows(placed, ["_sample", "_curve"], ["_place", "row_no"], "_rank", start=0)
-    # Leaves of equal size, so that no row is left alone in the last one.
-    leaves = F.ceil(F.col("_size") / leaf_rows).cast("decimal(19,0)")
-    return _search(_packed(ranked, "leaf", "_curve", quotient(F.col("_rank") * leaves, F.col("_size"))))
+    along = placed.orderBy(*sample, "_curve", "_place", F.xxhash64("_curve", "row_no"))
+    leaves = along.withColumn("_leaf", quotient(F.monotonically_increasing_id(), leaf_rows))
+    return _search(_packed(leaves, sample, "leaf", "_curve", "_leaf"), sample)
 
 
-def _true_distances(points: DataFrame, leaf_rows: int) -> DataFrame:
+def _true_distances(points: DataFrame, sample: Sequence[str], leaf_rows: int) -> DataFrame:
     """The distance to the true nearest neighbour for ``AUDITED_ROWS`` arbitrary rows of each sample."""
-    audited = _packed(top_k(points, [F.xxhash64("row_no"), "row_no"], AUDITED_ROWS, ["_sample"]), "audited")
-    leaves = _packed(points, "leaf", quotient(F.col("row_no"), leaf_rows))
-    found = _search(skew_join(leaves, audited, ["_sample"], skewed_like=points), "audited")
-    return found.groupBy("_sample", "row_no").agg(F.min("distance").alias("true_distance"))
+    audited = _packed(top_k(points, [F.xxhash64("row_no")], AUDITED_ROWS, sample), sample, "audited")
+    leaves = _packed(points, sample, "leaf", quotient(F.col("row_no"), leaf_rows))
+    found = _search(skew_join(leaves, audited, sample, skewed_like=points), sample, "audited")
+    return found.groupBy(*sample, "row_no").agg(F.min("distance").alias("true_distance"))
 
 
-def _search_until_audit_passes(points: DataFrame, slack: float, recall: float, leaf_rows: int) -> DataFrame:
-    truth = materialize(_true_distances(points, leaf_rows))
+def _search_until_audit_passes(
+    points: DataFrame, sample: Sequence[str], slack: float, recall: float, leaf_rows: int
+) -> DataFrame:
+    truth = materialize(_true_distances(points, sample, leaf_rows))
     # Three standard errors above the goal, since the audit sees only some rows.
     pass_mark = min(1.0, recall + 3 * math.sqrt(recall * (1 - recall) / AUDITED_ROWS))
-    near_enough = F.col("distance") <= slack * F.col("true_distance")
+    mark = share(F.col("distance") <= slack * F.col("true_distance"))
+    fails = (mark < pass_mark) | (F.max("distance") == math.inf)
+    closest = F.min_by("neighbour_row", "distance").alias("neighbour_row"), F.min("distance").alias("distance")
     best, pending = None, points
     for first in itertools.count(step=CURVES_PER_PASS):
-        found = _search_curves(pending, range(first, first + CURVES_PER_PASS), leaf_rows)
-        best = materialize(_closest(found if best is None else found.union(best)))
-        marks = best.join(truth, ["_sample", "row_no"]).groupBy("_sample").agg(F.avg(near_enough.cast("int")).alias("mark"))
-        failing = marks.where(F.col("mark") < pass_mark)
-        if failing.isEmpty():
+        # Leaves grow a little each time, so that no row is cut off from the others again and again.
+        found = _search_curves(pending, sample, range(first, first + CURVES_PER_PASS), leaf_rows + first)
+        best = materialize((found if best is None else found.union(best)).groupBy(*sample, "row_no").agg(*closest))
+        audit = best.join(truth, [*sample, "row_no"], "left").groupBy(*sample).agg(fails.alias("fails"))
+        if audit.where("fails").isEmpty():
             return best
-        pending = with_match(points, failing, ["_sample"])
+        pending = with_match(points, audit.where("fails"), sample)
 
 
 def near_neighbours(
@@ -135,13 +133,16 @@ def near_neighbours(
     In each sample, a share ``recall`` of the rows get a neighbour at most ``slack`` times as far as their
     nearest. A row that is alone in its sample is left out.
     """
-    if leaf_rows < 3:
-        raise ValueError("leaves need room for three rows, or a row could end up alone")
-    sample = F.struct(*keys, F.size("vals").alias("_width")).alias("_sample")
-    points = rows.select(sample, F.col("row_no").cast("bigint"), F.col("vals").cast("array<bigint>"))
-    points = with_group_figures(points, ["_sample"], {"_size": F.count("*")}, spread_by=["row_no"])
-    found = _search(_packed(points.where(F.col("_size").between(2, leaf_rows)), "leaf"))
-    large = materialize(points.where(F.col("_size") > leaf_rows))
+    if slack < 1 or not 0 <= recall <= 1:
+        raise ValueError("slack is a factor of at least 1, and recall a share")
+    sample = [*keys, "_width"]
+    points = rows.select(
+        *keys, F.size("vals").alias("_width"), F.col("row_no").cast("bigint"), F.col("vals").cast("array<bigint>")
+    )
+    large = materialize(points.groupBy(*sample).count().where(F.col("count") > leaf_rows).drop("count"))
+    small = _packed(skew_join(points, large, sample, "anti", spread_by=["row_no"]), sample, "leaf")
+    found = _search(small.where(F.size("leaf.rows") > 1), sample)
     if not large.isEmpty():
-        found = found.union(_search_until_audit_passes(large, slack, recall, leaf_rows))
-    return found.select(*[F.col("_sample")[key].alias(key) for key in keys], "row_no", "neighbour_row", "distance")
+        members = materialize(skew_join(points, large, sample, "semi", spread_by=["row_no"]))
+        found = found.union(_search_until_audit_passes(members, sample, slack, recall, leaf_rows))
+    return found.drop("_width")

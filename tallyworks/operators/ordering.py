@@ -6,15 +6,14 @@ what came before it.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import quotient
+from tallyworks.operators.joins import equi_join
 from tallyworks.sources.folders import materialize
 
-# A struct of the row's ``group`` and the ``number`` of its slice.
 SLICE = "_slice"
-
 POSITIONS_PER_SLICE = 1 << 16
 
 Order = Sequence[Column | str]
@@ -23,75 +22,97 @@ Order = Sequence[Column | str]
 GroupFigure = tuple[Callable[[Column], Column], Column]
 
 
-def _slice(keys: Sequence[str], number: Column) -> Column:
-    return F.struct((F.struct(*keys) if keys else F.lit(0)).alias("group"), number.alias("number"))
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def slice_by_range(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Cut groups into slices of about one task's share of the table, whatever the values are.
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    Spark draws the bounds anew each time it computes them, so the sliced rows are stored.
-    """
-    return materialize(df.repartitionByRange(*keys, *order).withColumn(SLICE, _slice(keys, F.spark_partition_id())))
 
+def _plus_carried(name: str) -> Column:
+    return F.coalesce(name, F.lit(0)) + F.coalesce("_carried", F.lit(0))
 
-def slice_by_position(df: DataFrame, keys: Sequence[str], position: str, span: int = POSITIONS_PER_SLICE) -> DataFrame:
-    """Cut groups along a whole-number position that is unique in the group. This needs no pass of its own."""
-    return df.withColumn(SLICE, _slice(keys, quotient(F.col(position), span)))
 
+def _store_slices(ranged: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Store range-partitioned rows with their slice, since Spark would draw other bounds the next time.
 
-def across_slices() -> tuple[Column, Column]:
-    """The columns by which a window over slice summaries is partitioned and ordered."""
-    return F.col(f"{SLICE}.group"), F.col(f"{SLICE}.number")
+    Also gives the keys to group by. Without any, a constant column makes the whole table one group.
+    """
+    sliced = ranged.withColumns({SLICE: F.spark_partition_id(), "_all": F.lit(0)})
+    return materialize(sliced), keys or ["_all"]
 
 
-def _carried_into_slices(sliced: DataFrame, weight: Column, figures: Mapping[str, GroupFigure]) -> DataFrame:
-    """Per slice, the weight ``_carried`` in from earlier slices, and the figures of the whole group."""
-    group, number = across_slices()
-    ordered = Window.partitionBy(group).orderBy(number)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = sliced.groupBy(SLICE).agg(
+def _carries(
+    sliced: DataFrame, keys: Sequence[str], weight: Column, figures: Mapping[str, GroupFigure]
+) -> DataFrame:
+    """For the slices of groups that have several: the weight ``_carried`` in, and the group's figures."""
+    along = Window.partitionBy(*keys).orderBy(SLICE)
+    summaries = sliced.groupBy(*keys, SLICE).agg(
         F.sum(weight).alias("_weight"), *[combine(value).alias(name) for name, (combine, value) in figures.items()]
     )
-    carried = summaries.select(
+    carries = summaries.select(
+        *keys,
         SLICE,
-        F.sum("_weight").over(earlier).alias("_carried"),
-        *[combine(F.col(name)).over(whole).alias(name) for name, (combine, _) in figures.items()],
+        F.count("*").over(_all_rows(along)).alias("_slices"),
+        F.sum("_weight").over(earlier_rows(along)).alias("_carried"),
+        *[combine(name).over(_all_rows(along)).alias(f"_whole{name}") for name, (combine, _) in figures.items()],
     )
-    return carried if figures else carried.where(F.col("_carried").isNotNull())
+    return carries.where(F.col("_slices") > 1).drop("_slices")
 
 
 def total_before(
-    sliced: DataFrame, order: Order, weight: Column, name: str, figures: Mapping[str, GroupFigure] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    weight: Column,
+    name: str,
+    figures: Mapping[str, GroupFigure] | None = None,
 ) -> DataFrame:
-    """Add to sliced rows the summed weight of all earlier rows of their group, and any group figures."""
-    earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.withColumn(name, F.sum(weight).over(earlier))
-        .join(_carried_into_slices(sliced, weight, figures or {}), SLICE, "left")
-        .withColumn(name, F.coalesce(name, F.lit(0)) + F.coalesce("_carried", F.lit(0)))
-        .drop(SLICE, "_carried")
+    """Add to each row the summed weight of the earlier rows of its group, and any figures of that group.
+
+    The slices are ranges of about one task's share of the table, whatever the values are.
+    """
+    figures = figures or {}
+    sliced, keys = _store_slices(df.repartitionByRange(*keys, *order), keys)
+    along = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    local = {figure: combine(value).over(_all_rows(along)) for figure, (combine, value) in figures.items()}
+    within = sliced.withColumns({name: F.sum(weight).over(earlier_rows(along)), **local})
+    # Only the first and the last group of a range can reach beyond it: at most two rows per task.
+    carries = F.broadcast(_carries(sliced, keys, weight, figures))
+    return equi_join(within, carries, [*keys, SLICE], "left", null_safe=True).select(
+        *df.columns,
+        _plus_carried(name).alias(name),
+        *[F.coalesce(f"_whole{figure}", figure).alias(figure) for figure in figures],
     )
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
     """Number the rows of each group in the given order, which should leave no ties."""
-    numbered = total_before(slice_by_range(df, keys, order), order, F.lit(1), name)
-    return numbered.withColumn(name, F.col(name) + start)
+    return total_before(df, keys, order, F.lit(1), name).withColumn(name, F.col(name) + start)
+
+
+def number_by_position(
+    df: DataFrame, keys: Sequence[str], position: str, name: str, span: int = POSITIONS_PER_SLICE
+) -> DataFrame:
+    """Number rows from 1 along a whole number that is unique in their group. Keys must not be null.
+
+    Every ``span`` positions form a slice, so unlike in ``number_rows`` nothing is sampled or stored.
+    """
+    sliced = df.withColumn(SLICE, quotient(F.col(position), span))
+    within = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(position)))
+    joined = within.join(_carries(sliced, keys, F.lit(1), {}), [*keys, SLICE], "left")
+    return joined.select(*df.columns, _plus_carried(name).alias(name))
 
 
 def sorted_positions(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 in the given order, with the sort as the only shuffle of the table."""
     # Generated ids count the rows of a partition in their lower 33 bits.
     within_slice = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    sliced = materialize(df.orderBy(*order).withColumns({SLICE: _slice((), F.spark_partition_id()), name: within_slice}))
-    one_row_per_task = _carried_into_slices(sliced, F.lit(1), {})
-    return (
-        sliced.join(F.broadcast(one_row_per_task), SLICE, "left")
-        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-        .drop(SLICE, "_carried")
-    )
+    sliced, keys = _store_slices(df.orderBy(*order).withColumn(name, within_slice), ())
+    one_row_per_task = F.broadcast(_carries(sliced, keys, F.lit(1), {}))
+    joined = sliced.join(one_row_per_task, [*keys, SLICE], "left")
+    return joined.select(*df.columns, _plus_carried(name).alias(name))
 
 
 def sort_evenly(df: DataFrame, order: Order) -> DataFrame:

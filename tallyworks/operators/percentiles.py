@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import quotient
-from tallyworks.operators.ordering import GroupFigure, slice_by_range, total_before
+from tallyworks.operators.ordering import GroupFigure, total_before
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
@@ -21,7 +21,7 @@ def _ranked_values(df: DataFrame, column: str, keys: Sequence[str], **figures: G
     counts = df.groupBy(*keys, F.col(column).alias("_value")).agg(F.count(column).alias("_copies"))
     copies = F.col("_copies")
     figures = {"_n": (F.sum, copies), "_total": (F.sum, F.col("_value").cast("double") * copies), **figures}
-    return total_before(slice_by_range(counts, keys, ["_value"]), ["_value"], copies, "_below", figures)
+    return total_before(counts, keys, ["_value"], copies, "_below", figures)
 
 
 def _percentile(percent: Column | float) -> Column:

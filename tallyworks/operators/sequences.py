@@ -1,6 +1,7 @@
 """Operators on vectors held as one row per element: key columns, a position and a value.
 
-A position is a whole number that occurs once per vector. A vector may be far larger than a task.
+Keys are never null, and a position is a whole number that occurs once per vector. A vector may be far
+larger than a task.
 """
 
 import itertools
@@ -9,16 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import quotient
 from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import skew_join
-from tallyworks.operators.ordering import (
-    POSITIONS_PER_SLICE,
-    SLICE,
-    across_slices,
-    number_rows,
-    slice_by_position,
-    total_before,
-)
+from tallyworks.operators.ordering import POSITIONS_PER_SLICE, SLICE, earlier_rows, number_by_position, number_rows
 from tallyworks.sources.folders import materialize
 
 
@@ -51,29 +46,29 @@ def frequency_encode(
     """
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("occurrences"), F.min(position).alias("first_pos"))
     by_value = number_rows(counts, keys, [value], "value_no")
-    by_both = total_before(slice_by_position(by_value, keys, "first_pos", span), ["first_pos"], F.lit(1), "_earlier")
-    return by_both.select(*counts.columns, (F.col("_earlier") + 1).alias("appearance_no"), "value_no")
+    by_both = number_by_position(by_value, keys, "first_pos", "appearance_no", span)
+    return by_both.select(*counts.columns, "appearance_no", "value_no")
 
 
-def _runs_within_slices(sliced: DataFrame, position: str, value: str) -> DataFrame:
+def _runs_within_slices(sliced: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
     """The runs of each slice as ``_piece`` 1, 2, ..., from position ``_start`` to ``_end``."""
-    along = Window.partitionBy(SLICE).orderBy(position)
+    along = Window.partitionBy(*keys, SLICE).orderBy(position)
     continues = (F.lag(position).over(along) + 1 == F.col(position)) & F.lag(value).over(along).eqNullSafe(F.col(value))
     return (
         sliced.withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("_piece", F.sum("_opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(SLICE, "_piece", F.col(value).alias("_value"))
+        .groupBy(*keys, SLICE, "_piece", F.col(value).alias("_value"))
         .agg(F.min(position).alias("_start"), F.max(position).alias("_end"))
     )
 
 
-def _seams(pieces: DataFrame) -> DataFrame:
+def _seams(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How the runs of each slice fit into their vector, for slices that are affected by others.
 
     ``_continued`` says that the first piece carries on a run of the slice before. ``_shift`` turns piece
     numbers into run numbers. ``_far_end`` is where the last of the ``_pieces`` ends, if in a later slice.
     """
-    summaries = pieces.groupBy(SLICE).agg(
+    summaries = pieces.groupBy(*keys, SLICE).agg(
         F.max("_piece").alias("_pieces"),
         F.min("_start").alias("first_start"),
         F.min("_end").alias("first_end"),
@@ -81,20 +76,21 @@ def _seams(pieces: DataFrame) -> DataFrame:
         F.max("_end").alias("last_end"),
         F.max_by("_value", "_piece").alias("last_value"),
     )
-    group, number = across_slices()
-    forward = Window.partitionBy(group).orderBy(number)
-    later = Window.partitionBy(group).orderBy(number.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    forward = Window.partitionBy(*keys).orderBy(SLICE)
+    later = earlier_rows(Window.partitionBy(*keys).orderBy(F.desc(SLICE)))
     adjacent = F.lag("last_end").over(forward) + 1 == F.col("first_start")
     same_value = F.lag("last_value").over(forward).eqNullSafe(F.col("first_value"))
     first_run_stops = (F.col("_pieces") > 1) | ~F.col("runs_on")
+    runs_so_far = F.sum(F.col("_pieces") - F.col("_continued").cast("int")).over(forward)
     return (
         summaries.withColumn("_continued", F.coalesce(adjacent & same_value, F.lit(False)))
         .withColumn("runs_on", F.lead("_continued", 1, False).over(forward))
         .select(
+            *keys,
             SLICE,
             "_pieces",
             "_continued",
-            (F.sum(F.col("_pieces") - F.col("_continued").cast("int")).over(forward) - F.col("_pieces")).alias("_shift"),
+            (runs_so_far - F.col("_pieces")).alias("_shift"),
             F.when(F.col("runs_on"), F.min(F.when(first_run_stops, F.col("first_end"))).over(later)).alias("_far_end"),
         )
         .where(F.col("_continued") | (F.col("_shift") > 0) | F.col("_far_end").isNotNull())
@@ -109,14 +105,14 @@ def run_length_encode(
     Runs are found within slices of ``span`` positions and then joined up at the seams, so the elements are
     shuffled once.
     """
-    pieces = _runs_within_slices(slice_by_position(df, keys, position, span), position, value)
+    pieces = _runs_within_slices(df.withColumn(SLICE, quotient(F.col(position), span)), keys, position, value)
     absorbed = (F.col("_piece") == 1) & F.coalesce("_continued", F.lit(False))
     end = F.coalesce(F.when(F.col("_piece") == F.col("_pieces"), F.col("_far_end")), "_end")
     return (
-        pieces.join(_seams(pieces), SLICE, "left")
+        pieces.join(_seams(pieces, keys), [*keys, SLICE], "left")
         .where(~absorbed)
         .select(
-            *[F.col(SLICE)["group"][key].alias(key) for key in keys],
+            *keys,
             (F.col("_piece") + F.coalesce("_shift", F.lit(0))).alias("run_no"),
             F.col("_start").alias("start_pos"),
             F.col("_value").alias(value),

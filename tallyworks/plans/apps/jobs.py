@@ -20,9 +20,9 @@ log = logging.getLogger(__name__)
 LAYERS = ("raw", "stage", "master")
 
 
-def open_warehouse(spark: SparkSession, location: str, reset: bool = False) -> Layers:
-    """The three layers at a location. They start empty if absent or reset, and then have read nothing."""
-    return Layers.create(spark, location, LAYERS, StructType.fromDDL(WAREHOUSE_COLUMNS), replace=reset)
+def open_warehouse(spark: SparkSession, location: str) -> Layers:
+    """The three layers at a location, which are created empty if absent."""
+    return Layers.open(Versions(spark, location), LAYERS, StructType.fromDDL(WAREHOUSE_COLUMNS))
 
 
 def ingest_new_files(warehouse: Layers, csv_path: str) -> dict[str, int]:
@@ -38,19 +38,25 @@ def ingest_new_files(warehouse: Layers, csv_path: str) -> dict[str, int]:
     return dict(unreadable)
 
 
-def load(spark: SparkSession, csv_path: str, location: str, reset: bool = False) -> dict[str, int]:
-    """Carry catalogue files through raw and stage to master; return the unreadable numbers per column.
-
-    Each hop takes only what is new to it, so a run that stopped anywhere is completed by the next one.
-    With ``reset`` the warehouse is rebuilt from all files.
-    """
-    warehouse = open_warehouse(spark, location, reset)
+def _carry_to_master(warehouse: Layers, csv_path: str) -> dict[str, int]:
     unreadable = ingest_new_files(warehouse, csv_path)
     warehouse.promote("stage")
     warehouse.promote("master")
     return unreadable
 
 
+def load(spark: SparkSession, csv_path: str, location: str, reset: bool = False) -> dict[str, int]:
+    """Carry catalogue files through raw and stage to master; return the unreadable numbers per column.
+
+    Each hop takes only what is new to it, so a run that stopped anywhere is completed by the next one. With
+    ``reset``, empty layers are filled from all files, and replace the old ones once master is complete.
+    """
+    if not reset:
+        return _carry_to_master(open_warehouse(spark, location), csv_path)
+    with Layers.rebuild(Versions(spark, location), LAYERS, StructType.fromDDL(WAREHOUSE_COLUMNS)) as warehouse:
+        return _carry_to_master(warehouse, csv_path)
+
+
 def append_listings(lines: DataFrame, table: str) -> None:
     """Append catalogue lines as they are to a table whose changes consumers follow."""
     conform(lines, APPS.schema).write.mode("append").parquet(table)
@@ -82,5 +88,6 @@ def current_apps(spark: SparkSession, folder: str) -> KeyedTable:
 def merge_listings(lines: DataFrame, folder: str) -> None:
     """Merge the lines of whole daily files into ``current_apps``. Lines without a readable id are quarantined."""
     has_id = typed("ios_app_id").isNotNull()
-    sightings = typed_listings(lines.where(has_id)).withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col(FILE_DATE)))
+    day = F.col(FILE_DATE)
+    sightings = typed_listings(lines.where(has_id)).withColumns({"first_seen": day, "last_seen": day})
     current_apps(lines.sparkSession, folder).merge(sightings, lines.where(~has_id))

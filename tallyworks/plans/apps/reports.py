@@ -19,9 +19,10 @@ def column_profile(lines: DataFrame) -> DataFrame:
 
 def unreadable_numbers(lines: DataFrame) -> DataFrame:
     """The texts that do not fit their field's numeric type, how often each occurs, and since when."""
-    faults = lines.select(FILE_DATE, *[F.when(is_unreadable(name), F.col(name)).alias(name.upper()) for name in NUMBER_FIELDS])
+    faults = [F.when(is_unreadable(name), F.col(name)).alias(name.upper()) for name in NUMBER_FIELDS]
     return (
-        faults.unpivot(FILE_DATE, None, "column_name", "raw_text")
+        lines.select(FILE_DATE, *faults)
+        .unpivot(FILE_DATE, None, "column_name", "raw_text")
         .where(F.col("raw_text").isNotNull())
         .groupBy("column_name", "raw_text")
         .agg(F.count("*").alias("row_count"), F.min(FILE_DATE).alias("first_file_date"))
@@ -67,5 +68,6 @@ def price_history(lines: DataFrame) -> DataFrame:
         .where(F.col("ios_app_id").isNotNull() & F.col("price_usd").isNotNull())
     )
     by_day = Window.partitionBy("ios_app_id").orderBy("valid_from")
-    changes = daily.withColumn("unchanged", F.lag("price_usd").over(by_day).eqNullSafe(F.col("price_usd"))).where("not unchanged")
+    unchanged = F.lag("price_usd").over(by_day).eqNullSafe(F.col("price_usd"))
+    changes = daily.withColumn("unchanged", unchanged).where("not unchanged")
     return changes.select("ios_app_id", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "price_usd")

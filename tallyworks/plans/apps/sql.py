@@ -10,9 +10,8 @@ _NUMBER = "'-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]{1,2})?'"
 def _typed(name: str, kind: str) -> str:
     if kind == "STRING":
         return f"CASE WHEN {name} NOT IN {_MISSING} THEN {name} END AS {name}"
-    if kind == "DOUBLE":
-        return f"CASE WHEN regexp_full_match({name}, {_NUMBER}) THEN try_cast({name} AS DOUBLE) END AS {name}"
-    return f"CASE WHEN regexp_full_match({name}, {_WHOLE}) THEN try_cast(split_part({name}, '.', 1) AS {kind}) END AS {name}"
+    pattern, text = (_NUMBER, name) if kind == "DOUBLE" else (_WHOLE, f"split_part({name}, '.', 1)")
+    return f"CASE WHEN regexp_full_match({name}, {pattern}) THEN try_cast({text} AS {kind}) END AS {name}"
 
 
 WITH_TYPED_LISTINGS = f"""
@@ -30,7 +29,8 @@ WITH kinds AS (
                    WHEN regexp_full_match(field, {_NUMBER}) THEN 'number' ELSE 'text' END AS kind
     FROM ({_FIELDS})
 )
-SELECT column_name, count(*) FILTER (kind = 'missing') AS missing_count, count(*) FILTER (kind = 'whole') AS whole_count,
+SELECT column_name,
+       count(*) FILTER (kind = 'missing') AS missing_count, count(*) FILTER (kind = 'whole') AS whole_count,
        count(*) FILTER (kind = 'number') AS number_count, count(*) FILTER (kind = 'text') AS text_count,
        CASE WHEN text_count > 0 OR whole_count + number_count = 0 THEN 'string'
             WHEN number_count > 0 THEN 'double' ELSE 'bigint' END AS inferred_type,
@@ -41,7 +41,8 @@ GROUP BY column_name"""
 UNREADABLE_NUMBERS = f"""
 SELECT column_name, field AS raw_text, count(*) AS row_count, min(file_date) AS first_file_date FROM ({_FIELDS})
 WHERE declared <> 'STRING' AND field NOT IN {_MISSING}
-  AND NOT CASE declared WHEN 'DOUBLE' THEN regexp_full_match(field, {_NUMBER}) ELSE regexp_full_match(field, {_WHOLE}) END
+  AND NOT CASE declared WHEN 'DOUBLE' THEN regexp_full_match(field, {_NUMBER})
+          ELSE regexp_full_match(field, {_WHOLE}) END
 GROUP BY ALL"""
 
 NEW_ROWS_PER_FILE = f"""
@@ -69,3 +70,15 @@ PRICE_HISTORY = f"""{WITH_TYPED_LISTINGS}, daily AS (
     FROM daily d
 )
 SELECT ios_app_id, min(file_date) AS valid_from, valid_to, price_usd FROM periods GROUP BY ALL"""
+
+WAREHOUSE_ROWS = f"""{WITH_TYPED_LISTINGS}
+SELECT {", ".join(f'{name} AS "{name.upper()}"' for name in FIELD_TYPES)} FROM typed"""
+
+CURRENT_APPS = f"""{WITH_TYPED_LISTINGS}
+SELECT ios_app_id, title, total_number_of_ratings, price_usd,
+       min(file_date) OVER (PARTITION BY ios_app_id) AS first_seen, file_date AS last_seen
+FROM typed WHERE ios_app_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY ios_app_id
+    ORDER BY file_date DESC, total_number_of_ratings DESC NULLS LAST, price_usd DESC NULLS LAST, title DESC NULLS LAST
+) = 1"""

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.evaluation import area_under_roc
+from tallyworks.operators.learning import area_under_roc, fit_with_ridge
 from tallyworks.plans.census.tables import HIGH_SALARY, LOW_SALARY, earns_high
 from tallyworks.sources.tables import read_parquet, write_tables
 from tallyworks.sources.versions import Versions
@@ -19,10 +19,7 @@ log = logging.getLogger(__name__)
 ANSWERS = ("workclass", "marital_status", "occupation", "relationship", "native_country")
 
 # Answers are hashed, so no list of their values is ever gathered and unseen ones need no handling.
-FEATURE_SLOTS = 1 << 14
-
-# The ridge penalty on the summed loss: a unit normal prior on each weight, which more data outweighs.
-PRIOR_PRECISION = 1.0
+FEATURE_SLOTS = 1 << 12
 
 
 def is_held_out() -> Column:
@@ -46,7 +43,9 @@ def _predictors() -> dict[str, Column]:
     predictors = {f"_{name}": F.coalesce(name, F.lit("")) for name in ANSWERS}
     for name, number in numbers.items():
         known = F.coalesce(number, F.lit(0.0))
-        predictors |= {f"_{name}": known, f"_{name}_squared": known**2, f"_{name}_unknown": number.isNull().cast("double")}
+        predictors[f"_{name}"] = known
+        predictors[f"_{name}_squared"] = known**2
+        predictors[f"_{name}_unknown"] = number.isNull().cast("double")
     return predictors
 
 
@@ -56,16 +55,15 @@ def _labelled(people: DataFrame) -> DataFrame:
 
 def fit(people: DataFrame) -> PipelineModel:
     """Fit the model on those of the people whose salary class is known."""
+    # Laplace's rule: one blank person per class keeps the odds finite, however few or one-sided the others are.
+    blanks = people.sparkSession.sql("VALUES (?), (?) AS blanks(salary)", [HIGH_SALARY, LOW_SALARY])
     predictors = _predictors()
-    training = _labelled(people).withColumns({**predictors, "label": earns_high().cast("double")})
-    count = training.count()
-    if count == 0:
-        raise ValueError("there is nobody with a known salary class to learn from")
-    hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(
-        family="binomial", regParam=PRIOR_PRECISION / count, standardization=False, maxIter=60, tol=1e-5
+    training = _labelled(people).unionByName(blanks, allowMissingColumns=True)
+    return fit_with_ridge(
+        training.withColumns({**predictors, "label": earns_high().cast("double")}),
+        [FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=FEATURE_SLOTS)],
+        LogisticRegression(family="binomial", maxIter=25),
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
 
 
 def score(model: PipelineModel, people: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.census import reports
 from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, read_census_csv, with_age_group
-from tallyworks.sources.tables import read_parquet, write_tables
+from tallyworks.sources.tables import read_parquet
 from tallyworks.sources.versions import Versions
 
 
@@ -19,9 +19,8 @@ def load(
     multiline: bool = True,
 ) -> DataFrame:
     """Store the census as the typed table ``people`` with everyone's age group, and return that table."""
-    with Versions(spark, output).publish() as folder:
-        write_tables({"people": with_age_group(read_census_csv(spark, csv_path, multiline), edges, labels)}, folder)
-    return read_parquet(spark, folder, "people")
+    people = with_age_group(read_census_csv(spark, csv_path, multiline), edges, labels)
+    return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
 
 
 def run_study(spark: SparkSession, csv_path: str, output: str, multiline: bool = True) -> str:
@@ -39,6 +38,4 @@ def run_study(spark: SparkSession, csv_path: str, output: str, multiline: bool =
         "occupation_sizes": reports.occupation_sizes(people),
         "young_busy_occupations": reports.young_busy_occupations(people),
     }
-    with Versions(spark, f"{output}/answers").publish() as folder:
-        write_tables(answers, folder)
-    return folder
+    return Versions(spark, f"{output}/answers").publish_tables(answers)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.aggregates import holds_for_all, share
-from tallyworks.operators.cleaning import blank_missing, text_columns
+from tallyworks.functions.text import MISSING_WORDS
+from tallyworks.operators.cleaning import text_columns
 from tallyworks.operators.groups import filter_groups, rows_at_max, value_counts
 from tallyworks.operators.percentiles import describe
 from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, HIGH_SALARY, LOW_SALARY, earns_high, with_age_group
@@ -14,6 +15,8 @@ from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, HIGH_SALARY, L
 # The lowest ``education_num`` that counts as higher education.
 HIGHER_EDUCATION = 11
 
+AGE_GROUPINGS = (("race",), ("sex",), ("race", "sex"))
+
 
 def _is_man() -> Column:
     return F.col("sex") == "Male"
@@ -25,7 +28,7 @@ def _age_where(condition: Column) -> Column:
 
 def answer_counts(people: DataFrame) -> DataFrame:
     """The people and their share for every answer in every text column, most frequent first."""
-    counts = value_counts(blank_missing(people), text_columns(people))
+    counts = value_counts(people, text_columns(people), ignore=MISSING_WORDS)
     return counts.withColumnsRenamed({"value": "answer", "count": "people"})
 
 
@@ -47,7 +50,7 @@ def high_earners_educated(people: DataFrame, level: int = HIGHER_EDUCATION) -> D
     )
 
 
-def age_profile(people: DataFrame, groupings: Sequence[Sequence[str]] = (("race",), ("sex",), ("race", "sex"))) -> DataFrame:
+def age_profile(people: DataFrame, groupings: Sequence[Sequence[str]] = AGE_GROUPINGS) -> DataFrame:
     """Age described under several groupings, from one pass. People with a null key are left out of a grouping."""
     columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
 
@@ -88,8 +91,11 @@ def longest_hours(people: DataFrame) -> DataFrame:
 
 def hours_by_country(people: DataFrame) -> DataFrame:
     """Mean weekly hours per country, for high earners and for everyone else."""
-    groups = people.where(F.col("native_country").isNotNull()).groupBy("native_country", earns_high().alias("high_earner"))
-    return groups.agg(F.count("*").alias("people"), F.avg("hours_per_week").alias("mean_hours"))
+    return (
+        people.where(F.col("native_country").isNotNull())
+        .groupBy("native_country", earns_high().alias("high_earner"))
+        .agg(F.count("*").alias("people"), F.avg("hours_per_week").alias("mean_hours"))
+    )
 
 
 def high_earners_by_age_group(
@@ -100,7 +106,8 @@ def high_earners_by_age_group(
         F.array(*[F.count_if(F.col("age_group") == label) for label in labels]).alias("counts")
     )
     tops = F.transform("counts", lambda count: count == F.array_max("counts"))
-    return counts.select(F.inline(F.arrays_zip(F.lit(list(labels)), "counts", tops)).alias("age_group", "high_earners", "is_top"))
+    groups = F.arrays_zip(F.lit(list(labels)), "counts", tops)
+    return counts.select(F.inline(groups).alias("age_group", "high_earners", "is_top"))
 
 
 def occupation_sizes(people: DataFrame) -> DataFrame:
@@ -131,7 +138,6 @@ def headline_figures(people: DataFrame, country: str = "United-States", race: st
         holds_for_all(~earns_high() | (F.col("education_num") >= HIGHER_EDUCATION)).alias("high_educated"),
         F.max(_age_where(F.col("race") == race)).alias("oldest_in_race"),
     )
-    longest = longest_hours(people).select(
-        F.struct("max_hours", F.col("people").alias("people_at_max"), F.col("percent_high").alias("percent_high_at_max"))
-    )
+    names = {"max_hours": "max_hours", "people": "people_at_max", "percent_high": "percent_high_at_max"}
+    longest = longest_hours(people).select(F.struct(*[F.col(old).alias(new) for old, new in names.items()]))
     return figures.withColumn("longest", longest.scalar()).select(*figures.columns, "longest.*")

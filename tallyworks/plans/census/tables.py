@@ -36,5 +36,7 @@ def read_census_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     )
 
 
-def with_age_group(people: DataFrame, edges: Sequence[int] = AGE_EDGES, labels: Sequence[str] = AGE_LABELS) -> DataFrame:
+def with_age_group(
+    people: DataFrame, edges: Sequence[int] = AGE_EDGES, labels: Sequence[str] = AGE_LABELS
+) -> DataFrame:
     return people.withColumn("age_group", bin_label(F.col("age"), edges, labels))

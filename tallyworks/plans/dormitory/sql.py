@@ -40,8 +40,9 @@ FROM (
 )
 QUALIFY place <= 5"""
 
-MIXED_SEX_ROOMS = f"""{WITH_VALID_ROWS}
-SELECT room_id, room_name FROM residents GROUP BY ALL HAVING count(DISTINCT sex) = 2"""
+MIXED_SEX_ROOMS_IN_XML = rf"""{WITH_VALID_ROWS}
+SELECT room_id, regexp_replace(room_name, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', '', 'g') AS room_name
+FROM residents GROUP BY ALL HAVING count(DISTINCT sex) = 2"""
 
 CALENDAR_AGES = f"SELECT id, birthday, ({_MONTHS})::INT AS age_months, ({_DAYS})::INT AS age_days FROM students"
 

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.operators.constraints import VIOLATIONS, cascade_delete, is_valid
-from tallyworks.plans.dormitory.tables import ROOMS, STUDENTS, checked_tables
-from tallyworks.sources.files import read_json_records
-from tallyworks.sources.folders import materialize
-from tallyworks.sources.tables import clustered, empty_table, write_tables
+from tallyworks.plans.dormitory.tables import LIVES_IN, ROOMS, STUDENTS, checked_tables
+from tallyworks.sources.tables import clustered, empty_table
 from tallyworks.sources.versions import Versions
 
 ROOM_ORDER = ("id",)
@@ -39,24 +37,17 @@ class Dormitory:
     def reload(self, rooms: DataFrame, students: DataFrame, index: bool = False) -> None:
         """Replace both tables by the valid input rows, after setting the others aside."""
         rooms, students = checked_tables(rooms, students)
-        with self.quarantines.publish() as folder:
-            write_tables({ROOMS.name: rooms.where(~is_valid()), STUDENTS.name: students.where(~is_valid())}, folder)
+        invalid = {ROOMS.name: rooms.where(~is_valid()), STUDENTS.name: students.where(~is_valid())}
+        self.quarantines.publish_tables(invalid)
         self._replace(rooms.where(is_valid()).drop(VIOLATIONS), students.where(is_valid()).drop(VIOLATIONS), index)
 
-    def reload_from_json(self, rooms_path: str, students_path: str, index: bool = False) -> None:
-        """Reload from files of JSON arrays. They are parsed once, as validation makes several passes."""
-        rooms = materialize(read_json_records(self.spark, rooms_path, ROOMS.ddl))
-        students = materialize(read_json_records(self.spark, students_path, STUDENTS.ddl))
-        self.reload(rooms, students, index)
-
     def add_index(self) -> None:
         """Rewrite the tables so that lookups by room, birthday and sex read little."""
         self._replace(*self.tables(), index=True)
 
     def delete_rooms(self, condition: Column, index: bool = False) -> None:
         """Delete the rooms that meet the condition, together with their students."""
-        rooms, students = self.tables()
-        self._replace(*cascade_delete(rooms, "id", students, "room", condition), index)
+        self._replace(*cascade_delete(*self.tables(), LIVES_IN, condition), index)
 
     def _replace(self, rooms: DataFrame, students: DataFrame, index: bool) -> None:
         if index:

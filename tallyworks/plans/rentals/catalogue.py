@@ -1,18 +1,25 @@
 """Reports on films, categories and actors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import elapsed_seconds, month_of
+from tallyworks.functions.dates import month_of
 from tallyworks.functions.numbers import money_total
 from tallyworks.operators.components import linked_by_sharing
 from tallyworks.operators.joins import count_children, skew_join
 from tallyworks.operators.percentiles import describe
 from tallyworks.operators.ranking import top_k, top_k_with_ties
 from tallyworks.operators.sketches import distinct_rollup
-from tallyworks.plans.rentals.tables import per_category, totals_per_film, with_category_id
+from tallyworks.plans.rentals.tables import per_category, returned, totals_per_film, with_category_id
 
+# What tells actors and categories apart. Ranking by name alone merges namesakes.
 ACTOR = ("actor_id", "first_name", "last_name")
+ACTOR_NAME = ("first_name", "last_name")
+CATEGORY = ("category_id", "category")
+CATEGORY_NAME = ("category",)
+
 CHILDREN = 3
 MONEY = "decimal(38,2)"
 
@@ -22,18 +29,22 @@ def takings() -> Column:
     return F.sum(money_total(F.col("payments")))
 
 
+def _rental_month() -> Column:
+    return month_of(F.col("rental_date")).alias("rental_month")
+
+
 def _roles(film_actors: DataFrame, films: DataFrame) -> DataFrame:
     return skew_join(film_actors, films, ["film_id"], spread_by=["actor_id"])
 
 
-def _top_actors(film_actors: DataFrame, per_film: DataFrame, figure: str, k: int) -> DataFrame:
-    totals = _roles(film_actors, per_film).groupBy(*ACTOR).agg(F.sum(figure).alias(figure))
-    return top_k(totals, [F.desc(figure), *ACTOR], k)
+def _top_actors(film_actors: DataFrame, per_film: DataFrame, figure: str, k: int, by: Sequence[str]) -> DataFrame:
+    totals = _roles(film_actors, per_film).groupBy(*by).agg(F.sum(figure).alias(figure))
+    return top_k(totals, [F.desc(figure), *by], k)
 
 
-def _top_category(films: DataFrame, figure: str) -> DataFrame:
-    totals = per_category(films).groupBy("category_id", "category").agg(F.sum(figure).cast(MONEY).alias(figure))
-    return totals.orderBy(F.desc(figure), "category_id").limit(1)
+def _top_category(films: DataFrame, figure: str, by: Sequence[str]) -> DataFrame:
+    totals = per_category(films).groupBy(*by).agg(F.sum(figure).cast(MONEY).alias(figure))
+    return totals.orderBy(F.desc(figure), *by).limit(1)
 
 
 def films_per_category(films: DataFrame) -> DataFrame:
@@ -42,25 +53,33 @@ def films_per_category(films: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("film_count"), "category")
 
 
-def top_actors_by_rental_duration(film_actors: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+def top_actors_by_rental_duration(
+    film_actors: DataFrame, films: DataFrame, k: int = 10, by: Sequence[str] = ACTOR
+) -> DataFrame:
     """The k actors whose films may be kept the most days in total."""
     durations = films.select("film_id", F.col("rental_duration").alias("total_duration"))
-    return _top_actors(film_actors, durations, "total_duration", k)
+    return _top_actors(film_actors, durations, "total_duration", k, by)
 
 
-def top_actors_by_rentals(film_actors: DataFrame, inventory: DataFrame, rentals: DataFrame, k: int = 10) -> DataFrame:
+def top_actors_by_rentals(
+    film_actors: DataFrame, inventory: DataFrame, rentals: DataFrame, k: int = 10, by: Sequence[str] = ACTOR
+) -> DataFrame:
     """The k actors whose films were rented most often."""
-    return _top_actors(film_actors, totals_per_film(rentals, inventory, {"rental_count": F.count("*")}), "rental_count", k)
+    counts = totals_per_film(rentals, inventory, {"rental_count": F.count("*")})
+    return _top_actors(film_actors, counts, "rental_count", k, by)
 
 
-def top_category_by_rental_rate(films: DataFrame) -> DataFrame:
+def top_category_by_rental_rate(films: DataFrame, by: Sequence[str] = CATEGORY) -> DataFrame:
     """The category whose films have the largest summed rate."""
-    return _top_category(films.withColumnRenamed("rental_rate", "total_rate"), "total_rate")
+    return _top_category(films.withColumnRenamed("rental_rate", "total_rate"), "total_rate", by)
 
 
-def top_category_by_payments(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+def top_category_by_payments(
+    rentals: DataFrame, inventory: DataFrame, films: DataFrame, by: Sequence[str] = CATEGORY
+) -> DataFrame:
     """The category on which the most money was spent."""
-    return _top_category(totals_per_film(rentals, inventory, {"total_paid": takings()}).join(films, "film_id"), "total_paid")
+    paid = totals_per_film(rentals, inventory, {"total_paid": takings()})
+    return _top_category(paid.join(films, "film_id"), "total_paid", by)
 
 
 def films_not_in_inventory(films: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -70,11 +89,16 @@ def films_not_in_inventory(films: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def top_actors_in_category(
-    film_actors: DataFrame, films: DataFrame, category_id: int = CHILDREN, k: int = 3, dense: bool = False
+    film_actors: DataFrame,
+    films: DataFrame,
+    category_id: int = CHILDREN,
+    k: int = 3,
+    dense: bool = False,
+    by: Sequence[str] = ACTOR,
 ) -> DataFrame:
     """The k actors with the most films in a category and all tied with them; with ``dense``, the k top counts."""
     listed = films.where(F.array_contains("categories.category_id", category_id)).select("film_id")
-    counts = _roles(film_actors, listed).groupBy(*ACTOR).agg(F.count("*").alias("film_count"))
+    counts = _roles(film_actors, listed).groupBy(*by).agg(F.count("*").alias("film_count"))
     return top_k_with_ties(counts, "film_count", k, dense=dense)
 
 
@@ -97,26 +121,30 @@ def costar_groups(film_actors: DataFrame) -> DataFrame:
 
 def stock_and_use(films: DataFrame, inventory: DataFrame, rentals: DataFrame) -> DataFrame:
     """Every film's copies, never rented copies, rentals, open rentals and takings."""
-    use = {"rental_count": F.count("*"), "open_count": F.count_if(F.col("return_date").isNull()), "total_paid": takings()}
+    use = {
+        "rental_count": F.count("*"),
+        "open_count": F.count_if(F.col("return_date").isNull()),
+        "total_paid": takings(),
+    }
     copies = count_children(inventory, rentals, ["inventory_id"], use)
-    stock = {"copies": F.count("*"), "idle_copies": F.count_if(F.col("rental_count") == 0)}
-    return count_children(films.select("film_id", "title"), copies, ["film_id"], stock | {name: F.sum(name) for name in use})
+    figures = {
+        "copies": F.count("*"),
+        "idle_copies": F.count_if(F.col("rental_count") == 0),
+        **{name: F.sum(name) for name in use},
+    }
+    return count_children(films.select("film_id", "title"), copies, ["film_id"], figures)
 
 
 def rental_length_by_category(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
     """How many seconds the returned films of each category were kept, with exact quartiles."""
-    lengths = rentals.where(F.col("return_date").isNotNull()).select(
-        "inventory_id", elapsed_seconds(F.col("rental_date"), F.col("return_date")).alias("seconds")
-    )
+    lengths = returned(rentals).select("inventory_id", "seconds")
     described = describe(with_category_id(lengths, inventory, films), "seconds", ["category_id"])
     return described.withColumnsRenamed({name: f"{name}_seconds" for name in ("mean", "std", "min", "max")})
 
 
 def category_month_revenue(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
     """Rentals and takings for every category in every month with any rental, empty cells included."""
-    dated = rentals.select(
-        "inventory_id", month_of(F.col("rental_date")).alias("rental_month"), money_total(F.col("payments")).alias("paid")
-    )
+    dated = rentals.select("inventory_id", _rental_month(), money_total(F.col("payments")).alias("paid"))
     # The calendar bounds this list, whatever the number of rentals.
     months = dated.select("rental_month").distinct().agg(F.collect_list("rental_month")).scalar()
     categories = films.select(F.explode("categories.category_id").alias("category_id")).distinct()
@@ -127,6 +155,6 @@ def category_month_revenue(rentals: DataFrame, inventory: DataFrame, films: Data
 
 def customer_reach(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
     """Rentals and estimated distinct customers per category and month, and per category with a null month."""
-    dated = rentals.select("inventory_id", "customer_id", month_of(F.col("rental_date")).alias("rental_month"))
+    dated = rentals.select("inventory_id", "customer_id", _rental_month())
     reach = distinct_rollup(with_category_id(dated, inventory, films), ["category_id"], "rental_month", "customer_id")
     return reach.withColumnsRenamed({"count": "rental_count", "estimate": "customer_estimate"})

@@ -26,8 +26,9 @@ NORMALIZED_TABLES = {
 
 
 def _films(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
-    listed = skew_join(film_category.select("film_id", "category_id"), category.select("category_id", "name"), ["category_id"])
-    lists = listed.groupBy("film_id").agg(F.sort_array(F.collect_set(F.struct("category_id", "name"))).alias("categories"))
+    names = category.select("category_id", "name")
+    listed = skew_join(film_category.select("film_id", "category_id"), names, ["category_id"])
+    lists = listed.groupBy("film_id").agg(F.sort_array(F.collect_set(F.struct(*names.columns))).alias("categories"))
     return film.join(lists, "film_id", "left").withColumn("categories", F.coalesce("categories", F.array()))
 
 

@@ -33,6 +33,11 @@ def top_actors_by_rental_duration(spark: SparkSession, folder: str) -> DataFrame
     return catalogue.top_actors_by_rental_duration(*_read(spark, folder, FILM_ACTORS, FILMS))
 
 
+def top_actor_names_by_rental_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """The same ranking with namesakes merged, as for a list of names on a poster."""
+    return catalogue.top_actors_by_rental_duration(*_read(spark, folder, FILM_ACTORS, FILMS), by=catalogue.ACTOR_NAME)
+
+
 def top_actors_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most rented actors."""
     return catalogue.top_actors_by_rentals(*_read(spark, folder, FILM_ACTORS, INVENTORY, RENTALS))
@@ -43,6 +48,11 @@ def top_category_by_rental_rate(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.top_category_by_rental_rate(FILMS.read(spark, folder))
 
 
+def top_category_name_by_rental_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, with categories of one name merged."""
+    return catalogue.top_category_by_rental_rate(FILMS.read(spark, folder), by=catalogue.CATEGORY_NAME)
+
+
 def top_category_by_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The category with the largest takings."""
     return catalogue.top_category_by_payments(*_read(spark, folder, RENTALS, INVENTORY, FILMS))
@@ -58,6 +68,12 @@ def top_actors_in_children_films(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.top_actors_in_category(*_read(spark, folder, FILM_ACTORS, FILMS))
 
 
+def top_actor_names_in_children_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The actor names with the three largest distinct counts of roles in children's films."""
+    tables = _read(spark, folder, FILM_ACTORS, FILMS)
+    return catalogue.top_actors_in_category(*tables, dense=True, by=catalogue.ACTOR_NAME)
+
+
 def top_actor_counts_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The actors with each category's three largest film counts."""
     return catalogue.top_actor_counts_per_category(*_read(spark, folder, FILM_ACTORS, FILMS))

@@ -1,85 +1,125 @@
 """Recommending films from everyone's rental history.
 
-The model has a customer pick a shelf, the category that a film is listed under first, and then a film on
-it. Their taste for shelves comes from their own history, drawn towards everyone's while that is short.
-Within a shelf, films are as likely as they are popular.
+A film stands on one shelf, the category it is listed under first. In the model, every customer has a
+favourite shelf. They pick from it with a chance called the loyalty, and otherwise from the whole shop, and
+either way in proportion to the films' popularity. Popularity and loyalty are learned from all customers,
+and a customer's own history tells, by Bayes' rule, how likely each shelf is to be their favourite.
 
 Since all customers rank a shelf alike, a customer's best k unseen films are among the first k + seen of
 the shelves they know and of the overall chart. So the result is exactly that of scoring every film for
 every customer, for work in proportion to the history.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.expansion import count_out
+from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import count_children, skew_join
-from tallyworks.operators.ordering import slice_by_range, total_before
+from tallyworks.operators.ordering import total_before
 from tallyworks.operators.ranking import top_k
 from tallyworks.plans.rentals.tables import with_film
 from tallyworks.sources.folders import materialize
 
-# Everyone's taste weighs as much as this many films of the customer's own history.
-PRIOR_FILMS = 5.0
+# Shelves are named by their category id. These two names are for films without one, and for the whole shop.
+UNSORTED, WHOLE_SHOP = "none", "all"
+
+# Even the most loyal customers are taken to look elsewhere now and then.
+MOST_LOYALTY = 0.95
+
+
+def _shelf() -> Column:
+    return F.coalesce(F.get("categories.category_id", 0).cast("string"), F.lit(UNSORTED)).alias("shelf")
+
+
+def _charts(stocked: DataFrame, history: DataFrame) -> DataFrame:
+    """Each film's zero-based ``rank`` on its shelf and in the whole shop, with its ``popularity``.
 
+    That is its share of all picks. One extra pick each gives a chance to films that nobody has rented yet.
+    """
+    picks = count_children(stocked, history, ["film_id"], {"picks": F.count("*")})
+    entries = picks.select(
+        F.explode(F.array("shelf", F.lit(WHOLE_SHOP))).alias("shelf"), "film_id", (F.col("picks") + 1).alias("picks")
+    )
+    order, totals = [F.desc("picks"), "film_id"], {"shelf_picks": (F.sum, F.col("picks"))}
+    ranked = materialize(total_before(entries, ["shelf"], order, F.lit(1), "rank", totals))
+    all_picks = ranked.agg(F.max("shelf_picks")).first()[0] or 1
+    return ranked.withColumns({"popularity": F.col("picks") / all_picks, "share": F.col("shelf_picks") / all_picks})
 
-def _charts_of(shelf: str):
-    """A film is ranked in its shelf's chart and in the overall one. The null shelf has the uncategorised."""
-    own = F.struct(F.lit(False).alias("overall"), F.col(shelf).alias("shelf"))
-    return F.explode(F.array(own, _overall_chart()))
 
+def _estimate_loyalty(tastes: DataFrame, shelves: DataFrame) -> float:
+    """Two picks of one customer share a shelf by chance, or with the loyalty squared by design."""
+    seen = F.col("seen").cast("double")
+    same_shelf = F.try_divide(F.sum(seen * (seen - 1)), F.sum(seen) * (F.sum(seen) - 1))
+    observed = tastes.groupBy("customer_id").agg(same_shelf.alias("same")).agg(F.avg("same")).first()[0]
+    by_chance = shelves.agg(F.sum(F.col("share") ** 2)).first()[0]
+    if observed is None or observed <= by_chance:
+        return 0.0
+    return min(MOST_LOYALTY, math.sqrt((observed - by_chance) / (1 - by_chance)))
 
-def _overall_chart():
-    return F.struct(F.lit(True).alias("overall"), F.lit(None).cast("bigint").alias("shelf"))
 
+def _lifts(tastes: DataFrame, shelves: DataFrame, customers: DataFrame, loyalty: float) -> DataFrame:
+    """How many times likelier than average a customer is to pick a film, per shelf that they know.
 
-def _rank_charts(stocked: DataFrame, history: DataFrame) -> DataFrame:
-    """Each film's zero-based ``rank`` in its charts, and its ``share`` of each chart's audience."""
-    audiences = count_children(stocked, history, ["film_id"], {"audience": F.count("*")})
-    # One extra renter each gives films that nobody has rented yet a chance.
-    entries = audiences.select(_charts_of("shelf").alias("chart"), "film_id", (F.col("audience") + 1).alias("audience"))
-    order = [F.desc("audience"), "film_id"]
-    totals = {"total": (F.sum, F.col("audience"))}
-    ranked = materialize(total_before(slice_by_range(entries, ["chart"], order), order, F.lit(1), "rank", totals))
-    everyone = ranked.agg(F.max("total")).scalar()
-    shares = (F.col("audience") / F.col("total")).alias("share"), (F.col("audience") / everyone).alias("overall_share")
-    return ranked.select("chart", "rank", "film_id", *shares)
+    The row for the whole shop gives the ``lift`` of all other shelves, and the customer's total ``seen``.
+    """
+    share = F.col("share")
+    evidence = F.col("seen") * F.log1p(loyalty / (1 - loyalty) / share)
+    known = skew_join(tastes, shelves, ["shelf"], spread_by=["customer_id"]).withColumn("evidence", evidence)
+    others = customers.selectExpr("*", f"'{WHOLE_SHOP}' AS shelf", "0 AS seen", "0D AS share", "0D AS evidence")
+    # Odds are taken relative to the best shelf's, since those of a long history overflow a double.
+    figures = {"strongest": F.max("evidence"), "all_seen": F.sum("seen")}
+    weighed = materialize(with_group_figures(materialize(known.unionByName(others)), ["customer_id"], figures))
+    odds, base_odds = F.exp(F.col("evidence") - F.col("strongest")), F.exp(-F.col("strongest"))
+    total = {"total": F.max(base_odds) + F.sum(share * (odds - base_odds))}
+    return with_group_figures(weighed, ["customer_id"], total).select(
+        "customer_id",
+        "shelf",
+        F.when(F.col("shelf") == WHOLE_SHOP, F.col("all_seen")).otherwise(F.col("seen")).alias("seen"),
+        (1 - loyalty + loyalty * odds / F.col("total")).alias("lift"),
+    )
 
 
-def recommend(rentals: DataFrame, inventory: DataFrame, films: DataFrame, k: int = 10, prior: float = PRIOR_FILMS) -> DataFrame:
+def recommend(
+    rentals: DataFrame, inventory: DataFrame, films: DataFrame, k: int = 10, loyalty: float | None = None
+) -> DataFrame:
     """For every customer with a rental, the k stocked films that they have not rented and most likely will.
 
-    ``score`` is the model's chance that the film is their next pick. Ties go to the lower film id.
+    ``score`` is the model's chance that the film is their next pick, and ties go to the lower film id. The
+    loyalty is estimated unless given; 0 recommends by popularity alone.
     """
-    shelved = films.select("film_id", F.get("categories.category_id", 0).alias("shelf"))
-    stocked = shelved.join(inventory.select("film_id").distinct(), "film_id")
+    shelved = films.select("film_id", _shelf())
     rented = with_film(rentals.select("customer_id", "inventory_id"), inventory, shelved)
     history = materialize(rented.select("customer_id", "film_id", "shelf").distinct())
-
-    customers = count_children(rentals.select("customer_id").distinct(), history, ["customer_id"], {"seen": F.count("*")})
-    known_shelves = history.groupBy("customer_id", "shelf").agg(F.count("*").alias("seen"))
-    interests = customers.select("customer_id", _overall_chart().alias("chart"), "seen").union(
-        known_shelves.select("customer_id", F.struct(F.lit(False).alias("overall"), "shelf"), "seen")
-    )
-    wanted = count_out(interests.withColumn("depth", F.col("seen") + k), ["customer_id", "chart"], "depth", "rank")
-    own_taste = F.when(F.col("chart.overall"), 0).otherwise(F.col("seen") * F.col("share"))
-    weighed = skew_join(wanted, _rank_charts(stocked, history), ["chart", "rank"], spread_by=["customer_id"]).select(
-        "customer_id", "film_id", (own_taste + prior * F.col("overall_share")).alias("weight")
+    charts = _charts(shelved.join(inventory.select("film_id").distinct(), "film_id"), history)
+    shelves = charts.where((F.col("rank") == 0) & (F.col("shelf") != WHOLE_SHOP)).select("shelf", "share")
+    tastes = materialize(history.groupBy("customer_id", "shelf").agg(F.count("*").alias("seen")))
+    if loyalty is None:
+        loyalty = _estimate_loyalty(tastes, shelves)
+
+    lifts = _lifts(tastes, shelves, rentals.select("customer_id").distinct(), loyalty)
+    wanted = count_out(lifts.withColumn("depth", F.col("seen") + k), ["customer_id", "shelf"], "depth", "rank")
+    listed = charts.select("shelf", "rank", "film_id", "popularity")
+    scored = skew_join(wanted, listed, ["shelf", "rank"], spread_by=["customer_id"]).select(
+        "customer_id", "film_id", (F.col("lift") * F.col("popularity")).alias("score")
     )
-    # History joins in as rows without a weight, which strike their film from the customer's list.
+    # History joins in as rows without a score, which strike their film from the customer's list.
     unseen = (
-        weighed.unionByName(history.drop("shelf"), allowMissingColumns=True)
+        scored.unionByName(history.drop("shelf"), allowMissingColumns=True)
         .groupBy("customer_id", "film_id")
-        .agg(F.max("weight").alias("weight"), F.bool_and(F.col("weight").isNotNull()).alias("unseen"))
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("unseen"))
         .where("unseen")
     )
-    best = top_k(unseen, [F.desc("weight"), "film_id"], k, ["customer_id"]).join(customers, "customer_id")
-    return best.select("customer_id", "place", "film_id", (F.col("weight") / (F.col("seen") + prior)).alias("score"))
+    best = top_k(unseen, [F.desc("score"), "film_id"], k, ["customer_id"])
+    return best.select("customer_id", "place", "film_id", "score")
 
 
 def hit_rate(recommended: DataFrame, later_rentals: DataFrame, inventory: DataFrame) -> float | None:
     """Of the advised customers who rented again, the share who took a film recommended to them."""
-    taken = skew_join(later_rentals, inventory, ["inventory_id"]).select("customer_id", "film_id").distinct()
-    advised = recommended.select("customer_id").intersect(taken.select("customer_id").distinct()).count()
-    hits = taken.join(recommended, ["customer_id", "film_id"]).select("customer_id").distinct().count()
-    return hits / advised if advised else None
+    advice = materialize(recommended.select("customer_id", "film_id"))
+    taken = materialize(skew_join(later_rentals, inventory, ["inventory_id"]).select(advice.columns).distinct())
+    returning = advice.select("customer_id").distinct().join(taken.select("customer_id").distinct(), "customer_id")
+    hits = taken.join(advice, advice.columns).select("customer_id").distinct()
+    return hits.count() / advised if (advised := returning.count()) else None

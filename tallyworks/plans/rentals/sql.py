@@ -24,6 +24,13 @@ FROM (
     FROM film_actors JOIN films USING (film_id) GROUP BY ALL
 ) QUALIFY place <= 10"""
 
+TOP_ACTOR_NAMES_BY_RENTAL_DURATION = """
+SELECT (row_number() OVER (ORDER BY total_duration DESC NULLS LAST, first_name, last_name))::INT AS place, *
+FROM (
+    SELECT first_name, last_name, sum(rental_duration)::BIGINT AS total_duration
+    FROM film_actors JOIN films USING (film_id) GROUP BY ALL
+) QUALIFY place <= 10"""
+
 TOP_ACTORS_BY_RENTALS = """
 SELECT (row_number() OVER (ORDER BY rental_count DESC, actor_id))::INT AS place, *
 FROM (
@@ -35,6 +42,10 @@ TOP_CATEGORY_BY_RENTAL_RATE = f"""{WITH_RENTAL_VIEWS}
 SELECT category_id, category, sum(rental_rate) AS total_rate FROM listings
 GROUP BY ALL ORDER BY total_rate DESC NULLS LAST, category_id LIMIT 1"""
 
+TOP_CATEGORY_NAME_BY_RENTAL_RATE = f"""{WITH_RENTAL_VIEWS}
+SELECT category, sum(rental_rate) AS total_rate FROM listings
+GROUP BY ALL ORDER BY total_rate DESC NULLS LAST, category LIMIT 1"""
+
 TOP_CATEGORY_BY_PAYMENTS = f"""{WITH_RENTAL_VIEWS}
 SELECT category_id, category, sum(paid) AS total_paid FROM categorised
 GROUP BY ALL ORDER BY total_paid DESC, category_id LIMIT 1"""
@@ -48,6 +59,13 @@ FROM (
     FROM film_actors JOIN listings USING (film_id) WHERE category_id = 3 GROUP BY ALL
 ) QUALIFY place <= 3"""
 
+TOP_ACTOR_NAMES_IN_CHILDREN_FILMS = f"""{WITH_RENTAL_VIEWS}
+SELECT (dense_rank() OVER (ORDER BY film_count DESC))::INT AS place, *
+FROM (
+    SELECT first_name, last_name, count(*) AS film_count
+    FROM film_actors JOIN listings USING (film_id) WHERE category_id = 3 GROUP BY ALL
+) QUALIFY place <= 3"""
+
 TOP_ACTOR_COUNTS_PER_CATEGORY = f"""{WITH_RENTAL_VIEWS}
 SELECT category_id, (dense_rank() OVER (PARTITION BY category_id ORDER BY film_count DESC))::INT AS place,
        actor_id, first_name, last_name, film_count
@@ -149,3 +167,8 @@ SELECT report, label, figure::DECIMAL(38,2) AS figure FROM (
     UNION ALL SELECT 6, city, inactive_count FROM ({ACTIVITY_BY_CITY})
     UNION ALL SELECT 7, city, total_seconds FROM ({RENTAL_TIME_BY_CITY})
 ) lines(report, label, figure)"""
+
+CATEGORY_TIME_BY_CITY = f"""{WITH_RENTAL_VIEWS}
+SELECT city, category_id, count(*) AS rental_count, count(*) - count(return_date) AS open_count,
+       sum(seconds)::BIGINT AS total_seconds
+FROM categorised JOIN renters USING (customer_id) WHERE city IS NOT NULL GROUP BY ALL"""

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import elapsed_seconds
 from tallyworks.operators.joins import skew_join
 from tallyworks.sources.tables import Table
 
@@ -42,10 +43,17 @@ def per_category(df: DataFrame) -> DataFrame:
     return df.select("*", F.inline("categories").alias("category_id", "category")).drop("categories")
 
 
+def returned(rentals: DataFrame) -> DataFrame:
+    """The rentals that have ended, with their length in whole ``seconds``."""
+    ended = rentals.where(F.col("return_date").isNotNull())
+    return ended.withColumn("seconds", elapsed_seconds(F.col("rental_date"), F.col("return_date")))
+
+
 def totals_per_film(rentals: DataFrame, inventory: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     """Counts or sums over the rentals of each rented film. Only one row per copy reaches the join."""
     per_copy = rentals.groupBy("inventory_id").agg(*[total.alias(name) for name, total in totals.items()])
-    return per_copy.join(inventory, "inventory_id").groupBy("film_id").agg(*[F.sum(name).alias(name) for name in totals])
+    summed = [F.sum(name).alias(name) for name in totals]
+    return per_copy.join(inventory, "inventory_id").groupBy("film_id").agg(*summed)
 
 
 def with_film(rows: DataFrame, inventory: DataFrame, films: DataFrame, rentals: DataFrame | None = None) -> DataFrame:
@@ -58,7 +66,9 @@ def with_film(rows: DataFrame, inventory: DataFrame, films: DataFrame, rentals:
     return skew_join(rows, copies, ["inventory_id"], skewed_like=rentals)
 
 
-def with_category_id(rows: DataFrame, inventory: DataFrame, films: DataFrame, rentals: DataFrame | None = None) -> DataFrame:
+def with_category_id(
+    rows: DataFrame, inventory: DataFrame, films: DataFrame, rentals: DataFrame | None = None
+) -> DataFrame:
     """One row for each ``category_id`` of the film of each row's copy."""
     listed = with_film(rows, inventory, films.select("film_id", "categories.category_id"), rentals)
     return listed.withColumn("category_id", F.explode("category_id"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.merge import KeyedTable
 from tallyworks.operators.ordering import sort_evenly
-from tallyworks.plans.reviews.reports import rating_and_lateness_by_day
-from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_review_csv
+from tallyworks.plans.reviews import reports
+from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_cleaned_csv
 from tallyworks.sources.exports import append_documents, read_documents
 from tallyworks.sources.files import FILE_DATE
 from tallyworks.sources.folders import materialize
@@ -27,16 +27,28 @@ def read_collection(spark: SparkSession, collection: str) -> DataFrame:
 def load(spark: SparkSession, csv_path: str, collection: str) -> None:
     """Clean review files and append them to a collection of JSON documents, in order of their time text."""
     # A sort reads its input twice, and parsing and cleaning cost more than storing their result.
-    cleaned = materialize(clean(read_review_csv(spark, csv_path)))
+    cleaned = materialize(read_cleaned_csv(spark, csv_path))
     append_documents(sort_evenly(cleaned, ["reviewed_at"]), collection)
 
 
 def load_new_files(spark: SparkSession, csv_folder: str, collection: str) -> None:
     """Clean and append the files that no earlier run has loaded, each exactly once."""
-    cleaned = clean(read_review_csv(spark, csv_folder, stream=True))
+    cleaned = read_cleaned_csv(spark, csv_folder, stream=True)
     append_available(cleaned, collection, f"{collection}/_progress", "json")
 
 
+def run_reports(spark: SparkSession, collection: str, output: str) -> str:
+    """Publish the standard reports on a collection as a new version of the output folder, and return its path."""
+    documents = read_collection(spark, collection)
+    results = {
+        "most_liked": reports.most_liked(documents),
+        "short_reviews": reports.short_reviews(documents),
+        "thumbs_by_timestamp": reports.thumbs_by_timestamp(documents),
+        "rating_by_day": reports.rating_by_day(documents),
+    }
+    return Versions(spark, output).publish_tables(results)
+
+
 def _latest_versions(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("review_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("kept")).select("review_id", "kept.*")
 
@@ -58,7 +70,7 @@ def update_daily_rating(spark: SparkSession, arrivals: str, output: str) -> Data
     The stream's state is one row per calendar day, so no day has to be closed to late reviews.
     """
     versions = Versions(spark, output)
-    figures = rating_and_lateness_by_day(table_changes(spark, arrivals, REVIEWS.ddl))
+    figures = reports.rating_and_lateness_by_day(table_changes(spark, arrivals, REVIEWS.ddl))
     keep_current(figures, versions, lambda days: {"days": days}, output_mode="complete")
     return versions.read("days")
 

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.learning import fit_with_ridge
 from tallyworks.sources.tables import read_parquet, write_tables
 from tallyworks.sources.versions import Versions
 
@@ -19,10 +20,7 @@ FEWEST_STARS, MOST_STARS = 1, 5
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[\p{S}!?]"
 
 # Tokens are hashed, so the model has this size whatever the vocabulary.
-FEATURE_SLOTS = 1 << 17
-
-# The ridge penalty on the summed loss, which more data outweighs.
-PRIOR_PRECISION = 1.0
+FEATURE_SLOTS = 1 << 16
 
 
 def _rated(reviews: DataFrame) -> DataFrame:
@@ -35,21 +33,22 @@ def _tokens() -> Column:
 
 def fit(reviews: DataFrame) -> PipelineModel:
     """Fit the model on the reviews with a proper score."""
-    count = _rated(reviews).count()
-    if count == 0:
-        raise ValueError("there is no review with a score to learn from")
-    stages = [
+    # One blank review in the middle of the scale is what the model falls back on without any others.
+    blank = reviews.sparkSession.sql("SELECT ? AS score", [(FEWEST_STARS + MOST_STARS) / 2])
+    training = _rated(reviews).unionByName(blank, allowMissingColumns=True)
+    features = [
         HashingTF(inputCol="_tokens", outputCol="_present", numFeatures=FEATURE_SLOTS, binary=True),
         Normalizer(inputCol="_present", outputCol="features"),
-        LinearRegression(labelCol="score", regParam=PRIOR_PRECISION / count, standardization=False, maxIter=40, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(_rated(reviews).select(_tokens().alias("_tokens"), "score"))
+    examples = training.select(_tokens().alias("_tokens"), F.col("score").alias("label"))
+    return fit_with_ridge(examples, features, LinearRegression(maxIter=20))
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add each review's ``predicted_score``, which depends on its content alone."""
     stars = F.least(F.greatest("prediction", F.lit(FEWEST_STARS)), F.lit(MOST_STARS))
-    return model.transform(reviews.withColumn("_tokens", _tokens())).select(*reviews.columns, stars.alias("predicted_score"))
+    scored = model.transform(reviews.withColumn("_tokens", _tokens()))
+    return scored.select(*reviews.columns, stars.alias("predicted_score"))
 
 
 def quality(model: PipelineModel, training: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import parse_date_time
@@ -23,10 +23,12 @@ def short_reviews(cleaned: DataFrame, below: int = 5) -> DataFrame:
 
 def thumbs_by_timestamp(cleaned: DataFrame) -> DataFrame:
     """The mean thumbs up of the reviews that carry the same time text."""
-    return cleaned.groupBy("reviewed_at").agg(F.count("*").alias("review_count"), F.avg("thumbs_up_count").alias("mean_thumbs"))
+    return cleaned.groupBy("reviewed_at").agg(
+        F.count("*").alias("review_count"), F.avg("thumbs_up_count").alias("mean_thumbs")
+    )
 
 
-def _by_day(reviews: DataFrame):
+def _by_day(reviews: DataFrame) -> GroupedData:
     """The reviews with a readable time, grouped by the midnight that starts their day."""
     day = parse_date_time(F.col("reviewed_at")).cast("date").cast("timestamp_ntz")
     return reviews.withColumn("review_day", day).where(F.col("review_day").isNotNull()).groupBy("review_day")
@@ -35,7 +37,9 @@ def _by_day(reviews: DataFrame):
 def rating_by_day(reviews: DataFrame) -> DataFrame:
     """The mean score and thumbs up per day of writing."""
     return _by_day(reviews).agg(
-        F.count("*").alias("review_count"), F.avg("score").alias("mean_score"), F.avg("thumbs_up_count").alias("mean_thumbs")
+        F.count("*").alias("review_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg("thumbs_up_count").alias("mean_thumbs"),
     )
 
 
@@ -50,7 +54,7 @@ def rating_and_lateness_by_day(reviews: DataFrame) -> DataFrame:
 def cleaning_audit(reviews: DataFrame) -> DataFrame:
     """Per daily file, what cleaning drops, fills and strips."""
 
-    def nulls_in(names: list[str]):
+    def nulls_in(names: list[str]) -> Column:
         return sum(F.col(name).isNull().cast("int") for name in names)
 
     fields = [name for name in reviews.columns if name != FILE_DATE]

@@ -48,3 +48,17 @@ SELECT file_date, count(*) AS rows_read, count(*) FILTER (dropped) AS rows_dropp
        count(*) FILTER (stripped <> content) AS contents_changed, count(*) FILTER (stripped = '') AS contents_emptied,
        coalesce(sum(length(content) - length(stripped)), 0)::BIGINT AS chars_removed
 FROM (SELECT *, {_STRIPPED} AS stripped FROM marked) GROUP BY file_date"""
+
+LATEST_VERSIONS = f"""{WITH_CLEANED_REVIEWS}
+SELECT review_id, file_date, reviewed_at, thumbs_up_count, score, content FROM cleaned WHERE review_id <> '-'
+QUALIFY row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY file_date DESC, reviewed_at DESC, thumbs_up_count DESC NULLS LAST, score DESC NULLS LAST, content DESC
+) = 1"""
+
+RATING_AND_LATENESS_BY_DAY = f"""{WITH_DATED_REVIEWS}
+SELECT review_day, count(*) AS review_count, count(*) FILTER (file_date > review_day::DATE) AS late_count,
+       avg(score) AS mean_score
+FROM dated GROUP BY review_day"""
+
+DISTINCT_LINES = "SELECT DISTINCT * EXCLUDE (file_date) FROM reviews"

@@ -21,9 +21,9 @@ HEADER_NAMES = {"thumbsUpCount": "thumbs_up_count", "at": "reviewed_at"}
 FILLER = "-"
 
 
-def read_review_csv(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Read review files. A file's day is the last yyyy-MM-dd in its path."""
-    return read_csv(spark, path, REVIEWS.schema, rename=lambda name: HEADER_NAMES.get(name, name), dated=True, stream=stream)
+def _tidy(reviews: DataFrame) -> DataFrame:
+    filled = fill_missing(drop_empty_rows(reviews, ignore=[FILE_DATE]), FILLER)
+    return filled.withColumn("content", strip_symbols(F.col("content")))
 
 
 def clean(reviews: DataFrame) -> DataFrame:
@@ -31,5 +31,13 @@ def clean(reviews: DataFrame) -> DataFrame:
 
     The filler is itself a symbol, so missing content ends up empty. Missing numbers stay null.
     """
-    filled = fill_missing(drop_empty_rows(blank_missing(reviews), ignore=[FILE_DATE]), FILLER)
-    return filled.withColumn("content", strip_symbols(F.col("content")))
+    return _tidy(blank_missing(reviews))
+
+
+def read_cleaned_csv(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Read and ``clean`` review files. A file's day is in its name or in a folder ``file_date=yyyy-MM-dd``."""
+
+    def column_of(name: str) -> str:
+        return HEADER_NAMES.get(name, name)
+
+    return _tidy(read_csv(spark, path, REVIEWS.schema, rename=column_of, dated=True, stream=stream))

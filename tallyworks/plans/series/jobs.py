@@ -8,7 +8,6 @@ from tallyworks.operators.percentiles import compare_with_benchmark
 from tallyworks.plans.series.tables import SERIES_POINTS
 from tallyworks.sources.files import read_numbers
 from tallyworks.sources.folders import materialize
-from tallyworks.sources.tables import write_tables
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import table_changes
 from tallyworks.streaming.totals import keep_current, with_stored
@@ -28,15 +27,14 @@ def run_study(
     """Publish the ``sorted_values`` of number files and the ``report`` on them, and return their folder."""
     values = materialize(read_numbers(spark, path, long_lines))
     results = {"sorted_values": sort_evenly(values, ["val"]), "report": distribution_report(values, benchmark)}
-    with Versions(spark, output).publish() as folder:
-        write_tables(results, folder)
-    return folder
+    return Versions(spark, output).publish_tables(results)
 
 
 def _link_halves(points: DataFrame) -> DataFrame:
     """Link ``pos`` leads from the point before ``pos`` to the point at it, so each point is half of two links."""
     incoming = points.select("series_id", "pos", "val", F.lit(1).alias("arrived"))
-    outgoing = points.select("series_id", F.try_add("pos", F.lit(1)).alias("pos"), (F.col("val") == 0).alias("from_zero"))
+    next_pos, is_zero = F.try_add("pos", F.lit(1)), F.col("val") == 0
+    outgoing = points.select("series_id", next_pos.alias("pos"), is_zero.alias("from_zero"))
     return incoming.unionByName(outgoing, allowMissingColumns=True)
 
 
@@ -56,9 +54,7 @@ def update_max_after_zero(spark: SparkSession, arrivals: str, output: str) -> Da
             )
         )
         after_zero = F.when(F.col("from_zero"), F.col("val"))
-        news = links.select(
-            "series_id", "n", after_zero.isNotNull().cast("int").alias("after_zero_count"), after_zero.alias("max_after_zero")
-        )
+        news = links.withColumns({"after_zero_count": after_zero.isNotNull().cast("int"), "max_after_zero": after_zero})
         results = with_stored(news, versions, "results").groupBy("series_id").agg(
             F.sum("n").alias("n"),
             F.sum("after_zero_count").alias("after_zero_count"),

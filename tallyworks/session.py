@@ -12,6 +12,10 @@ def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None =
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # The JVM only interprets longer methods, which is slower than running operators one by one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Noting the Python line of every expression takes longer than running many of the plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

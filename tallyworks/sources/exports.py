@@ -7,6 +7,7 @@ from pyspark.sql.types import MapType, StringType, StructType
 from tallyworks.functions.text import xml_safe
 from tallyworks.operators.cleaning import text_columns
 from tallyworks.operators.groups import with_group_figures
+from tallyworks.operators.ordering import sort_evenly
 from tallyworks.sources.folders import create_file, materialize
 
 ENTRIES_PER_OBJECT = 10_000
@@ -31,7 +32,7 @@ def read_documents(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:
-    """Write XML documents with one ``row`` element per row under a ``root`` element.
+    """Write XML documents with one ``row`` element per row under a ``root`` element, by the first column.
 
     Text is kept as it is, apart from characters that XML cannot hold.
     """
@@ -40,8 +41,8 @@ def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:
         # Spark would leave a file of no bytes, which is no XML.
         create_file(df.sparkSession, f"{path}/part-00000.xml", f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}/>\n')
         return
-    # After rebalancing, every task has rows, and so every file has a root.
-    writer = rows.hint("rebalance").write.format("xml")
+    # It also does so if only the first task has no rows, which cannot happen after a sort.
+    writer = sort_evenly(rows, rows.columns[:1]).write.format("xml")
     writer.options(**_TIMESTAMPS, rootTag=root, rowTag=row, ignoreSurroundingSpaces=False).save(path)
 
 

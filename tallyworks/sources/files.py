@@ -17,17 +17,16 @@ FILE_DATE = "file_date"
 # CSV as in RFC 4180. A line with the wrong number of fields, or a file with another header, fails the job.
 _CSV = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST", "recursiveFileLookup": True}
 
-_LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PADDED_NUMBER = r"\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 
-def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def new_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes each file once.
 
     By default Spark passes over files a week older than the newest it has seen; here late files count.
     """
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -45,8 +44,11 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _file_date() -> Column:
-    path = F.col("_metadata.file_path")
-    return F.regexp_extract(path, _LAST_DATE_IN_PATH, 1).try_cast("date").alias(FILE_DATE)
+    path, folder = F.col("_metadata.file_path"), f"/{FILE_DATE}="
+    in_folder = F.substring(F.substring_index(path, folder, -1), 1, len("yyyy-MM-dd"))
+    in_name = F.regexp_extract("_metadata.file_name", _DATE, 0)
+    text = F.when(path.contains(folder), in_folder).otherwise(F.nullif(in_name, F.lit("")))
+    return text.try_cast("date").alias(FILE_DATE)
 
 
 def read_csv_text(
@@ -62,8 +64,9 @@ def read_csv_text(
     """Read header CSV files with every field as text.
 
     ``expected`` stands in for the header while there is no file yet. ``rename`` is applied to the header's
-    names, and names that collide are refused. ``dated`` adds ``file_date``, the last yyyy-MM-dd in the
-    file's path. ``multiline`` allows line breaks within quotes, at the price of one task per file.
+    names, and names that collide are refused. ``dated`` adds ``file_date``, from a folder named
+    ``file_date=yyyy-MM-dd`` or else from such a date in the file's name. ``multiline`` allows line breaks
+    within quotes, at the price of one task per file.
     """
     header = _header(spark, path) or list(expected)
     columns = [column_named(old).alias(new) for old, new in zip(header, renamed(header, rename))]

@@ -1,14 +1,14 @@
 """Replacing outputs without a moment in which they are missing or half written."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.folders import create_file, exists, list_names
-from tallyworks.sources.tables import read_parquet
+from tallyworks.sources.tables import read_parquet, write_tables
 
 _NAME = re.compile(r"v([0-9]{8})(-.*)?")
 _MARKER = "_PUBLISHED"
@@ -56,3 +56,9 @@ class Versions:
         path = f"{self.folder}/v{number:08d}{'-' + suffix if suffix else ''}"
         yield path
         create_file(self.spark, f"{path}/{_MARKER}")
+
+    def publish_tables(self, tables: Mapping[str, DataFrame], suffix: str = "") -> str:
+        """Make some Parquet tables the current version, and return its path."""
+        with self.publish(suffix) as path:
+            write_tables(tables, path)
+        return path

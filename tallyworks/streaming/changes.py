@@ -7,11 +7,9 @@ from pyspark.sql.types import StructType
 from tallyworks.sources.files import new_files
 
 
-def table_changes(
-    spark: SparkSession, table: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
+def table_changes(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """A stream of the rows appended to a folder of Parquet files."""
-    return new_files(spark, files_per_batch).schema(schema).parquet(table)
+    return new_files(spark).schema(schema).parquet(table)
 
 
 def run_available(writer: DataStreamWriter, progress: str) -> StreamingQuery:

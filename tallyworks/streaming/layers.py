@@ -1,12 +1,14 @@
 """A chain of tables in which each takes the rows added to the one before it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyworks.sources.tables import empty_table, write_tables
+from tallyworks.sources.tables import empty_table, table_path, write_tables
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import append_available, table_changes
 
@@ -21,21 +23,23 @@ class Layers:
     schema: StructType
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, location: str, names: tuple[str, ...], schema: StructType, replace: bool = False
-    ) -> "Layers":
-        """Open the layers at a location, creating them empty if absent or if they are to be replaced.
-
-        Replacing starts a new version of the location, so tables and positions are always reset together.
-        """
-        versions = Versions(spark, location)
-        if replace or not versions.current():
-            with versions.publish() as folder:
-                write_tables(dict.fromkeys(names, empty_table(spark, schema)), folder)
-        return cls(spark, versions.current(), names, schema)
+    @contextmanager
+    def rebuild(cls, versions: Versions, names: tuple[str, ...], schema: StructType) -> Iterator["Layers"]:
+        """Give new, empty layers that have read nothing. They replace the current ones if the block ends well."""
+        with versions.publish() as folder:
+            write_tables(dict.fromkeys(names, empty_table(versions.spark, schema)), folder)
+            yield cls(versions.spark, folder, names, schema)
+
+    @classmethod
+    def open(cls, versions: Versions, names: tuple[str, ...], schema: StructType) -> "Layers":
+        """The current layers, which are created empty if absent."""
+        if current := versions.current():
+            return cls(versions.spark, current, names, schema)
+        with cls.rebuild(versions, names, schema) as created:
+            return created
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(self.schema).parquet(table_path(self.folder, name))
 
     def ingest(self, stream: DataFrame) -> StreamingQuery:
         """Append a stream's pending rows to the first layer."""
@@ -46,7 +50,7 @@ class Layers:
         if name not in self.names[1:]:
             raise ValueError(f"rows are promoted to one of {self.names[1:]}, not to {name!r}")
         before = self.names[self.names.index(name) - 1]
-        return self._fill(name, table_changes(self.spark, f"{self.folder}/{before}", self.schema))
+        return self._fill(name, table_changes(self.spark, table_path(self.folder, before), self.schema))
 
     def _fill(self, name: str, stream: DataFrame) -> StreamingQuery:
-        return append_available(stream, f"{self.folder}/{name}", f"{self.folder}/progress/{name}")
+        return append_available(stream, table_path(self.folder, name), f"{self.folder}/progress/{name}")

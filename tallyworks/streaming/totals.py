@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tallyworks.sources.tables import empty_table, write_tables
+from tallyworks.sources.tables import empty_table
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import run_available
 
@@ -28,14 +28,12 @@ def keep_current(stream: DataFrame, versions: Versions, step: Step, output_mode:
             # A stateful stream only moves its state on if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with versions.publish(suffix) as folder:
-            write_tables(step(batch), folder)
+        versions.publish_tables(step(batch), suffix)
 
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(apply), f"{versions.folder}/progress")
     if not versions.current():
         # Nothing has arrived yet, and readers should find empty tables.
-        with versions.publish() as folder:
-            write_tables(step(empty_table(versions.spark, stream.schema)), folder)
+        versions.publish_tables(step(empty_table(versions.spark, stream.schema)))
 
 
 def with_stored(rows: DataFrame, versions: Versions, table: str) -> DataFrame:
