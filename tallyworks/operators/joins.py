@@ -97,8 +97,13 @@ def skew_join(
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Its matches are cut into a grid of tasks."""
-    if is_small(right) or is_small(left):
+    """An inner join in which a key may be hot on either side. Its matches are cut into a grid of tasks.
+
+    As in ``skew_join``, the right side is measured first, and the join is a plain one if either side is small.
+    """
+    if not is_small(left) and not is_small(right):
+        right = materialize(right)
+    if is_small(left) or is_small(right):
         return left.join(right, list(keys))
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
     left, right = _salted(left, right, hot_left, keys, [left_id], "_left_salt")

@@ -99,7 +99,9 @@ def _search_curves(points: DataFrame, sample: Sequence[str], curves: range, leaf
 
 def _true_distances(points: DataFrame, sample: Sequence[str], leaf_rows: int) -> DataFrame:
     """The distance to the true nearest neighbour for ``AUDITED_ROWS`` arbitrary rows of each sample."""
-    audited = _packed(top_k(points, [F.xxhash64("row_no")], AUDITED_ROWS, sample), sample, "audited")
+    lot = F.xxhash64("row_no") / 2.0**64 + 0.5
+    drawn = points.where(lot < 2 * AUDITED_ROWS / F.col("_size"))
+    audited = _packed(top_k(drawn, [lot], AUDITED_ROWS, sample), sample, "audited")
     leaves = _packed(points, sample, "leaf", quotient(F.col("row_no"), leaf_rows))
     found = _search(skew_join(leaves, audited, sample, skewed_like=points), sample, "audited")
     return found.groupBy(*sample, "row_no").agg(F.min("distance").alias("true_distance"))
@@ -139,10 +141,10 @@ def near_neighbours(
     points = rows.select(
         *keys, F.size("vals").alias("_width"), F.col("row_no").cast("bigint"), F.col("vals").cast("array<bigint>")
     )
-    large = materialize(points.groupBy(*sample).count().where(F.col("count") > leaf_rows).drop("count"))
+    large = materialize(points.groupBy(*sample).agg(F.count("*").alias("_size")).where(F.col("_size") > leaf_rows))
     small = _packed(skew_join(points, large, sample, "anti", spread_by=["row_no"]), sample, "leaf")
     found = _search(small.where(F.size("leaf.rows") > 1), sample)
     if not large.isEmpty():
-        members = materialize(skew_join(points, large, sample, "semi", spread_by=["row_no"]))
+        members = materialize(skew_join(points, large, sample, spread_by=["row_no"]))
         found = found.union(_search_until_audit_passes(members, sample, slack, recall, leaf_rows))
     return found.drop("_width")

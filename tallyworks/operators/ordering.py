@@ -26,7 +26,7 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _all_rows(window: WindowSpec) -> WindowSpec:
+def all_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -54,9 +54,9 @@ def _carries(
     carries = summaries.select(
         *keys,
         SLICE,
-        F.count("*").over(_all_rows(along)).alias("_slices"),
+        F.count("*").over(all_rows(along)).alias("_slices"),
         F.sum("_weight").over(earlier_rows(along)).alias("_carried"),
-        *[combine(name).over(_all_rows(along)).alias(f"_whole{name}") for name, (combine, _) in figures.items()],
+        *[combine(name).over(all_rows(along)).alias(f"_whole{name}") for name, (combine, _) in figures.items()],
     )
     return carries.where(F.col("_slices") > 1).drop("_slices")
 
@@ -76,7 +76,7 @@ def total_before(
     figures = figures or {}
     sliced, keys = _store_slices(df.repartitionByRange(*keys, *order), keys)
     along = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    local = {figure: combine(value).over(_all_rows(along)) for figure, (combine, value) in figures.items()}
+    local = {figure: combine(value).over(all_rows(along)) for figure, (combine, value) in figures.items()}
     within = sliced.withColumns({name: F.sum(weight).over(earlier_rows(along)), **local})
     # Only the first and the last group of a range can reach beyond it: at most two rows per task.
     carries = F.broadcast(_carries(sliced, keys, weight, figures))
@@ -92,6 +92,15 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str, sta
     return total_before(df, keys, order, F.lit(1), name).withColumn(name, F.col(name) + start)
 
 
+def slice_by_position(df: DataFrame, keys: Sequence[str], position: str, span: int) -> DataFrame:
+    """Make a slice of every ``span`` positions of a group. Rows with a null key or position are in none."""
+    sliced = df.withColumn(SLICE, quotient(F.col(position), span))
+    # A later join would add these filters to one side only, and the sides could then not share a shuffle.
+    for name in (*keys, position, SLICE):
+        sliced = sliced.where(F.col(name).isNotNull())
+    return sliced
+
+
 def number_by_position(
     df: DataFrame, keys: Sequence[str], position: str, name: str, span: int = POSITIONS_PER_SLICE
 ) -> DataFrame:
@@ -99,7 +108,7 @@ def number_by_position(
 
     Every ``span`` positions form a slice, so unlike in ``number_rows`` nothing is sampled or stored.
     """
-    sliced = df.withColumn(SLICE, quotient(F.col(position), span))
+    sliced = slice_by_position(df, keys, position, span)
     within = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(position)))
     joined = within.join(_carries(sliced, keys, F.lit(1), {}), [*keys, SLICE], "left")
     return joined.select(*df.columns, _plus_carried(name).alias(name))

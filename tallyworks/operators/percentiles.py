@@ -37,7 +37,8 @@ def _percentile(percent: Column | float) -> Column:
     hundredths = (F.col("_n") - 1) * percent
     rank = quotient(hundredths, 100)
     low, high = value_at(rank), value_at(rank + 1)
-    return low + (high - low) * F.max(hundredths % 100).cast("double") / 100
+    part = F.max(hundredths % 100).cast("double")
+    return F.when((part == 0) | (low == high), low).otherwise(low + (high - low) * part / 100)
 
 
 def _count() -> Column:

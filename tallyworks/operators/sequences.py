@@ -10,10 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import quotient
 from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import skew_join
-from tallyworks.operators.ordering import POSITIONS_PER_SLICE, SLICE, earlier_rows, number_by_position, number_rows
+from tallyworks.operators.ordering import (
+    POSITIONS_PER_SLICE,
+    SLICE,
+    all_rows,
+    earlier_rows,
+    number_by_position,
+    number_rows,
+    slice_by_position,
+)
 from tallyworks.sources.folders import materialize
 
 
@@ -53,12 +60,18 @@ def frequency_encode(
 def _runs_within_slices(sliced: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
     """The runs of each slice as ``_piece`` 1, 2, ..., from position ``_start`` to ``_end``."""
     along = Window.partitionBy(*keys, SLICE).orderBy(position)
-    continues = (F.lag(position).over(along) + 1 == F.col(position)) & F.lag(value).over(along).eqNullSafe(F.col(value))
-    return (
-        sliced.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("_piece", F.sum("_opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, SLICE, "_piece", F.col(value).alias("_value"))
-        .agg(F.min(position).alias("_start"), F.max(position).alias("_end"))
+    before = F.lag(position).over(along)
+    continues = (before + 1 == F.col(position)) & F.equal_null(F.lag(value).over(along), F.col(value))
+    last = F.max(position).over(all_rows(along))
+    marked = sliced.withColumns({"_before": before, "_opens": ~F.coalesce(continues, F.lit(False)), "_last": last})
+    # A run ends at the position before the one that opens the next run.
+    return marked.where("_opens").select(
+        *keys,
+        SLICE,
+        F.row_number().over(along).alias("_piece"),
+        F.col(value).alias("_value"),
+        F.col(position).alias("_start"),
+        F.coalesce(F.lead("_before").over(along), "_last").alias("_end"),
     )
 
 
@@ -105,7 +118,7 @@ def run_length_encode(
     Runs are found within slices of ``span`` positions and then joined up at the seams, so the elements are
     shuffled once.
     """
-    pieces = _runs_within_slices(df.withColumn(SLICE, quotient(F.col(position), span)), keys, position, value)
+    pieces = _runs_within_slices(slice_by_position(df, keys, position, span), keys, position, value)
     absorbed = (F.col("_piece") == 1) & F.coalesce("_continued", F.lit(False))
     end = F.coalesce(F.when(F.col("_piece") == F.col("_pieces"), F.col("_far_end")), "_end")
     return (

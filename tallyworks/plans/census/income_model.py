@@ -4,11 +4,12 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import quotient
 from tallyworks.operators.learning import area_under_roc, fit_with_ridge
 from tallyworks.plans.census.tables import HIGH_SALARY, LOW_SALARY, earns_high
 from tallyworks.sources.tables import read_parquet, write_tables
@@ -17,8 +18,10 @@ from tallyworks.sources.versions import Versions
 log = logging.getLogger(__name__)
 
 ANSWERS = ("workclass", "marital_status", "occupation", "relationship", "native_country")
+BAND_WIDTHS = {"age": (5, 15), "education_num": (1, 4), "hours_per_week": (5, 20)}
+AMOUNTS = ("capital_gain", "capital_loss")
 
-# Answers are hashed, so no list of their values is ever gathered and unseen ones need no handling.
+# Traits are hashed, so no list of their values is ever gathered and unseen ones need no handling.
 FEATURE_SLOTS = 1 << 12
 
 
@@ -27,26 +30,17 @@ def is_held_out() -> Column:
     return F.col("person_id") % 5 == 0
 
 
-def _predictors() -> dict[str, Column]:
-    """Answers as text, and numbers scaled to about one, with their squares and whether they are known."""
+def _traits() -> Column:
+    """A person's answers as words like ``occupation=Sales``.
 
-    def within(name: str, low: int, high: int) -> Column:
-        return F.when(F.col(name).isNotNull(), F.least(F.greatest(name, F.lit(low)), F.lit(high)))
-
-    numbers = {
-        "age": (within("age", 0, 100) - 40) / 15,
-        "education": (within("education_num", 0, 20) - 10) / 3,
-        "hours": (within("hours_per_week", 0, 100) - 40) / 15,
-        "gain": F.log1p(within("capital_gain", 0, 10**9)) / 5,
-        "loss": F.log1p(within("capital_loss", 0, 10**9)) / 5,
-    }
-    predictors = {f"_{name}": F.coalesce(name, F.lit("")) for name in ANSWERS}
-    for name, number in numbers.items():
-        known = F.coalesce(number, F.lit(0.0))
-        predictors[f"_{name}"] = known
-        predictors[f"_{name}_squared"] = known**2
-        predictors[f"_{name}_unknown"] = number.isNull().cast("double")
-    return predictors
+    Numbers are put into bands, so their effect need not be linear. The wide bands let little data speak,
+    and the narrow ones let much data refine that. A missing answer is a trait of its own.
+    """
+    answers = {name: F.col(name) for name in ANSWERS}
+    for name, widths in BAND_WIDTHS.items():
+        answers |= {f"{name}/{width}": quotient(F.col(name).cast("bigint"), width) for width in widths}
+    answers |= {name: F.floor(F.log10(name)) for name in AMOUNTS}
+    return F.array(*[F.concat_ws("=", F.lit(name), answer.cast("string")) for name, answer in answers.items()])
 
 
 def _labelled(people: DataFrame) -> DataFrame:
@@ -57,18 +51,15 @@ def fit(people: DataFrame) -> PipelineModel:
     """Fit the model on those of the people whose salary class is known."""
     # Laplace's rule: one blank person per class keeps the odds finite, however few or one-sided the others are.
     blanks = people.sparkSession.sql("VALUES (?), (?) AS blanks(salary)", [HIGH_SALARY, LOW_SALARY])
-    predictors = _predictors()
     training = _labelled(people).unionByName(blanks, allowMissingColumns=True)
-    return fit_with_ridge(
-        training.withColumns({**predictors, "label": earns_high().cast("double")}),
-        [FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=FEATURE_SLOTS)],
-        LogisticRegression(family="binomial", maxIter=25),
-    )
+    examples = training.select(_traits().alias("_traits"), earns_high().cast("double").alias("label"))
+    hasher = HashingTF(inputCol="_traits", outputCol="features", numFeatures=FEATURE_SLOTS)
+    return fit_with_ridge(examples, [hasher], LogisticRegression(family="binomial", maxIter=25))
 
 
 def score(model: PipelineModel, people: DataFrame) -> DataFrame:
     """Add each person's ``high_probability``."""
-    scored = model.transform(people.withColumns(_predictors()))
+    scored = model.transform(people.withColumn("_traits", _traits()))
     return scored.select(*people.columns, vector_to_array(F.col("probability"))[1].alias("high_probability"))
 
 

@@ -17,6 +17,8 @@ _DAYS = "15 - day(birthday) + CASE WHEN day(birthday) > 15 THEN day(last_day(bir
 
 VALID_STUDENTS = f"{WITH_VALID_ROWS} SELECT * FROM valid_students"
 
+ROSTER = f"{WITH_VALID_ROWS} SELECT id, name, room, sex, birthday, room_name FROM residents"
+
 OCCUPANCY = f"{WITH_VALID_ROWS} SELECT room_id, room_name, count(*) AS student_count FROM residents GROUP BY ALL"
 
 OCCUPANCY_WITH_EMPTY = f"""{WITH_VALID_ROWS}

@@ -13,7 +13,7 @@ from tallyworks.sources.folders import materialize
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import append_available, table_changes
 from tallyworks.streaming.distinct import append_unseen, stored_rows
-from tallyworks.streaming.totals import keep_current
+from tallyworks.streaming.totals import keep_aggregate
 
 # Of two rows with one id, the later version is the one that is greater in these columns, in this order.
 VERSION_ORDER = (FILE_DATE, "reviewed_at", "thumbs_up_count", "score", "content")
@@ -71,7 +71,7 @@ def update_daily_rating(spark: SparkSession, arrivals: str, output: str) -> Data
     """
     versions = Versions(spark, output)
     figures = reports.rating_and_lateness_by_day(table_changes(spark, arrivals, REVIEWS.ddl))
-    keep_current(figures, versions, lambda days: {"days": days}, output_mode="complete")
+    keep_aggregate(figures, versions, "days", state_partitions=4)
     return versions.read("days")
 
 

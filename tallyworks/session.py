@@ -1,11 +1,12 @@
 """The Spark session and the settings that operators read from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "tallyworks", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -17,7 +18,20 @@ def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None =
         # Noting the Python line of every expression takes longer than running many of the plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**defaults, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -12,11 +12,9 @@ def table_changes(spark: SparkSession, table: str, schema: StructType | str) ->
     return new_files(spark).schema(schema).parquet(table)
 
 
-def run_available(writer: DataStreamWriter, progress: str) -> StreamingQuery:
-    """Process what has arrived since the position kept in ``progress``, then stop."""
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def start_available(writer: DataStreamWriter, progress: str) -> StreamingQuery:
+    """Start processing what has arrived since the position kept in ``progress``. The query stops by itself."""
+    return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
 
 
 def append_available(stream: DataFrame, table: str, progress: str, file_format: str = "parquet") -> StreamingQuery:
@@ -25,4 +23,6 @@ def append_available(stream: DataFrame, table: str, progress: str, file_format:
     The position advances only after the rows are stored, and the table's own log hides the files of a batch
     that did not finish. Nothing else may write to the table.
     """
-    return run_available(stream.writeStream.format(file_format).option("path", table), progress)
+    query = start_available(stream.writeStream.format(file_format).option("path", table), progress)
+    query.awaitTermination()
+    return query

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyworks.functions.text import row_digest
-from tallyworks.sources.folders import exists
+from tallyworks.sources.folders import exists, materialize
 from tallyworks.sources.tables import empty_table
-from tallyworks.streaming.changes import run_available
+from tallyworks.streaming.changes import start_available
 
 _DIGEST = StructField("row_digest", BinaryType())
 
@@ -26,8 +26,10 @@ def append_unseen(stream: DataFrame, folder: str) -> None:
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        seen = stored_rows(batch.sparkSession, folder, StructType([_DIGEST]))
-        distinct = batch.withColumn(_DIGEST.name, row_digest(*batch.columns)).dropDuplicates([_DIGEST.name])
+        distinct = materialize(batch.distinct().withColumn(_DIGEST.name, row_digest(*batch.columns)))
+        # Asking first which stored digests are in the batch lets a small batch travel to them, unshuffled.
+        stored = stored_rows(batch.sparkSession, folder, StructType([_DIGEST]))
+        seen = stored.join(distinct, _DIGEST.name, "semi")
         distinct.join(seen, _DIGEST.name, "anti").write.mode("append").parquet(f"{folder}/rows")
 
-    run_available(stream.writeStream.foreachBatch(append), f"{folder}/progress")
+    start_available(stream.writeStream.foreachBatch(append), f"{folder}/progress").awaitTermination()

@@ -6,17 +6,19 @@ There are no watermarks: a row counts however late it comes.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.session import settings
 from tallyworks.sources.tables import empty_table
 from tallyworks.sources.versions import Versions
-from tallyworks.streaming.changes import run_available
+from tallyworks.streaming.changes import start_available
 
 # From a batch to the tables of the next version.
 Step = Callable[[DataFrame], Mapping[str, DataFrame]]
 
 
-def keep_current(stream: DataFrame, versions: Versions, step: Step, output_mode: str = "append") -> None:
-    """Publish a new version for every pending batch of the stream.
+def _start(stream: DataFrame, versions: Versions, step: Step, output_mode: str) -> StreamingQuery:
+    """Start publishing a new version for every pending batch of the stream.
 
     A version is named after its batch. If a run stops between publishing and noting its position, the next
     run is offered that batch again, recognises it and does not apply it twice.
@@ -30,12 +32,36 @@ def keep_current(stream: DataFrame, versions: Versions, step: Step, output_mode:
             return
         versions.publish_tables(step(batch), suffix)
 
-    run_available(stream.writeStream.outputMode(output_mode).foreachBatch(apply), f"{versions.folder}/progress")
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    return start_available(writer, f"{versions.folder}/progress")
+
+
+def _finish(query: StreamingQuery, stream: DataFrame, versions: Versions, step: Step) -> None:
+    query.awaitTermination()
     if not versions.current():
         # Nothing has arrived yet, and readers should find empty tables.
         versions.publish_tables(step(empty_table(versions.spark, stream.schema)))
 
 
+def keep_current(stream: DataFrame, versions: Versions, step: Step) -> None:
+    """Take each pending batch into stored tables exactly once. The tables themselves are the state."""
+    _finish(_start(stream, versions, step, "append"), stream, versions, step)
+
+
+def keep_aggregate(aggregate: DataFrame, versions: Versions, table: str, state_partitions: int) -> None:
+    """Keep a stored table equal to a streaming aggregate with few groups, whose state Spark holds.
+
+    The state would otherwise be divided as finely as the session's shuffles, with files for every part.
+    """
+
+    def step(rows: DataFrame) -> dict[str, DataFrame]:
+        return {table: rows}
+
+    with settings(versions.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        query = _start(aggregate, versions, step, "complete")
+    _finish(query, aggregate, versions, step)
+
+
 def with_stored(rows: DataFrame, versions: Versions, table: str) -> DataFrame:
     """The rows of a batch together with those that earlier batches left in a table."""
     return rows.unionByName(versions.read(table), allowMissingColumns=True) if versions.current() else rows

@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyworks.session import build_session
+from tallyworks.session import build_session, settings
 from tallyworks.sources.database import Database
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

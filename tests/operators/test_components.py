@@ -3,7 +3,8 @@ from itertools import pairwise
 from random import Random
 
 from tallyworks.operators.components import connected_components, linked_by_sharing
-from tests.support import assert_rows, frame, settings
+from tallyworks.session import settings
+from tests.support import assert_rows, frame
 
 
 def by_search(nodes, edges):

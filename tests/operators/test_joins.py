@@ -10,7 +10,8 @@ from tallyworks.operators.joins import (
     with_match,
     without_match,
 )
-from tests.support import assert_rows, frame, plan_of, rows_of, settings
+from tallyworks.session import settings
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 ROWS = 60_000
 

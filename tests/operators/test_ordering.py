@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.expansion import count_out
 from tallyworks.operators.ordering import number_by_position, number_rows, sort_evenly, sorted_positions, total_before
 from tallyworks.operators.ranking import top_k, top_k_with_ties
-from tests.support import assert_rows, frame, plan_of, rows_of, settings
+from tallyworks.session import settings
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 @pytest.fixture

@@ -61,6 +61,12 @@ def test_written_reports_are_in_order(spark, tmp_path, awkward_tables, as_if_lar
         assert figures == sorted(figures, reverse=True)
 
 
+def test_the_ledger_keeps_rentals_without_a_match(spark, awkward_tables, as_if_large):
+    tables = RentalTables.read(spark, awkward_tables)
+    ledger = customers.ledger(tables.rentals.drop("payments"), tables.inventory, tables.renters)
+    assert_matches_sql(ledger, awkward_tables, sql.LEDGER)
+
+
 def test_city_sets_can_be_chosen(spark, awkward_tables):
     tables = RentalTables.read(spark, awkward_tables)
     sets = {"any_a": F.lower("city").startswith("a")}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.reviews import jobs, queries, rating_model, sql
 from tallyworks.plans.reviews.tables import REVIEWS, clean
+from tallyworks.session import settings
 from tallyworks.sources.versions import Versions
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, frame, rows_of, settings, write_file
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, frame, rows_of, write_file
 
 HEADER = "review_id,user_name,content,score,thumbsUpCount,app_version,at,reply_content\n"
 

@@ -10,7 +10,7 @@ from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import append_available, table_changes
 from tallyworks.streaming.distinct import append_unseen, stored_rows
 from tallyworks.streaming.layers import Layers
-from tallyworks.streaming.totals import keep_current, with_stored
+from tallyworks.streaming.totals import keep_aggregate, keep_current, with_stored
 from tests.support import assert_rows, forget_last_commit, frame
 
 SCHEMA = "word STRING"
@@ -69,14 +69,13 @@ def test_state_survives_a_failed_and_a_replayed_batch(spark, tmp_path, deliver,
     versions, counts = Versions(spark, str(tmp_path / "totals")), stream.groupBy("word").count()
     deliver("a")
     with pytest.raises(Exception, match="disk full"):
-        keep_current(
-            counts, versions, lambda rows: {"words": rows.where(F.raise_error("disk full").isNull())}, "complete"
-        )
-    keep_current(counts, versions, lambda rows: {"words": rows}, "complete")
+        keep_aggregate(counts.where("assert_true(count < 0, 'disk full') IS NULL"), versions, "words", 2)
+    keep_aggregate(counts, versions, "words", 2)
     forget_last_commit(tmp_path / "totals" / "progress")
     deliver("a", "b")
-    keep_current(counts, versions, lambda rows: {"words": rows}, "complete")
+    keep_aggregate(counts, versions, "words", 2)
     assert_rows(versions.read("words"), [("a", 2), ("b", 1)])
+    assert len(list((tmp_path / "totals" / "progress" / "state" / "0").glob("[0-9]*"))) == 2
 
 
 def test_each_distinct_row_is_passed_on_once(spark, tmp_path, deliver, stream):

@@ -1,8 +1,7 @@
-"""Helpers for comparing results and for setting up sessions and databases."""
+"""Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -18,18 +17,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
