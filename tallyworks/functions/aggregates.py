@@ -12,7 +12,7 @@ def share(condition: Column) -> Column:
 
 
 def holds_for_all(rule: Column) -> Column:
-    """True unless some row breaks the rule. Rows where it is null are no exceptions."""
+    """True unless some row breaks the rule. Rows where it is null do not count against it."""
     return F.count_if(~rule) == 0
 
 

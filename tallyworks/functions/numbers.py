@@ -15,7 +15,7 @@ DOUBLE_TEXT = r"-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]{1,2})?"
 
 
 def parse_double(text: Column) -> Column:
-    """The text as a double, or null if it is no plain number."""
+    """The text as a double, or null if it is not a plain number."""
     return F.when(matches_wholly(text, DOUBLE_TEXT), text.try_cast("double"))
 
 

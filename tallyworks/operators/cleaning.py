@@ -50,7 +50,7 @@ def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = ()) ->
         value, kind = column_named(field.name), field.dataType.simpleString()
         if present[field.name] == kind:
             return value
-        complaint = F.concat(F.lit(f"{field.name} is no {kind}: "), value.cast("string"))
+        complaint = F.concat(F.lit(f"{field.name} is not a valid {kind}: "), value.cast("string"))
         return F.when(value.isNotNull(), F.coalesce(value.try_cast(field.dataType), F.raise_error(complaint)))
 
     return df.select([fitted(field).alias(field.name) for field in schema])

@@ -1,7 +1,7 @@
 """Equi-joins in which a very frequent key is spread over many tasks.
 
-Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle. It passes
-over the usual case here, where one side has just been aggregated, so these joins salt hot keys themselves.
+Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle. It skips
+the usual case here, where one side has just been aggregated, so these joins salt hot keys themselves.
 """
 
 import operator
@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.session import is_small, shuffle_width
+from tallyworks.session import is_plain_scan, is_small, shuffle_width
 from tallyworks.sources.folders import materialize
 
-# The share of rows looked at to find hot keys. It bears on the balance of a join, never on its rows.
+# The share of rows looked at to find hot keys. It affects the balance of a join, never its result.
 PROBE_FRACTION = 0.01
 
 # A hot key is cut into pieces of about this share of an average task's rows.
@@ -47,6 +47,20 @@ def _salted(
     return with_salt(split, F.pmod(identity, ways)), with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
+def _measured(lookup: DataFrame, facts: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup to join with, and whether both sides are beyond the broadcast threshold.
+
+    Spark overestimates filters, joins and aggregates by far, so a lookup that only looks too large is
+    stored to learn its true size.
+    """
+    if is_small(facts) or is_small(lookup):
+        return lookup, False
+    if is_plain_scan(lookup):
+        return lookup, True
+    stored = materialize(lookup)
+    return stored, not is_small(stored)
+
+
 def equi_join(
     left: DataFrame,
     right: DataFrame,
@@ -77,33 +91,29 @@ def skew_join(
 ) -> DataFrame:
     """Join facts, in which a key may be very frequent, to a lookup with few rows per key.
 
-    If either side is within the broadcast threshold this is a plain join. Spark overestimates joins and
-    aggregates by far, so a lookup that looks too large is stored to learn its true size. If it is too large
-    indeed, the facts of hot keys are salted by the ``spread_by`` columns or, without any, by their input
-    partition, which also parts identical rows.
+    If either side is within the broadcast threshold this is a plain join. Beyond it, hot keys are salted.
 
-    ``skewed_like`` is the table to look for hot keys in when the facts are costly to compute: the one they
-    were derived from. Further options are those of ``equi_join``.
+    Args:
+        spread_by: Columns that tell the facts of one key apart. Without any, facts are salted by their input
+            partition, which also separates identical rows.
+        skewed_like: The table that the facts were derived from. Hot keys are then looked for there, which
+            saves computing the facts twice.
+        matching: The options of ``equi_join``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how!r}")
     probed = facts if skewed_like is None else skewed_like
-    if not is_small(probed) and not is_small(lookup):
-        lookup = materialize(lookup)
-        if not is_small(lookup):
-            facts, lookup = _salted(facts, lookup, hot_keys(probed, keys), keys, spread_by, "_salt")
-            keys = [*keys, "_salt"]
-    return equi_join(facts, lookup, keys, how, **matching).drop("_salt")
+    lookup, both_large = _measured(lookup, probed)
+    if not both_large:
+        return equi_join(facts, lookup, keys, how, **matching)
+    facts, lookup = _salted(facts, lookup, hot_keys(probed, keys), keys, spread_by, "_salt")
+    return equi_join(facts, lookup, [*keys, "_salt"], how, **matching).drop("_salt")
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Its matches are cut into a grid of tasks.
-
-    As in ``skew_join``, the right side is measured first, and the join is a plain one if either side is small.
-    """
-    if not is_small(left) and not is_small(right):
-        right = materialize(right)
-    if is_small(left) or is_small(right):
+    """An inner join in which a key may be hot on either side. Its matches are cut into a grid of tasks."""
+    right, both_large = _measured(right, left)
+    if not both_large:
         return left.join(right, list(keys))
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
     left, right = _salted(left, right, hot_left, keys, [left_id], "_left_salt")
@@ -113,12 +123,12 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: s
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others."""
-    return skew_join(rows, others.select(*keys).distinct(), keys, "semi").select(rows.columns)
+    return skew_join(rows, others.select(*keys).distinct(), keys, "semi")
 
 
 def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the others."""
-    return skew_join(rows, others.select(*keys).distinct(), keys, "anti").select(rows.columns)
+    return skew_join(rows, others.select(*keys).distinct(), keys, "anti")
 
 
 def count_children(

@@ -4,6 +4,7 @@ A group is cut into ordered slices. Windows run within the slices, and one summa
 what came before it.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import quotient
 from tallyworks.operators.joins import equi_join
+from tallyworks.session import estimated_bytes
 from tallyworks.sources.folders import materialize
 
 SLICE = "_slice"
-POSITIONS_PER_SLICE = 1 << 16
+
+# The fewest and the most positions that a slice of a vector spans.
+SHORTEST_SPAN, LONGEST_SPAN = 1 << 16, 1 << 22
 
 Order = Sequence[Column | str]
 
@@ -92,8 +96,16 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str, sta
     return total_before(df, keys, order, F.lit(1), name).withColumn(name, F.col(name) + start)
 
 
+def span_for(df: DataFrame) -> int:
+    """The positions per slice for a table. Its square root keeps both the slices and their number small."""
+    return min(max(math.isqrt(estimated_bytes(df)), SHORTEST_SPAN), LONGEST_SPAN)
+
+
 def slice_by_position(df: DataFrame, keys: Sequence[str], position: str, span: int) -> DataFrame:
-    """Make a slice of every ``span`` positions of a group. Rows with a null key or position are in none."""
+    """Make a slice of every ``span`` positions of a group. Rows with a null key or position are in none.
+
+    This suits places in a vector. Widely scattered numbers would each get a slice of their own.
+    """
     sliced = df.withColumn(SLICE, quotient(F.col(position), span))
     # A later join would add these filters to one side only, and the sides could then not share a shuffle.
     for name in (*keys, position, SLICE):
@@ -101,9 +113,7 @@ def slice_by_position(df: DataFrame, keys: Sequence[str], position: str, span: i
     return sliced
 
 
-def number_by_position(
-    df: DataFrame, keys: Sequence[str], position: str, name: str, span: int = POSITIONS_PER_SLICE
-) -> DataFrame:
+def number_by_position(df: DataFrame, keys: Sequence[str], position: str, name: str, span: int) -> DataFrame:
     """Number rows from 1 along a whole number that is unique in their group. Keys must not be null.
 
     Every ``span`` positions form a slice, so unlike in ``number_rows`` nothing is sampled or stored.

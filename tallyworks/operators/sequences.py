@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.ordering import (
-    POSITIONS_PER_SLICE,
     SLICE,
     all_rows,
     earlier_rows,
     number_by_position,
     number_rows,
     slice_by_position,
+    span_for,
 )
 from tallyworks.sources.folders import materialize
 
@@ -45,7 +45,7 @@ def max_after_zero(df: DataFrame, keys: Sequence[str], position: str, value: str
 
 
 def frequency_encode(
-    df: DataFrame, keys: Sequence[str], position: str, value: str, span: int = POSITIONS_PER_SLICE
+    df: DataFrame, keys: Sequence[str], position: str, value: str, span: int | None = None
 ) -> DataFrame:
     """Each vector's distinct values with their ``occurrences`` and ``first_pos``.
 
@@ -53,7 +53,7 @@ def frequency_encode(
     """
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("occurrences"), F.min(position).alias("first_pos"))
     by_value = number_rows(counts, keys, [value], "value_no")
-    by_both = number_by_position(by_value, keys, "first_pos", "appearance_no", span)
+    by_both = number_by_position(by_value, keys, "first_pos", "appearance_no", span or span_for(df))
     return by_both.select(*counts.columns, "appearance_no", "value_no")
 
 
@@ -111,14 +111,15 @@ def _seams(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def run_length_encode(
-    df: DataFrame, keys: Sequence[str], position: str, value: str, span: int = POSITIONS_PER_SLICE
+    df: DataFrame, keys: Sequence[str], position: str, value: str, span: int | None = None
 ) -> DataFrame:
     """One row per run of equal values at consecutive positions: ``run_no``, ``start_pos``, ``run_length``.
 
     Runs are found within slices of ``span`` positions and then joined up at the seams, so the elements are
     shuffled once.
     """
-    pieces = _runs_within_slices(slice_by_position(df, keys, position, span), keys, position, value)
+    sliced = slice_by_position(df, keys, position, span or span_for(df))
+    pieces = _runs_within_slices(sliced, keys, position, value)
     absorbed = (F.col("_piece") == 1) & F.coalesce("_continued", F.lit(False))
     end = F.coalesce(F.when(F.col("_piece") == F.col("_pieces"), F.col("_far_end")), "_end")
     return (

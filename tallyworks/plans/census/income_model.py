@@ -1,4 +1,4 @@
-"""A logistic model of who earns a high salary. Race and sex are deliberately no predictors."""
+"""A logistic model of who earns a high salary. Race and sex are deliberately not used."""
 
 import logging
 
@@ -33,8 +33,8 @@ def is_held_out() -> Column:
 def _traits() -> Column:
     """A person's answers as words like ``occupation=Sales``.
 
-    Numbers are put into bands, so their effect need not be linear. The wide bands let little data speak,
-    and the narrow ones let much data refine that. A missing answer is a trait of its own.
+    Numbers are put into bands, so their effect need not be linear. Wide bands can be learned from little
+    data, and narrow ones add detail when there is more. A missing answer is a trait of its own.
     """
     answers = {name: F.col(name) for name in ANSWERS}
     for name, widths in BAND_WIDTHS.items():

@@ -14,8 +14,8 @@ STUDENT_ORDER = ("room", "birthday", "sex", "id")
 class Dormitory:
     """Two tables in a folder that always satisfy their constraints.
 
-    Every change publishes rooms and students together as a new version, so no stop leaves a student
-    without a room. The first load creates the tables.
+    Every change publishes rooms and students together as a new version, so a job that stops never
+    leaves a student without a room. The first load creates the tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

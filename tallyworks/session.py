@@ -40,7 +40,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which takes no pass over them."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Reads no rows."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether the rows are those of stored files, so that Spark's size estimate is close."""
+    step = df._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() == "Project":
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"

@@ -38,7 +38,7 @@ def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:
     """
     rows = materialize(df.withColumns({name: xml_safe(F.col(name)) for name in text_columns(df)}))
     if rows.isEmpty():
-        # Spark would leave a file of no bytes, which is no XML.
+        # Spark would leave a file of no bytes, which is not XML.
         create_file(df.sparkSession, f"{path}/part-00000.xml", f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}/>\n')
         return
     # It also does so if only the first task has no rows, which cannot happen after a sort.

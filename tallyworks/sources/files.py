@@ -24,7 +24,7 @@ _PADDED_NUMBER = r"\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*"
 def new_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes each file once.
 
-    By default Spark passes over files a week older than the newest it has seen; here late files count.
+    By default Spark skips files a week older than the newest it has seen; here late files count.
     """
     return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
@@ -63,10 +63,12 @@ def read_csv_text(
 ) -> DataFrame:
     """Read header CSV files with every field as text.
 
-    ``expected`` stands in for the header while there is no file yet. ``rename`` is applied to the header's
-    names, and names that collide are refused. ``dated`` adds ``file_date``, from a folder named
-    ``file_date=yyyy-MM-dd`` or else from such a date in the file's name. ``multiline`` allows line breaks
-    within quotes, at the price of one task per file.
+    Args:
+        expected: The names that stand in for the header while there is no file yet.
+        rename: Turns the header's names into column names. Names that then collide are refused.
+        dated: Adds ``file_date``, from a folder named ``file_date=yyyy-MM-dd`` or else from the file's name.
+        multiline: Allows line breaks within quotes, at the price that no file is split among tasks.
+        stream: Reads the files as a stream, each of them once.
     """
     header = _header(spark, path) or list(expected)
     columns = [column_named(old).alias(new) for old, new in zip(header, renamed(header, rename))]
@@ -103,7 +105,7 @@ def read_numbers(spark: SparkSession, path: str, long_lines: bool = False) -> Da
         pieces = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
         fields = F.split("value", ",")
     field = F.col("field")
-    complaint = F.format_string("'%s' in %s is no number", field, F.col("file"))
+    complaint = F.format_string("'%s' in %s is not a number", field, F.col("file"))
     number = F.when(matches_wholly(field, _PADDED_NUMBER), field.cast("double")).otherwise(F.raise_error(complaint))
     exploded = pieces.select(F.col("_metadata.file_path").alias("file"), F.explode(fields).alias("field"))
     return exploded.select(number.alias("val"))

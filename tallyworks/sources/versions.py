@@ -51,7 +51,7 @@ class Versions:
 
     @contextmanager
     def publish(self, suffix: str = "") -> Iterator[str]:
-        """Give the path of a new version, which becomes current if the block ends without an error."""
+        """Yield the path of a new version, which becomes current if the block ends without an error."""
         number = max((int(_NAME.fullmatch(name)[1]) for name in self._names()), default=0) + 1
         path = f"{self.folder}/v{number:08d}{'-' + suffix if suffix else ''}"
         yield path

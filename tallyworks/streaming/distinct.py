@@ -1,5 +1,7 @@
 """Passing each row of a stream on only once."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -14,7 +16,9 @@ _DIGEST = StructField("row_digest", BinaryType())
 def stored_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows that ``append_unseen`` has passed on so far."""
     path = f"{folder}/rows"
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
+    if not exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def append_unseen(stream: DataFrame, folder: str) -> None:
@@ -25,11 +29,12 @@ def append_unseen(stream: DataFrame, folder: str) -> None:
     again, even after storing only some of its rows, adds just the missing ones.
     """
 
-    def append(batch: DataFrame, _: int) -> None:
+    def append(batch: DataFrame, number: int) -> None:
         distinct = materialize(batch.distinct().withColumn(_DIGEST.name, row_digest(*batch.columns)))
-        # Asking first which stored digests are in the batch lets a small batch travel to them, unshuffled.
+        # A small batch is broadcast to the stored digests here, so the history is scanned but not shuffled.
         stored = stored_rows(batch.sparkSession, folder, StructType([_DIGEST]))
         seen = stored.join(distinct, _DIGEST.name, "semi")
-        distinct.join(seen, _DIGEST.name, "anti").write.mode("append").parquet(f"{folder}/rows")
+        # Each attempt gets a folder: appending in place would also commit what a killed attempt left behind.
+        distinct.join(seen, _DIGEST.name, "anti").write.parquet(f"{folder}/rows/batch{number}-{uuid.uuid4().hex}")
 
     start_available(stream.writeStream.foreachBatch(append), f"{folder}/progress").awaitTermination()

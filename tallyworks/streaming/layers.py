@@ -25,7 +25,7 @@ class Layers:
     @classmethod
     @contextmanager
     def rebuild(cls, versions: Versions, names: tuple[str, ...], schema: StructType) -> Iterator["Layers"]:
-        """Give new, empty layers that have read nothing. They replace the current ones if the block ends well."""
+        """Yield new, empty layers that have read nothing. They replace the current ones if the block ends well."""
         with versions.publish() as folder:
             write_tables(dict.fromkeys(names, empty_table(versions.spark, schema)), folder)
             yield cls(versions.spark, folder, names, schema)

@@ -3,6 +3,7 @@
 There are no watermarks: a row counts however late it comes.
 """
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,11 @@ from tallyworks.streaming.changes import start_available
 Step = Callable[[DataFrame], Mapping[str, DataFrame]]
 
 
+def _last_batch(versions: Versions) -> int:
+    named = re.search(r"-batch([0-9]+)$", versions.current() or "")
+    return int(named[1]) if named else -1
+
+
 def _start(stream: DataFrame, versions: Versions, step: Step, output_mode: str) -> StreamingQuery:
     """Start publishing a new version for every pending batch of the stream.
 
@@ -25,12 +31,14 @@ def _start(stream: DataFrame, versions: Versions, step: Step, output_mode: str)
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        suffix = f"batch{number}"
-        if (versions.current() or "").endswith(f"-{suffix}"):
+        applied = _last_batch(versions)
+        if number < applied:
+            raise RuntimeError(f"the progress in {versions.folder} is behind its tables; rows would count twice")
+        if number > applied:
+            versions.publish_tables(step(batch), suffix=f"batch{number}")
+        else:
             # A stateful stream only moves its state on if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        versions.publish_tables(step(batch), suffix)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return start_available(writer, f"{versions.folder}/progress")

@@ -15,12 +15,13 @@ def spark(tmp_path_factory):
     session = build_session(
         "tallyworks-tests",
         {
-            "spark.master": "local[4,2]",
+            "spark.master": "local[4]",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -28,7 +28,7 @@ def test_conform_matches_by_name_and_loses_nothing_silently(spark):
     assert rows_of(conform(texts, wanted, optional=["c"])) == [("one", 2, None)]
     with pytest.raises(ValueError, match="lacks the columns"):
         conform(texts, wanted)
-    with pytest.raises(Exception, match="a is no int: one"):
+    with pytest.raises(Exception, match="a is not a valid int: one"):
         conform(texts, StructType.fromDDL("a INT")).collect()
 
 

@@ -32,7 +32,7 @@ def test_a_study_of_nothing_has_a_count_of_zero(spark, tmp_path):
 
 
 def test_a_study_with_an_unreadable_field_publishes_nothing(spark, tmp_path):
-    with pytest.raises(Exception, match="is no number"):
+    with pytest.raises(Exception, match="is not a number"):
         jobs.run_study(spark, write_file(tmp_path / "numbers.csv", "1, x"), str(tmp_path / "study"))
     assert Versions(spark, str(tmp_path / "study")).current() is None
 

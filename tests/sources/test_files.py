@@ -67,8 +67,8 @@ def test_numbers_may_be_padded_and_span_lines(spark, tmp_path, long_lines):
 
 @pytest.mark.parametrize("long_lines", [False, True])
 @pytest.mark.parametrize("text", ["1,two", "1,,2", "1 2", "NaN"])
-def test_a_field_that_is_no_number_fails_the_read(spark, tmp_path, text, long_lines):
-    with pytest.raises(Exception, match="is no number"):
+def test_a_field_that_is_not_a_number_fails_the_read(spark, tmp_path, text, long_lines):
+    with pytest.raises(Exception, match="is not a number"):
         read_numbers(spark, write_file(tmp_path / "n.txt", text), long_lines).collect()
 
 

@@ -1,6 +1,7 @@
 """No stop, restart or repeat of a stream adds or loses a row."""
 
 import os
+import shutil
 import time
 
 import pytest
@@ -64,6 +65,10 @@ def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, deliver, stream):
     keep_current(stream, versions, add)
     assert_rows(versions.read("words"), [("a", 2), ("b", 1)])
 
+    shutil.copytree(tmp_path / "totals", tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(Exception, match="behind its tables"):
+        keep_current(stream, Versions(spark, str(tmp_path / "copy")), add)
+
 
 def test_state_survives_a_failed_and_a_replayed_batch(spark, tmp_path, deliver, stream):
     versions, counts = Versions(spark, str(tmp_path / "totals")), stream.groupBy("word").count()
@@ -88,6 +93,19 @@ def test_each_distinct_row_is_passed_on_once(spark, tmp_path, deliver, stream):
     assert_rows(stored_rows(spark, folder, stream.schema), zip(["a", None, ""]))
 
 
+def test_files_that_a_killed_attempt_never_committed_stay_out(spark, tmp_path, deliver, stream):
+    folder = tmp_path / "distinct"
+    deliver("a")
+    append_unseen(stream, str(folder))
+    forget_last_commit(folder / "progress")
+    for file in list((folder / "rows").rglob("part-*")):
+        uncommitted = file.parent / "_temporary" / "0" / "task_0"
+        uncommitted.mkdir(parents=True, exist_ok=True)
+        file.rename(uncommitted / file.name)
+    append_unseen(stream, str(folder))
+    assert_rows(stored_rows(spark, str(folder), stream.schema), [("a",)])
+
+
 def test_layers_catch_up_and_reset_together(spark, tmp_path, deliver, stream):
     layout = Versions(spark, str(tmp_path / "layers")), ("first", "second"), stream.schema
     layers = Layers.open(*layout)

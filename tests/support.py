@@ -26,9 +26,13 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(ddl, rows), StructType.fromDDL(ddl))
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    """The rows as tuples, in the DataFrame's order."""
-    return list(zip(*[column.to_pylist() for column in df.toArrow().columns]))
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, in their order."""
+    return list(zip(*[column.to_pylist() for column in _computed(result).columns]))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -42,9 +46,9 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order, with doubles equal to nine digits."""
-    actual, expected = sorted(rows_of(df), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = sorted(rows_of(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows, but {len(expected)} expected"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
@@ -59,10 +63,10 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
-    columns, rows = run_sql(folder, sql)
-    assert df.columns == columns
-    assert_rows(df, rows)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    table, (columns, rows) = _computed(result), run_sql(folder, sql)
+    assert table.column_names == columns
+    assert_rows(table, rows)
 
 
 def plan_of(df: DataFrame) -> str:
