@@ -1,20 +1,21 @@
 """Upserts into stored Parquet tables."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import without_match
-from tallyworks.session import is_small
-from tallyworks.sources.folders import materialize
-from tallyworks.sources.versions import Versions
+from tallyworks.session import estimated_bytes, is_small
+from tallyworks.sources.versions import Appends, Versions
 
 # Reduces rows to one per key, with the same columns. It must not matter in which order or how often a
 # row comes, which holds for any combination of ``min`` and ``max``.
 Resolve = Callable[[DataFrame], DataFrame]
 
+# Recent changes are folded into a table's base once they have reached this share of its size.
+COMPACT_AT = 0.1
+
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, resolve: Resolve) -> DataFrame:
     """The stored rows with new keys inserted and known keys resolved against the changes."""
@@ -26,29 +27,40 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, resolve: Resolve) ->
     return stored.join(F.broadcast(changed), key, "anti").unionByName(resolve(touched.unionByName(changes)))
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, and a quarantine for the rows that came without one.
+    """A stored table with one row per key. Batches may be merged in any order and any number of times.
 
-    Batches consist of whole deliveries, told apart by the ``delivery`` column. They may be merged in any
-    order and any number of times.
+    Parquet cannot be updated in place, and a daily batch should not rewrite years of data. So batches are
+    merged into a small table of recent changes, which overlays the base until it is worth folding in.
     """
 
-    versions: Versions
-    key: str
-    delivery: str
-    resolve: Resolve
+    def __init__(self, spark: SparkSession, folder: str, key: str, resolve: Resolve):
+        self.key, self.resolve = key, resolve
+        self.base, self.recent = Versions(spark, f"{folder}/base"), Versions(spark, f"{folder}/recent")
 
     def rows(self) -> DataFrame:
-        return self.versions.read("rows")
-
-    def quarantine(self) -> DataFrame:
-        return self.versions.read("quarantine")
-
-    def merge(self, accepted: DataFrame, rejected: DataFrame) -> None:
-        """Merge one batch. The table and its quarantine change together or not at all."""
-        rows = self.resolve(accepted)
-        if self.versions.current():
-            rows = upsert(self.rows(), materialize(rows), self.key, self.resolve)
-            rejected = without_match(self.quarantine(), rejected, [self.delivery]).unionByName(rejected)
-        self.versions.publish_tables({"rows": rows, "quarantine": rejected})
+        """The current row of every key."""
+        # In this order, a compaction between the two reads makes changes appear twice, which is harmless.
+        recent = self.recent.read("rows") if self.recent.current() else None
+        base = self.base.read("rows")
+        return base if recent is None or recent.isEmpty() else upsert(base, recent, self.key, self.resolve)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Insert the batch's new keys and update the known ones."""
+        if not self.base.current():
+            self.base.publish_tables({"rows": self.resolve(batch)})
+            return
+        self.recent.publish_tables({"rows": self.resolve(self.recent.with_stored(batch, "rows"))})
+        if estimated_bytes(self.recent.read("rows")) >= COMPACT_AT * estimated_bytes(self.base.read("rows")):
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the recent changes into the base, after which reading is a plain scan."""
+        rows = self.rows()
+        self.base.publish_tables({"rows": rows})
+        self.recent.publish_tables({"rows": rows.limit(0)})
+
+
+def append_new_deliveries(table: Appends, rows: DataFrame, delivery: str) -> None:
+    """Append the rows of those deliveries that the table has none of yet, so that a replay adds nothing."""
+    table.add(without_match(rows, table.read(rows.schema), [delivery]))

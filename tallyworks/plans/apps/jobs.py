@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.cleaning import conform
-from tallyworks.operators.merge import KeyedTable
+from tallyworks.operators.merge import KeyedTable, append_new_deliveries
 from tallyworks.plans.apps.tables import APPS, NUMBER_FIELDS, WAREHOUSE_COLUMNS, is_unreadable, typed, typed_listings
 from tallyworks.sources.files import FILE_DATE, read_csv_text
-from tallyworks.sources.versions import Versions
+from tallyworks.sources.versions import Appends, Versions
 from tallyworks.streaming.changes import append_available, table_changes
 from tallyworks.streaming.layers import Layers
 
@@ -82,12 +82,17 @@ def _current_listings(sightings: DataFrame) -> DataFrame:
 
 def current_apps(spark: SparkSession, folder: str) -> KeyedTable:
     """The master table in a folder that holds each app's latest listing, and when it was first and last seen."""
-    return KeyedTable(Versions(spark, folder), "ios_app_id", FILE_DATE, _current_listings)
+    return KeyedTable(spark, folder, "ios_app_id", _current_listings)
+
+
+def quarantine(spark: SparkSession, folder: str) -> Appends:
+    """The lines that came to that table without a readable id."""
+    return Appends(spark, f"{folder}/quarantine")
 
 
 def merge_listings(lines: DataFrame, folder: str) -> None:
     """Merge the lines of whole daily files into ``current_apps``. Lines without a readable id are quarantined."""
-    has_id = typed("ios_app_id").isNotNull()
-    day = F.col(FILE_DATE)
+    spark, has_id, day = lines.sparkSession, typed("ios_app_id").isNotNull(), F.col(FILE_DATE)
+    append_new_deliveries(quarantine(spark, folder), lines.where(~has_id), FILE_DATE)
     sightings = typed_listings(lines.where(has_id)).withColumns({"first_seen": day, "last_seen": day})
-    current_apps(lines.sparkSession, folder).merge(sightings, lines.where(~has_id))
+    current_apps(spark, folder).merge(sightings)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.merge import KeyedTable
+from tallyworks.operators.merge import KeyedTable, append_new_deliveries
 from tallyworks.operators.ordering import sort_evenly
 from tallyworks.plans.reviews import reports
 from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_cleaned_csv
 from tallyworks.sources.exports import append_documents, read_documents
 from tallyworks.sources.files import FILE_DATE
 from tallyworks.sources.folders import materialize
-from tallyworks.sources.versions import Versions
+from tallyworks.sources.versions import Appends, Versions
 from tallyworks.streaming.changes import append_available, table_changes
-from tallyworks.streaming.distinct import append_unseen, stored_rows
+from tallyworks.streaming.distinct import append_unseen
 from tallyworks.streaming.totals import keep_aggregate
 
 # Of two rows with one id, the later version is the one that is greater in these columns, in this order.
@@ -55,13 +55,19 @@ def _latest_versions(reviews: DataFrame) -> DataFrame:
 
 def latest_reviews(spark: SparkSession, folder: str) -> KeyedTable:
     """The collection in a folder that holds each review's latest version."""
-    return KeyedTable(Versions(spark, folder), "review_id", FILE_DATE, _latest_versions)
+    return KeyedTable(spark, folder, "review_id", _latest_versions)
+
+
+def quarantine(spark: SparkSession, folder: str) -> Appends:
+    """The cleaned rows that came to that collection without an id."""
+    return Appends(spark, f"{folder}/quarantine")
 
 
 def merge_latest(reviews: DataFrame, folder: str) -> None:
     """Clean whole daily files and merge them into ``latest_reviews``. Rows without an id are quarantined."""
-    cleaned, has_id = clean(reviews), F.col("review_id") != FILLER
-    latest_reviews(reviews.sparkSession, folder).merge(cleaned.where(has_id), cleaned.where(~has_id))
+    spark, cleaned, has_id = reviews.sparkSession, clean(reviews), F.col("review_id") != FILLER
+    append_new_deliveries(quarantine(spark, folder), cleaned.where(~has_id), FILE_DATE)
+    latest_reviews(spark, folder).merge(cleaned.where(has_id))
 
 
 def update_daily_rating(spark: SparkSession, arrivals: str, output: str) -> DataFrame:
@@ -78,5 +84,6 @@ def update_daily_rating(spark: SparkSession, arrivals: str, output: str) -> Data
 def pass_on_distinct(spark: SparkSession, arrivals: str, output: str) -> DataFrame:
     """Append the lines newly added to a folder that no file has brought before, and return all kept so far."""
     lines = table_changes(spark, arrivals, REVIEWS.ddl).drop(FILE_DATE)
-    append_unseen(lines, output)
-    return stored_rows(spark, output, lines.schema)
+    collection = Appends(spark, output)
+    append_unseen(lines, collection)
+    return collection.read(lines.schema)

@@ -10,7 +10,7 @@ from tallyworks.sources.files import read_numbers
 from tallyworks.sources.folders import materialize
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import table_changes
-from tallyworks.streaming.totals import keep_current, with_stored
+from tallyworks.streaming.totals import keep_current
 
 BENCHMARK = 60
 STUDY_PERCENTILES = {"p3": 3, "p4": 4, "p5": 5, "p10": 10, "p25": 25, "median": 50}
@@ -47,7 +47,7 @@ def update_max_after_zero(spark: SparkSession, arrivals: str, output: str) -> Da
     versions = Versions(spark, output)
 
     def add(points: DataFrame) -> dict[str, DataFrame]:
-        halves = with_stored(_link_halves(points), versions, "open_links")
+        halves = versions.with_stored(_link_halves(points), "open_links")
         links = materialize(
             halves.groupBy("series_id", "pos").agg(
                 F.max("val").alias("val"), F.max("from_zero").alias("from_zero"), F.count("arrived").alias("n")
@@ -55,7 +55,7 @@ def update_max_after_zero(spark: SparkSession, arrivals: str, output: str) -> Da
         )
         after_zero = F.when(F.col("from_zero"), F.col("val"))
         news = links.withColumns({"after_zero_count": after_zero.isNotNull().cast("int"), "max_after_zero": after_zero})
-        results = with_stored(news, versions, "results").groupBy("series_id").agg(
+        results = versions.with_stored(news, "results").groupBy("series_id").agg(
             F.sum("n").alias("n"),
             F.sum("after_zero_count").alias("after_zero_count"),
             F.max("max_after_zero").alias("max_after_zero"),

@@ -1,4 +1,9 @@
-"""Replacing outputs without a moment in which they are missing or half written."""
+"""Outputs that are never seen half written.
+
+A job writes into a new numbered subfolder and then marks it as published. Readers only look at marked
+subfolders, so a job that stops half way changes nothing. Nothing is ever removed, and one job writes to a
+folder at a time.
+"""
 
 import re
 from collections.abc import Iterator, Mapping
@@ -6,37 +11,43 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.folders import create_file, exists, list_names
-from tallyworks.sources.tables import read_parquet, write_tables
+from tallyworks.sources.tables import empty_table, read_parquet, write_tables
 
 _NAME = re.compile(r"v([0-9]{8})(-.*)?")
 _MARKER = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
-class Versions:
-    """A folder of numbered subfolders, of which the newest finished one is current.
-
-    A job writes all its tables into a new subfolder and then marks it, so they change together, and a
-    job that stops half way changes nothing. Nothing is ever removed. One job writes at a time.
-    """
-
+class _NumberedFolders:
     spark: SparkSession
     folder: str
 
     def _names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if _NAME.fullmatch(name)]
 
-    def current(self) -> str | None:
-        """The path of the current version, or None before the first one."""
+    def _published(self) -> Iterator[str]:
+        """The paths of the marked subfolders, newest first."""
         paths = (f"{self.folder}/{name}" for name in reversed(self._names()))
-        return next((path for path in paths if exists(self.spark, f"{path}/{_MARKER}")), None)
+        return (path for path in paths if exists(self.spark, f"{path}/{_MARKER}"))
+
+    @contextmanager
+    def publish(self, suffix: str = "") -> Iterator[str]:
+        """Yield the path of a new subfolder, which is published if the block ends without an error."""
+        number = max((int(_NAME.fullmatch(name)[1]) for name in self._names()), default=0) + 1
+        path = f"{self.folder}/v{number:08d}{'-' + suffix if suffix else ''}"
+        yield path
+        create_file(self.spark, f"{path}/{_MARKER}")
 
-    def superseded(self) -> list[str]:
-        """The paths before the current version, finished or not, for a retention policy to act on."""
-        current = self.current() or ""
-        return [path for name in self._names() if (path := f"{self.folder}/{name}") < current]
+
+class Versions(_NumberedFolders):
+    """An output that is replaced as a whole: the newest published subfolder is its current version."""
+
+    def current(self) -> str | None:
+        """The path of the current version, or None before the first one."""
+        return next(self._published(), None)
 
     def require(self) -> str:
         """The path of the current version, which must exist."""
@@ -45,20 +56,34 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
         return current
 
+    def superseded(self) -> list[str]:
+        """The paths before the current version, finished or not, for a retention policy to act on."""
+        current = self.current() or ""
+        return [path for name in self._names() if (path := f"{self.folder}/{name}") < current]
+
     def read(self, table: str) -> DataFrame:
         """A Parquet table of the current version."""
         return read_parquet(self.spark, self.require(), table)
 
-    @contextmanager
-    def publish(self, suffix: str = "") -> Iterator[str]:
-        """Yield the path of a new version, which becomes current if the block ends without an error."""
-        number = max((int(_NAME.fullmatch(name)[1]) for name in self._names()), default=0) + 1
-        path = f"{self.folder}/v{number:08d}{'-' + suffix if suffix else ''}"
-        yield path
-        create_file(self.spark, f"{path}/{_MARKER}")
+    def with_stored(self, rows: DataFrame, table: str) -> DataFrame:
+        """New rows together with those of a table, if a version has been published yet."""
+        return rows.unionByName(self.read(table), allowMissingColumns=True) if self.current() else rows
 
     def publish_tables(self, tables: Mapping[str, DataFrame], suffix: str = "") -> str:
-        """Make some Parquet tables the current version, and return its path."""
+        """Make some Parquet tables the current version, all at once, and return its path."""
         with self.publish(suffix) as path:
             write_tables(tables, path)
         return path
+
+
+class Appends(_NumberedFolders):
+    """A Parquet table that only grows: it consists of all published subfolders."""
+
+    def add(self, rows: DataFrame) -> None:
+        """Append all of the rows or, if the job stops, none."""
+        with self.publish() as path:
+            rows.write.parquet(path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        paths = list(self._published())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)

@@ -1,40 +1,28 @@
 """Passing each row of a stream on only once."""
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyworks.functions.text import row_digest
-from tallyworks.sources.folders import exists, materialize
-from tallyworks.sources.tables import empty_table
+from tallyworks.sources.folders import materialize
+from tallyworks.sources.versions import Appends
 from tallyworks.streaming.changes import start_available
 
 _DIGEST = StructField("row_digest", BinaryType())
 
 
-def stored_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows that ``append_unseen`` has passed on so far."""
-    path = f"{folder}/rows"
-    if not exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-
-
-def append_unseen(stream: DataFrame, folder: str) -> None:
+def append_unseen(stream: DataFrame, collection: Appends) -> None:
     """Append the pending rows that the collection does not hold yet, however long ago it got them.
 
     The collection's column of digests is the state. Unlike with a stream's ``dropDuplicates``, copies within
     a batch collapse before the shuffle, so one much-repeated row overloads no task. A batch that is run
-    again, even after storing only some of its rows, adds just the missing ones.
+    again finds its rows already there and adds nothing.
     """
 
-    def append(batch: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, _: int) -> None:
         distinct = materialize(batch.distinct().withColumn(_DIGEST.name, row_digest(*batch.columns)))
         # A small batch is broadcast to the stored digests here, so the history is scanned but not shuffled.
-        stored = stored_rows(batch.sparkSession, folder, StructType([_DIGEST]))
-        seen = stored.join(distinct, _DIGEST.name, "semi")
-        # Each attempt gets a folder: appending in place would also commit what a killed attempt left behind.
-        distinct.join(seen, _DIGEST.name, "anti").write.parquet(f"{folder}/rows/batch{number}-{uuid.uuid4().hex}")
+        seen = collection.read(StructType([_DIGEST])).join(distinct, _DIGEST.name, "semi")
+        collection.add(distinct.join(seen, _DIGEST.name, "anti"))
 
-    start_available(stream.writeStream.foreachBatch(append), f"{folder}/progress").awaitTermination()
+    start_available(stream.writeStream.foreachBatch(append), f"{collection.folder}/progress").awaitTermination()

@@ -68,8 +68,3 @@ def keep_aggregate(aggregate: DataFrame, versions: Versions, table: str, state_p
     with settings(versions.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         query = _start(aggregate, versions, step, "complete")
     _finish(query, aggregate, versions, step)
-
-
-def with_stored(rows: DataFrame, versions: Versions, table: str) -> DataFrame:
-    """The rows of a batch together with those that earlier batches left in a table."""
-    return rows.unionByName(versions.read(table), allowMissingColumns=True) if versions.current() else rows

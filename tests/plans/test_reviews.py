@@ -53,9 +53,9 @@ def test_merges_may_come_in_any_order_and_again(spark, tmp_path, awkward_tables,
     with settings(spark, plans):
         for batch in (~early, early, ~early):
             jobs.merge_latest(reviews.where(batch), str(tmp_path))
-    collection = jobs.latest_reviews(spark, str(tmp_path))
-    assert_matches_sql(collection.rows(), awkward_tables, sql.LATEST_VERSIONS)
-    assert_rows(collection.quarantine(), rows_of(clean(reviews).where("review_id = '-'")))
+    set_aside = jobs.quarantine(spark, str(tmp_path)).read(REVIEWS.schema)
+    assert_matches_sql(jobs.latest_reviews(spark, str(tmp_path)).rows(), awkward_tables, sql.LATEST_VERSIONS)
+    assert_rows(set_aside, rows_of(clean(reviews).where("review_id = '-'")))
 
 
 @pytest.mark.parametrize(

@@ -7,11 +7,11 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.sources.versions import Versions
+from tallyworks.sources.versions import Appends, Versions
 from tallyworks.streaming.changes import append_available, table_changes
-from tallyworks.streaming.distinct import append_unseen, stored_rows
+from tallyworks.streaming.distinct import append_unseen
 from tallyworks.streaming.layers import Layers
-from tallyworks.streaming.totals import keep_aggregate, keep_current, with_stored
+from tallyworks.streaming.totals import keep_aggregate, keep_current
 from tests.support import assert_rows, forget_last_commit, frame
 
 SCHEMA = "word STRING"
@@ -53,7 +53,7 @@ def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, deliver, stream):
     versions = Versions(spark, str(tmp_path / "totals"))
 
     def add(batch):
-        counted = with_stored(batch.withColumn("n", F.lit(1)), versions, "words")
+        counted = versions.with_stored(batch.withColumn("n", F.lit(1)), "words")
         return {"words": counted.groupBy("word").agg(F.sum("n").alias("n"))}
 
     keep_current(stream, versions, add)
@@ -84,26 +84,25 @@ def test_state_survives_a_failed_and_a_replayed_batch(spark, tmp_path, deliver,
 
 
 def test_each_distinct_row_is_passed_on_once(spark, tmp_path, deliver, stream):
-    folder = str(tmp_path / "distinct")
+    collection = Appends(spark, str(tmp_path / "distinct"))
     deliver("a", "a", None)
-    append_unseen(stream, folder)
+    append_unseen(stream, collection)
     forget_last_commit(tmp_path / "distinct" / "progress")
     deliver("a", None, "")
-    append_unseen(stream, folder)
-    assert_rows(stored_rows(spark, folder, stream.schema), zip(["a", None, ""]))
+    append_unseen(stream, collection)
+    assert_rows(collection.read(stream.schema), zip(["a", None, ""]))
 
 
-def test_files_that_a_killed_attempt_never_committed_stay_out(spark, tmp_path, deliver, stream):
-    folder = tmp_path / "distinct"
+def test_files_that_a_killed_attempt_never_published_stay_out(spark, tmp_path, deliver, stream):
+    collection = Appends(spark, str(tmp_path / "distinct"))
     deliver("a")
-    append_unseen(stream, str(folder))
-    forget_last_commit(folder / "progress")
-    for file in list((folder / "rows").rglob("part-*")):
-        uncommitted = file.parent / "_temporary" / "0" / "task_0"
-        uncommitted.mkdir(parents=True, exist_ok=True)
-        file.rename(uncommitted / file.name)
-    append_unseen(stream, str(folder))
-    assert_rows(stored_rows(spark, str(folder), stream.schema), [("a",)])
+    append_unseen(stream, collection)
+    forget_last_commit(tmp_path / "distinct" / "progress")
+    (marker,) = (tmp_path / "distinct").glob("*/_PUBLISHED")
+    marker.unlink()
+    assert collection.read(stream.schema).isEmpty()
+    append_unseen(stream, collection)
+    assert_rows(collection.read(stream.schema), [("a",)])
 
 
 def test_layers_catch_up_and_reset_together(spark, tmp_path, deliver, stream):
