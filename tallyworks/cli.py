@@ -53,9 +53,9 @@ def _rooms_report(spark: SparkSession, args: Namespace) -> str:
     )
 
 
-def _rooms_to_database(spark: SparkSession, args: Namespace) -> dict[str, int]:
+def _rooms_to_database(spark: SparkSession, args: Namespace) -> None:
     """Replace a database's rooms and students by the valid JSON rows."""
-    return dormitory.load_database(*read_json_input(spark, args.rooms, args.students), read_connection(args.connection))
+    dormitory.load_database(*read_json_input(spark, args.rooms, args.students), read_connection(args.connection))
 
 
 def _rental_extract(spark: SparkSession, args: Namespace) -> str:
@@ -90,9 +90,9 @@ def _review_reports(spark: SparkSession, args: Namespace) -> str:
     return reviews.run_reports(spark, args.collection, args.output)
 
 
-def _apps_load(spark: SparkSession, args: Namespace) -> dict[str, int]:
+def _apps_load(spark: SparkSession, args: Namespace) -> None:
     """Carry new catalogue files through raw, stage and master."""
-    return apps.load(spark, args.csv, args.warehouse, args.reset)
+    apps.load(spark, args.csv, args.warehouse, args.reset)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +137,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--long-lines", action="store_true", help="split the files at commas, not at line ends")
 
     options = command("reviews-load", _reviews_load, "--csv", "--collection")
-    options.add_argument("--only-new", action="store_true", help="skip the files that earlier runs loaded")
+    options.add_argument("--only-new", action="store_true", help="skip the files that earlier such runs loaded")
 
     command("review-reports", _review_reports, "--collection", "--output")
 

@@ -16,9 +16,11 @@ def top_k(df: DataFrame, order: Order, k: int, keys: Sequence[str] = ()) -> Data
     Spark keeps only k rows per group in every task before it shuffles, for k up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    contenders = df if keys else df.orderBy(*order).limit(k)
+    if not keys:
+        winners = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return contenders.select(place.alias("place"), "*").where(F.col("place") <= k)
+    return df.select(place.alias("place"), "*").where(F.col("place") <= k)
 
 
 def top_k_with_ties(df: DataFrame, score: str, k: int, keys: Sequence[str] = (), dense: bool = False) -> DataFrame:

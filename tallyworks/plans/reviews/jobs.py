@@ -7,7 +7,7 @@ from tallyworks.operators.merge import KeyedTable, append_new_deliveries
 from tallyworks.operators.ordering import sort_evenly
 from tallyworks.plans.reviews import reports
 from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_cleaned_csv
-from tallyworks.sources.exports import append_documents, read_documents
+from tallyworks.sources.documents import append_documents, read_documents, streamed_part
 from tallyworks.sources.files import FILE_DATE
 from tallyworks.sources.folders import materialize
 from tallyworks.sources.versions import Appends, Versions
@@ -20,8 +20,8 @@ VERSION_ORDER = (FILE_DATE, "reviewed_at", "thumbs_up_count", "score", "content"
 
 
 def read_collection(spark: SparkSession, collection: str) -> DataFrame:
-    """The cleaned reviews that ``load`` or ``load_new_files`` stored."""
-    return read_documents(spark, collection, REVIEWS.ddl)
+    """The cleaned reviews that ``load`` and ``load_new_files`` stored."""
+    return read_documents(spark, collection, REVIEWS.schema)
 
 
 def load(spark: SparkSession, csv_path: str, collection: str) -> None:
@@ -32,9 +32,9 @@ def load(spark: SparkSession, csv_path: str, collection: str) -> None:
 
 
 def load_new_files(spark: SparkSession, csv_folder: str, collection: str) -> None:
-    """Clean and append the files that no earlier run has loaded, each exactly once."""
+    """Clean and append the files that no earlier run of this job has loaded, each exactly once."""
     cleaned = read_cleaned_csv(spark, csv_folder, stream=True)
-    append_available(cleaned, collection, f"{collection}/_progress", "json")
+    append_available(cleaned, streamed_part(collection), f"{collection}/progress", "json")
 
 
 def run_reports(spark: SparkSession, collection: str, output: str) -> str:

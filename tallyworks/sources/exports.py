@@ -21,13 +21,7 @@ def export_json(df: DataFrame, path: str) -> None:
     df.write.options(**_TIMESTAMPS, ignoreNullFields=False).json(path)
 
 
-def append_documents(df: DataFrame, collection: str) -> None:
-    """Add the rows to a folder of JSON documents, one per line, as document stores import them."""
-    df.write.mode("append").options(**_TIMESTAMPS).json(collection)
-
-
-def read_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a JSON export or a collection of documents."""
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 

@@ -77,13 +77,15 @@ class Versions(_NumberedFolders):
 
 
 class Appends(_NumberedFolders):
-    """A Parquet table that only grows: it consists of all published subfolders."""
+    """A table that only grows: it consists of all published subfolders."""
 
     def add(self, rows: DataFrame) -> None:
-        """Append all of the rows or, if the job stops, none."""
+        """Append all of the rows as Parquet or, if the job stops, none."""
         with self.publish() as path:
             rows.write.parquet(path)
 
-    def read(self, schema: StructType) -> DataFrame:
+    def read(self, schema: StructType, file_format: str = "parquet") -> DataFrame:
         paths = list(self._published())
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.load(paths, file_format, schema, mode="FAILFAST")

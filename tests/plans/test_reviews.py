@@ -28,7 +28,7 @@ def test_documents_are_cleaned_and_stored_in_order_of_time(spark, tmp_path, as_i
     jobs.load(spark, str(tmp_path / "csv"), str(tmp_path / "collection"))
     assert_rows(jobs.read_collection(spark, str(tmp_path / "collection")), CLEANED)
     lines = [
-        line for file in sorted((tmp_path / "collection").glob("*.json")) for line in file.read_bytes().splitlines()
+        line for file in sorted((tmp_path / "collection").rglob("*.json")) for line in file.read_bytes().splitlines()
     ]
     assert [json.loads(line)["review_id"] for line in lines] == ["a", "c", "c", "b"]
 
@@ -47,6 +47,13 @@ def test_daily_runs_load_each_file_once(spark, tmp_path):
     assert_rows(Versions(spark, str(tmp_path / "reports")).read("short_reviews"), [(*CLEANED[0], 0)])
 
 
+def test_full_and_daily_loads_share_a_collection(spark, tmp_path):
+    collection = str(tmp_path / "collection")
+    jobs.load(spark, write_file(tmp_path / "2024-12-01.csv", FIRST_DAY), collection)
+    jobs.load_new_files(spark, write_file(tmp_path / "2024-12-02.csv", SECOND_DAY), collection)
+    assert_rows(jobs.read_collection(spark, collection), CLEANED)
+
+
 @pytest.mark.parametrize("plans", [{}, AS_IF_LARGE], ids=["few changes", "many changes"])
 def test_merges_may_come_in_any_order_and_again(spark, tmp_path, awkward_tables, plans):
     reviews, early = REVIEWS.read(spark, awkward_tables), F.day("file_date") < 16

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import exports
+from tallyworks.sources.documents import append_documents, read_documents
 from tallyworks.sources.files import read_csv, read_csv_text, read_json_records, read_numbers
 from tests.awkward_tables import TEXTS
 from tests.support import assert_rows, frame, write_file
@@ -108,5 +109,5 @@ def test_documents_are_appended_and_read_back_exactly(spark, tmp_path):
     rows = [(text, datetime(2024, 3, 10, 2, 30, 0, 123456)) for text in TEXTS]
     documents = frame(spark, "text STRING, at TIMESTAMP_NTZ", rows)
     for _ in range(2):
-        exports.append_documents(documents, str(tmp_path))
-    assert_rows(exports.read_documents(spark, str(tmp_path), documents.schema), rows * 2)
+        append_documents(documents, str(tmp_path))
+    assert_rows(read_documents(spark, str(tmp_path), documents.schema), rows * 2)
