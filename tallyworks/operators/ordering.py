@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import quotient
 from tallyworks.operators.joins import equi_join
-from tallyworks.session import estimated_bytes
+from tallyworks.session import estimated_bytes, is_plain_scan
 from tallyworks.sources.folders import materialize
 
 SLICE = "_slice"
 
 # The fewest and the most positions that a slice of a vector spans.
-SHORTEST_SPAN, LONGEST_SPAN = 1 << 16, 1 << 22
+SHORTEST_SPAN, LONGEST_SPAN = 1 << 12, 1 << 22
 
 Order = Sequence[Column | str]
 
@@ -81,7 +81,9 @@ def total_before(
     sliced, keys = _store_slices(df.repartitionByRange(*keys, *order), keys)
     along = Window.partitionBy(*keys, SLICE).orderBy(*order)
     local = {figure: combine(value).over(all_rows(along)) for figure, (combine, value) in figures.items()}
-    within = sliced.withColumns({name: F.sum(weight).over(earlier_rows(along)), **local})
+    # One task per slice. Hashing would pile several of these large slices onto some tasks.
+    dealt = sliced.repartitionById(max(1, len(sliced.inputFiles())), F.col(SLICE))
+    within = dealt.withColumns({name: F.sum(weight).over(earlier_rows(along)), **local})
     # Only the first and the last group of a range can reach beyond it: at most two rows per task.
     carries = F.broadcast(_carries(sliced, keys, weight, figures))
     return equi_join(within, carries, [*keys, SLICE], "left", null_safe=True).select(
@@ -135,5 +137,10 @@ def sorted_positions(df: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
-    """Sort with ties in any order. A plain sort would send all ties of one value to the same task."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    """Sort with ties in any order. A plain sort would send all ties of one value to the same task.
+
+    Ties are broken by a row's place in its file, which a retried task finds again. Rows that are not yet in
+    files are stored first; that also spares computing them twice, as a sort otherwise does.
+    """
+    stored = df if is_plain_scan(df) else materialize(df)
+    return stored.withColumn("_origin", F.monotonically_increasing_id()).orderBy(*order, "_origin").drop("_origin")

@@ -17,6 +17,7 @@ def top_k(df: DataFrame, order: Order, k: int, keys: Sequence[str] = ()) -> Data
     ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     if not keys:
+        # Only the k winners come together, to be numbered.
         winners = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
         return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -9,7 +9,6 @@ from tallyworks.plans.reviews import reports
 from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_cleaned_csv
 from tallyworks.sources.documents import append_documents, read_documents, streamed_part
 from tallyworks.sources.files import FILE_DATE
-from tallyworks.sources.folders import materialize
 from tallyworks.sources.versions import Appends, Versions
 from tallyworks.streaming.changes import append_available, table_changes
 from tallyworks.streaming.distinct import append_unseen
@@ -26,9 +25,7 @@ def read_collection(spark: SparkSession, collection: str) -> DataFrame:
 
 def load(spark: SparkSession, csv_path: str, collection: str) -> None:
     """Clean review files and append them to a collection of JSON documents, in order of their time text."""
-    # A sort reads its input twice, and parsing and cleaning cost more than storing their result.
-    cleaned = materialize(read_cleaned_csv(spark, csv_path))
-    append_documents(sort_evenly(cleaned, ["reviewed_at"]), collection)
+    append_documents(sort_evenly(read_cleaned_csv(spark, csv_path), ["reviewed_at"]), collection)
 
 
 def load_new_files(spark: SparkSession, csv_folder: str, collection: str) -> None:

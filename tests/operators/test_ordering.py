@@ -34,7 +34,7 @@ def test_no_task_numbers_a_whole_group(spark, as_if_large):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         numbered = number_rows(one_group, ["group"], ["id"], "number").where("number = id + 1")
         sizes = task_sizes(numbered)
-    assert sum(sizes) == 20_000 and max(sizes) < 7_000
+    assert sum(sizes) == 20_000 and max(sizes) < 2_000
 
 
 def test_numbering_by_position_crosses_slices(rows, as_if_large):
