@@ -104,9 +104,9 @@ def skew_join(
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how!r}")
     probed = facts if skewed_like is None else skewed_like
     lookup, both_large = _measured(lookup, probed)
-    if not both_large:
+    if not both_large or (hot := hot_keys(probed, keys)).isEmpty():
         return equi_join(facts, lookup, keys, how, **matching)
-    facts, lookup = _salted(facts, lookup, hot_keys(probed, keys), keys, spread_by, "_salt")
+    facts, lookup = _salted(facts, lookup, hot, keys, spread_by, "_salt")
     return equi_join(facts, lookup, [*keys, "_salt"], how, **matching).drop("_salt")
 
 
