@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder that ``materialize`` made for each of its results.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path in Hadoop's form."""
@@ -35,6 +39,16 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, location = locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor reaches. It is removed when the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -55,6 +69,17 @@ def materialize(df: DataFrame) -> DataFrame:
     That cuts the lineage in a way that outlives any executor, fixes values that a recomputation could
     change, and tells the optimizer the true size.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(f"{folder}/rows")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _SCRATCH_TABLES[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            files, location = locate(table.sparkSession, folder)
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
