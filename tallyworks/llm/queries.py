@@ -5,16 +5,29 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.frames import spread, text_of
+from tallyworks.llm.html_extraction import TextExtractor
 from tallyworks.llm.language_model import LanguageModel
 from tallyworks.llm.line_dedup import remove_repeated_lines
 from tallyworks.llm.near_duplicates import find_near_duplicates
 from tallyworks.llm.quality import apply_rules
 from tallyworks.llm.repeated_spans import remove_repeated_spans
+from tallyworks.llm.secret_scan import SecretScanner
 from tallyworks.llm.sentence_pieces import PieceTokenizer
-from tallyworks.llm.tables import BENCHMARK, DOCUMENTS
+from tallyworks.llm.starters.findings import labelled_findings
+from tallyworks.llm.starters.pages import labelled_pages
+from tallyworks.llm.starters.urls import labelled_urls
+from tallyworks.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from tallyworks.llm.url_filter import UrlFilter, UrlRule
 from tallyworks.sources.folders import scratch_folder
 from tallyworks.sources.tables import read_parquet
 
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(DOCUMENTS.read(spark, folder))
@@ -41,6 +54,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def redacted_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its secrets masked, where they were, and how many candidates there were in all."""
+    scanned = SecretScanner.train(labelled_findings(spark)).scan(_documents(spark, folder), path="source")
+    return scanned.withColumn("secrets", F.filter("findings", lambda finding: finding["is_secret"])).select(
+        "doc_id",
+        _count("findings").alias("n_candidates"),
+        _count("secrets").alias("n_secrets"),
+        F.col("secrets.start").alias("secret_starts"),
+        F.col("secrets.length").alias("secret_lengths"),
+        F.col("redacted_text").alias("text"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's verdict under the default rules. ``base_failed`` marks the too short and too repetitive."""
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -81,6 +107,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, by ``URL_RULES`` or else by the model."""
+    judged = UrlFilter.train(labelled_urls(spark)).judge(spread(PAGES.read(spark, folder)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies at a similarity of 0.85."""
     groups = find_near_duplicates(_documents(spark, folder), threshold=0.85)
@@ -101,3 +133,9 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    extracted = TextExtractor.train(labelled_pages(spark)).extract(spread(PAGES.read(spark, folder)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
