@@ -1,13 +1,14 @@
 """Recommending films from everyone's rental history.
 
-A film stands on one shelf, the category it is listed under first. In the model, every customer has a
-favourite shelf. They pick from it with a chance called the loyalty, and otherwise from the whole shop, and
-either way in proportion to the films' popularity. Popularity and loyalty are learned from all customers,
-and a customer's own history tells, by Bayes' rule, how likely each shelf is to be their favourite.
-
-Since all customers rank a shelf alike, a customer's best k unseen films are among the first k + seen of
-the shelves they know and of the overall chart. So the result is exactly that of scoring every film for
-every customer, for work in proportion to the history.
+A film stands on the shelf of each of its categories, and its popularity is shared among them. In the model,
+every customer has a favourite shelf. They pick from it with a chance called the loyalty, and otherwise from the
+whole shop, and either way in proportion to the films' popularity there. Popularity and loyalty are learned from
+all customers, and a customer's own history tells, by Bayes' rule, how likely each shelf is their favourite. A
+film's parts start out equal, and are then estimated once more from the favourites of those who rented it.
+
+All customers rank a shelf alike. So a customer's candidates are the first k + seen films of each shelf that
+they know and of the overall chart, which keeps the work in proportion to the history. Every candidate is then
+scored on all of its shelves.
 """
 
 import math
@@ -30,56 +31,98 @@ UNSORTED, WHOLE_SHOP = "none", "all"
 MOST_LOYALTY = 0.95
 
 
-def _shelf() -> Column:
-    return F.coalesce(F.get("categories.category_id", 0).cast("string"), F.lit(UNSORTED)).alias("shelf")
+def _equal_parts() -> Column:
+    """A film's shelves in a fixed order, each with the ``part`` of the film that stands there."""
+    named = F.sort_array(F.col("categories.category_id").cast("array<string>"))
+    shelves = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(UNSORTED)))
+    return F.transform(shelves, lambda shelf: F.struct(shelf.alias("shelf"), (1 / F.size(shelves)).alias("part")))
 
 
-def _charts(stocked: DataFrame, history: DataFrame) -> DataFrame:
-    """Each film's zero-based ``rank`` on its shelf and in the whole shop, with its ``popularity``.
+def _with_popularity(stocked: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each film's share of all picks. One extra pick each gives a chance to films that nobody has rented yet."""
+    picks = materialize(count_children(stocked, history, ["film_id"], {"picks": F.count("*")}))
+    all_picks = picks.agg(F.sum(F.col("picks") + 1)).first()[0] or 1
+    return picks.select("film_id", "parts", ((F.col("picks") + 1) / all_picks).alias("popularity"))
 
-    That is its share of all picks. One extra pick each gives a chance to films that nobody has rented yet.
+
+def _tastes(films: DataFrame, history: DataFrame) -> DataFrame:
+    """A row for each ``part`` of each film that a customer picked, with its shelf's ``share`` of all popularity."""
+    picked = skew_join(history, films.select("film_id", "parts"), ["film_id"], spread_by=["customer_id"])
+    parts = picked.select("customer_id", "film_id", F.inline("parts"))
+    return materialize(skew_join(parts, _shares(films), ["shelf"], spread_by=["customer_id"]))
+
+
+def _shares(films: DataFrame) -> DataFrame:
+    parts = films.select("popularity", F.inline("parts"))
+    return parts.groupBy("shelf").agg(F.sum(F.col("popularity") * F.col("part")).alias("share"))
+
+
+def _estimate_loyalty(tastes: DataFrame, films: DataFrame) -> float:
+    """Two picks of one customer overlap in their shelves by chance, or with the loyalty squared by design.
+
+    Films on several shelves overlap only in part even then, so the estimate errs on the cautious side.
     """
-    picks = count_children(stocked, history, ["film_id"], {"picks": F.count("*")})
-    entries = picks.select(
-        F.explode(F.array("shelf", F.lit(WHOLE_SHOP))).alias("shelf"), "film_id", (F.col("picks") + 1).alias("picks")
+    per_shelf = tastes.groupBy("customer_id", "shelf").agg(
+        F.sum("part").alias("all"), F.sum(F.col("part") ** 2).alias("same_film")
     )
-    order, totals = [F.desc("picks"), "film_id"], {"shelf_picks": (F.sum, F.col("picks"))}
-    ranked = materialize(total_before(entries, ["shelf"], order, F.lit(1), "rank", totals))
-    all_picks = ranked.agg(F.max("shelf_picks")).first()[0] or 1
-    return ranked.withColumns({"popularity": F.col("picks") / all_picks, "share": F.col("shelf_picks") / all_picks})
-
-
-def _estimate_loyalty(tastes: DataFrame, shelves: DataFrame) -> float:
-    """Two picks of one customer share a shelf by chance, or with the loyalty squared by design."""
-    seen = F.col("seen").cast("double")
-    same_shelf = F.try_divide(F.sum(seen * (seen - 1)), F.sum(seen) * (F.sum(seen) - 1))
-    observed = tastes.groupBy("customer_id").agg(same_shelf.alias("same")).agg(F.avg("same")).first()[0]
-    by_chance = shelves.agg(F.sum(F.col("share") ** 2)).first()[0]
-    if observed is None or observed <= by_chance:
+    picks = F.round(F.sum("all"))
+    overlap = F.try_divide(F.sum(F.col("all") ** 2 - F.col("same_film")), picks * (picks - 1))
+    observed = per_shelf.groupBy("customer_id").agg(overlap.alias("overlap")).agg(F.avg("overlap")).first()[0]
+    by_chance = _shares(films).agg(F.sum(F.col("share") ** 2)).first()[0]
+    if observed is None or observed <= by_chance or math.isclose(by_chance, 1):
         return 0.0
     return min(MOST_LOYALTY, math.sqrt((observed - by_chance) / (1 - by_chance)))
 
 
-def _lifts(tastes: DataFrame, shelves: DataFrame, customers: DataFrame, loyalty: float) -> DataFrame:
-    """How many times likelier than average a customer is to pick a film, per shelf that they know.
+def _profiles(tastes: DataFrame, customers: DataFrame, loyalty: float) -> DataFrame:
+    """Per customer, maps from the shelves that they know to their ``leaning``, and to the films ``seen`` there.
 
-    The row for the whole shop gives the ``lift`` of all other shelves, and the customer's total ``seen``.
+    The leaning is how many times likelier than average a shelf is to be their favourite. The entry for the whole
+    shop gives the leaning of all other shelves, and the customer's total seen.
     """
-    share = F.col("share")
-    evidence = F.col("seen") * F.log1p(loyalty / (1 - loyalty) / share)
-    known = skew_join(tastes, shelves, ["shelf"], spread_by=["customer_id"]).withColumn("evidence", evidence)
-    others = customers.selectExpr("*", f"'{WHOLE_SHOP}' AS shelf", "0 AS seen", "0D AS share", "0D AS evidence")
-    # Odds are taken relative to the best shelf's, since those of a long history overflow a double.
-    figures = {"strongest": F.max("evidence"), "all_seen": F.sum("seen")}
-    weighed = materialize(with_group_figures(materialize(known.unionByName(others)), ["customer_id"], figures))
-    odds, base_odds = F.exp(F.col("evidence") - F.col("strongest")), F.exp(-F.col("strongest"))
-    total = {"total": F.max(base_odds) + F.sum(share * (odds - base_odds))}
-    return with_group_figures(weighed, ["customer_id"], total).select(
-        "customer_id",
-        "shelf",
-        F.when(F.col("shelf") == WHOLE_SHOP, F.col("all_seen")).otherwise(F.col("seen")).alias("seen"),
-        (1 - loyalty + loyalty * odds / F.col("total")).alias("lift"),
+    evidence = F.sum(F.log1p(loyalty / (1 - loyalty) * F.col("part") / F.col("share")))
+    known = tastes.groupBy("customer_id", "shelf").agg(
+        F.max("share").alias("share"), evidence.alias("evidence"), F.count("*").alias("seen"), F.sum("part").alias("all")
     )
+    others = customers.selectExpr("*", f"'{WHOLE_SHOP}' AS shelf", "0D AS share", "0D AS evidence", "0D AS all")
+    listed = F.sort_array(F.collect_list(F.struct("shelf", "share", "evidence", "seen")))
+    gathered = known.unionByName(others, allowMissingColumns=True).groupBy("customer_id").agg(
+        listed.alias("known"), F.max("evidence").alias("strongest"), F.round(F.sum("all")).alias("films")
+    )
+
+    def odds(evidence: Column) -> Column:
+        """Relative to the best shelf's, since those of a long history overflow a double."""
+        return F.exp(evidence - F.col("strongest"))
+
+    base = odds(F.lit(0.0))
+    total = F.aggregate("known", base, lambda so_far, one: so_far + one.share * (odds(one.evidence) - base))
+    leanings = F.transform("known", lambda one: odds(one.evidence) / total)
+    seen = F.transform("known", lambda one: F.when(one.shelf == WHOLE_SHOP, F.col("films")).otherwise(one.seen))
+    maps = [F.map_from_arrays("known.shelf", values) for values in (leanings, seen)]
+    return materialize(gathered.select("customer_id", *maps).toDF("customer_id", "leaning", "seen"))
+
+
+def _with_learned_parts(films: DataFrame, tastes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Share each film among its shelves by how many of its renters favour each. The old parts count as one renter."""
+    favours = F.col("share") * F.col("leaning")[F.col("shelf")]
+    votes = tastes.join(profiles, "customer_id").select("film_id", "shelf", favours.alias("part"))
+    counted = votes.union(films.select("film_id", F.inline("parts"))).groupBy("film_id", "shelf").agg(F.sum("part"))
+    listed = F.sort_array(F.collect_list(F.struct("shelf", "part")))
+    gathered = counted.toDF(*votes.columns).groupBy("film_id").agg(listed.alias("parts"), F.sum("part").alias("all"))
+    parts = F.transform("parts", lambda one: one.withField("part", one.part / F.col("all")))
+    return materialize(films.drop("parts").join(gathered.select("film_id", parts.alias("parts")), "film_id"))
+
+
+def _candidates(films: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """For every customer, the first k + seen films of each shelf that they know, and of the whole shop."""
+    whole = F.struct(F.lit(WHOLE_SHOP).alias("shelf"), F.lit(1.0).alias("part"))
+    entries = films.select("*", F.inline(F.array_append("parts", whole)))
+    order = [F.desc(F.col("popularity") * F.col("part")), "film_id"]
+    charts = total_before(entries, ["shelf"], order, F.lit(1), "rank")
+    depths = profiles.select("customer_id", F.explode("seen").alias("shelf", "seen"))
+    wanted = count_out(depths.withColumn("depth", F.col("seen") + k), ["customer_id", "shelf"], "depth", "rank")
+    listed = materialize(charts.select("shelf", "rank", "film_id"))
+    return skew_join(wanted, listed, ["shelf", "rank"], spread_by=["customer_id"]).select("customer_id", "film_id")
 
 
 def recommend(
@@ -90,29 +133,27 @@ def recommend(
     ``score`` is the model's chance that the film is their next pick, and ties go to the lower film id. The
     loyalty is estimated unless given; 0 recommends by popularity alone.
     """
-    shelved = films.select("film_id", _shelf())
-    rented = with_film(rentals.select("customer_id", "inventory_id"), inventory, shelved)
-    history = materialize(rented.select("customer_id", "film_id", "shelf").distinct())
-    charts = _charts(shelved.join(inventory.select("film_id").distinct(), "film_id"), history)
-    shelves = charts.where((F.col("rank") == 0) & (F.col("shelf") != WHOLE_SHOP)).select("shelf", "share")
-    tastes = materialize(history.groupBy("customer_id", "shelf").agg(F.count("*").alias("seen")))
+    rented = with_film(rentals.select("customer_id", "inventory_id"), inventory, films.select("film_id"))
+    history = materialize(rented.select("customer_id", "film_id").distinct())
+    customers = rentals.select("customer_id").distinct()
+    stocked = films.join(inventory.select("film_id").distinct(), "film_id")
+    films = _with_popularity(stocked.select("film_id", _equal_parts().alias("parts")), history)
+    tastes = _tastes(films, history)
     if loyalty is None:
-        loyalty = _estimate_loyalty(tastes, shelves)
+        loyalty = _estimate_loyalty(tastes, films)
+    films = _with_learned_parts(films, tastes, _profiles(tastes, customers, loyalty))
+    profiles = _profiles(_tastes(films, history), customers, loyalty)
 
-    lifts = _lifts(tastes, shelves, rentals.select("customer_id").distinct(), loyalty)
-    wanted = count_out(lifts.withColumn("depth", F.col("seen") + k), ["customer_id", "shelf"], "depth", "rank")
-    listed = charts.select("shelf", "rank", "film_id", "popularity")
-    scored = skew_join(wanted, listed, ["shelf", "rank"], spread_by=["customer_id"]).select(
-        "customer_id", "film_id", (F.col("lift") * F.col("popularity")).alias("score")
-    )
-    # History joins in as rows without a score, which strike their film from the customer's list.
-    unseen = (
-        scored.unionByName(history.drop("shelf"), allowMissingColumns=True)
-        .groupBy("customer_id", "film_id")
-        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("unseen"))
-        .where("unseen")
-    )
-    best = top_k(unseen, [F.desc("score"), "film_id"], k, ["customer_id"])
+    unseen = _candidates(films, profiles, k).subtract(history)
+    described = skew_join(unseen, films, ["film_id"], spread_by=["customer_id"]).join(profiles, "customer_id")
+
+    def add_part(so_far: Column, one: Column) -> Column:
+        return so_far + one.part * F.coalesce(F.col("leaning")[one.shelf], F.col("leaning")[WHOLE_SHOP])
+
+    lift = 1 - loyalty + loyalty * F.aggregate("parts", F.lit(0.0), add_part)
+    # Rounding keeps the order of additions from deciding between films that are tied.
+    scored = described.withColumn("score", F.rint(lift * 1e10) / 1e10 * F.col("popularity"))
+    best = top_k(scored.select("customer_id", "film_id", "score"), [F.desc("score"), "film_id"], k, ["customer_id"])
     return best.select("customer_id", "place", "film_id", "score")
 
 

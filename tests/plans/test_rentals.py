@@ -1,6 +1,5 @@
 from collections import Counter, defaultdict
 from decimal import Decimal
-from fractions import Fraction
 from math import prod
 from pathlib import Path
 
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyworks.plans.rentals import customers, jobs, queries, sql
 from tallyworks.plans.rentals.normalized import NORMALIZED_TABLES
 from tallyworks.plans.rentals.recommendations import hit_rate, recommend
-from tallyworks.plans.rentals.tables import RentalTables
+from tallyworks.plans.rentals.tables import FILMS, INVENTORY, RENTALS, RentalTables
 from tallyworks.sources.database import execute
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, partial_frame, rows_of, run_sql
 
 # A tiny normalized database, made up for the test.
 NORMALIZED_ROWS = {
@@ -95,23 +94,35 @@ def test_customer_reach_is_close_to_the_true_numbers(spark, sample_tables):
 
 def test_recommendations_are_the_best_of_scoring_every_film(spark, awkward_tables, as_if_large):
     tables = RentalTables.read(spark, awkward_tables)
-    shelf = {film: (listed[0]["category_id"] if listed else None) for film, *_, listed in rows_of(tables.films)}
-    film_of = {copy: film for copy, film in rows_of(tables.inventory) if film in shelf}
+    shelves = {film: [one["category_id"] for one in listed] or [None] for film, *_, listed in rows_of(tables.films)}
+    film_of = {copy: film for copy, film in rows_of(tables.inventory) if film in shelves}
     seen = defaultdict(set)
     for customer, copy in rows_of(tables.rentals.select("customer_id", "inventory_id")):
         seen[customer] |= {film_of[copy]} if copy in film_of else set()
     audience = Counter(set(film_of.values())) + Counter(film for films in seen.values() for film in films)
-    shares = Counter()
-    for film, picks in audience.items():
-        shares[shelf[film]] += Fraction(picks, audience.total())
+    parts = {film: dict.fromkeys(shelves[film], 1 / len(shelves[film])) for film in audience}
 
-    def chance(film, favourite):
-        boost = (shelf[film] == favourite) / shares[favourite]
-        return Fraction(audience[film], audience.total()) * (Fraction(1, 4) * boost + Fraction(3, 4))
+    def shelf_shares():
+        weights = (Counter({one: part * audience[film] for one, part in parts[film].items()}) for film in parts)
+        return {one: weight / audience.total() for one, weight in sum(weights, Counter()).items()}
+
+    def lift(film, favourite):
+        return 0.25 * parts[film].get(favourite, 0) / shares[favourite] + 0.75
+
+    def belief(history):
+        odds = {one: share * prod(lift(film, one) for film in history) for one, share in shares.items()}
+        return {one: weight / sum(odds.values()) for one, weight in odds.items()}
+
+    shares, votes = shelf_shares(), {film: Counter(parts[film]) for film in parts}
+    for history in seen.values():
+        for film in history:
+            votes[film].update({one: belief(history)[one] for one in parts[film]})
+    parts = {film: {one: vote / cast.total() for one, vote in cast.items()} for film, cast in votes.items()}
+    shares = shelf_shares()
 
     def score(history, film):
-        belief = {one: share * prod(chance(seen, one) for seen in history) for one, share in shares.items()}
-        return float(sum(weight * chance(film, one) for one, weight in belief.items()) / sum(belief.values()))
+        expected_lift = sum(chance * lift(film, one) for one, chance in belief(history).items())
+        return round(expected_lift, 10) * audience[film] / audience.total()
 
     expected = [
         (customer, place, film, score(history, film))
@@ -121,6 +132,17 @@ def test_recommendations_are_the_best_of_scoring_every_film(spark, awkward_table
     assert_rows(recommend(tables.rentals, tables.inventory, tables.films, k=3, loyalty=0.25), expected)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_second_category_counts_wherever_it_is_listed(spark, order):
+    listed = {1: [7], 2: [8], 3: [8, 7][::order], 4: [9]}
+    films = partial_frame(spark, FILMS, "film_id categories", [(f, [(c, "") for c in cs]) for f, cs in listed.items()])
+    inventory = partial_frame(spark, INVENTORY, "inventory_id film_id", [(film, film) for film in listed])
+    rentals = partial_frame(spark, RENTALS, "customer_id inventory_id", [(1, 1)])
+    # Shelf 7 has half of all picks. After one pick from it, it lifts a film by 1.25 and the others by 0.75.
+    expected = [(1, 1, 3, 0.2), (1, 2, 2, 0.15), (1, 3, 4, 0.15)]
+    assert_rows(recommend(rentals, inventory, films, loyalty=0.5), expected)
+
+
 def test_recommendations_beat_the_overall_chart_on_later_rentals(spark, sample_tables):
     tables, earlier = RentalTables.read(spark, sample_tables), F.year("rental_date") < 2024
 

@@ -1,5 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -10,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.tables import Table
+
 # With these settings, small inputs take the paths that are meant for large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Texts with every kind of line break, at their ends too.
+LINE_BREAKS = ["x\r\ny", "x\ry", "x\ny", "x\r", "x\r\n", "\r\n\r\nx", "x\n\r"]
+
 
 def arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
@@ -26,6 +33,12 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(ddl, rows), StructType.fromDDL(ddl))
 
 
+def partial_frame(spark: SparkSession, table: Table, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of a table that give only some columns, named with spaces between. The others are null."""
+    names, records = table.schema.names, [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return frame(spark, table.ddl, [tuple(map(record.get, names)) for record in records])
+
+
 def _computed(result: DataFrame | pa.Table) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 
@@ -79,6 +92,12 @@ def write_file(path: Path, text: str) -> str:
     return str(path)
 
 
+def write_csv(path: Path, rows: Iterable[Iterable], ending: str = "\n") -> str:
+    content = io.StringIO()
+    csv.writer(content, lineterminator=ending).writerows(rows)
+    return write_file(path, content.getvalue())
+
+
 def forget_last_commit(progress: Path) -> None:
     """Leave a stream's progress as a crash would, after a batch was stored but before that was noted."""
     last = max(int(file.name) for file in (progress / "commits").iterdir() if file.name.isdigit())
