@@ -19,6 +19,9 @@ PROBE_FRACTION = 0.01
 # A hot key is cut into pieces of about this share of an average task's rows.
 PIECE_OF_TASK = 0.25
 
+# The matches of a grid join are cut into about so many tiles per task, though none with fewer matches than this.
+TILES_PER_TASK, SMALLEST_TILE = 64, 1 << 13
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys too frequent for one task, as ``_key``, with the number of ``_ways`` to split each.
@@ -110,15 +113,38 @@ def skew_join(
     return equi_join(facts, lookup, [*keys, "_salt"], how, **matching).drop("_salt")
 
 
+def _tilings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more matches than fit a tile, as ``_key``, with the ways to split their ``_left`` and ``_right``.
+
+    A tile is a fixed share of all matches, so at most ``shuffle_width * TILES_PER_TASK`` keys are listed.
+    """
+    key = F.struct(*keys).alias("_key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy("_key").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    matches = F.col("left").cast("double") * F.col("right")
+    share = counts.agg(F.sum(matches)).scalar() / (shuffle_width(left.sparkSession) * TILES_PER_TASK)
+    square = F.ceil(F.sqrt(F.col("tiles") * F.col("left") / F.col("right")))
+    return materialize(
+        counts.withColumn("tiles", F.ceil(matches / F.greatest(share, F.lit(SMALLEST_TILE))))
+        .where("tiles > 1")
+        .withColumn("_left", F.least(square, "tiles"))
+        .select("_key", "_left", F.ceil(F.col("tiles") / F.col("_left")).alias("_right"))
+    )
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Its matches are cut into a grid of tasks."""
-    right, both_large = _measured(right, left)
-    if not both_large:
+    """An inner join in which a key may have very many matches. They are cut into tiles and dealt out to all tasks.
+
+    Tiles follow the number of matches, which can be vast even where both sides are small.
+    """
+    tilings = _tilings(left, right, keys)
+    if tilings.isEmpty():
         return left.join(right, list(keys))
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    left, right = _salted(left, right, hot_left, keys, [left_id], "_left_salt")
-    right, left = _salted(right, left, hot_right, keys, [right_id], "_right_salt")
-    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+    left_ways, right_ways = (tilings.select("_key", F.col(side).alias("_ways")) for side in ("_left", "_right"))
+    left, right = _salted(left, right, left_ways, keys, [left_id], "_left_salt")
+    right, left = _salted(right, left, right_ways, keys, [right_id], "_right_salt")
+    tile, tasks = [*keys, "_left_salt", "_right_salt"], shuffle_width(left.sparkSession)
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop(*tile[-2:])
 
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyworks.operators.joins import (
     with_match,
     without_match,
 )
+from tallyworks.operators.matrices import nearest_rows, pairwise_distances
 from tallyworks.session import settings
 from tests.support import assert_rows, frame, plan_of, rows_of
 
@@ -79,6 +80,13 @@ def test_grid_join_matches_each_pair_once_when_both_sides_are_hot(spark, as_if_l
     assert largest_task_share(joined) < 0.4
 
 
+def test_the_distances_of_one_small_file_are_shared_evenly_by_all_tasks(spark, tmp_path):
+    spark.range(3000).selectExpr("0 AS set_id", "id AS row_no", "array(id) AS vals").coalesce(1).write.save(f"{tmp_path}/x")
+    rows = spark.read.load(f"{tmp_path}/x")
+    assert largest_task_share(pairwise_distances(rows, rows, ["set_id"])) < 1.3 / 4
+    assert "_right_salt" in plan_of(nearest_rows(rows, rows, ["set_id"], 5))
+
+
 def test_matches_and_children(spark):
     parents = frame(spark, "name STRING, key INT", [("a", 1), ("b", 2), ("c", None)])
     children = frame(spark, "key INT", [(1,), (1,), (3,), (None,)])
