@@ -16,6 +16,7 @@ from tallyworks.session import estimated_bytes, is_plain_scan
 from tallyworks.sources.folders import materialize
 
 SLICE = "_slice"
+FILE_PLACE = "_place"
 
 # The fewest and the most positions that a slice of a vector spans.
 SHORTEST_SPAN, LONGEST_SPAN = 1 << 12, 1 << 22
@@ -93,6 +94,17 @@ def total_before(
     )
 
 
+def greatest_before(df: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add to each row the greatest value among the earlier rows of its group; null for the first."""
+    sliced, keys = _store_slices(df.repartitionByRange(*keys, *order), keys)
+    dealt = sliced.repartitionById(max(1, len(sliced.inputFiles())), F.col(SLICE))
+    within = dealt.withColumn(name, F.max(value).over(earlier_rows(Window.partitionBy(*keys, SLICE).orderBy(*order))))
+    carried = F.max(F.max(value)).over(earlier_rows(Window.partitionBy(*keys).orderBy(SLICE)))
+    one_row_per_task = sliced.groupBy(*keys, SLICE).agg(carried.alias("_carried")).where("_carried IS NOT NULL")
+    joined = equi_join(within, F.broadcast(one_row_per_task), [*keys, SLICE], "left", null_safe=True)
+    return joined.select(*df.columns, F.greatest(name, "_carried").alias(name))
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
     """Number the rows of each group in the given order, which should leave no ties."""
     return total_before(df, keys, order, F.lit(1), name).withColumn(name, F.col(name) + start)
@@ -136,6 +148,32 @@ def sorted_positions(df: DataFrame, order: Order, name: str) -> DataFrame:
     return joined.select(*df.columns, _plus_carried(name).alias(name))
 
 
+def number_sorted_files(df: DataFrame, name: str) -> DataFrame:
+    """Number from 0 the rows of the Parquet files that one sort wrote, without shuffling them."""
+    sliced = df.select("*", F.col("_metadata.file_name").alias(SLICE), F.col("_metadata.row_index").alias(name))
+    carried = F.sum(F.count("*")).over(earlier_rows(Window.orderBy(SLICE)))
+    one_row_per_file = F.broadcast(sliced.groupBy(SLICE).agg(carried.alias("_carried")))
+    return sliced.join(one_row_per_file, SLICE, "left").select(*df.columns, _plus_carried(name).alias(name))
+
+
+def file_place() -> Column:
+    """Where a row was read: the ``piece`` of a file that a task took, and a ``row`` that counts up within it."""
+    piece = F.struct("_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start")
+    return F.struct(piece.alias("piece"), F.monotonically_increasing_id().alias("row")).alias(FILE_PLACE)
+
+
+def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
+    """Replace ``file_place`` by numbers from 0 that follow the file names, and within a file its rows.
+
+    Only one summary per piece is sorted. The rows are read twice, and each must have the same place both times.
+    """
+    placed = df.withColumns({"_piece": F.col(FILE_PLACE)["piece"], name: F.col(FILE_PLACE)["row"]})
+    pieces = placed.groupBy("_piece").agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    shifts = total_before(materialize(pieces), [], ["_piece"], F.col("_rows"), "_before")
+    numbered = placed.join(shifts, "_piece").withColumn(name, F.col(name) - F.col("_first") + F.col("_before"))
+    return numbered.select(name, *df.drop(FILE_PLACE).columns)
+
+
 def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
     """Sort with ties in any order. A plain sort would send all ties of one value to the same task.
 

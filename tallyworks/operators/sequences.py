@@ -163,3 +163,26 @@ def same_multiset(a: DataFrame, b: DataFrame, keys: Sequence[str], value: str) -
     weighted = a.select(*keys, value, F.lit(1).alias("_weight")).union(b.select(*keys, value, F.lit(-1)))
     balance = weighted.groupBy(*keys, value).agg(F.sum("_weight").alias("_surplus"))
     return balance.groupBy(*keys).agg((F.count_if(F.col("_surplus") != 0) == 0).alias("same"))
+
+
+def compare_with_next(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Compare each vector ``x_id`` with the one of the next larger key, ``y_id``, as multisets.
+
+    ``only_in_x`` and ``only_in_y`` count the elements of each that find no partner in the other.
+    """
+    numbers = materialize(number_rows(df.select(key).distinct(), [], [key], "_number"))
+    counts = skew_join(df.groupBy(key, value).count(), numbers, [key], spread_by=[value], skewed_like=df)
+
+    def in_both_pairs(rows: DataFrame) -> DataFrame:
+        """A vector is the x of the pair with its own number, and the y of the pair before."""
+        return rows.withColumn("_pair", F.explode(F.array("_number", F.col("_number") - 1)))
+
+    signed = F.when(F.col("_pair") == F.col("_number"), F.col("count")).otherwise(-F.col("count"))
+    surplus = in_both_pairs(counts).groupBy("_pair", value).agg(F.sum(signed).alias("_surplus"))
+    unmatched = surplus.groupBy("_pair").agg(
+        F.sum(F.greatest("_surplus", F.lit(0))).alias("only_in_x"),
+        F.sum(F.greatest(-F.col("_surplus"), F.lit(0))).alias("only_in_y"),
+    )
+    pairs = in_both_pairs(numbers).groupBy("_pair").agg(F.min(key).alias("x_id"), F.max(key).alias("y_id"))
+    compared = pairs.where(F.col("x_id") < F.col("y_id")).join(unmatched, "_pair").drop("_pair")
+    return compared.withColumn("same_multiset", (F.col("only_in_x") == 0) & (F.col("only_in_y") == 0))

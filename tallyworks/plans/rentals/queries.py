@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.rentals import catalogue, customers, jobs
+from tallyworks.plans.rentals import catalogue, circulation, customers, jobs
 from tallyworks.plans.rentals.recommendations import recommend
 from tallyworks.plans.rentals.tables import FILM_ACTORS, FILMS, INVENTORY, RENTALS, RENTERS
 from tallyworks.sources.folders import scratch_folder
@@ -89,6 +89,16 @@ def stock_and_use(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.stock_and_use(*_read(spark, folder, FILMS, INVENTORY, RENTALS))
 
 
+def stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many copies of each film were out at once, and how often none was left."""
+    return circulation.stockouts(*_read(spark, folder, INVENTORY, RENTALS))
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The rentals of copies still out, the returns before their rental, and the broken references."""
+    return circulation.integrity_audit(*_read(spark, folder, RENTALS, INVENTORY, FILMS, RENTERS))
+
+
 def rental_length_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """How long each category's films are kept."""
     return catalogue.rental_length_by_category(*_read(spark, folder, RENTALS, INVENTORY, FILMS))

@@ -176,3 +176,35 @@ CATEGORY_TIME_BY_CITY = f"""{WITH_RENTAL_VIEWS}
 SELECT city, category_id, count(*) AS rental_count, count(*) - count(return_date) AS open_count,
        sum(seconds)::BIGINT AS total_seconds
 FROM categorised JOIN renters USING (customer_id) WHERE city IS NOT NULL GROUP BY ALL"""
+
+INTEGRITY_VIOLATIONS = """
+SELECT this.rental_id, this.inventory_id, 'copy_still_out' AS violation,
+       first(earlier.rental_id ORDER BY earlier.return_date DESC NULLS FIRST, earlier.rental_id) AS other_rental_id
+FROM rentals this JOIN rentals earlier USING (inventory_id)
+WHERE (earlier.rental_date, earlier.rental_id) < (this.rental_date, this.rental_id)
+  AND coalesce(earlier.return_date > this.rental_date, true)
+GROUP BY ALL
+UNION ALL
+SELECT rental_id, inventory_id, 'returned_before_rented', NULL FROM rentals WHERE return_date < rental_date
+UNION ALL
+SELECT rental_id, inventory_id, 'unknown_copy', NULL FROM rentals ANTI JOIN inventory USING (inventory_id)
+UNION ALL
+SELECT rental_id, inventory_id, 'unknown_film', NULL
+FROM rentals JOIN inventory USING (inventory_id) ANTI JOIN films USING (film_id)
+UNION ALL
+SELECT rental_id, inventory_id, 'unknown_customer', NULL FROM rentals ANTI JOIN renters USING (customer_id)"""
+
+STOCKOUTS = """
+WITH lasting AS (
+    SELECT film_id, inventory_id, rental_date, coalesce(return_date, 'infinity') AS return_date
+    FROM rentals JOIN inventory USING (inventory_id) WHERE coalesce(return_date > rental_date, true)
+), levels AS (
+    SELECT film_id, instant, count(DISTINCT inventory_id) FILTER (return_date > instant) AS out_then,
+           count(DISTINCT inventory_id) FILTER (rental_date < instant) AS out_before
+    FROM (SELECT DISTINCT film_id, rental_date AS instant FROM lasting) JOIN lasting USING (film_id)
+    WHERE instant BETWEEN rental_date AND return_date GROUP BY ALL
+)
+SELECT film_id, copies, coalesce(max(out_then), 0) AS peak_out,
+       first(instant ORDER BY out_then DESC, instant) AS peak_at,
+       count(*) FILTER (out_then = copies AND out_before < copies) AS stockouts
+FROM (SELECT film_id, count(*) AS copies FROM inventory GROUP BY ALL) LEFT JOIN levels USING (film_id) GROUP BY ALL"""

@@ -28,6 +28,11 @@ def matching_multisets(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.match_multisets(SERIES_POINTS.read(spark, folder), "series_id", "val")
 
 
+def neighbours_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each series holds the values of the next one equally often, and how many of each lack a partner."""
+    return sequences.compare_with_next(SERIES_POINTS.read(spark, folder), "series_id", "val")
+
+
 def max_after_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' largest value right after a zero."""
     return sequences.max_after_zero(SERIES_POINTS.read(spark, folder), SERIES, "pos", "val")

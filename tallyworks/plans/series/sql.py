@@ -57,3 +57,15 @@ AFTER_ZERO_RESULTS = f"""{WITH_PREDECESSORS}
 SELECT series_id, count(*) AS n, count(*) FILTER (before = 0) AS after_zero_count,
        max(val) FILTER (before = 0) AS max_after_zero
 FROM points GROUP BY ALL"""
+
+NEIGHBOURS_COMPARED = """
+WITH pairs AS (
+    SELECT series_id AS x_id, lead(series_id) OVER (ORDER BY series_id) AS y_id
+    FROM (SELECT DISTINCT series_id FROM series_points) QUALIFY y_id IS NOT NULL
+), xs AS (SELECT x_id, val FROM pairs JOIN series_points ON series_id = x_id
+), ys AS (SELECT x_id, val FROM pairs JOIN series_points ON series_id = y_id)
+SELECT x_id, y_id, coalesce(x.n, 0) AS only_in_x, coalesce(y.n, 0) AS only_in_y,
+       coalesce(x.n, y.n) IS NULL AS same_multiset
+FROM pairs
+LEFT JOIN (SELECT x_id, count(*) AS n FROM (FROM xs EXCEPT ALL FROM ys) GROUP BY ALL) x USING (x_id)
+LEFT JOIN (SELECT x_id, count(*) AS n FROM (FROM ys EXCEPT ALL FROM xs) GROUP BY ALL) y USING (x_id)"""
