@@ -15,7 +15,7 @@ FIRST_PREDICTED_FILE = date(2024, 12, 20)
 
 def most_liked(spark: SparkSession, folder: str) -> DataFrame:
     """The five cleaned reviews with the most thumbs up."""
-    return reports.most_liked(clean(REVIEWS.read(spark, folder)))
+    return reports.most_liked(clean(reports.well_liked(REVIEWS.read(spark, folder))))
 
 
 def short_content(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def short_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def thumbs_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Mean thumbs up per time text."""
-    return reports.thumbs_by_timestamp(clean(REVIEWS.read(spark, folder)))
+    return reports.thumbs_by_timestamp(reports.cleaned_times(REVIEWS.read(spark, folder)))
 
 
 def rating_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,30 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import parse_date_time
-from tallyworks.functions.text import strip_symbols, utf16_length
+from tallyworks.functions.text import MISSING_WORDS, strip_symbols, utf16_length
 from tallyworks.operators.cleaning import blank_missing, text_columns
 from tallyworks.operators.ranking import top_k
+from tallyworks.plans.reviews.tables import clean
 from tallyworks.sources.files import FILE_DATE
 
 
+def well_liked(reviews: DataFrame, k: int = 5) -> DataFrame:
+    """The reviews that can be among the k most liked, ties included, so that only those need cleaning.
+
+    The bar comes from the one column of thumbs and is pushed into the scan. Cleaning drops no row with thumbs.
+    """
+    thumbs = F.col("thumbs_up_count")
+    counts = reviews.select(thumbs).dropna().orderBy(thumbs.desc()).head(k)
+    return reviews.where(thumbs >= counts[-1][0]) if counts and len(counts) == k else reviews
+
+
+def cleaned_times(reviews: DataFrame) -> DataFrame:
+    """``reviewed_at`` and ``thumbs_up_count`` as cleaning leaves them. Only rows without a time are read in full."""
+    time, columns = F.col("reviewed_at"), ["reviewed_at", "thumbs_up_count"]
+    timeless = time.isNull() | time.isin(*MISSING_WORDS)
+    return reviews.where(~timeless).select(columns).union(clean(reviews.where(timeless)).select(columns))
+
+
 def most_liked(cleaned: DataFrame, k: int = 5) -> DataFrame:
     """The k reviews with the most thumbs up."""
     shown = ["review_id", "reviewed_at", "content"]
