@@ -2,14 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyworks.operators.constraints import VIOLATIONS, cascade_delete, is_valid
-from tallyworks.plans.dormitory.tables import LIVES_IN, ROOMS, STUDENTS, checked_tables
+from tallyworks.operators.constraints import VIOLATIONS, cascade_delete, check_constraints, is_valid
+from tallyworks.plans.dormitory.tables import LIVES_IN, ROOM_RULES, ROOMS, STUDENT_RULES, STUDENTS
+from tallyworks.sources.folders import materialize, release
 from tallyworks.sources.tables import clustered, empty_table
 from tallyworks.sources.versions import Versions
 
 ROOM_ORDER = ("id",)
 STUDENT_ORDER = ("room", "birthday", "sex", "id")
 
+# Ends the name of a version that is stored in those orders.
+_INDEXED = "indexed"
+
 
 class Dormitory:
     """Two tables in a folder that always satisfy their constraints.
@@ -36,22 +40,23 @@ class Dormitory:
 
     def reload(self, rooms: DataFrame, students: DataFrame, index: bool = False) -> None:
         """Replace both tables by the valid input rows, after setting the others aside."""
-        rooms, students = checked_tables(rooms, students)
+        rooms = materialize(check_constraints(rooms, ROOM_RULES))
+        students = materialize(check_constraints(students, STUDENT_RULES, parents=rooms))
         invalid = {ROOMS.name: rooms.where(~is_valid()), STUDENTS.name: students.where(~is_valid())}
         self.quarantines.publish_tables(invalid)
         self._replace(rooms.where(is_valid()).drop(VIOLATIONS), students.where(is_valid()).drop(VIOLATIONS), index)
+        release(rooms, students)
 
     def add_index(self) -> None:
         """Rewrite the tables so that lookups by room, birthday and sex read little."""
         self._replace(*self.tables(), index=True)
 
-    def delete_rooms(self, condition: Column, index: bool = False) -> None:
-        """Delete the rooms that meet the condition, together with their students."""
-        self._replace(*cascade_delete(*self.tables(), LIVES_IN, condition), index)
+    def delete_rooms(self, condition: Column) -> None:
+        """Delete the rooms that meet the condition, together with their students. An index is kept."""
+        indexed = (self.versions.current() or "").endswith(_INDEXED)
+        self._replace(*cascade_delete(*self.tables(), LIVES_IN, condition), indexed)
 
     def _replace(self, rooms: DataFrame, students: DataFrame, index: bool) -> None:
         if index:
             rooms, students = clustered(rooms, ROOM_ORDER), clustered(students, STUDENT_ORDER)
-        with self.versions.publish() as folder:
-            rooms.write.parquet(ROOMS.path(folder))
-            students.write.parquet(STUDENTS.path(folder))
+        self.versions.publish_tables({ROOMS.name: rooms, STUDENTS.name: students}, _INDEXED if index else "")
