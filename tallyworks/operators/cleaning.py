@@ -10,9 +10,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyworks.functions.text import null_if_missing
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -33,8 +37,8 @@ def uppercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*renamed(df.columns, str.upper))
 
 
-def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
-    """Select, order and cast columns by name. Other columns are dropped.
+def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+    """Select, order and cast columns by name. Other columns are dropped, or with ``keep_others`` follow unchanged.
 
     A value that does not fit its type fails the job. So does an absent column, unless it is
     ``optional``, in which case it is null.
@@ -53,7 +57,8 @@ def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = ()) ->
         complaint = F.concat(F.lit(f"{field.name} is not a valid {kind}: "), value.cast("string"))
         return F.when(value.isNotNull(), F.coalesce(value.try_cast(field.dataType), F.raise_error(complaint)))
 
-    return df.select([fitted(field).alias(field.name) for field in schema])
+    others = [column_named(name) for name in df.columns if keep_others and name not in schema.names]
+    return df.select([fitted(field).alias(field.name) for field in schema] + others)
 
 
 def blank_missing(df: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def blank_missing(df: DataFrame) -> DataFrame:
 
 def drop_empty_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop rows that are null in every column besides the ignored ones."""
-    return df.dropna(how="all", subset=[name for name in df.columns if name not in ignore])
+    return df.dropna(how="all", subset=[_quoted(name) for name in df.columns if name not in ignore])
 
 
 def fill_missing(df: DataFrame, filler: str = "-", stringify: bool = False) -> DataFrame:

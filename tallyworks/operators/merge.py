@@ -1,13 +1,15 @@
 """Upserts into stored Parquet tables."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import without_match
-from tallyworks.session import estimated_bytes, is_small
-from tallyworks.sources.versions import Appends, Versions
+from tallyworks.sources.buckets import BucketedLog
+from tallyworks.sources.tables import table_path
+from tallyworks.sources.versions import Appends
 
 # Reduces rows to one per key, with the same columns. It must not matter in which order or how often a
 # row comes, which holds for any combination of ``min`` and ``max``.
@@ -18,49 +20,67 @@ COMPACT_AT = 0.1
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, resolve: Resolve) -> DataFrame:
-    """The stored rows with new keys inserted and known keys resolved against the changes."""
-    changed = changes.select(key)
-    if not is_small(changed):
-        return resolve(stored.unionByName(changes))
-    # Few enough keys to send to every task, so untouched rows need no shuffle.
-    touched = stored.join(F.broadcast(changed), key, "semi")
-    return stored.join(F.broadcast(changed), key, "anti").unionByName(resolve(touched.unionByName(changes)))
+    """The stored rows with new keys inserted and known keys resolved against the changes.
+
+    If both are bucketed alike by the key, nothing is shuffled, and untouched rows are not even sorted.
+    """
+    changed = changes.select(key).hint("shuffle_hash")
+    touched = stored.join(changed, key, "semi")
+    return stored.join(changed, key, "anti").unionByName(resolve(touched.unionByName(changes)))
 
 
 class KeyedTable:
     """A stored table with one row per key. Batches may be merged in any order and any number of times.
 
-    Parquet cannot be updated in place, and a daily batch should not rewrite years of data. So batches are
-    merged into a small table of recent changes, which overlays the base until it is worth folding in.
+    Parquet cannot be updated in place, and a daily batch should not rewrite years of data. So each batch is
+    added beside the base, in the same buckets, and overlays it until the changes are worth folding in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, resolve: Resolve):
         self.key, self.resolve = key, resolve
-        self.base, self.recent = Versions(spark, f"{folder}/base"), Versions(spark, f"{folder}/recent")
+        self.log = BucketedLog(spark, f"{folder}/table", {"rows": [key]})
+
+    def version(self) -> int:
+        """A number that grows with every merge, from 0 before the first."""
+        return next((segment.number for segment in self.log.history()), 0)
 
-    def rows(self) -> DataFrame:
-        """The current row of every key."""
-        # In this order, a compaction between the two reads makes changes appear twice, which is harmless.
-        recent = self.recent.read("rows") if self.recent.current() else None
-        base = self.base.read("rows")
-        return base if recent is None or recent.isEmpty() else upsert(base, recent, self.key, self.resolve)
+    def rows(self, version: int | None = None) -> DataFrame:
+        """The row of every key, now or at an earlier version."""
+        segments = replace(self.log, until=version).segments()
+        if not segments or not segments[0].is_base:
+            raise FileNotFoundError(f"{self.log.folder} has no rows of that version")
+        base, changes = self.log.read("rows", segments[:1]), segments[1:]
+        return upsert(base, self.log.read("rows", changes), self.key, self.resolve) if changes else base
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update the known ones."""
-        if not self.base.current():
-            self.base.publish_tables({"rows": self.resolve(batch)})
-            return
-        self.recent.publish_tables({"rows": self.resolve(self.recent.with_stored(batch, "rows"))})
-        if estimated_bytes(self.recent.read("rows")) >= COMPACT_AT * estimated_bytes(self.base.read("rows")):
+        self.log.publish_tables({"rows": self.resolve(batch)})
+        if self.log.outgrown("rows", COMPACT_AT):
             self.compact()
 
     def compact(self) -> None:
         """Fold the recent changes into the base, after which reading is a plain scan."""
-        rows = self.rows()
-        self.base.publish_tables({"rows": rows})
-        self.recent.publish_tables({"rows": rows.limit(0)})
+        self.log.rebase({"rows": self.resolve(self.log.read("rows"))})
+
+    def changes(self, since: int, until: int) -> DataFrame:
+        """The keys merged between two versions, with their rows as the structs ``old``, maybe null, and ``new``."""
+        new = self.rows(until).select(self.key, F.struct("*").alias("new"))
+        if not since:
+            return new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+        later = takewhile(lambda segment: segment.number > since, replace(self.log, until=until).history())
+        batches = [table_path(f"{self.log.folder}/{one.name}", "rows") for one in later if not one.is_base]
+        merged = self.log.spark.read.parquet(*batches) if batches else new.limit(0)
+        keys = merged.select(self.key).distinct()
+        old = self.rows(since).select(self.key, F.struct("*").alias("old"))
+        return new.join(keys, self.key, "semi").join(old.join(keys, self.key, "semi"), self.key, "left")
 
 
 def append_new_deliveries(table: Appends, rows: DataFrame, delivery: str) -> None:
-    """Append the rows of those deliveries that the table has none of yet, so that a replay adds nothing."""
-    table.add(without_match(rows, table.read(rows.schema), [delivery]))
+    """Append what the table lacks of the rows, counting copies, so that a replay adds nothing.
+
+    Only the stored rows within the batch's range of the ``delivery`` column are read.
+    """
+    first, last, count = rows.agg(F.min(delivery), F.max(delivery), F.count("*")).first()
+    if count:
+        concerned = F.col(delivery).between(first, last) | F.col(delivery).isNull()
+        table.add(rows.exceptAll(table.read(rows.schema).where(concerned)))

@@ -11,16 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import quotient
+from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.ordering import GroupFigure, total_before
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
 
-def _ranked_values(df: DataFrame, column: str, keys: Sequence[str], **figures: GroupFigure) -> DataFrame:
-    """One row per group and ``_value``: its ``_copies``, the number of values ``_below``, and group figures."""
-    counts = df.groupBy(*keys, F.col(column).alias("_value")).agg(F.count(column).alias("_copies"))
+def _ranked_values(
+    df: DataFrame, column: str, keys: Sequence[str], position: str | None = None, **figures: GroupFigure
+) -> DataFrame:
+    """Rows of a group's ``_value``, its ``_copies``, the number of values sorted ``_below`` them, and group figures."""
     copies = F.col("_copies")
     figures = {"_n": (F.sum, copies), "_total": (F.sum, F.col("_value").cast("double") * copies), **figures}
+    if position:
+        ranked = df.select(*keys, column, F.lit(1), position).toDF(*keys, "_value", "_copies", "_below")
+        return with_group_figures(ranked, keys, {name: combine(value) for name, (combine, value) in figures.items()})
+    counts = df.groupBy(*keys, F.col(column).alias("_value")).agg(F.count(column).alias("_copies"))
     return total_before(counts, keys, ["_value"], copies, "_below", figures)
 
 
@@ -96,18 +102,25 @@ def _first_percent_above(benchmark: float) -> Column:
 
 
 def compare_with_benchmark(
-    df: DataFrame, column: str, benchmark: float, percents: Mapping[str, float], keys: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    benchmark: float,
+    percents: Mapping[str, float],
+    keys: Sequence[str] = (),
+    position: str | None = None,
 ) -> DataFrame:
     """How each group's values lie against a benchmark.
 
     Gives ``n``, ``mean``, its ``mean_gap`` to the benchmark, the population ``std``, the named percentiles,
     the ``first_percentile_above`` the benchmark with its ``percentile_value``, and ``percent_above``.
+    If no value is null and a column has their sorted ``position`` from 0 in the group, naming it spares the sort.
     """
     value, copies = F.col("_value"), F.col("_copies")
     ranked = _ranked_values(
         df,
         column,
         keys,
+        position,
         _within=(F.sum, F.when(value <= benchmark, copies).otherwise(0)),
         _last_within=(F.max, F.when(value <= benchmark, value)),
         _first_above=(F.min, F.when(value > benchmark, value)),

@@ -3,13 +3,14 @@
 import logging
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.text import null_if_missing
 from tallyworks.operators.cleaning import conform
 from tallyworks.operators.merge import KeyedTable, append_new_deliveries
-from tallyworks.plans.apps.tables import APPS, NUMBER_FIELDS, WAREHOUSE_COLUMNS, is_unreadable, typed, typed_listings
+from tallyworks.plans.apps.tables import APPS, NUMBER_FIELDS, WAREHOUSE_COLUMNS, typed, typed_listings
 from tallyworks.sources.files import FILE_DATE, read_csv_text
 from tallyworks.sources.versions import Appends, Versions
 from tallyworks.streaming.changes import append_available, table_changes
@@ -19,6 +20,11 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "stage", "master")
 
+# The figures whose changes the master's consumers are told, and the form in which they are.
+FIGURES = ("total_number_of_ratings", "price_usd")
+FIGURE_CHANGES = """run_no INT, ios_app_id DECIMAL(38,0), action STRING, is_update BOOLEAN,
+    total_number_of_ratings DOUBLE, price_usd DOUBLE"""
+
 
 def open_warehouse(spark: SparkSession, location: str) -> Layers:
     """The three layers at a location, which are created empty if absent."""
@@ -27,13 +33,19 @@ def open_warehouse(spark: SparkSession, location: str) -> Layers:
 
 def ingest_new_files(warehouse: Layers, csv_path: str) -> dict[str, int]:
     """Append to raw the typed lines of the files it has not read; return the unreadable numbers per column."""
-    lines = read_csv_text(warehouse.spark, csv_path, warehouse.schema.names, rename=str.upper, stream=True)
-    counters = [F.count_if(is_unreadable(name)).alias(name) for name in map(str.upper, NUMBER_FIELDS)]
-    query = warehouse.ingest(conform(typed_listings(lines.observe("unreadable", *counters)), warehouse.schema))
-    unreadable = Counter()
-    for batch in query.recentProgress:
-        for counted in batch.observedMetrics.values():
-            unreadable += counted.asDict()
+    observations = []
+
+    def read(spark: SparkSession, paths: list[str]) -> DataFrame:
+        lines = read_csv_text(spark, paths, warehouse.schema.names, rename=str.upper)
+        numbers = [name for name in lines.columns if name.lower() in NUMBER_FIELDS]
+        marked = lines.withColumns({f"_has_{name}": null_if_missing(F.col(name)).isNotNull() for name in numbers})
+        counters = [F.count_if(F.col(f"_has_{name}") & F.col(name).isNull()).alias(name) for name in numbers]
+        observations.append(Observation())
+        listings = conform(typed_listings(marked), warehouse.schema, keep_others=True)
+        return listings.observe(observations[-1], *counters).select(warehouse.schema.names)
+
+    warehouse.ingest_files(csv_path, read)
+    unreadable = sum((Counter(observed.get) for observed in observations), Counter())
     log.info("%d unreadable numbers became null: %s", unreadable.total(), dict(unreadable))
     return dict(unreadable)
 
@@ -91,8 +103,31 @@ def quarantine(spark: SparkSession, folder: str) -> Appends:
 
 
 def merge_listings(lines: DataFrame, folder: str) -> None:
-    """Merge the lines of whole daily files into ``current_apps``. Lines without a readable id are quarantined."""
+    """Merge the lines of daily files into ``current_apps``. Lines without a readable id are quarantined."""
     spark, has_id, day = lines.sparkSession, typed("ios_app_id").isNotNull(), F.col(FILE_DATE)
     append_new_deliveries(quarantine(spark, folder), lines.where(~has_id), FILE_DATE)
     sightings = typed_listings(lines.where(has_id)).withColumns({"first_seen": day, "last_seen": day})
     current_apps(spark, folder).merge(sightings)
+
+
+def _figure_changes(changes: DataFrame, run_no: int) -> DataFrame:
+    old, new = (F.struct(*[F.col(side)[name].alias(name) for name in FIGURES]) for side in ("old", "new"))
+    is_update = F.col("old").isNotNull()
+    insert, delete = new.withField("action", F.lit("INSERT")), old.withField("action", F.lit("DELETE"))
+    entries = F.when(~is_update, F.array(insert)).when(old != new, F.array(delete, insert))
+    return changes.select(F.lit(run_no).alias("run_no"), "ios_app_id", is_update.alias("is_update"), F.inline(entries))
+
+
+def consume_master_changes(spark: SparkSession, folder: str, consumer: str, run_no: int) -> DataFrame:
+    """Store in a consumer's folder the net changes to ``current_apps`` since it last ran; return all it has received.
+
+    A new app is an ``INSERT``. One whose figures differ from those last read is a ``DELETE`` of the old ones and
+    an ``INSERT`` of the new. The consumer's position is the name of its last delivery, so both are stored at once.
+    """
+    master, received, schema = current_apps(spark, folder), Appends(spark, consumer), StructType.fromDDL(FIGURE_CHANGES)
+    since, until = int(next(received.published(), "0").rpartition("-")[2]), master.version()
+    if until < since:
+        raise RuntimeError(f"{consumer} has read further than the master in {folder} reaches")
+    if until > since:
+        received.add(conform(_figure_changes(master.changes(since, until), run_no), schema), suffix=f"until-{until}")
+    return received.read(schema)

@@ -76,6 +76,8 @@ def quality(model: PipelineModel, people: DataFrame) -> DataFrame:
 def train(people: DataFrame, output: str) -> PipelineModel:
     """Fit on the people who are not held out, and publish the ``model`` with its ``quality`` on the others."""
     spark = people.sparkSession
+    if not people.where(F.col("person_id").isNull()).isEmpty():
+        raise ValueError("everyone needs a person_id, which decides who is held out")
     model = fit(people.where(~is_held_out()))
     with Versions(spark, output).publish() as folder:
         model.save(f"{folder}/model")

@@ -1,14 +1,26 @@
 """The census jobs, from CSV to published tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.census import reports
-from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, read_census_csv, with_age_group
+from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, read_census_csv, read_numbered_csv, with_age_group
 from tallyworks.sources.tables import read_parquet
 from tallyworks.sources.versions import Versions
 
+# The answers of the study. Each is published under its function's name.
+STUDY = (
+    reports.headline_figures,
+    reports.age_profile,
+    reports.high_earners_by_marriage,
+    reports.high_earners_by_age_group,
+    reports.hours_by_country,
+    reports.occupation_sizes,
+    reports.young_busy_occupations,
+)
+
 
 def load(
     spark: SparkSession,
@@ -23,19 +35,17 @@ def load(
     return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
 
 
+def load_numbered(spark: SparkSession, csv_path: str, output: str, multiline: bool = True) -> DataFrame:
+    """Store files without ids as the typed table ``people`` with a stable ``row_no``, and return that table."""
+    people = read_numbered_csv(spark, csv_path, multiline)
+    return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
+
+
 def run_study(spark: SparkSession, csv_path: str, output: str, multiline: bool = True) -> str:
     """Publish all answers of the study together under the output folder, and return their path.
 
     The CSV is parsed once, into a stored table from which each answer reads only its own columns.
     """
     people = load(spark, csv_path, f"{output}/census", multiline=multiline)
-    answers = {
-        "headline_figures": reports.headline_figures(people),
-        "age_profile": reports.age_profile(people),
-        "high_earners_by_marriage": reports.high_earners_by_marriage(people),
-        "high_earners_by_age_group": reports.high_earners_by_age_group(people),
-        "hours_by_country": reports.hours_by_country(people),
-        "occupation_sizes": reports.occupation_sizes(people),
-        "young_busy_occupations": reports.young_busy_occupations(people),
-    }
+    answers = {report.__name__: partial(report, people) for report in STUDY}
     return Versions(spark, f"{output}/answers").publish_tables(answers)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.aggregates import holds_for_all, share
 from tallyworks.functions.text import MISSING_WORDS
 from tallyworks.operators.cleaning import text_columns
-from tallyworks.operators.groups import filter_groups, rows_at_max, value_counts
+from tallyworks.operators.groups import filter_groups, value_counts
 from tallyworks.operators.percentiles import describe
 from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, HIGH_SALARY, LOW_SALARY, earns_high, with_age_group
 
@@ -81,11 +81,13 @@ def high_earners_by_marriage(people: DataFrame) -> DataFrame:
 
 def longest_hours(people: DataFrame) -> DataFrame:
     """The longest working week, the people who work it and the high earners among them."""
-    return rows_at_max(people, "hours_per_week").agg(
+    weeks = people.groupBy("hours_per_week").agg(F.count("*").alias("all"), F.count_if(earns_high()).alias("high"))
+    at_max, high_at_max = (F.max_by(count, "hours_per_week") for count in ("all", "high"))
+    return weeks.agg(
         F.max("hours_per_week").alias("max_hours"),
-        F.count("*").alias("people"),
-        F.count_if(earns_high()).alias("high_earners"),
-        (100 * share(earns_high())).alias("percent_high"),
+        F.coalesce(at_max, F.lit(0)).alias("people"),
+        F.coalesce(high_at_max, F.lit(0)).alias("high_earners"),
+        (100 * (high_at_max / at_max)).alias("percent_high"),
     )
 
 

@@ -4,9 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import bin_label
-from tallyworks.sources.files import read_csv
+from tallyworks.operators.cleaning import blank_missing, conform
+from tallyworks.operators.ordering import FILE_PLACE, number_in_file_order
+from tallyworks.sources.files import read_csv_text
+from tallyworks.sources.folders import materialize
 from tallyworks.sources.tables import Table
 
 CENSUS = Table(
@@ -29,11 +33,31 @@ def earns_high() -> Column:
     return F.col("salary").eqNullSafe(HIGH_SALARY)
 
 
+def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    def underscored(name: str) -> str:
+        return name.replace("-", "_")
+
+    lines = read_csv_text(spark, path, CENSUS.schema.names, rename=underscored, placed=True, multiline=multiline)
+    return blank_missing(lines)
+
+
+def _numbered(lines: DataFrame, name: str) -> DataFrame:
+    answers = StructType([*CENSUS.schema[1:], lines.schema[FILE_PLACE]])
+    return number_in_file_order(materialize(conform(lines, answers)), name)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The answers in CSV files, each record with its ``row_no``: from 0, by file name and then place in the file.
+
+    The numbers do not depend on where the records are cut into files, nor on how the reading is divided.
+    """
+    return _numbered(_read_lines(spark, path, multiline), "row_no")
+
+
 def read_census_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files whose header has hyphens for the table's underscores. ``person-id`` may be absent."""
-    return read_csv(
-        spark, path, CENSUS.schema, ["person_id"], rename=lambda name: name.replace("-", "_"), multiline=multiline
-    )
+    """Read CSV files whose header has hyphens for the table's underscores. Without ``person-id``, rows are numbered."""
+    lines = _read_lines(spark, path, multiline)
+    return conform(lines, CENSUS.schema) if "person_id" in lines.columns else _numbered(lines, "person_id")
 
 
 def with_age_group(

@@ -1,37 +1,59 @@
 """The review jobs: full and daily loads, the latest-version collection and running figures."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyworks.operators.cleaning import column_named
 from tallyworks.operators.merge import KeyedTable, append_new_deliveries
 from tallyworks.operators.ordering import sort_evenly
 from tallyworks.plans.reviews import reports
-from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_cleaned_csv
+from tallyworks.plans.reviews.tables import FILLER, REVIEWS, clean, read_cleaned_columns, read_cleaned_csv
 from tallyworks.sources.documents import append_documents, read_documents, streamed_part
+from tallyworks.sources.exports import export_json
 from tallyworks.sources.files import FILE_DATE
+from tallyworks.sources.folders import materialize, release
 from tallyworks.sources.versions import Appends, Versions
-from tallyworks.streaming.changes import append_available, table_changes
-from tallyworks.streaming.distinct import append_unseen
+from tallyworks.streaming.changes import append_new_files, table_changes
+from tallyworks.streaming.distinct import append_unseen, read_distinct
 from tallyworks.streaming.totals import keep_aggregate
 
 # Of two rows with one id, the later version is the one that is greater in these columns, in this order.
 VERSION_ORDER = (FILE_DATE, "reviewed_at", "thumbs_up_count", "score", "content")
 
 
-def read_collection(spark: SparkSession, collection: str) -> DataFrame:
-    """The cleaned reviews that ``load`` and ``load_new_files`` stored."""
-    return read_documents(spark, collection, REVIEWS.schema)
+def read_collection(spark: SparkSession, collection: str, extra: Sequence[str] = ()) -> DataFrame:
+    """The cleaned reviews that ``load`` and ``load_new_files`` stored, with any ``extra`` columns of their files."""
+    schema = StructType([*REVIEWS.schema, *(StructField(name, StringType()) for name in extra)])
+    return read_documents(spark, collection, schema)
+
 
+def _append_in_order(reviews: DataFrame, time: str, collection: str, omit_nulls: bool = False) -> None:
+    stored = materialize(reviews)
+    append_documents(sort_evenly(stored, [column_named(time)]), collection, omit_nulls)
+    release(stored)
 
-def load(spark: SparkSession, csv_path: str, collection: str) -> None:
+
+def load(spark: SparkSession, csv_path: str, collection: str, file_date: date | None = None) -> None:
     """Clean review files and append them to a collection of JSON documents, in order of their time text."""
-    append_documents(sort_evenly(read_cleaned_csv(spark, csv_path), ["reviewed_at"]), collection)
+    _append_in_order(read_cleaned_csv(spark, csv_path, file_date), "reviewed_at", collection)
+
 
+def load_all_columns(spark: SparkSession, csv_path: str, collection: str, time: str, text: str) -> None:
+    """The same for files of any headers. Each document has the columns of its own file, all as text."""
+    _append_in_order(read_cleaned_columns(spark, csv_path, time, text), time, collection, omit_nulls=True)
 
-def load_new_files(spark: SparkSession, csv_folder: str, collection: str) -> None:
+
+def load_new_files(spark: SparkSession, csv_folder: str, collection: str, file_date: date | None = None) -> None:
     """Clean and append the files that no earlier run of this job has loaded, each exactly once."""
-    cleaned = read_cleaned_csv(spark, csv_folder, stream=True)
-    append_available(cleaned, streamed_part(collection), f"{collection}/progress", "json")
+
+    def write(paths: list[str], folder: str) -> None:
+        export_json(read_cleaned_csv(spark, paths, file_date), folder)
+
+    append_new_files(spark, csv_folder, write, streamed_part(collection), f"{collection}/progress")
 
 
 def run_reports(spark: SparkSession, collection: str, output: str) -> str:
@@ -61,7 +83,7 @@ def quarantine(spark: SparkSession, folder: str) -> Appends:
 
 
 def merge_latest(reviews: DataFrame, folder: str) -> None:
-    """Clean whole daily files and merge them into ``latest_reviews``. Rows without an id are quarantined."""
+    """Clean daily files and merge them into ``latest_reviews``. Rows without an id are quarantined."""
     spark, cleaned, has_id = reviews.sparkSession, clean(reviews), F.col("review_id") != FILLER
     append_new_deliveries(quarantine(spark, folder), cleaned.where(~has_id), FILE_DATE)
     latest_reviews(spark, folder).merge(cleaned.where(has_id))
@@ -81,6 +103,5 @@ def update_daily_rating(spark: SparkSession, arrivals: str, output: str) -> Data
 def pass_on_distinct(spark: SparkSession, arrivals: str, output: str) -> DataFrame:
     """Append the lines newly added to a folder that no file has brought before, and return all kept so far."""
     lines = table_changes(spark, arrivals, REVIEWS.ddl).drop(FILE_DATE)
-    collection = Appends(spark, output)
-    append_unseen(lines, collection)
-    return collection.read(lines.schema)
+    append_unseen(lines, output)
+    return read_distinct(spark, output, lines.schema)

@@ -1,12 +1,16 @@
 """The review table, its CSV files and its cleaning."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyworks.functions.text import strip_symbols
-from tallyworks.operators.cleaning import blank_missing, drop_empty_rows, fill_missing
-from tallyworks.sources.files import FILE_DATE, read_csv
-from tallyworks.sources.tables import Table
+from tallyworks.operators.cleaning import blank_missing, column_named, drop_empty_rows, fill_missing
+from tallyworks.sources.files import FILE_DATE, Paths, read_csv, read_csv_by_header
+from tallyworks.sources.tables import Table, empty_table
 
 REVIEWS = Table(
     "reviews",
@@ -21,9 +25,9 @@ HEADER_NAMES = {"thumbsUpCount": "thumbs_up_count", "at": "reviewed_at"}
 FILLER = "-"
 
 
-def _tidy(reviews: DataFrame) -> DataFrame:
-    filled = fill_missing(drop_empty_rows(reviews, ignore=[FILE_DATE]), FILLER)
-    return filled.withColumn("content", strip_symbols(F.col("content")))
+def _tidy(reviews: DataFrame, text: str = "content", ignore: Sequence[str] = (FILE_DATE,)) -> DataFrame:
+    filled = fill_missing(drop_empty_rows(reviews, ignore), FILLER)
+    return filled.withColumn(text, strip_symbols(column_named(text)))
 
 
 def clean(reviews: DataFrame) -> DataFrame:
@@ -34,10 +38,23 @@ def clean(reviews: DataFrame) -> DataFrame:
     return _tidy(blank_missing(reviews))
 
 
-def read_cleaned_csv(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Read and ``clean`` review files. A file's day is in its name or in a folder ``file_date=yyyy-MM-dd``."""
+def read_cleaned_csv(spark: SparkSession, path: Paths, file_date: date | None = None) -> DataFrame:
+    """Read and ``clean`` review files. Columns beyond the table's are kept as text.
+
+    A file's day is in its name or in a folder ``file_date=yyyy-MM-dd``; for other files it must be given.
+    """
 
     def column_of(name: str) -> str:
         return HEADER_NAMES.get(name, name)
 
-    return _tidy(read_csv(spark, path, REVIEWS.schema, rename=column_of, dated=True, stream=stream))
+    return _tidy(read_csv(spark, path, REVIEWS.schema, keep_others=True, rename=column_of, dated=file_date or True))
+
+
+def read_cleaned_columns(spark: SparkSession, path: str, time: str, text: str) -> DataFrame:
+    """Read and clean files of any headers that name the time and the text column. All columns are text.
+
+    Every missing field is filled, so a null means that the row's file lacks the column.
+    """
+    nothing = empty_table(spark, StructType([StructField(name, StringType()) for name in (time, text)]))
+    parts = [_tidy(blank_missing(lines), text, ignore=()) for lines in read_csv_by_header(spark, path, [time, text])]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts or [nothing])

@@ -1,33 +1,45 @@
 """The jobs on measurements: the distribution study and the running search for values after a zero."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordering import sort_evenly
+from tallyworks.operators.ordering import number_sorted_files, sort_evenly
 from tallyworks.operators.percentiles import compare_with_benchmark
 from tallyworks.plans.series.tables import SERIES_POINTS
+from tallyworks.sources.buckets import BucketedLog
 from tallyworks.sources.files import read_numbers
-from tallyworks.sources.folders import materialize
+from tallyworks.sources.folders import materialize, release
+from tallyworks.sources.tables import Table, write_tables
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import table_changes
 from tallyworks.streaming.totals import keep_current
 
+SORTED_VALUES = Table("sorted_values", "val DOUBLE")
+
 BENCHMARK = 60
 STUDY_PERCENTILES = {"p3": 3, "p4": 4, "p5": 5, "p10": 10, "p25": 25, "median": 50}
 
 
-def distribution_report(values: DataFrame, benchmark: float = BENCHMARK) -> DataFrame:
-    """One row on how all of ``val`` lies against the benchmark."""
-    return compare_with_benchmark(values, "val", benchmark, STUDY_PERCENTILES).drop("percentile_value")
+def distribution_report(values: DataFrame, benchmark: float = BENCHMARK, position: str | None = None) -> DataFrame:
+    """One row on how all of ``val`` lies against the benchmark. Values with a sorted ``position`` need no sort."""
+    report = compare_with_benchmark(values, "val", benchmark, STUDY_PERCENTILES, position=position)
+    return report.drop("percentile_value")
 
 
 def run_study(
     spark: SparkSession, path: str, output: str, benchmark: float = BENCHMARK, long_lines: bool = False
 ) -> str:
-    """Publish the ``sorted_values`` of number files and the ``report`` on them, and return their folder."""
+    """Publish the ``sorted_values`` of number files and the ``report`` on them, and return their folder.
+
+    The values are sorted once: the report takes their ranks from their places in the sorted files.
+    """
     values = materialize(read_numbers(spark, path, long_lines))
-    results = {"sorted_values": sort_evenly(values, ["val"]), "report": distribution_report(values, benchmark)}
-    return Versions(spark, output).publish_tables(results)
+    with Versions(spark, output).publish() as folder:
+        sort_evenly(values, ["val"]).write.parquet(SORTED_VALUES.path(folder))
+        release(values)
+        ranked = number_sorted_files(SORTED_VALUES.read(spark, folder), "position")
+        write_tables({"report": distribution_report(ranked, benchmark, "position")}, folder)
+    return folder
 
 
 def _link_halves(points: DataFrame) -> DataFrame:
@@ -38,30 +50,51 @@ def _link_halves(points: DataFrame) -> DataFrame:
     return incoming.unionByName(outgoing, allowMissingColumns=True)
 
 
+def _links(halves: DataFrame, *figures: Column) -> DataFrame:
+    return halves.groupBy("series_id", "pos").agg(*[F.max(name).alias(name) for name in ("val", "from_zero")], *figures)
+
+
+def _is_open() -> Column:
+    return F.col("val").isNull() | F.col("from_zero").isNull()
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n", "after_zero_count")]
+    return parts.groupBy("series_id").agg(*sums, F.max("max_after_zero").alias("max_after_zero"))
+
+
+def after_zero_state(spark: SparkSession, output: str) -> BucketedLog:
+    """What ``update_max_after_zero`` keeps: each batch's share of the ``results``, and the ``links`` it left open."""
+    return BucketedLog(spark, output, {"results": ["series_id"], "links": ["series_id", "pos"]})
+
+
+def compact_after_zero(spark: SparkSession, output: str) -> None:
+    """Sum up the batches' shares of the results, and forget the links that have been closed."""
+    state = after_zero_state(spark, output)
+    state.rebase({"results": _totals(state.read("results")), "links": _links(state.read("links")).where(_is_open())})
+
+
 def update_max_after_zero(spark: SparkSession, arrivals: str, output: str) -> DataFrame:
     """Take the points newly added to a folder into each series' largest value after a zero; return the results.
 
-    Neighbours may arrive in any order and any time apart. The state holds only the links of which one half
-    has arrived, that is the ends of the known stretches, and shrinks as the gaps fill.
+    Neighbours may arrive in any order and any time apart. The state holds the links of which one half has arrived,
+    that is the ends of the known stretches. A batch adds only what it touches, and looks up its links without
+    shuffling the stored ones. When the additions outweigh the rest, the state is compacted.
     """
-    versions = Versions(spark, output)
+    state = after_zero_state(spark, output)
 
     def add(points: DataFrame) -> dict[str, DataFrame]:
-        halves = versions.with_stored(_link_halves(points), "open_links")
-        links = materialize(
-            halves.groupBy("series_id", "pos").agg(
-                F.max("val").alias("val"), F.max("from_zero").alias("from_zero"), F.count("arrived").alias("n")
-            )
-        )
+        halves = _link_halves(points).withColumn("stored", F.lit(False))
+        if state.current():
+            waiting = state.matching("links", halves).withColumn("stored", F.lit(True))
+            halves = halves.unionByName(waiting, allowMissingColumns=True)
+        links = _links(halves, F.count("arrived").alias("n"), F.bool_or("stored").alias("stored"))
         after_zero = F.when(F.col("from_zero"), F.col("val"))
         news = links.withColumns({"after_zero_count": after_zero.isNotNull().cast("int"), "max_after_zero": after_zero})
-        results = versions.with_stored(news, "results").groupBy("series_id").agg(
-            F.sum("n").alias("n"),
-            F.sum("after_zero_count").alias("after_zero_count"),
-            F.max("max_after_zero").alias("max_after_zero"),
-        )
-        still_open = F.col("val").isNull() | F.col("from_zero").isNull()
-        return {"results": results, "open_links": links.where(still_open).drop("n")}
-
-    keep_current(table_changes(spark, arrivals, SERIES_POINTS.ddl), versions, add)
-    return versions.read("results")
+        # A link that closes a stored half is stored too, so that compaction can drop both.
+        return {"results": _totals(news), "links": links.where(_is_open() | F.col("stored")).drop("n", "stored")}
+
+    keep_current(table_changes(spark, arrivals, SERIES_POINTS.ddl), state, add)
+    if state.outgrown("links", share=1):
+        compact_after_zero(spark, output)
+    return _totals(state.read("results"))

@@ -8,10 +8,10 @@ from tallyworks.sources.folders import exists
 from tallyworks.sources.versions import Appends
 
 
-def append_documents(df: DataFrame, collection: str) -> None:
+def append_documents(df: DataFrame, collection: str, omit_nulls: bool = False) -> None:
     """Add all of the rows to a collection or, if the job stops, none. Their files keep the rows' order."""
     with Appends(df.sparkSession, collection).publish() as path:
-        export_json(df, path)
+        export_json(df, path, omit_nulls)
 
 
 def streamed_part(collection: str) -> str:

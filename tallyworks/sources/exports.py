@@ -16,13 +16,13 @@ ENTRIES_PER_OBJECT = 10_000
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def export_json(df: DataFrame, path: str) -> None:
+def export_json(df: DataFrame, path: str, omit_nulls: bool = False) -> None:
     """Write one JSON object per line."""
-    df.write.options(**_TIMESTAMPS, ignoreNullFields=False).json(path)
+    df.write.options(**_TIMESTAMPS, ignoreNullFields=omit_nulls).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", recursiveFileLookup=True).json(path)
 
 
 def export_xml(df: DataFrame, path: str, root: str, row: str) -> None:

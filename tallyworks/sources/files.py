@@ -2,6 +2,10 @@
 
 import csv
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyworks.functions.text import matches_wholly
 from tallyworks.operators.cleaning import blank_missing, column_named, conform, renamed
+from tallyworks.operators.ordering import file_place
 from tallyworks.operators.profiling import infer_types
+from tallyworks.sources.folders import literal_path
+
+Paths = str | list[str]
 
 FILE_DATE = "file_date"
 
@@ -38,48 +46,98 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True).json(path)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path, recursiveFileLookup=True).first()
-    return next(csv.reader([first.value])) if first else []
+class _Layout(NamedTuple):
+    """Files with one header line, and whether that ends in CRLF."""
+
+    header: list[str]
+    crlf: bool
+    paths: Paths
+
+
+def _names(header_line: str) -> list[str]:
+    return next(csv.reader([header_line.partition("\r")[0]]))
+
+
+def _layouts(spark: SparkSession, path: Paths) -> list[_Layout]:
+    """Group the files by their first line that is not blank, which the executors look up."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    files = (
+        lines.where(~F.col("value").isin("", "\r"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.regexp_extract(F.min_by("value", "place"), r"^[^\r]*(\r\z)?", 0).alias("line"))
+    )
+    groups = files.groupBy("line").agg(F.sort_array(F.collect_list("file_path")).alias("paths")).collect()
+    return [
+        _Layout(_names(line), line.endswith("\r"), [literal_path(unquote(uri)) for uri in uris] if groups[1:] else path)
+        for line, uris in sorted(groups, key=lambda group: group.paths)
+    ]
 
 
-def _file_date() -> Column:
+def _file_date(default: date | None) -> Column:
     path, folder = F.col("_metadata.file_path"), f"/{FILE_DATE}="
     in_folder = F.substring(F.substring_index(path, folder, -1), 1, len("yyyy-MM-dd"))
     in_name = F.regexp_extract("_metadata.file_name", _DATE, 0)
     text = F.when(path.contains(folder), in_folder).otherwise(F.nullif(in_name, F.lit("")))
-    return text.try_cast("date").alias(FILE_DATE)
+    otherwise = F.lit(default) if default else F.raise_error(F.format_string("%s has no date in its path", path))
+    return F.coalesce(text.try_cast("date"), otherwise).alias(FILE_DATE)
+
+
+def _read_layout(spark: SparkSession, layout: _Layout, multiline: bool = True) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in layout.header])
+    # Left to find a CRLF separator by itself, the parser would turn it into LF within quotes too.
+    separator = {"lineSep": "\r\n"} if layout.crlf else {}
+    return spark.read.schema(schema).options(**_CSV, **separator, multiLine=multiline).csv(layout.paths)
 
 
 def read_csv_text(
     spark: SparkSession,
-    path: str,
+    path: Paths,
     expected: Sequence[str] = (),
     *,
     rename: Callable[[str], str] = str,
-    dated: bool = False,
+    dated: bool | date = False,
+    placed: bool = False,
     multiline: bool = True,
-    stream: bool = False,
 ) -> DataFrame:
-    """Read header CSV files with every field as text.
+    """Read CSV files that share a header, with every field as exact text. Each may end its lines in its own way.
 
     Args:
         expected: The names that stand in for the header while there is no file yet.
         rename: Turns the header's names into column names. Names that then collide are refused.
         dated: Adds ``file_date``, from a folder named ``file_date=yyyy-MM-dd`` or else from the file's name.
+            A file with neither fails the job, unless a date to fall back on is given here.
+        placed: Adds ``FILE_PLACE``, for ``number_in_file_order``.
         multiline: Allows line breaks within quotes, at the price that no file is split among tasks.
-        stream: Reads the files as a stream, each of them once.
     """
-    header = _header(spark, path) or list(expected)
+    if multiline:
+        layouts = _layouts(spark, path)
+    else:
+        first = spark.read.text(path, recursiveFileLookup=True).head(1)
+        layouts = [_Layout(_names(line.value), False, path) for line in first]
+    layouts = layouts or [_Layout(list(expected), False, path)]
+    header = layouts[0].header
     columns = [column_named(old).alias(new) for old, new in zip(header, renamed(header, rename))]
-    reader = new_files(spark) if stream else spark.read
-    schema = StructType([StructField(name, StringType()) for name in header])
-    lines = reader.schema(schema).options(**_CSV, multiLine=multiline).csv(path)
-    return lines.select(columns + [_file_date()] if dated else columns)
+    if dated:
+        columns.append(_file_date(None if dated is True else dated))
+    if placed:
+        columns.append(file_place())
+    parts = [_read_layout(spark, layout._replace(header=header), multiline).select(columns) for layout in layouts]
+    return reduce(DataFrame.union, parts)
+
+
+def read_csv_by_header(spark: SparkSession, path: Paths, required: Sequence[str] = ()) -> list[DataFrame]:
+    """Read CSV files of any headers as text, into one table per header. A file without a required name is refused."""
+    layouts = _layouts(spark, path)
+    for layout in layouts:
+        if absent := [name for name in required if name not in renamed(layout.header, str)]:
+            example = layout.paths if isinstance(layout.paths, str) else layout.paths[0]
+            raise ValueError(f"{example} lacks the columns {absent}; it has {layout.header}")
+    return [_read_layout(spark, layout) for layout in layouts]
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, optional: Sequence[str] = (), **options
+    spark: SparkSession, path: Paths, schema: StructType | None = None, keep_others: bool = False, **options
 ) -> DataFrame:
     """Read header CSV files into typed columns, with words like ``NA`` as nulls.
 
@@ -89,7 +147,7 @@ def read_csv(
     if schema is None:
         return infer_types(read_csv_text(spark, path, **options))
     expected = [name for name in schema.names if name != FILE_DATE]
-    return conform(blank_missing(read_csv_text(spark, path, expected, **options)), schema, optional)
+    return conform(blank_missing(read_csv_text(spark, path, expected, **options)), schema, keep_others=keep_others)
 
 
 def read_numbers(spark: SparkSession, path: str, long_lines: bool = False) -> DataFrame:

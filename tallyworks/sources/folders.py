@@ -1,5 +1,6 @@
 """Folders on the cluster's file system, and scratch tables for intermediate results."""
 
+import re
 import tempfile
 import uuid
 from weakref import WeakKeyDictionary
@@ -16,6 +17,17 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches only this path, since readers take a path for a glob."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = locate(spark, path)
     return files.exists(location)
@@ -29,12 +41,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def create_file(spark: SparkSession, path: str, content: str | bytes = b"") -> None:
     """Write a small file that must not exist yet."""
     files, location = locate(spark, path)
     stream = files.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
 

@@ -1,6 +1,6 @@
 """Parquet tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Tables by name. One that runs jobs as it is built can be given as a function, to be built beside the others.
+Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, as one file or as a folder of files."""
@@ -51,12 +54,13 @@ def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_tables(tables: Tables, folder: str) -> None:
     """Write new tables into a folder, side by side to keep the cluster busy."""
-    spark = next(iter(tables.values())).sparkSession
+    spark = SparkSession.active()
 
     def write(name: str) -> None:
-        tables[name].write.parquet(table_path(folder, name))
+        table = tables[name]
+        (table if isinstance(table, DataFrame) else table()).write.parquet(table_path(folder, name))
 
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]

@@ -6,7 +6,7 @@ folder at a time.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.folders import create_file, exists, list_names
-from tallyworks.sources.tables import empty_table, read_parquet, write_tables
+from tallyworks.sources.tables import Tables, empty_table, read_parquet, write_tables
 
 _NAME = re.compile(r"v([0-9]{8})(-.*)?")
 _MARKER = "_PUBLISHED"
@@ -28,7 +28,7 @@ class _NumberedFolders:
     def _names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if _NAME.fullmatch(name)]
 
-    def _published(self) -> Iterator[str]:
+    def published(self) -> Iterator[str]:
         """The paths of the marked subfolders, newest first."""
         paths = (f"{self.folder}/{name}" for name in reversed(self._names()))
         return (path for path in paths if exists(self.spark, f"{path}/{_MARKER}"))
@@ -47,7 +47,7 @@ class Versions(_NumberedFolders):
 
     def current(self) -> str | None:
         """The path of the current version, or None before the first one."""
-        return next(self._published(), None)
+        return next(self.published(), None)
 
     def require(self) -> str:
         """The path of the current version, which must exist."""
@@ -69,7 +69,7 @@ class Versions(_NumberedFolders):
         """New rows together with those of a table, if a version has been published yet."""
         return rows.unionByName(self.read(table), allowMissingColumns=True) if self.current() else rows
 
-    def publish_tables(self, tables: Mapping[str, DataFrame], suffix: str = "") -> str:
+    def publish_tables(self, tables: Tables, suffix: str = "") -> str:
         """Make some Parquet tables the current version, all at once, and return its path."""
         with self.publish(suffix) as path:
             write_tables(tables, path)
@@ -79,13 +79,13 @@ class Versions(_NumberedFolders):
 class Appends(_NumberedFolders):
     """A table that only grows: it consists of all published subfolders."""
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, suffix: str = "") -> None:
         """Append all of the rows as Parquet or, if the job stops, none."""
-        with self.publish() as path:
+        with self.publish(suffix) as path:
             rows.write.parquet(path)
 
     def read(self, schema: StructType, file_format: str = "parquet") -> DataFrame:
-        paths = list(self._published())
+        paths = list(self.published())
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.load(paths, file_format, schema, mode="FAILFAST")

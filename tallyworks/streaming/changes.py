@@ -1,10 +1,21 @@
-"""Change streams over append-only tables."""
+"""Change streams over append-only tables and over folders that files arrive in."""
 
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.files import new_files
+from tallyworks.sources.folders import list_names, literal_path, locate, read_file
+
+_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+# Given the batch's own session and the paths of its files, writes their rows into a new folder.
+WriteFiles = Callable[[SparkSession, list[str], str], None]
 
 
 def table_changes(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
@@ -17,6 +28,11 @@ def start_available(writer: DataStreamWriter, progress: str) -> StreamingQuery:
     return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
 
 
+def stream_id(spark: SparkSession, progress: str) -> str:
+    """What identifies a started stream across restarts. A stream that lost its progress gets another."""
+    return uuid.UUID(json.loads(read_file(spark, f"{progress}/metadata"))["id"]).hex
+
+
 def append_available(stream: DataFrame, table: str, progress: str, file_format: str = "parquet") -> StreamingQuery:
     """Append a stream's pending rows to a table exactly once.
 
@@ -26,3 +42,35 @@ def append_available(stream: DataFrame, table: str, progress: str, file_format:
     query = start_available(stream.writeStream.format(file_format).option("path", table), progress)
     query.awaitTermination()
     return query
+
+
+def append_new_files(spark: SparkSession, inbox: str, write: WriteFiles, table: str, progress: str) -> None:
+    """Take each file that has arrived into a table exactly once. Nothing else may write to the table.
+
+    The stream is one of paths, so ``write`` is free to read each file in the way it needs. Its folder becomes a
+    subfolder of the table by a rename, which must be atomic as for Spark's own progress files.
+    """
+    refusals = []
+
+    def append(files: DataFrame, number: int) -> None:
+        own, present = f"batch-{stream_id(spark, progress)}-", list_names(spark, table)
+        if any(name.startswith("batch-") and not name.startswith(own) for name in present):
+            raise RuntimeError(f"the progress in {progress} is not that of {table}; rows would count twice")
+        if f"{own}{number}" in present:
+            return
+        hidden = f"{table}/_{uuid.uuid4().hex}"
+        try:
+            write(files.sparkSession, [literal_path(file.path) for file in files.collect()], hidden)
+        except ValueError as refusal:
+            refusals.append(refusal)
+            raise
+        file_system, location = locate(spark, hidden)
+        if not file_system.rename(location, locate(spark, f"{table}/{own}{number}")[1]):
+            raise OSError(f"could not publish {hidden}")
+
+    listed = new_files(spark).format("binaryFile").schema(_LISTING).load(inbox).select("path")
+    try:
+        start_available(listed.writeStream.foreachBatch(append), progress).awaitTermination()
+    except StreamingQueryException as failure:
+        # A file that does not fit is reported as a batch read would report it.
+        raise refusals[0] if refusals else failure from None

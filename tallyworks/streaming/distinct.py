@@ -1,28 +1,40 @@
 """Passing each row of a stream on only once."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.text import row_digest
-from tallyworks.sources.folders import materialize
-from tallyworks.sources.versions import Appends
+from tallyworks.session import shuffle_width
+from tallyworks.sources.buckets import BucketedLog
+from tallyworks.sources.tables import empty_table
 from tallyworks.streaming.changes import start_available
 
-_DIGEST = StructField("row_digest", BinaryType())
+_DIGEST = "row_digest"
 
 
-def append_unseen(stream: DataFrame, collection: Appends) -> None:
-    """Append the pending rows that the collection does not hold yet, however long ago it got them.
+def _collection(spark: SparkSession, folder: str) -> BucketedLog:
+    return BucketedLog(spark, folder, {"rows": [_DIGEST]}, shuffle_width(spark))
 
-    The collection's column of digests is the state. Unlike with a stream's ``dropDuplicates``, copies within
-    a batch collapse before the shuffle, so one much-repeated row overloads no task. A batch that is run
-    again finds its rows already there and adds nothing.
+
+def read_distinct(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All rows that ``append_unseen`` has passed on to a folder."""
+    collection = _collection(spark, folder)
+    return collection.read("rows").drop(_DIGEST) if collection.current() else empty_table(spark, schema)
+
+
+def append_unseen(stream: DataFrame, folder: str) -> None:
+    """Append the pending rows that the collection in a folder does not hold yet, however long ago it got them.
+
+    The collection's column of digests is the state. It is bucketed, so a batch goes to the digests and they are
+    never shuffled. Unlike with a stream's ``dropDuplicates``, copies within a batch collapse before the shuffle,
+    so one much-repeated row overloads no task. A batch that is run again finds its rows there and adds nothing.
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        distinct = materialize(batch.distinct().withColumn(_DIGEST.name, row_digest(*batch.columns)))
-        # A small batch is broadcast to the stored digests here, so the history is scanned but not shuffled.
-        seen = collection.read(StructType([_DIGEST])).join(distinct, _DIGEST.name, "semi")
-        collection.add(distinct.join(seen, _DIGEST.name, "anti"))
+        collection = _collection(batch.sparkSession, folder)
+        rows = batch.withColumn(_DIGEST, row_digest(*batch.columns)).dropDuplicates([_DIGEST])
+        if collection.current():
+            rows = rows.join(collection.matching("rows", rows).select(_DIGEST), _DIGEST, "anti")
+        collection.publish_tables({"rows": rows})
 
-    start_available(stream.writeStream.foreachBatch(append), f"{collection.folder}/progress").awaitTermination()
+    start_available(stream.writeStream.foreachBatch(append), f"{folder}/progress").awaitTermination()

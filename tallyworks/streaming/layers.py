@@ -1,6 +1,6 @@
 """A chain of tables in which each takes the rows added to the one before it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.sources.tables import empty_table, table_path, write_tables
 from tallyworks.sources.versions import Versions
-from tallyworks.streaming.changes import append_available, table_changes
+from tallyworks.streaming.changes import append_available, append_new_files, table_changes
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,21 @@ class Layers:
             return created
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(table_path(self.folder, name))
+        return self.spark.read.schema(self.schema).parquet(table_path(self.folder, name), recursiveFileLookup=True)
 
     def ingest(self, stream: DataFrame) -> StreamingQuery:
         """Append a stream's pending rows to the first layer."""
         return self._fill(self.names[0], stream)
 
+    def ingest_files(self, inbox: str, read: Callable[[SparkSession, list[str]], DataFrame]) -> None:
+        """Append to the first layer what ``read`` makes of the files new to it. Do not mix this with ``ingest``."""
+
+        def write(spark: SparkSession, paths: list[str], folder: str) -> None:
+            read(spark, paths).write.parquet(folder)
+
+        first = self.names[0]
+        append_new_files(self.spark, inbox, write, table_path(self.folder, first), f"{self.folder}/progress/{first}")
+
     def promote(self, name: str) -> StreamingQuery:
         """Append to a later layer the rows that it has not yet taken from the one before."""
         if name not in self.names[1:]:

@@ -12,36 +12,39 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.session import settings
 from tallyworks.sources.tables import empty_table
 from tallyworks.sources.versions import Versions
-from tallyworks.streaming.changes import start_available
+from tallyworks.streaming.changes import start_available, stream_id
 
 # From a batch to the tables of the next version.
 Step = Callable[[DataFrame], Mapping[str, DataFrame]]
 
 
-def _last_batch(versions: Versions) -> int:
-    named = re.search(r"-batch([0-9]+)$", versions.current() or "")
-    return int(named[1]) if named else -1
+def _last_batch(versions: Versions) -> tuple[str | None, int]:
+    """The stream that last published, and the number of its batch."""
+    named = (re.search(r"-([0-9a-f]{32})-batch([0-9]+)$", path) for path in versions.published())
+    return next(((match[1], int(match[2])) for match in named if match), (None, -1))
 
 
 def _start(stream: DataFrame, versions: Versions, step: Step, output_mode: str) -> StreamingQuery:
     """Start publishing a new version for every pending batch of the stream.
 
-    A version is named after its batch. If a run stops between publishing and noting its position, the next
-    run is offered that batch again, recognises it and does not apply it twice.
+    A version is named after its stream and batch. If a run stops between publishing and noting its position,
+    the next run is offered that batch again, recognises it and does not apply it twice. Another stream, such as
+    one that lost its progress, is refused.
     """
+    progress = f"{versions.folder}/progress"
 
     def apply(batch: DataFrame, number: int) -> None:
-        applied = _last_batch(versions)
-        if number < applied:
+        own, (owner, applied) = stream_id(versions.spark, progress), _last_batch(versions)
+        if number < applied or owner not in (None, own):
             raise RuntimeError(f"the progress in {versions.folder} is behind its tables; rows would count twice")
         if number > applied:
-            versions.publish_tables(step(batch), suffix=f"batch{number}")
+            versions.publish_tables(step(batch), suffix=f"{own}-batch{number}")
         else:
             # A stateful stream only moves its state on if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return start_available(writer, f"{versions.folder}/progress")
+    return start_available(writer, progress)
 
 
 def _finish(query: StreamingQuery, stream: DataFrame, versions: Versions, step: Step) -> None:

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.operators.merge import KeyedTable
-from tallyworks.sources.versions import Versions
-from tests.support import assert_rows, frame
+from tallyworks.operators.merge import KeyedTable, append_new_deliveries
+from tallyworks.sources import versions
+from tallyworks.sources.versions import Appends
+from tests.support import assert_rows, frame, plan_of
 
 STORED = 20_000
 
@@ -27,25 +29,40 @@ def assert_merged(rows):
     assert_rows(rows.where("version <> 1"), [(5, 3), (-1, 2)])
 
 
-def test_small_batches_do_not_rewrite_the_table(table):
-    assert table.base.superseded() == []
+def test_small_batches_neither_rewrite_nor_shuffle_the_table(table, as_if_large):
+    base, *changes = table.log.segments()
+    assert base.number == 1 and [table.log.read("rows", [batch]).count() for batch in changes] == [2, 2]
+    assert "Exchange" not in plan_of(table.rows())
     assert_merged(table.rows())
 
 
 def test_a_large_batch_folds_the_changes_in(spark, table):
     table.merge(spark.range(STORED // 2).withColumn("version", F.lit(1)))
-    assert table.recent.read("rows").isEmpty()
-    assert_merged(table.base.read("rows"))
+    assert len(table.log.segments()) == 1
+    assert_merged(table.log.read("rows"))
 
 
 def test_a_compaction_that_stops_half_way_doubles_nothing(table, monkeypatch):
-    publish = Versions.publish_tables
-
-    def publish_then_stop(*arguments):
-        publish(*arguments)
+    def stop(*_):
         raise OSError("stopped")
 
-    monkeypatch.setattr(Versions, "publish_tables", publish_then_stop)
+    monkeypatch.setattr(versions, "create_file", stop)
     with pytest.raises(OSError, match="stopped"):
         table.compact()
     assert_merged(table.rows())
+
+
+def test_changes_reach_back_across_a_compaction(spark, table):
+    table.compact()
+    table.merge(frame(spark, "id BIGINT, version INT", [(7, 9)]))
+    changes = table.changes(2, table.version()).select("id", "old.version", F.col("new.version").alias("new"))
+    assert_rows(changes, [(5, 3, 3), (-1, None, 2), (7, 1, 9)])
+    assert not [name for name in spark.catalog.listTables() if name.name.startswith("tallyworks")]
+
+
+def test_two_files_of_one_day_are_both_kept_and_a_replay_is_not(spark, tmp_path):
+    table, columns = Appends(spark, str(tmp_path)), "day INT, line STRING"
+    first, second = [(1, "a"), (1, "a"), (None, None)], [(1, "b"), (2, "a")]
+    for rows in (first, second, second, first + second):
+        append_new_deliveries(table, frame(spark, columns, rows), "day")
+    assert_rows(table.read(StructType.fromDDL(columns)), first + second)

@@ -1,12 +1,15 @@
+from itertools import pairwise
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.plans.census import income_model, jobs, queries
 from tallyworks.plans.census.tables import CENSUS
+from tallyworks.session import settings
 from tallyworks.sources.tables import read_parquet
 from tallyworks.sources.versions import Versions
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_csv
 
 
 @pytest.fixture
@@ -47,6 +50,26 @@ def test_the_load_takes_other_age_groups(spark, tmp_path, census_csv):
     assert rows_of(people.where("age_group IS NOT NULL").agg(F.min("age"), F.max("age"))) == [(18, 64)]
 
 
+@pytest.mark.parametrize(("cuts", "multiline"), [([0, 1, 1, 180, 300], True), ([0, 200, 300], False)])
+def test_row_numbers_follow_the_files_however_they_are_cut_and_read(spark, tmp_path, as_if_large, cuts, multiline):
+    header = [name.replace("_", "-") for name in CENSUS.schema.names[1:]]
+    work = "two\r\nlines" if multiline else " ? "
+    answers = [(None, None) if number % 7 == 0 else (number // 2, work) for number in range(300)]
+    for number, (start, end) in reversed(list(enumerate(pairwise(cuts)))):
+        records = [[*answer, *["NA"] * 13] for answer in answers[start:end]]
+        write_csv(tmp_path / "csv" / f"{number}.csv", [header, *records], "\r\n" if number % 2 else "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        people = jobs.load_numbered(spark, str(tmp_path / "csv"), str(tmp_path / "out"), multiline)
+    assert_rows(people.select("row_no", "age", "workclass"), [(n, *answer) for n, answer in enumerate(answers)])
+
+
+def test_people_without_ids_get_some_at_load_and_are_otherwise_refused(spark, tmp_path, census_csv):
+    people = jobs.load(spark, census_csv, str(tmp_path / "out"))
+    assert_rows(people.select("person_id"), zip(range(len(pd.read_csv(census_csv)))))
+    with pytest.raises(ValueError, match="needs a person_id"):
+        income_model.train(people.withColumn("person_id", F.nullif("person_id", F.lit(3))), str(tmp_path / "model"))
+
+
 def test_the_stored_model_beats_education_and_has_not_seen_what_it_must_not(spark, tmp_path, sample_tables):
     people, held_out = CENSUS.read(spark, sample_tables), income_model.is_held_out()
     income_model.train(people, str(tmp_path / "true"))

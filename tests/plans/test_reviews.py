@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,17 @@ from tallyworks.plans.reviews import jobs, queries, rating_model, sql
 from tallyworks.plans.reviews.tables import REVIEWS, clean
 from tallyworks.session import settings
 from tallyworks.sources.versions import Versions
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, frame, rows_of, write_file
+from tests.support import (
+    AS_IF_LARGE,
+    LINE_BREAKS,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    plan_of,
+    rows_of,
+    write_csv,
+    write_file,
+)
 
 HEADER = "review_id,user_name,content,score,thumbsUpCount,app_version,at,reply_content\n"
 
@@ -54,6 +65,40 @@ def test_full_and_daily_loads_share_a_collection(spark, tmp_path):
     assert_rows(jobs.read_collection(spark, collection), CLEANED)
 
 
+@pytest.mark.parametrize("load", [jobs.load, jobs.load_new_files])
+def test_line_breaks_and_extra_columns_reach_the_documents(spark, tmp_path, load):
+    lines = [[*HEADER.strip().split(","), "shop.name"], *(["a", "b", text, 1, 2, "", "", "", text] for text in LINE_BREAKS)]
+    write_csv(tmp_path / "csv" / "2024-12-01.csv", lines, "\r\n")
+    write_csv(tmp_path / "csv" / "2024-12-02 [late].csv", lines, "\n")
+    load(spark, str(tmp_path / "csv"), str(tmp_path / "collection"))
+    documents = jobs.read_collection(spark, str(tmp_path / "collection"), extra=["shop.name"])
+    assert_rows(documents.select("content", "`shop.name`"), [(text, text) for text in LINE_BREAKS] * 2)
+
+
+def test_each_document_has_the_columns_of_its_own_file(spark, tmp_path):
+    write_file(tmp_path / "csv" / "a.csv", 'at,body,stars\n3,"ok :)\r",007\nNA,,\n')
+    write_file(tmp_path / "csv" / "b.csv", 'day,body,at\r\nMon,,\r\nn/a,"x\r\ny",2\r\n')
+    jobs.load_all_columns(spark, str(tmp_path / "csv"), str(tmp_path / "collection"), "at", "body")
+    files = sorted((tmp_path / "collection").rglob("*.json"))
+    assert [json.loads(line) for file in files for line in file.read_bytes().splitlines()] == [
+        {"at": "-", "body": "", "day": "Mon"},
+        {"at": "2", "body": "x\r\ny", "day": "-"},
+        {"at": "3", "body": "ok \r", "stars": "007"},
+    ]
+    write_file(tmp_path / "csv" / "c.csv", "at,text\n1,a\n")
+    with pytest.raises(ValueError, match=r"c.csv lacks the columns \['body'\]"):
+        jobs.load_all_columns(spark, str(tmp_path / "csv"), str(tmp_path / "collection"), "at", "body")
+
+
+def test_the_reports_read_only_what_they_need(spark, sample_tables):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        liked, timed = (plan_of(query(spark, sample_tables)) for query in (queries.most_liked, queries.thumbs_by_timestamp))
+    assert "GreaterThanOrEqual(thumbs_up_count" in liked
+    narrow, wide = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", timed)
+    assert narrow[1] == "struct<thumbs_up_count:bigint,reviewed_at:string>"
+    assert "Or(IsNull(reviewed_at),In(reviewed_at" in wide[0]
+
+
 @pytest.mark.parametrize("plans", [{}, AS_IF_LARGE], ids=["few changes", "many changes"])
 def test_merges_may_come_in_any_order_and_again(spark, tmp_path, awkward_tables, plans):
     reviews, early = REVIEWS.read(spark, awkward_tables), F.day("file_date") < 16

@@ -9,7 +9,7 @@ from tallyworks.plans.series import jobs, sql
 from tallyworks.plans.series.tables import SERIES_POINTS
 from tallyworks.sources.tables import read_parquet, table_path
 from tallyworks.sources.versions import Versions
-from tests.support import assert_matches_sql, assert_rows, frame, write_file
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_file
 
 
 def test_the_study_agrees_with_numpy(spark, tmp_path, as_if_large):
@@ -52,4 +52,18 @@ def test_the_state_shrinks_to_the_ends_of_a_complete_series(spark, tmp_path):
         points.write.mode("append").parquet(inbox)
         results = jobs.update_max_after_zero(spark, inbox, output)
     assert_rows(results, [(1, 50, 49, 0)])
-    assert_rows(Versions(spark, output).read("open_links").select("pos"), [(0,), (50,)])
+    jobs.compact_after_zero(spark, output)
+    assert_rows(jobs.after_zero_state(spark, output).read("links").select("pos"), [(0,), (50,)])
+    frame(spark, SERIES_POINTS.ddl, [(1, 50, 7)]).write.mode("append").parquet(inbox)
+    assert_rows(jobs.update_max_after_zero(spark, inbox, output), [(1, 51, 50, 7)])
+
+
+def test_a_small_batch_stores_only_what_it_touches(spark, tmp_path, as_if_large):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for points in ([(series, 0, 0) for series in range(5000)], [(3, 1, 8)]):
+        frame(spark, SERIES_POINTS.ddl, points).write.mode("append").parquet(inbox)
+        results = jobs.update_max_after_zero(spark, inbox, output)
+    state = jobs.after_zero_state(spark, output)
+    assert [state.read(table, state.segments()[1:]).count() for table in ("results", "links")] == [1, 2]
+    assert "Exchange" not in plan_of(results)
+    assert_rows(results.where("n > 1"), [(3, 2, 1, 8)])

@@ -1,5 +1,3 @@
-import csv
-import io
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -12,14 +10,15 @@ from tallyworks.sources import exports
 from tallyworks.sources.documents import append_documents, read_documents
 from tallyworks.sources.files import read_csv, read_csv_text, read_json_records, read_numbers
 from tests.awkward_tables import TEXTS
-from tests.support import assert_rows, frame, write_file
+from tests.support import LINE_BREAKS, assert_rows, frame, write_csv, write_file
 
 
-def test_csv_text_survives_exactly(spark, tmp_path):
-    rows = [(text, str(number), text) for number, text in enumerate(TEXTS) if text]
-    content = io.StringIO()
-    csv.writer(content, lineterminator="\n").writerows([("first", "n", "last"), *rows, ("", "", "")])
-    assert_rows(read_csv_text(spark, write_file(tmp_path / "a.csv", content.getvalue())), [*rows, (None, None, None)])
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r\n", "\n", "\r\n"]], ids=["LF", "CRLF", "both"])
+def test_csv_text_survives_exactly(spark, tmp_path, endings):
+    rows = [(text, str(number), text) for number, text in enumerate([*TEXTS, *LINE_BREAKS]) if text]
+    for number, ending in enumerate(endings):
+        write_csv(tmp_path / f"part [{number}] 5%.csv", [("first", "n", "last"), *rows, ("", "", "")], ending)
+    assert_rows(read_csv_text(spark, str(tmp_path)), [*rows, (None, None, None)] * len(endings))
 
 
 def test_csv_columns_are_matched_by_name_or_inferred(spark, tmp_path):
@@ -34,6 +33,13 @@ def test_the_file_date_comes_from_the_folder_or_the_name(spark, tmp_path):
     assert_rows(read_csv_text(spark, str(tmp_path), dated=True), [("1", date(2024, 1, 2)), ("2", date(2024, 3, 4))])
 
 
+def test_a_file_without_a_date_needs_one_given(spark, tmp_path):
+    path = write_file(tmp_path / "export.csv", "a\n1\n")
+    assert_rows(read_csv_text(spark, path, dated=date(2024, 5, 6)), [("1", date(2024, 5, 6))])
+    with pytest.raises(Exception, match="export.csv has no date"):
+        read_csv_text(spark, path, dated=True).collect()
+
+
 def test_colliding_header_names_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="collide"):
         read_csv_text(spark, write_file(tmp_path / "a.csv", "title,Title\n1,2\n"), rename=str.upper)

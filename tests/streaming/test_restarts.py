@@ -7,12 +7,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.sources.versions import Appends, Versions
-from tallyworks.streaming.changes import append_available, table_changes
-from tallyworks.streaming.distinct import append_unseen
+from tallyworks.sources.buckets import BucketedLog
+from tallyworks.sources.versions import Versions
+from tallyworks.streaming.changes import append_available, append_new_files, table_changes
+from tallyworks.streaming.distinct import append_unseen, read_distinct
 from tallyworks.streaming.layers import Layers
 from tallyworks.streaming.totals import keep_aggregate, keep_current
-from tests.support import assert_rows, forget_last_commit, frame
+from tests.support import assert_rows, forget_last_commit, frame, plan_of
 
 SCHEMA = "word STRING"
 
@@ -70,6 +71,41 @@ def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, deliver, stream):
         keep_current(stream, Versions(spark, str(tmp_path / "copy")), add)
 
 
+def test_a_stream_that_lost_its_progress_after_one_batch_is_refused(spark, tmp_path, deliver, stream):
+    deliver("a")
+    keep_current(stream, Versions(spark, str(tmp_path / "totals")), lambda batch: {"words": batch})
+    shutil.copytree(tmp_path / "totals", tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    deliver("b")
+    with pytest.raises(Exception, match="behind its tables"):
+        keep_current(stream, Versions(spark, str(tmp_path / "copy")), lambda batch: {"words": batch})
+
+
+def test_each_file_is_taken_once_and_only_by_one_stream(spark, tmp_path, inbox, deliver):
+    def run(progress):
+        def write(session, paths, folder):
+            session.read.parquet(*paths).write.parquet(folder)
+
+        append_new_files(spark, str(inbox), write, str(tmp_path / "table"), str(tmp_path / progress))
+        return spark.read.parquet(str(tmp_path / "table"), recursiveFileLookup=True)
+
+    deliver("a", "a")
+    run("progress")
+    forget_last_commit(tmp_path / "progress")
+    deliver("b")
+    assert_rows(run("progress"), zip("aab"))
+    with pytest.raises(Exception, match="count twice"):
+        run("other progress")
+
+
+def test_stored_rows_are_looked_up_without_a_shuffle(spark, tmp_path, as_if_large):
+    log = BucketedLog(spark, str(tmp_path / "a log"), {"rows": ["word"]})
+    for words in ("abc", "cd", ""):
+        log.publish_tables({"rows": frame(spark, SCHEMA, zip(words))})
+    matching = log.matching("rows", frame(spark, SCHEMA, zip("cdx")))
+    assert plan_of(matching).count("Exchange") == 1 and "Bucketed: true" in plan_of(matching)
+    assert_rows(matching, zip("ccd"))
+
+
 def test_state_survives_a_failed_and_a_replayed_batch(spark, tmp_path, deliver, stream):
     versions, counts = Versions(spark, str(tmp_path / "totals")), stream.groupBy("word").count()
     deliver("a")
@@ -84,25 +120,25 @@ def test_state_survives_a_failed_and_a_replayed_batch(spark, tmp_path, deliver,
 
 
 def test_each_distinct_row_is_passed_on_once(spark, tmp_path, deliver, stream):
-    collection = Appends(spark, str(tmp_path / "distinct"))
+    collection = str(tmp_path / "distinct")
     deliver("a", "a", None)
     append_unseen(stream, collection)
     forget_last_commit(tmp_path / "distinct" / "progress")
     deliver("a", None, "")
     append_unseen(stream, collection)
-    assert_rows(collection.read(stream.schema), zip(["a", None, ""]))
+    assert_rows(read_distinct(spark, collection, stream.schema), zip(["a", None, ""]))
 
 
 def test_files_that_a_killed_attempt_never_published_stay_out(spark, tmp_path, deliver, stream):
-    collection = Appends(spark, str(tmp_path / "distinct"))
+    collection = str(tmp_path / "distinct")
     deliver("a")
     append_unseen(stream, collection)
     forget_last_commit(tmp_path / "distinct" / "progress")
     (marker,) = (tmp_path / "distinct").glob("*/_PUBLISHED")
     marker.unlink()
-    assert collection.read(stream.schema).isEmpty()
+    assert read_distinct(spark, collection, stream.schema).isEmpty()
     append_unseen(stream, collection)
-    assert_rows(collection.read(stream.schema), [("a",)])
+    assert_rows(read_distinct(spark, collection, stream.schema), [("a",)])
 
 
 def test_layers_catch_up_and_reset_together(spark, tmp_path, deliver, stream):
