@@ -10,15 +10,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks import plans
 from tallyworks.plans.apps import jobs as apps
+from tallyworks.plans.census import income_model
 from tallyworks.plans.census import jobs as census
+from tallyworks.plans.census.tables import read_census_csv
 from tallyworks.plans.dormitory import jobs as dormitory
 from tallyworks.plans.dormitory.tables import read_json_input
 from tallyworks.plans.rentals import jobs as rentals
 from tallyworks.plans.rentals.normalized import NORMALIZED_TABLES
 from tallyworks.plans.reviews import jobs as reviews
+from tallyworks.plans.reviews import rating_model
 from tallyworks.plans.series import jobs as series
 from tallyworks.session import build_session
 from tallyworks.sources.database import Database
@@ -74,6 +78,22 @@ def _census_study(spark: SparkSession, args: Namespace) -> str:
     return census.run_study(spark, args.csv, args.output, multiline=not args.single_line)
 
 
+def _census_load(spark: SparkSession, args: Namespace) -> None:
+    """Store census files that have no ids, numbering the people by their place in the files."""
+    census.load_numbered(spark, args.csv, args.output, multiline=not args.single_line)
+
+
+def _income_train(spark: SparkSession, args: Namespace) -> None:
+    """Train the income model on census files and publish it with its held-out quality."""
+    income_model.train(read_census_csv(spark, args.csv), args.model)
+
+
+def _income_score(spark: SparkSession, args: Namespace) -> None:
+    """Give everyone in census files their chance of a high income under a published model."""
+    model = income_model.load_model(spark, args.model)
+    income_model.score(model, read_census_csv(spark, args.csv)).write.parquet(args.output)
+
+
 def _distribution_study(spark: SparkSession, args: Namespace) -> str:
     """Sort a file of measurements and compare them with a benchmark."""
     return series.run_study(spark, args.numbers, args.output, args.benchmark, args.long_lines)
@@ -82,7 +102,24 @@ def _distribution_study(spark: SparkSession, args: Namespace) -> str:
 def _reviews_load(spark: SparkSession, args: Namespace) -> None:
     """Clean review files and append them to a document collection."""
     load = reviews.load_new_files if args.only_new else reviews.load
-    load(spark, args.csv, args.collection)
+    load(spark, args.csv, args.collection, args.file_date)
+
+
+def _reviews_load_columns(spark: SparkSession, args: Namespace) -> None:
+    """Clean review files of any headers and append them to a collection with all their columns."""
+    reviews.load_all_columns(spark, args.csv, args.collection, args.time_column, args.text_column)
+
+
+def _rating_train(spark: SparkSession, args: Namespace) -> None:
+    """Train the rating model on a collection and publish it with its quality on the later files."""
+    documents, later = reviews.read_collection(spark, args.collection), F.col("file_date") >= args.hold_out_from
+    rating_model.train(documents.where(~later), documents.where(later), args.model)
+
+
+def _rating_score(spark: SparkSession, args: Namespace) -> None:
+    """Predict the stars of a collection's reviews with a published model."""
+    model = rating_model.load_model(spark, args.model)
+    rating_model.predict(model, reviews.read_collection(spark, args.collection)).write.parquet(args.output)
 
 
 def _review_reports(spark: SparkSession, args: Namespace) -> str:
@@ -129,8 +166,12 @@ def _parser() -> ArgumentParser:
     options = command("rental-reports", _rental_reports, "--source", "--output")
     options.add_argument("--normalized", action="store_true", help="the source is a whole rental-extract")
 
-    options = command("census-study", _census_study, "--csv", "--output")
-    options.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
+    for name, run in (("census-study", _census_study), ("census-load", _census_load)):
+        options = command(name, run, "--csv", "--output")
+        options.add_argument("--single-line", action="store_true", help="no field has a line break, so files can split")
+
+    command("income-train", _income_train, "--csv", "--model")
+    command("income-score", _income_score, "--csv", "--model", "--output")
 
     options = command("distribution-study", _distribution_study, "--numbers", "--output")
     options.add_argument("--benchmark", type=float, default=series.BENCHMARK)
@@ -138,6 +179,16 @@ def _parser() -> ArgumentParser:
 
     options = command("reviews-load", _reviews_load, "--csv", "--collection")
     options.add_argument("--only-new", action="store_true", help="skip the files that earlier such runs loaded")
+    options.add_argument("--file-date", type=date.fromisoformat, help="the day of files whose path has none")
+
+    options = command("reviews-load-columns", _reviews_load_columns, "--csv", "--collection")
+    options.add_argument("--time-column", default="at", help="the column to order by")
+    options.add_argument("--text-column", default="content", help="the column to strip symbols from")
+
+    options = command("rating-train", _rating_train, "--collection", "--model")
+    options.add_argument("--hold-out-from", type=date.fromisoformat, required=True, help="the first day not to learn")
+
+    command("rating-score", _rating_score, "--collection", "--model", "--output")
 
     command("review-reports", _review_reports, "--collection", "--output")
 

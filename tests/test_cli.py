@@ -2,9 +2,10 @@ import json
 from pathlib import Path
 
 from tallyworks import cli
+from tallyworks.plans.census.tables import CENSUS
 from tallyworks.plans.rentals import sql
 from tallyworks.sources.tables import read_parquet
-from tests.support import assert_matches_sql, assert_rows, write_file
+from tests.support import assert_matches_sql, assert_rows, rows_of, write_csv, write_file
 
 
 def run(capsys, *arguments) -> str:
@@ -32,3 +33,25 @@ def test_rooms_go_to_a_report_and_through_a_database(spark, capsys, tmp_path, da
     run(capsys, "rooms-to-database", *inputs, *connection)
     extracted = run(capsys, "rental-extract", *connection, "--table", "rooms:id", "--output", tmp_path / "extract")
     assert_rows(read_parquet(spark, extracted, "rooms"), [(7, "North")])
+
+
+def test_an_income_model_from_one_command_scores_in_another(spark, capsys, tmp_path):
+    people = [[age, *[""] * 13, salary] for age, salary in [(20, "<=50K"), (50, ">50K")] * 20]
+    inputs = "--csv", write_csv(tmp_path / "census.csv", [CENSUS.schema.names[1:], *people]), "--model", tmp_path / "model"
+    run(capsys, "income-train", *inputs)
+    run(capsys, "income-score", *inputs, "--output", tmp_path / "scores")
+    chance = dict(rows_of(spark.read.parquet(str(tmp_path / "scores")).select("age", "high_probability")))
+    assert chance[20] < 0.2 and chance[50] > 0.8
+
+
+def test_a_rating_model_from_one_command_scores_in_another(spark, capsys, tmp_path):
+    header = "review_id user_name content score thumbsUpCount app_version at reply_content".split()
+    # The reviews are made up for the test.
+    lines = [["", "", text, stars, "", "", "", ""] for text, stars in [("awful", 1), ("superb", 5)] * 20]
+    collection, model = ("--collection", tmp_path / "collection"), ("--model", tmp_path / "model")
+    export = write_csv(tmp_path / "export.csv", [header, *lines])
+    run(capsys, "reviews-load", "--csv", export, *collection, "--file-date", "2024-01-01")
+    run(capsys, "rating-train", *collection, *model, "--hold-out-from", "2024-01-02")
+    run(capsys, "rating-score", *collection, *model, "--output", tmp_path / "scores")
+    stars = dict(rows_of(spark.read.parquet(str(tmp_path / "scores")).select("content", "predicted_score")))
+    assert stars["awful"] < 2 and stars["superb"] > 4
