@@ -3,10 +3,3 @@
 The operators take a DataFrame and give back its rows with columns added. A column of the input that has the
 name of an added one is replaced, and all others are passed on, whatever they are called.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The task functions travel with the job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import Words, chain, lists, offsets_of, portions, ranges
 from tallyworks.llm.frames import extend, let, store
+from tallyworks.llm.workers import batched
 from tallyworks.sources.folders import release
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -138,12 +138,11 @@ class _Benchmark:
 
 def _scan(text: str, items: DataFrame, window: int) -> Column:
     ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    # A broadcast alone would name the classes instead of carrying them to the executors.
-    shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Benchmark(ids, texts, window)))
+    shared = items.sparkSession.sparkContext.broadcast(_Benchmark(ids, texts, window))
 
-    @F.arrow_udf("n_words BIGINT, hit_words ARRAY<BIGINT>, item_ids ARRAY<STRING>")
+    @batched("n_words BIGINT, hit_words ARRAY<BIGINT>, item_ids ARRAY<STRING>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(cloudpickle.loads(shared.value).scan, portions(batches))
+        return map(shared.value.scan, portions(batches))
 
     return scan(text)
 

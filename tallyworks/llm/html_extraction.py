@@ -20,6 +20,7 @@ from tallyworks.llm import trees
 from tallyworks.llm.arrays import lists, portion_slices, portions
 from tallyworks.llm.frames import extend, store, text_of
 from tallyworks.llm.html_tree import PageTrees
+from tallyworks.llm.workers import batched, map_batches
 from tallyworks.sources.folders import release
 
 # What it costs, in log-odds, to leave a subtree's choice to its children.
@@ -81,7 +82,7 @@ class TextExtractor:
     def train(cls, labelled: DataFrame, rounds: int = 20, depth: int = 8) -> "TextExtractor":
         """Learn from all rows that have both ``html`` and its main ``text``, with one block to a line."""
         pages = labelled.dropna(subset=["html", "text"]).select(_markup("html"), _markup("text"))
-        nodes = store(pages.mapInArrow(_examples, "features ARRAY<FLOAT>, label DOUBLE"))
+        nodes = store(map_batches(pages, _examples, "features ARRAY<FLOAT>, label DOUBLE"))
         if nodes.select("label").distinct().count() < 2:
             raise ValueError("the labelled pages must hold both main text and other text")
         boosting = GBTClassifier(
@@ -110,7 +111,7 @@ class TextExtractor:
         null page is an empty one. Rows are handled one by one, without a shuffle.
         """
 
-        @F.arrow_udf("text STRING")
+        @batched("text STRING")
         def main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for part in portions(batches, _PORTION_BYTES):
                 yield pa.record_batch({"text": self.main_texts(part.to_pylist())}).to_struct_array()

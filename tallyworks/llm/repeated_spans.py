@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import chain, eight_bytes, lists, offsets_of, portion_slices, run_starts
 from tallyworks.llm.frames import document_key, extend_from, let, store, text_of
+from tallyworks.llm.workers import batched, map_batches
 from tallyworks.operators.joins import hot_keys
 from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import release
@@ -93,8 +94,10 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 def _regions(pieces: DataFrame, length: int) -> DataFrame:
     """The stretches made of windows in which every fingerprint occurs more than once."""
     named = pieces.withColumns({"id": F.xxhash64("doc.id"), "digest": F.xxhash64("data")})
-    prints = named.select("id", "digest", "data").mapInArrow(
-        partial(_fingerprints, length=length), "id BIGINT, digest BIGINT, fingerprint BIGINT, first INT, stop INT"
+    prints = map_batches(
+        named.select("id", "digest", "data"),
+        partial(_fingerprints, length=length),
+        "id BIGINT, digest BIGINT, fingerprint BIGINT, first INT, stop INT",
     )
     origin = [F.min(name).alias(name) for name in ("id", "digest", "first", "stop")]
     unique = prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), *origin).where("copies = 1")
@@ -155,7 +158,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _suffixes(regions: DataFrame, length: int) -> DataFrame:
     columns = "phrase BINARY, depth INT, hops ARRAY<INT>, start BIGINT, head BIGINT, windows INT, flanks BINARY"
     schema = f"doc {regions.schema['doc'].dataType.simpleString()}, {columns}"
-    suffixes = regions.select("doc", "start", "data").mapInArrow(partial(_phrases, length=length), schema)
+    suffixes = map_batches(regions.select("doc", "start", "data"), partial(_phrases, length=length), schema)
     return store(suffixes.withColumn("position", F.monotonically_increasing_id()))
 
 
@@ -274,7 +277,7 @@ def remove_repeated_spans(
     packed = F.shiftleft("start", 32) + F.col("end")
     covered = store(every_span.groupBy("doc").agg(F.sort_array(F.collect_set(packed)).alias("spans")))
     release(regions, kinds, spans)
-    cut = F.arrow_udf(_cut, "removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY")
+    cut = batched("removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY")(_cut)
 
     def fields(found: Column) -> Column:
         return let(
