@@ -7,7 +7,7 @@ index into the shard's distinct rows, which makes it seven or eight bytes.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,18 +22,26 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import run_starts
 from tallyworks.llm.frames import store
-from tallyworks.sources.folders import locate, release
+from tallyworks.llm.workers import map_batches
+from tallyworks.sources.folders import qualified, release
 
-# Hashes, and a row of numbers for each.
-Entries = tuple[np.ndarray, np.ndarray]
+# Hashes, and columns with a number for each.
+Entries = tuple[np.ndarray, Iterable[np.ndarray]]
 
 # A task sums the blocks that it holds whenever so many entries have come in.
-_HELD_ENTRIES = 1 << 19
+_HELD_ENTRIES = 1 << 20
 
 # A task keeps at most this many shards of a table mapped.
 _MAPPED_SHARDS = 8192
 
 
+def _bytes_at(column: pa.Array, row: int) -> pa.Buffer:
+    """A binary value where it lies. Taking it as a scalar would copy it."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(column.type) else np.int32)
+    return data[bounds[column.offset + row] : bounds[column.offset + row + 1]]
+
+
 class _Block(NamedTuple):
     """Entries in the order of their 48-bit keys, which are split into ``high`` and ``low`` bits."""
 
@@ -52,7 +60,7 @@ class _Block(NamedTuple):
 
     @classmethod
     def view(cls, batch: pa.RecordBatch, row: int, width: int) -> "_Block":
-        high, low, codes, rows = (batch[name][row].as_buffer() for name in cls._fields)
+        high, low, codes, rows = (_bytes_at(batch[name], row) for name in cls._fields)
         rows = np.frombuffer(rows).reshape(-1, width)
         codes = np.frombuffer(codes, np.min_scalar_type(len(rows)))
         return cls(np.frombuffer(high, np.uint32), np.frombuffer(low, np.uint16), codes, rows)
@@ -60,10 +68,7 @@ class _Block(NamedTuple):
     def record(self) -> dict[str, bytes]:
         return {name: array.tobytes() for name, array in self._asdict().items()}
 
-    def unpack(self) -> Entries:
-        return self.high.astype(np.uint64) << 16 | self.low, self.rows.take(self.codes, axis=0)
-
-    def find(self, keys: np.ndarray) -> Iterator[Entries]:
+    def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The indexes of the keys that are present, with their rows."""
         high, low = (keys >> 16).astype(np.uint32), keys.astype(np.uint16)
         asking, at = np.arange(len(keys)), np.searchsorted(self.high, high)
@@ -75,10 +80,19 @@ class _Block(NamedTuple):
             asking, at = asking[~found], at[~found] + 1
 
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> Entries:
+def _summed(keys: np.ndarray, columns: Iterable[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with a row of sums each. Only one of the columns is in memory at a time."""
     distinct, group = np.unique(keys, return_inverse=True)
-    sums = [np.bincount(group, column, len(distinct)) for column in values.T]
-    return distinct, np.stack(sums, axis=1, dtype=np.float64)
+    sums = np.empty((len(distinct), width))
+    for number, column in enumerate(columns):
+        sums[:, number] = np.bincount(group, column, len(distinct))
+    return distinct, sums
+
+
+def _combined(blocks: list[_Block], width: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.concatenate([block.high.astype(np.uint64) << 16 | block.low for block in blocks])
+    columns = (np.concatenate([block.rows[block.codes, number] for block in blocks]) for number in range(width))
+    return _summed(keys, columns, width)
 
 
 def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -108,8 +122,7 @@ class HashArrays:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, shards: int, width: int) -> "HashArrays":
-        files, location = locate(spark, folder)
-        return cls(files.makeQualified(location).toString(), shards, width)
+        return cls(qualified(spark, folder), shards, width)
 
     def write(
         self,
@@ -124,7 +137,7 @@ class HashArrays:
         """
         spark = source.sparkSession
         schema = "shard BIGINT, " + ", ".join(f"{name} BINARY" for name in _Block._fields)
-        blocks = source.mapInArrow(lambda batches: self._deal(entries(batches)), schema)
+        blocks = map_batches(source, lambda batches: self._deal(entries(batches)), schema)
         every_shard = spark.range(self.shards, numPartitions=1).select("id", *[F.lit(b"")] * len(_Block._fields))
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +166,7 @@ class HashArrays:
 
     def _deal(self, portions: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
         for portion in portions:
-            hashes, values = _summed(*portion)
+            hashes, values = _summed(*portion, self.width)
             blocks = [
                 {"shard": shard, **_Block.pack(keys, values.take(chosen, axis=0)).record()}
                 for shard, chosen, keys in _by_shard(hashes, self.shards)
@@ -166,11 +179,11 @@ class HashArrays:
         for batch in batches:
             shard = batch["shard"][0].as_py()
             for row in range(len(batch)):
-                held.append(_Block.view(batch, row, self.width).unpack())
-                waiting += len(held[-1][0])
+                held.append(_Block.view(batch, row, self.width))
+                waiting += len(held[-1].high)
                 if waiting > _HELD_ENTRIES:
-                    held, waiting = [_summed(*map(np.concatenate, zip(*held)))], 0
-        return shard, *_summed(*map(np.concatenate, zip(*held)))
+                    held, waiting = [_Block.pack(*_combined(held, self.width))], 0
+        return shard, *_combined(held, self.width)
 
     def _save(self, shard: int, block: _Block) -> None:
         """Every attempt at a shard has the same content and is renamed when whole, so any of them may win."""

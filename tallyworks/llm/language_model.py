@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import Words, chain, offsets_of, portions, ranges
 from tallyworks.llm.frames import extend
 from tallyworks.llm.hash_arrays import Entries, HashArrays
+from tallyworks.llm.workers import batched
 from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import create_file, read_file
 from tallyworks.sources.versions import Versions
@@ -74,7 +75,7 @@ def _entries(batches: Iterator[pa.RecordBatch], n: int, longer: HashArrays | Non
             columns[ADJUSTED] = np.where(extended, share, columns[COUNT])
             columns += [np.roll(share * figure, -1) for figure in (rows[:, ADJUSTED], kind == 1, kind == 2, kind == 3)]
         whole = tokens.depth >= n - 1
-        yield tokens.grams(n)[whole], np.stack([column[whole] for column in columns], dtype=np.float64).T
+        yield tokens.grams(n)[whole], (column[whole] for column in columns)
 
 
 def _summarize(rows: np.ndarray) -> list[int]:
@@ -146,7 +147,7 @@ class LanguageModel:
         ``unigram_score`` under plain token counts, each raised by a half. All unknown words are one token.
         """
 
-        @F.arrow_udf(_SCORES)
+        @batched(_SCORES)
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(self._scores, portions(batches))
 

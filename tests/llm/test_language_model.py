@@ -96,12 +96,22 @@ def test_a_model_of_nothing_knows_only_the_unknown_token(spark, tmp_path):
 def test_hashes_that_differ_only_in_their_last_bits_stay_apart(spark, tmp_path):
     hashes = np.array([5, 6, 9, 5, 2**64 - 1], np.uint64)
     table = HashArrays.at(spark, str(tmp_path), shards=3, width=1)
-    entries = (hashes, np.array([[0.5], [2], [3], [0.5], [4]]))
+    entries = (hashes, [np.array([0.5, 2, 3, 0.5, 4])])
     assert table.write(spark.range(1, numPartitions=1), lambda rows: (entries for _ in rows), lambda v: [len(v)]) == [4]
     asked = np.array([9, 7, 6, 5, 2**64 - 1, 2**63, 2**64 - 2], np.uint64)
     assert table.lookup(asked).ravel().tolist() == [3, 0, 2, 1, 4, 0, 0]
 
 
+def test_shards_are_mapped_and_not_copied(spark, tmp_path):
+    table, hashes = HashArrays.at(spark, str(tmp_path), shards=1, width=1), np.array([7], np.uint64)
+    table.write(spark.range(1, numPartitions=1), lambda rows: ((hashes, [[1234.0]]) for _ in rows), lambda _: [])
+    assert table.lookup(hashes) == 1234
+    with open(tmp_path / "0.arrow", "r+b") as file:
+        file.seek(file.read().index(np.float64(1234).tobytes()))
+        file.write(np.float64(5678).tobytes())
+    assert table.lookup(hashes) == 5678
+
+
 def test_the_query_learns_from_four_folds_and_scores_all(spark, sample_tables):
     docs = by_id(DOCUMENTS.read(spark, sample_tables))
     tokens = [[*words_of(doc.text), END] for doc in docs]
