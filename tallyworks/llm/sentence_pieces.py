@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyworks.llm.arrays import lists, offsets_of, portions, ranges
 from tallyworks.llm.frames import extend, text_of
+from tallyworks.llm.workers import batched
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -36,9 +37,22 @@ _SHORT_SEGMENT = 32
 _NO_MERGE = np.iinfo(np.int64).max
 _ID_BITS = 0xFFFFFFFF
 
+# Adjacent characters are told apart by this many bits each. Confusing two pairs only leaves a segment uncut.
+_PAIR_BITS = 10
+
+_PORTION_BYTES = 1 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
+
+
+def _adjacent_pairs(codes: np.ndarray) -> np.ndarray:
+    low = codes & (1 << _PAIR_BITS) - 1
+    return low[:-1] << _PAIR_BITS | low[1:]
+
+
 class _PairTable:
     """Looks up many pairs of whole numbers at once, by open addressing."""
 
@@ -91,7 +105,8 @@ class PieceCodec:
             if piece[:cut] in parts and piece[cut:] in parts
         }
         self.merge_table = _PairTable(self.merges)
-        self.neighbours = _PairTable({(parts[a], parts[b]): 0 for piece in ids for a, b in pairwise(piece)})
+        self.apart = np.ones(1 << 2 * _PAIR_BITS, bool)
+        self.apart[_adjacent_pairs(_code_points("\0".join(ids)))] = False
         self.byte_ids = {int(pieces[id_][1:-1], 16): id_ for id_ in np.flatnonzero(self.is_byte).tolist()}
 
         # What each id reads as within a text, and then as its first piece, which may lose a leading space.
@@ -171,10 +186,9 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         normalized = self.library.normalize(texts)
-        codes = np.frombuffer("".join(normalized).encode("utf-32-le"), np.int32)
-        symbols, text_bounds = self.symbols[codes], offsets_of([len(text) for text in normalized])
+        codes, text_bounds = _code_points("".join(normalized)), offsets_of([len(text) for text in normalized])
         cut = np.ones(len(codes) + 1, bool)
-        cut[1:-1] = self.neighbours.get(symbols[:-1], symbols[1:]) == _NO_MERGE
+        cut[1:-1] = self.apart.take(_adjacent_pairs(codes))
         cut[text_bounds] = True
         cuts = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
@@ -182,7 +196,7 @@ class PieceCodec:
         example = np.empty(len(segments.dictionary), np.int64)
         example[segments.indices.to_numpy()] = np.arange(len(segments))
         lengths = cuts[example + 1] - cuts[example]
-        merged = self._merge(symbols[ranges(cuts[example], lengths)], lengths).take(segments.indices)
+        merged = self._merge(self.symbols[codes[ranges(cuts[example], lengths)]], lengths).take(segments.indices)
         bounds = merged.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return self._spell_unknown(merged.flatten().to_numpy(), bounds)
 
@@ -205,7 +219,7 @@ class PieceCodec:
             raise ValueError("the ids differ from the sentencepiece library's; is the model of the plain BPE type?")
 
     def check_decoded(self, id_lists: pa.ListArray, texts: list[str]) -> None:
-        if texts != [self.library.decode(ids.tolist()) if len(ids) else "" for ids in _rows(id_lists)]:
+        if texts != [self.library.decode(ids) if len(ids) else "" for ids in _rows(id_lists)]:
             raise ValueError("the decoded texts differ from the sentencepiece library's")
 
     def framed(self, id_lists: pa.ListArray, start: bool, end: bool) -> pa.ListArray:
@@ -258,10 +272,10 @@ class PieceTokenizer:
         A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD.
         """
 
-        @F.arrow_udf("token_ids ARRAY<INT>" + (", decoded STRING" if decoded else ""))
+        @batched("token_ids ARRAY<INT>" + (", decoded STRING" if decoded else ""))
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = None
-            for texts in portions(batches):
+            for texts in portions(batches, _PORTION_BYTES):
                 codec = codec or PieceCodec(self.model.value)
                 columns = {"token_ids": self._encode(codec, texts.to_pylist())}
                 if decoded:
@@ -273,7 +287,7 @@ class PieceTokenizer:
     def decode(self, rows: DataFrame, token_ids: str = "token_ids") -> DataFrame:
         """Add the text ``decoded`` from each list of ids. Null ids are skipped; one out of range is an error."""
 
-        @F.arrow_udf("string")
+        @batched("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = PieceCodec(self.model.value)
             return (self._decode(codec, batch[at : at + 512]) for batch in batches for at in range(0, len(batch), 512))
