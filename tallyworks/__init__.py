@@ -1,3 +1,3 @@
-"""Loading, cleaning, reporting and array jobs for Apache Spark."""
+"""Loading, cleaning, reporting, array and text-corpus jobs for Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

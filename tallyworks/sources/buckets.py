@@ -71,6 +71,11 @@ class BucketedLog(Versions):
                 break
         return current
 
+    def superseded(self) -> list[str]:
+        """The paths before the newest base, which only earlier states need."""
+        base = min((segment.name for segment in self.segments()), default="")
+        return [f"{self.folder}/{name}" for name in self._names() if name < base]
+
     def read(self, table: str, segments: Sequence[Segment] | None = None) -> DataFrame:
         """All rows of a table, or those in some segments of one base, partitioned by its key."""
         segments = self.segments() if segments is None else segments

@@ -32,13 +32,14 @@ def assert_merged(rows):
 def test_small_batches_neither_rewrite_nor_shuffle_the_table(table, as_if_large):
     base, *changes = table.log.segments()
     assert base.number == 1 and [table.log.read("rows", [batch]).count() for batch in changes] == [2, 2]
+    assert table.log.superseded() == []
     assert "Exchange" not in plan_of(table.rows())
     assert_merged(table.rows())
 
 
 def test_a_large_batch_folds_the_changes_in(spark, table):
     table.merge(spark.range(STORED // 2).withColumn("version", F.lit(1)))
-    assert len(table.log.segments()) == 1
+    assert (len(table.log.segments()), len(table.log.superseded())) == (1, 4)
     assert_merged(table.log.read("rows"))
 
 
