@@ -120,7 +120,7 @@ def _tilings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     """
     key = F.struct(*keys).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = sides.groupBy("_key").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    counts = sides.groupBy("_key").agg(F.expr("count_if(is_left) AS left"), F.expr("count_if(NOT is_left) AS right"))
     matches = F.col("left").cast("double") * F.col("right")
     share = counts.agg(F.sum(matches)).scalar() / (shuffle_width(left.sparkSession) * TILES_PER_TASK)
     square = F.ceil(F.sqrt(F.col("tiles") * F.col("left") / F.col("right")))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.expansion import count_out
-from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import count_children, skew_join
 from tallyworks.operators.ordering import total_before
 from tallyworks.operators.ranking import top_k
@@ -82,7 +81,10 @@ def _profiles(tastes: DataFrame, customers: DataFrame, loyalty: float) -> DataFr
     """
     evidence = F.sum(F.log1p(loyalty / (1 - loyalty) * F.col("part") / F.col("share")))
     known = tastes.groupBy("customer_id", "shelf").agg(
-        F.max("share").alias("share"), evidence.alias("evidence"), F.count("*").alias("seen"), F.sum("part").alias("all")
+        F.max("share").alias("share"),
+        evidence.alias("evidence"),
+        F.count("*").alias("seen"),
+        F.sum("part").alias("all"),
     )
     others = customers.selectExpr("*", f"'{WHOLE_SHOP}' AS shelf", "0D AS share", "0D AS evidence", "0D AS all")
     listed = F.sort_array(F.collect_list(F.struct("shelf", "share", "evidence", "seen")))

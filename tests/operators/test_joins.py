@@ -81,7 +81,8 @@ def test_grid_join_matches_each_pair_once_when_both_sides_are_hot(spark, as_if_l
 
 
 def test_the_distances_of_one_small_file_are_shared_evenly_by_all_tasks(spark, tmp_path):
-    spark.range(3000).selectExpr("0 AS set_id", "id AS row_no", "array(id) AS vals").coalesce(1).write.save(f"{tmp_path}/x")
+    sample = spark.range(3000, numPartitions=1).selectExpr("0 AS set_id", "id AS row_no", "array(id) AS vals")
+    sample.write.save(f"{tmp_path}/x")
     rows = spark.read.load(f"{tmp_path}/x")
     assert largest_task_share(pairwise_distances(rows, rows, ["set_id"])) < 1.3 / 4
     assert "_right_salt" in plan_of(nearest_rows(rows, rows, ["set_id"], 5))

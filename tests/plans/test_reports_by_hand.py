@@ -123,7 +123,8 @@ def test_overlapping_rentals_in_the_audit_and_the_stockouts(spark, tmp_path, as_
     write(spark, tmp_path, FILMS, [(1,)], "film_id")
     write(spark, tmp_path, RENTERS, [(1,)], "customer_id")
     write(spark, tmp_path, INVENTORY, [(10, 1), (11, 1), (20, 2), (30, 3)])
-    days = [(10, 0, 5), (10, 1, 5), (10, 2, 3), (10, 5, 9), (11, 4, 6), (11, 8, None), (11, 20, 21), (20, 3, 2), (99, 0, 1)]
+    days = [(10, 0, 5), (10, 1, 5), (10, 2, 3), (10, 5, 9), (11, 4, 6), (11, 8, None), (11, 20, 21)]
+    days += [(20, 3, 2), (99, 0, 1)]
     loans = [
         (number, JUNE + start * DAY, copy, 1 + (copy == 99), end and JUNE + end * DAY, [])
         for number, (copy, start, end) in enumerate(days)
@@ -170,19 +171,19 @@ def test_census_reports(spark, tmp_path):
 
 
 def test_review_reports(spark, tmp_path):
-    noon, midnight = "2024-12-01 12:00:00", datetime(2024, 12, 1)
+    noon, never, midnight = "2024-12-01 12:00:00", "2024-02-30 00:00:00", datetime(2024, 12, 1)
     lines = [("a", "ok 👍", 5, 4, noon, FIRST), ("b", "👍", 2, None, noon, FIRST), ("NA", "", None, None, None, FIRST)]
-    lines += [("c", None, None, 1, "null", SECOND), ("d", "x", 1, 7, "2024-02-30 00:00:00", SECOND)]
+    lines += [("c", None, None, 1, "null", SECOND), ("d", "x", 1, 7, never, SECOND)]
     folder = write(spark, tmp_path, REVIEWS, lines, "review_id content score thumbs_up_count reviewed_at file_date")
     assert_table(
         reviews.most_liked(spark, folder),
         "place INT, review_id STRING, reviewed_at STRING, content STRING, thumbs_up_count BIGINT",
-        [(1, "d", "2024-02-30 00:00:00", "x", 7), (2, "a", noon, "ok ", 4), (3, "c", "-", "", 1), (4, "b", noon, "", None)],
+        [(1, "d", never, "x", 7), (2, "a", noon, "ok ", 4), (3, "c", "-", "", 1), (4, "b", noon, "", None)],
     )
     assert_table(
         reviews.thumbs_by_timestamp(spark, folder),
         "reviewed_at STRING, review_count BIGINT, mean_thumbs DOUBLE",
-        [(noon, 2, 4.0), ("-", 1, 1.0), ("2024-02-30 00:00:00", 1, 7.0)],
+        [(noon, 2, 4.0), ("-", 1, 1.0), (never, 1, 7.0)],
     )
     assert_table(
         reviews.rating_by_day(spark, folder),

@@ -67,7 +67,8 @@ def test_full_and_daily_loads_share_a_collection(spark, tmp_path):
 
 @pytest.mark.parametrize("load", [jobs.load, jobs.load_new_files])
 def test_line_breaks_and_extra_columns_reach_the_documents(spark, tmp_path, load):
-    lines = [[*HEADER.strip().split(","), "shop.name"], *(["a", "b", text, 1, 2, "", "", "", text] for text in LINE_BREAKS)]
+    lines = [[*HEADER.strip().split(","), "shop.name"]]
+    lines += [["a", "b", text, 1, 2, "", "", "", text] for text in LINE_BREAKS]
     write_csv(tmp_path / "csv" / "2024-12-01.csv", lines, "\r\n")
     write_csv(tmp_path / "csv" / "2024-12-02 [late].csv", lines, "\n")
     load(spark, str(tmp_path / "csv"), str(tmp_path / "collection"))
@@ -92,7 +93,8 @@ def test_each_document_has_the_columns_of_its_own_file(spark, tmp_path):
 
 def test_the_reports_read_only_what_they_need(spark, sample_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        liked, timed = (plan_of(query(spark, sample_tables)) for query in (queries.most_liked, queries.thumbs_by_timestamp))
+        liked = plan_of(queries.most_liked(spark, sample_tables))
+        timed = plan_of(queries.thumbs_by_timestamp(spark, sample_tables))
     assert "GreaterThanOrEqual(thumbs_up_count" in liked
     narrow, wide = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", timed)
     assert narrow[1] == "struct<thumbs_up_count:bigint,reviewed_at:string>"

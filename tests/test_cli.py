@@ -37,7 +37,8 @@ def test_rooms_go_to_a_report_and_through_a_database(spark, capsys, tmp_path, da
 
 def test_an_income_model_from_one_command_scores_in_another(spark, capsys, tmp_path):
     people = [[age, *[""] * 13, salary] for age, salary in [(20, "<=50K"), (50, ">50K")] * 20]
-    inputs = "--csv", write_csv(tmp_path / "census.csv", [CENSUS.schema.names[1:], *people]), "--model", tmp_path / "model"
+    census = write_csv(tmp_path / "census.csv", [CENSUS.schema.names[1:], *people])
+    inputs = "--csv", census, "--model", tmp_path / "model"
     run(capsys, "income-train", *inputs)
     run(capsys, "income-score", *inputs, "--output", tmp_path / "scores")
     chance = dict(rows_of(spark.read.parquet(str(tmp_path / "scores")).select("age", "high_probability")))
