@@ -79,14 +79,14 @@ class TextExtractor:
     ensemble: list[trees.Tree]
 
     @classmethod
-    def train(cls, labelled: DataFrame, rounds: int = 20, depth: int = 8) -> "TextExtractor":
+    def train(cls, labelled: DataFrame, steps: int = 20, depth: int = 8) -> "TextExtractor":
         """Learn from all rows that have both ``html`` and its main ``text``, with one block to a line."""
         pages = labelled.dropna(subset=["html", "text"]).select(_markup("html"), _markup("text"))
         nodes = store(map_batches(pages, _examples, "features ARRAY<FLOAT>, label DOUBLE"))
         if nodes.select("label").distinct().count() < 2:
             raise ValueError("the labelled pages must hold both main text and other text")
         boosting = GBTClassifier(
-            maxIter=rounds, maxDepth=depth, stepSize=0.2, minInstancesPerNode=20, featureSubsetStrategy="0.5", seed=0
+            maxIter=steps, maxDepth=depth, stepSize=0.2, minInstancesPerNode=20, featureSubsetStrategy="0.5", seed=0
         )
         model = boosting.fit(nodes.withColumn("features", array_to_vector("features")))
         release(nodes)

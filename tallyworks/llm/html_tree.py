@@ -6,7 +6,7 @@ browser would not show as text, such as scripts, styles, controls and hidden ele
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -116,7 +116,8 @@ class PageTrees:
         return len(self.parents) - 1
 
     def _parse(self, page: str) -> None:
-        self._stack, self._unclosed, self._run = [_Open("", self._add(-1, 0), 0)], Counter(), []
+        self._stack, self._unclosed, self._run = [], defaultdict(list), []
+        self._push(_Open("", self._add(-1, 0), 0))
         at = 0
         while at < len(page):
             markup = _MARKUP.search(page, at)
@@ -135,36 +136,35 @@ class PageTrees:
         self._close(0)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        stack = self._stack
-        if tag in _VOID or tag not in _KIND_OF_TAG and tag != "a" and attributes.endswith("/"):
-            return self._break_at(tag)
-        kinds, hidden = _read_attributes(attributes) if attributes else (0, False)
+        kinds, hidden = _read_attributes(attributes) if attributes and tag != "body" else (0, False)
         if tag in _KIND_OF_TAG:
-            while (inner := stack[stack[-1].block].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-                self._close(stack[-1].block)
+            while (inner := self._stack[self._stack[-1].block].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
+                self._close(self._stack[-1].block)
             self._end_run()
-            outer = stack[-1]
-            node = self._add(outer.node, _KIND_OF_TAG[tag] | kinds * (tag != "body"))
-            stack.append(_Open(tag, node, len(stack), 0, outer.linked, outer.hidden or hidden and tag != "body"))
-        elif tag in ("html", "head"):
-            return None
-        else:
-            outer = stack[-1]
-            linked, hidden = outer.linked or tag == "a" and "href" in attributes.lower(), hidden or tag in _UNSHOWN
-            stack.append(_Open(tag, outer.node, outer.block, outer.inline_kinds | kinds, linked, outer.hidden or hidden))
-        self._unclosed[tag] += 1
+            outer = self._stack[-1]
+            node = self._add(outer.node, _KIND_OF_TAG[tag] | kinds)
+            self._push(_Open(tag, node, len(self._stack), 0, outer.linked, outer.hidden or hidden))
+        elif tag in _VOID or tag != "a" and attributes.endswith("/"):
+            self._break_at(tag)
+        elif tag not in ("html", "head"):
+            outer = self._stack[-1]
+            linked = outer.linked or tag == "a" and "href" in attributes.lower()
+            hidden = hidden or outer.hidden or tag in _UNSHOWN
+            self._push(_Open(tag, outer.node, outer.block, outer.inline_kinds | kinds, linked, hidden))
+
+    def _push(self, element: _Open) -> None:
+        self._unclosed[element.tag].append(len(self._stack))
+        self._stack.append(element)
 
     def _end_tag(self, tag: str) -> None:
-        stack = self._stack
-        if tag in _HEADINGS and stack[stack[-1].block].tag in _HEADINGS:
-            return self._close(stack[-1].block)
-        if not self._unclosed[tag]:
-            return self._break_at(tag)
+        inner, unclosed = self._stack[-1], self._unclosed[tag]
+        if tag in _HEADINGS and self._stack[inner.block].tag in _HEADINGS:
+            self._close(inner.block)
+        elif not unclosed:
+            self._break_at(tag)
         # An element that only formats text cannot end the blocks that started inside it.
-        lowest = 0 if tag in _KIND_OF_TAG or tag == "a" or stack[-1].hidden else stack[-1].block
-        for position in range(len(stack) - 1, lowest, -1):
-            if stack[position].tag == tag:
-                return self._close(position)
+        elif unclosed[-1] > inner.block or tag in _KIND_OF_TAG or tag == "a" or self._stack[unclosed[-1]].hidden:
+            self._close(unclosed[-1])
 
     def _break_at(self, tag: str) -> None:
         if tag == "br":
@@ -178,7 +178,7 @@ class PageTrees:
             self._end_run()
         while len(self._stack) > position:
             ended = self._stack.pop()
-            self._unclosed[ended.tag] -= 1
+            self._unclosed[ended.tag].pop()
             self.ends[ended.node] = len(self.parents)
 
     def _end_run(self) -> None:

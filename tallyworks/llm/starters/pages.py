@@ -113,7 +113,8 @@ class _Page:
         header = self.box(brand + self.maybe(0.3, self.remark(12)) + self.maybe(0.5, menu), "edge", "header")
         widget = self.caption() + self.maybe(0.5, self.remark(60)) + self.maybe(0.8, self.links(7))
         sidebar = self.around(0.5, self.box(widget, "side", "aside"))
-        middle = (self.article() if rng.random() < 0.85 else "") + self.around(0.35, self.comments()) + self.inserts(0.2)
+        article = self.article() if rng.random() < 0.85 else ""
+        middle = article + self.around(0.35, self.comments()) + self.inserts(0.2)
         middle = rng.choice([middle, self.box(middle, "content", "main")])
         columns = rng.sample([middle, sidebar], 2)
         table = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"

@@ -33,7 +33,8 @@ def test_held_out_findings_are_told_apart(spark, scanner):
 
 def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
     block = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", MIXED, MIXED[::-1], "-----END RSA PRIVATE KEY-----"])
-    secrets = [('é token = "{}" é', HEX), ("use {} here", f"ghp_{MIXED}"), ("DB_PASSWORD={}\n", MIXED[:14]), ("{}", block)]
+    secrets = [('é token = "{}" é', HEX), ("use {} here", f"ghp_{MIXED}"), ("DB_PASSWORD={}\n", MIXED[:14])]
+    secrets.append(("{}", block))
     harmless = [f"commit {HEX}", 'api_key = "your_api_key_here"', "an AbstractConnectionFactoryProvider"]
     harmless += ["Donaudampfschifffahrtsgesellschaft", f'token = "{"x" * 32}"', "see /usr/local/lib/python3/packages"]
     rows = by_id(scanner.scan(documents(spark, [around.format(value) for around, value in secrets] + harmless)))
