@@ -14,6 +14,8 @@ _WHILE_STORING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default, gathering short lists falls back on sorting after only 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 # A table with fewer bytes than this per core is likely to be read by too few tasks.
@@ -81,7 +83,7 @@ def extend(df: DataFrame, fields: Column) -> DataFrame:
 def extend_from(df: DataFrame, key: Column, found: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add ``fields(match)``, where the match is the row of ``found`` whose ``doc`` is the key, or else null."""
     name = spare_name(df, "found")
-    matched = df.join(found.select(F.struct("*").alias(name)), key == F.col(name)["doc"], "left")
+    matched = df.join(found.select(F.struct("*").alias(name)).hint("shuffle_hash"), key == F.col(name)["doc"], "left")
     return extend(matched, fields(F.col(name))).drop(name)
 
 
@@ -91,4 +93,4 @@ def join_figures(rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
     Spark splits a hot key over tasks only if both sides of the join come straight from a shuffle. Computing
     the key anew hides the aggregate's partitioning, so its few rows are shuffled once more.
     """
-    return rows.join(figures.withColumn(key, F.col(key).bitwiseXOR(0)), key)
+    return rows.join(figures.withColumn(key, F.col(key).bitwiseXOR(0)).hint("shuffle_hash"), key)

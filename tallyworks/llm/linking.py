@@ -19,18 +19,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import union_find
-from tallyworks.llm.frames import join_figures, let, store
+from tallyworks.llm.frames import join_figures, store
 from tallyworks.operators.joins import hot_keys
+from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import release
 
-# A bucket with more outsiders than this is replaced by finer ones. It changes the work, never the groups.
-FEW_OUTSIDERS = 16
+# The next two limits choose the cheapest way to the same groups. Up to so many members, verifying a bucket's
+# pairs costs less than computing bounds for them.
+FEW_MEMBERS = 4
+
+# Up to so many outsiders, testing a member's bounds against all of them costs less than sorting its shingles.
+FEW_OUTSIDERS = 512
 
 # A tile has about this many outsiders and as many members at most.
 _TILE = 256
 
 # The number of 64-bit words in which a set's shingles each flip one bit.
-_PARITY_WORDS = 8
+PARITY_WORDS = 16
 
 
 def band_shape(hashes: int, threshold: float, miss: float) -> tuple[int, int]:
@@ -43,14 +48,17 @@ def band_shape(hashes: int, threshold: float, miss: float) -> tuple[int, int]:
 def shared_buckets(signed: DataFrame) -> DataFrame:
     """Each ``node`` that shares any of its ``buckets``, with those and their total size as its ``weight``.
 
-    The members of a hot bucket are not brought together: it counts as shared, and as larger than any other.
+    Nearly all buckets have one member, so counting them before the shuffle would not pay. Hot ones are set aside
+    instead: they count as shared, and as larger than any other.
     """
-    members = signed.select("node", F.explode("buckets").alias("bucket"))
-    hot = hot_keys(members, ["bucket"]).select("_key.bucket", F.lit(True).alias("hot"))
-    marked = members.join(F.broadcast(hot), "bucket", "left")
-    together = F.when(F.col("hot"), F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
-    size = F.when(F.col("hot"), 1 << 32).otherwise(F.count("*").over(Window.partitionBy(together)))
-    shared = marked.withColumn("size", size).where("size > 1")
+    members = signed.select("node", F.explode_outer("buckets").alias("bucket"))
+    # Joins would add these filters to one use of the members only, and the uses could then not share a shuffle.
+    members = members.where(F.isnotnull("node") & F.isnotnull("bucket"))
+    hot = F.broadcast(hot_keys(members, ["bucket"]).select("_key.bucket"))
+    dealt = members.join(hot, "bucket", "anti").repartition("bucket")
+    sizes = dealt.groupBy("bucket").agg(F.count("node").alias("size")).where("size > 1")
+    in_hot = members.join(hot, "bucket", "semi").withColumn("size", F.lit(1 << 32))
+    shared = dealt.join(sizes.hint("shuffle_hash"), "bucket").unionByName(in_hot)
     return shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("weight"))
 
 
@@ -61,6 +69,15 @@ def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def summed_parities(sets: DataFrame) -> DataFrame:
+    """Each ``node`` and ``size`` with the ``parity`` of its ``set``. Sets differ in at least as many shingles as bits."""
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(PARITY_WORDS)).alias("word")
+    shingles = sets.select("node", "size", F.explode_outer("set").alias("shingle"))
+    flips = shingles.select("node", "size", word, F.expr("shiftleft(1L, int(shingle & 63)) AS bit"))
+    words = [F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(0)) for n in range(PARITY_WORDS)]
+    return flips.groupBy("node", "size").agg(F.array(*words).alias("parity"))
+
+
 def _open(members: DataFrame) -> DataFrame:
     """The members of the buckets that span several roots, with the bucket's ``main`` root and its sizes."""
     groups = members.groupBy("bucket", "root").count()
@@ -77,27 +94,34 @@ class Linker:
     """Links sets whose Jaccard similarity reaches a threshold.
 
     Attributes:
-        items: A stored result of ``shared_buckets``, with each node's ``content`` added.
-        shingles: Gives the distinct 64-bit shingle hashes of a content.
-        screen: Drops pairs that are not worth verifying.
+        items: A stored result of ``shared_buckets``, with each node's ``content`` and one number as ``tag`` added.
+        plausible: Tells from two tags whether their sets may be similar.
+        shingles: Gives the 64-bit shingle hashes of a content, which may repeat.
+        screen: Drops further pairs that are not worth verifying.
+        parities: Does what ``summed_parities`` does.
     """
 
     items: DataFrame
     threshold: float
+    plausible: Callable[[Column, Column], Column]
     shingles: Callable[[Column], Column] = lambda content: content
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+    parities: Callable[[DataFrame], DataFrame] = summed_parities
     few_outsiders: int = FEW_OUTSIDERS
 
     def forest(self) -> DataFrame:
         """The groups, as a stored union-find forest."""
-        forest = union_find.flatten(self._verified(self._leaders()).toDF("node", "root"))
-        rooted = union_find.find(self.items.select("node", "buckets"), forest)
-        members = _open(rooted.select("node", "root", F.explode("buckets").alias("bucket")))
+        led = self._verify(self._leaders())
+        forest = union_find.flatten(led.where("similar").selectExpr("a AS node", "b AS root"))
+        rooted = union_find.find(self.items.select("node", "tag", "buckets"), forest)
+        members = _open(rooted.select("node", "tag", "root", F.explode("buckets").alias("bucket")))
         if not members.isEmpty():
             pairs = self._remaining_pairs(members)
-            forest = union_find.unite(forest, self._verified(pairs))
-            release(pairs)
-        release(members)
+            tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            verdicts = self._verify(pairs.join(tried, ["a", "b"], "anti"))
+            forest = union_find.unite(forest, verdicts.where("similar"))
+            release(pairs, verdicts)
+        release(led, members)
         return forest
 
     def _reaches(self, common: Column, sizes: Column) -> Column:
@@ -105,43 +129,47 @@ class Linker:
         least = Fraction(str(self.threshold)).limit_denominator(10**6)
         return common.cast("bigint") * (least.numerator + least.denominator) >= sizes.cast("bigint") * least.numerator
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        def similar(sets: Column) -> Column:
-            return self._reaches(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]))
+    def _verify(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that pass the screen, stored with whether they are ``similar``."""
+        both = with_both(self.screen(pairs), self.items, "content")
+        sets = both.select("a", "b", self.shingles(F.col("of_a")).alias("x"), self.shingles(F.col("of_b")).alias("y"))
+        only_x, only_y = F.size(F.array_except("x", "y")), F.size(F.array_except("y", "x"))
+        sets = sets.select("a", "b", "x", only_x.alias("only_x"), only_y.alias("only_y"))
 
-        both = F.array(self.shingles(F.col("of_a")), self.shingles(F.col("of_b")))
-        return with_both(self.screen(pairs), self.items, "content").where(let(both, similar)).select("a", "b")
+        def suffices(size: Column) -> Column:
+            return self._reaches(size - F.col("only_x"), 2 * size - F.col("only_x") + F.col("only_y"))
+
+        # Counting distinct shingles is slow. Mostly the list is too short anyway, or a part of it has enough.
+        part = F.slice("x", 1, (F.col("only_x") + F.col("only_y")) * 6 + 1)
+        similar = suffices(F.size("x")) & (
+            suffices(F.size(F.array_distinct(part))) | suffices(F.size(F.array_distinct("x")))
+        )
+        return store(sets.select("a", "b", similar.alias("similar")))
 
     def _leaders(self) -> DataFrame:
-        """Each node ``a`` with the heaviest node ``b`` in its buckets, unless that is itself."""
-        members = self.items.select("node", "weight", F.explode("buckets").alias("bucket"))
-        leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
-        led = join_figures(members.drop("weight"), leaders, "bucket")
-        best = led.groupBy(F.col("node").alias("a")).agg(F.max("leader")["node"].alias("b"))
-        return best.where(F.col("a") != F.col("b"))
-
-    def _shingle_rows(self, members: DataFrame) -> DataFrame:
-        nodes = self.items.select("node", "content").join(members.select("node", "root").distinct(), "node")
-        sets = nodes.select("node", "root", F.explode(F.array(self.shingles(F.col("content")))).alias("set"))
-        sized = sets.withColumn("size", F.size("set"))
-        return sized.select("node", "root", "size", F.explode("set").alias("shingle"))
-
-    def _parities(self, members: DataFrame) -> DataFrame:
-        """Each set's size and parity bits. Two sets differ in at least as many shingles as parity bits."""
-        word = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS))
-        bit = F.expr("shiftleft(1L, int(shingle & 63))")
-        parity = F.array(*[F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS)])
-        return store(self._shingle_rows(members).groupBy("node", "size").agg(parity.alias("parity")))
+        """Each node ``a`` with the heaviest plausible one, ``b``, among the other nodes that lead its buckets."""
+        members = self.items.select("node", "tag", "weight", F.explode("buckets").alias("bucket"))
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node", "tag")).alias("leader"))
+        led = join_figures(members.drop("weight"), leaders, "bucket").where(F.col("node") != F.col("leader.node"))
+        plausible = led.where(self.plausible(F.col("tag"), F.col("leader.tag")))
+        return plausible.groupBy(F.col("node").alias("a")).agg(F.max("leader")["node"].alias("b"))
+
+    def _sets(self, members: DataFrame) -> DataFrame:
+        nodes = self.items.select("node", "tag", "content").join(members.select("node", "root").distinct(), "node")
+        # Each node brings hundreds of shingles, so even a few of them are worth dealing out to all tasks.
+        dealt = nodes.repartition(shuffle_width(members.sparkSession))
+        sets = dealt.select("node", "tag", "root", F.array_distinct(self.shingles(F.col("content"))).alias("set"))
+        return sets.withColumn("size", F.size("set"))
 
     def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """Open buckets of the sets that could have a shingle as their rarest common one.
 
         Such sets share at most that shingle and the more frequent ones, which are each set's ``rest``.
         """
-        rows = self._shingle_rows(members).withColumnRenamed("shingle", "bucket")
+        rows = self._sets(members).withColumn("bucket", F.explode_outer("set")).drop("set")
         shared = join_figures(rows, rows.groupBy("bucket").count().where("count > 1"), "bucket")
         rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-        ranked = shared.select("bucket", "node", "root", "size", rest.alias("rest"))
+        ranked = shared.select("bucket", "node", "tag", "root", "size", rest.alias("rest"))
         rare = store(ranked.where(self._reaches(F.col("rest"), F.col("size") + F.col("rest"))))
         # The smaller set of a similar pair could also reach the threshold with a set of its own size.
         smallest = rare.where(self._reaches(F.col("rest"), 2 * F.col("size"))).groupBy("bucket").agg(F.min("size"))
@@ -152,12 +180,12 @@ class Linker:
 
     def _remaining_pairs(self, members: DataFrame) -> DataFrame:
         crowded = F.col("outsiders") > self.few_outsiders
-        spent = [self._parities(members)]
+        spent = [store(self.parities(self._sets(members.where(F.col("members") > FEW_MEMBERS))))]
         entries = members.where(~crowded).withColumn("rest", F.lit(None).cast("int"))
         if not members.where(crowded).isEmpty():
             spent.append(self._by_rare_shingles(members.where(crowded)))
             entries = entries.union(spent[-1].select(entries.columns))
-        entries = store(entries.join(spent[0], "node"))
+        entries = store(entries.join(spent[0], "node", "left"))
         pairs = store(self._meet(entries))
         release(entries, *spent)
         return pairs
@@ -171,16 +199,19 @@ class Linker:
         def every_tile(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE) - 1))
 
+        words = {f"word_{n}": F.get("parity", n) for n in range(PARITY_WORDS)}
+        entries = entries.withColumns({name: F.coalesce(word, F.lit(0)) for name, word in words.items()})
         outsiders = entries.where(F.col("root") != F.col("main"))
         x = outsiders.withColumn("row", own_tile("outsiders")).withColumn("column", every_tile("members"))
         y = entries.withColumn("column", own_tile("members")).withColumn("row", every_tile("outsiders"))
         sizes = F.col("x.size") + F.col("y.size")
-        differing = sum(F.expr(f"bit_count(x.parity[{n}] ^ y.parity[{n}])") for n in range(_PARITY_WORDS))
+        differing = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in words)
         most_common = F.least("x.rest", "y.rest", "x.size", "y.size", F.shiftright(sizes - differing, 1))
         return (
             x.alias("x")
             .join(y.alias("y"), ["bucket", "row", "column"])
-            .where(F.expr("y.root = y.main OR x.root < y.root") & self._reaches(most_common, sizes))
+            .where(F.expr("y.root = y.main OR x.root < y.root") & self.plausible(F.col("x.tag"), F.col("y.tag")))
+            .where(sizes.isNull() | self._reaches(most_common, sizes))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .distinct()
         )

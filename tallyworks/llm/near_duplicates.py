@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyworks.llm import hyperminhash, union_find
 from tallyworks.llm.arrays import Words, chain, lists, offsets_of, portions, ranges
 from tallyworks.llm.frames import document_key, extend_from, join_figures, store
-from tallyworks.llm.linking import Linker, band_shape, shared_buckets, with_both
+from tallyworks.llm.linking import PARITY_WORDS, Linker, band_shape, shared_buckets, with_both
+from tallyworks.llm.workers import batched
 from tallyworks.sources.folders import release
 
 # At most this share of the pairs right at the threshold meet in no band. Above it the share falls quickly.
@@ -48,7 +49,7 @@ def _matrix(sketches: pa.Array) -> np.ndarray:
 
 
 def _sketch(text: str, width: int) -> Column:
-    @F.arrow_udf("size BIGINT, digest BINARY, registers BINARY")
+    @batched("size BIGINT, digest BINARY, registers BINARY")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches, _PORTION_BYTES):
             sets = _shingle_sets(texts, width)
@@ -67,7 +68,7 @@ def _sketch(text: str, width: int) -> Column:
 def _buckets(registers: Column, threshold: float) -> Column:
     bands, rows = band_shape(hyperminhash.BUCKETS, threshold, MISS_RATE)
 
-    @F.arrow_udf("ARRAY<BIGINT>")
+    @batched("ARRAY<BIGINT>")
     def buckets(sketches: pa.Array) -> pa.Array:
         hashes = hyperminhash.band_hashes(_matrix(sketches), bands, rows)
         return lists(np.arange(len(sketches) + 1) * bands, hashes.view(np.int64).ravel())
@@ -76,7 +77,7 @@ def _buckets(registers: Column, threshold: float) -> Column:
 
 
 def _shingles(text: str, width: int) -> Column:
-    @F.arrow_udf("ARRAY<BIGINT>")
+    @batched("ARRAY<BIGINT>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches, _PORTION_BYTES):
             sets = _shingle_sets(texts, width)
@@ -86,7 +87,7 @@ def _shingles(text: str, width: int) -> Column:
 
 
 def _promising(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    @F.arrow_udf("BOOLEAN")
+    @batched("BOOLEAN")
     def promising(a: pa.Array, b: pa.Array) -> pa.Array:
         sketches = [_matrix(side.field("registers")) for side in (a, b)]
         estimate, used = hyperminhash.similarity(*sketches, a.field("size").to_numpy(), b.field("size").to_numpy())
@@ -95,6 +96,22 @@ def _promising(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFram
     return with_both(pairs, items, "sketch").where(promising("of_a", "of_b")).select("a", "b")
 
 
+def _sizes_fit(a: Column, b: Column, threshold: float) -> Column:
+    return F.least(a, b) >= F.floor(threshold * F.greatest(a, b))
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    @batched("ARRAY<BIGINT>")
+    def parity(shingles: pa.Array) -> pa.Array:
+        hashes, words = shingles.flatten().to_numpy(), np.zeros(len(shingles) * PARITY_WORDS, np.int64)
+        bounds = np.arange(len(shingles) + 1) * PARITY_WORDS
+        word = np.repeat(bounds[:-1], shingles.value_lengths().to_numpy()) + (hashes >> 6) % PARITY_WORDS
+        np.bitwise_xor.at(words, word, 1 << (hashes & 63))
+        return lists(bounds, words)
+
+    return sets.select("node", "size", parity("set").alias("parity"))
+
+
 def _keepers(sketches: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """For the ``digest`` of each distinct set, the least document of its group as ``keeper``."""
     firsts = sketches.where("size > 0").groupBy("digest").agg(F.min(F.struct("doc", "size", "registers")).alias("set"))
@@ -107,10 +124,11 @@ def _keepers(sketches: DataFrame, texts: DataFrame, threshold: float, width: int
             _buckets(F.col("set.registers"), threshold).alias("buckets"),
         )
     )
-    candidates = shared_buckets(sets).join(sets.select("node", "doc", "sketch"), "node")
+    candidates = shared_buckets(sets).join(sets.selectExpr("node", "doc", "sketch", "sketch.size AS tag"), "node")
     with_text = candidates.join(texts, "doc").dropDuplicates(["node"])
     items = store(with_text.withColumn("content", _shingles("text", width)).drop("doc", "text"))
-    forest = Linker(items, threshold, screen=partial(_promising, items=items, threshold=threshold)).forest()
+    plausible, screen = partial(_sizes_fit, threshold=threshold), partial(_promising, items=items, threshold=threshold)
+    forest = Linker(items, threshold, plausible, screen=screen, parities=_parities).forest()
     rooted = union_find.find(sets.select("node", "digest", "doc"), forest)
     least = rooted.groupBy("root").agg(F.min("doc").alias("keeper"))
     keepers = store(join_figures(rooted, least, "root").select("digest", "keeper"))
