@@ -5,24 +5,33 @@ signature propose partners, the Jaccard similarity of the whole shingle sets dec
 links into groups. Shingles are known by 64-bit hashes.
 """
 
-import random
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import union_find
-from tallyworks.llm.frames import document_key, extend_from, let, store
+from tallyworks.llm.frames import document_key, extend_from, join_figures, let, store
 from tallyworks.llm.linking import Linker, shared_buckets
 from tallyworks.sources.folders import release
 
-_NOT_BLANK = r"[^\x20\x09-\x0D]"
-
 # Lines are cut as UTF-32, in which the place of a character is known without reading up to it.
 _CHAR_BYTES = 4
 
-# One row of the signature's aggregate brings this many shingles, which spares most updates of its buffer.
-_SHINGLES_PER_ROW = 16
+# Shingle hashes are points on a circle of this size.
+_CIRCLE = 1 << 62
+
+# About this many of a long line's hashes compete for each value of its signature.
+_CONTENDERS = 2.5
+
+# A line's tag packs three bits each of so many values. Two lines are verified unless their tags put them this
+# many standard errors below the threshold.
+_TAGGED, _STANDARD_ERRORS = 21, 4
+
+
+def _has_text(line: Column) -> Column:
+    return (line >= "!") | line.rlike(r"[^\x20\x09-\x0D]")
 
 
 def _wide(line: Column) -> Column:
@@ -35,50 +44,72 @@ def _last_start(wide: Column, width: int) -> Column:
 
 
 def shingle_hashes(line: Column, width: int) -> Column:
-    """The hashes of a line's distinct runs of ``width`` characters."""
+    """The hashes of a line's runs of ``width`` characters."""
 
     def hashes(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width * _CHAR_BYTES)))
 
-    return F.array_distinct(let(_wide(line), hashes))
-
-
-def _least(terms: list[str]) -> str:
-    """SQL for the least of some terms, compared two by two so that the processor need not guess branches."""
-    half = len(terms) // 2
-    return f"least({_least(terms[:half])}, {_least(terms[half:])})" if half else terms[0]
+    return let(_wide(line), hashes)
 
 
 def _signed(lines: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """Each line's ``buckets``: the hashes of the bands of its signature.
+    """Each line's ``buckets``, which are the hashes of its signature's bands, and its ``tag``.
 
-    Every MinHash function is the shingle's hash with some bits flipped. Their leading bits are evenly spaced,
-    so that they prefer different shingles, and a band takes functions that lie far apart.
+    One hash function serves the whole signature (Shrivastava and Li, 2014): each value is the first hash after
+    one of some evenly spaced marks on a circle. Hashes far behind their mark could hardly come first, and are
+    spared the aggregate.
     """
-    count, noise = bands * rows, random.Random(0)
-    masks = [(n << 64) // count - (1 << 63) ^ noise.getrandbits(64 - count.bit_length()) for n in range(count)]
-    wide = lines.select("node", _wide(F.col("line")).alias("wide"))
-    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES)))
-    names = [f"hash_{n}" for n in range(_SHINGLES_PER_ROW)]
-    hashes = [
-        f"xxhash64(substring(wide, least(start + {n * _CHAR_BYTES}, last), {width * _CHAR_BYTES})) AS {name}"
-        for n, name in enumerate(names)
-    ]
-    hashed = wide.withColumn("last", _last_start(F.col("wide"), width)).withColumn("start", starts)
-    signature = [F.min(F.expr(_least([f"{name} ^ {mask}L" for name in names]))) for mask in masks]
+    count = bands * rows
+    arc = _CIRCLE // count
+    reach = F.least(F.lit(1.0), _CONTENDERS * count * _CHAR_BYTES / F.col("last")) * arc
+    shingle = F.substring("wide", F.col("start"), width * _CHAR_BYTES)
+    contenders = (
+        lines.select("node", _wide(F.col("line")).alias("wide"))
+        .withColumn("last", _last_start(F.col("wide"), width))
+        .withColumn("reach", reach.cast("bigint"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES))))
+        .withColumn("hash", F.shiftrightunsigned(F.xxhash64(shingle), 2))
+        .where(F.col("hash") % arc <= F.col("reach"))
+    )
+    signature = [F.min((F.col("hash") - mark * arc).bitwiseAND(_CIRCLE - 1)) for mark in range(count)]
     buckets = F.array(*[F.xxhash64(*signature[band::bands]) for band in range(bands)])
-    return hashed.selectExpr("node", *hashes).groupBy("node").agg(buckets.alias("buckets"))
+    tag = sum(F.shiftleft(value.bitwiseAND(7), 3 * place) for place, value in enumerate(signature[:_TAGGED]))
+    return contenders.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"))
+
+
+def _tags_agree(a: Column, b: Column, threshold: float) -> Column:
+    bits = a.bitwiseXOR(b)
+    folded = bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseOR(F.shiftright(bits, 2))
+    chance = (1 - threshold) * 7 / 8
+    most = _TAGGED * chance + _STANDARD_ERRORS * math.sqrt(_TAGGED * chance * (1 - chance))
+    return F.bit_count(folded.bitwiseAND(int("001" * _TAGGED, 2))) <= most
 
 
 def _distinct_lines(docs: DataFrame, key: Column, text: str) -> DataFrame:
     """Each ``line`` that is not blank, with a number as ``node`` and the ``place`` where it first occurs."""
-    lines = docs.select(key.alias("doc"), F.split(text, "\n").alias("lines"))
-    lines = lines.select("doc", F.posexplode("lines").alias("index", "line")).where(F.col("line").rlike(_NOT_BLANK))
-    firsts = lines.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct("doc", "index")).alias("place"))
+    texts = docs.select(key.alias("doc"), F.col(text).alias("text"))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("index", "line"))
+    equal_lines = lines.where(_has_text(F.col("line"))).groupBy(F.xxhash64("line"), "line")
+    firsts = equal_lines.agg(F.min(F.struct("doc", "index")).alias("place"))
     return store(firsts.select(F.monotonically_increasing_id().alias("node"), "line", "place"))
 
 
+def _near_repeats(lines: DataFrame, threshold: float, width: int, bands: int, rows: int) -> DataFrame:
+    """The ``place`` of each distinct line that is not the first of its group."""
+    signed = store(_signed(lines, width, bands, rows))
+    shared = store(signed.select("node", "tag").join(shared_buckets(signed).hint("shuffle_hash"), "node"))
+    release(signed)
+    items = store(lines.withColumnRenamed("line", "content").join(shared.hint("shuffle_hash"), "node"))
+    plausible, shingles = partial(_tags_agree, threshold=threshold), partial(shingle_hashes, width=width)
+    forest = Linker(items, threshold, plausible, shingles).forest()
+    rooted = union_find.find(items.select("node", "place"), forest)
+    grouped = join_figures(rooted, rooted.groupBy("root").agg(F.min("place").alias("first")), "root")
+    repeats = store(grouped.where(F.col("place") != F.col("first")).select("place"))
+    release(shared, items, forest)
+    return repeats
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -102,29 +133,29 @@ def remove_repeated_lines(
         raise ValueError("the threshold lies above 0 and up to 1, and shingles and bands cannot be empty")
     key = document_key(id_column, text)
     lines = _distinct_lines(docs, key, text)
-    signed = store(_signed(lines, shingle_chars, bands, rows))
-    shared = store(shared_buckets(signed))
-    release(signed)
-    items = store(shared.join(lines.select("node", F.col("line").alias("content")), "node"))
-    forest = Linker(items, threshold, partial(shingle_hashes, width=shingle_chars)).forest()
-    firsts = union_find.find(lines.drop("line"), forest).groupBy("root").agg(F.min("place").alias("place"))
-    kept = store(firsts.groupBy("place.doc").agg(F.collect_list("place.index").alias("indexes")))
-    release(lines, shared, items, forest)
+    repeats = _near_repeats(lines, threshold, shingle_chars, bands, rows)
+    firsts, struck = (
+        places.select("place.*").repartition("doc").groupBy("doc").agg(F.collect_list("index").alias(name))
+        for places, name in ((lines, "indexes"), (repeats, "struck"))
+    )
+    staying = F.array_except("indexes", F.coalesce("struck", F.array()))
+    kept = store(firsts.join(struck, "doc", "left").select("doc", staying.alias("indexes")))
+    release(lines, repeats)
 
     def fields(match: Column) -> Column:
         indexes = F.coalesce(match["indexes"], F.array())
 
         def rebuilt(parts: Column, blank: Column) -> Column:
             n_lines = F.coalesce(F.array_size(parts) - F.array_size(blank), F.lit(0)).cast("bigint")
-            staying = F.transform(F.sort_array(F.concat(blank, indexes)), lambda index: parts[index])
+            remaining = F.transform(F.sort_array(F.concat(blank, indexes)), lambda index: parts[index])
             return F.struct(
                 n_lines.alias("n_lines"),
                 (n_lines - F.size(indexes)).alias("n_removed_lines"),
-                F.array_join(staying, "\n").alias("kept_text"),
+                F.array_join(remaining, "\n").alias("kept_text"),
             )
 
         def blank_lines(parts: Column) -> Column:
-            return F.array_compact(F.transform(parts, lambda line, index: F.when(~line.rlike(_NOT_BLANK), index)))
+            return F.array_compact(F.transform(parts, lambda line, index: F.when(~_has_text(line), index)))
 
         return let(F.split(text, "\n"), lambda parts: let(blank_lines(parts), partial(rebuilt, parts)))
 
