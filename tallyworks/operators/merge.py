@@ -69,8 +69,7 @@ class KeyedTable:
             return new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
         later = takewhile(lambda segment: segment.number > since, replace(self.log, until=until).history())
         batches = [table_path(f"{self.log.folder}/{one.name}", "rows") for one in later if not one.is_base]
-        merged = self.log.spark.read.parquet(*batches) if batches else new.limit(0)
-        keys = merged.select(self.key).distinct()
+        keys = self.log.spark.read.schema(new.select(self.key).schema).parquet(*batches).distinct()
         old = self.rows(since).select(self.key, F.struct("*").alias("old"))
         return new.join(keys, self.key, "semi").join(old.join(keys, self.key, "semi"), self.key, "left")
 

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import estimated_bytes, shuffle_width
-from tallyworks.sources.folders import literal_path, qualified
-from tallyworks.sources.tables import read_parquet, table_path
+from tallyworks.sources.folders import create_file, literal_path, qualified, read_file, scratch_table
+from tallyworks.sources.tables import table_path
 from tallyworks.sources.versions import Versions
 
 # A new base gets a bucket for every so many bytes.
@@ -81,15 +81,15 @@ class BucketedLog(Versions):
         segments = self.segments() if segments is None else segments
         if not segments:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        schema = read_parquet(self.spark, f"{self.folder}/{segments[0].name}", table).schema
+        columns = read_file(self.spark, f"{self.folder}/{segments[0].name}/{table}.ddl")
         names = ",".join(segment.name for segment in segments)
         with _passing_name(self.spark) as name:
             self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (path :files) "
+                f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (path :files) "
                 f"CLUSTERED BY ({', '.join(self.keys[table])}) INTO {segments[0].buckets} BUCKETS",
                 {"files": table_path(f"{literal_path(qualified(self.spark, self.folder))}/{{{names}}}", table)},
             )
-            return self.spark.table(name).toDF(*schema.names)
+            return self.spark.table(name)
 
     def matching(self, table: str, rows: DataFrame) -> DataFrame:
         """The stored rows with the key of any of the given ones. Only those keys are shuffled."""
@@ -118,7 +118,20 @@ class BucketedLog(Versions):
         with self.publish(f"{kind}{buckets}{'-' + suffix if suffix else ''}") as path:
             for table, rows in tables.items():
                 key = self.keys[table]
+                # Without rows there would be no file to read the columns from.
+                create_file(self.spark, f"{path}/{table}.ddl", rows.schema.toNullable().toDDL())
                 writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
                 with _passing_name(self.spark) as name:
                     writer.saveAsTable(name, "parquet", path=qualified(self.spark, table_path(path, table)))
         return path
+
+
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but grouping or joining the result by the key does not shuffle it again."""
+
+    def fill(folder: str) -> DataFrame:
+        log = BucketedLog(df.sparkSession, folder, {"rows": [key]}, shuffle_width(df.sparkSession))
+        log.rebase({"rows": df})
+        return log.read("rows")
+
+    return scratch_table(df.sparkSession, fill)

@@ -3,11 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The folder that ``materialize`` made for each of its results.
+# The folder that ``scratch_table`` made for each of its results.
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -75,21 +76,30 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_table(spark: SparkSession, fill: Callable[[str], DataFrame]) -> DataFrame:
+    """The table that a function writes into a new scratch folder and reads back."""
+    folder = scratch_folder(spark)
+    stored = fill(folder)
+    _SCRATCH_TABLES[stored] = folder
+    return stored
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and read them back.
 
     That cuts the lineage in a way that outlives any executor, fixes values that a recomputation could
     change, and tells the optimizer the true size.
     """
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(f"{folder}/rows")
-    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
-    _SCRATCH_TABLES[stored] = folder
-    return stored
+
+    def fill(folder: str) -> DataFrame:
+        df.write.parquet(f"{folder}/rows")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+    return scratch_table(df.sparkSession, fill)
 
 
 def release(*tables: DataFrame) -> None:
-    """Free results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    """Free scratch tables that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
         if folder := _SCRATCH_TABLES.pop(table, None):
             files, location = locate(table.sparkSession, folder)
