@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyworks.session import estimated_bytes, settings
+from tallyworks.sources.buckets import materialize_bucketed
 from tallyworks.sources.folders import materialize
 
 _WHILE_STORING = {
@@ -22,10 +23,10 @@ _WHILE_STORING = {
 _BYTES_PER_CORE = 1 << 22
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, bucketed_by: str | None = None) -> DataFrame:
     """Compute rows into a scratch table, splitting skewed joins, and free the shuffle files that took."""
     with settings(df.sparkSession, _WHILE_STORING):
-        return materialize(df)
+        return materialize_bucketed(df, bucketed_by) if bucketed_by else materialize(df)
 
 
 def spread(df: DataFrame) -> DataFrame:

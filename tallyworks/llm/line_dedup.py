@@ -2,7 +2,7 @@
 
 Equal lines are folded first. Each distinct line gets a MinHash signature of its character shingles, bands of the
 signature propose partners, the Jaccard similarity of the whole shingle sets decides, and union-find joins the
-links into groups. Shingles are known by 64-bit hashes.
+links into groups. Lines and shingles are known by 64-bit hashes.
 """
 
 import math
@@ -87,12 +87,12 @@ def _tags_agree(a: Column, b: Column, threshold: float) -> Column:
 
 
 def _distinct_lines(docs: DataFrame, key: Column, text: str) -> DataFrame:
-    """Each ``line`` that is not blank, with a number as ``node`` and the ``place`` where it first occurs."""
+    """Each ``line`` that is not blank, with its hash as ``node`` and the ``place`` where it first occurs."""
     texts = docs.select(key.alias("doc"), F.col(text).alias("text"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("index", "line"))
-    equal_lines = lines.where(_has_text(F.col("line"))).groupBy(F.xxhash64("line"), "line")
-    firsts = equal_lines.agg(F.min(F.struct("doc", "index")).alias("place"))
-    return store(firsts.select(F.monotonically_increasing_id().alias("node"), "line", "place"))
+    equal_lines = lines.where(_has_text(F.col("line"))).groupBy(F.xxhash64("line").alias("node"))
+    firsts = equal_lines.agg(F.first("line").alias("line"), F.min(F.struct("doc", "index")).alias("place"))
+    return store(firsts, bucketed_by="node")
 
 
 def _near_repeats(lines: DataFrame, threshold: float, width: int, bands: int, rows: int) -> DataFrame:

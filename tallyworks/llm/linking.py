@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import union_find
 from tallyworks.llm.frames import join_figures, store
 from tallyworks.operators.joins import hot_keys
-from tallyworks.session import shuffle_width
+from tallyworks.session import settings, shuffle_width
 from tallyworks.sources.folders import release
 
 # The next two limits choose the cheapest way to the same groups. Up to so many members, verifying a bucket's
@@ -37,6 +37,12 @@ _TILE = 256
 # The number of 64-bit words in which a set's shingles each flip one bit.
 PARITY_WORDS = 16
 
+# Spark judges skew by bytes. A pair has few until it meets its contents, so a leader's pairs must be split early.
+_SPLIT_EARLY = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+}
+
 
 def band_shape(hashes: int, threshold: float, miss: float) -> tuple[int, int]:
     """The bands and rows per band that propose the fewest pairs yet ``miss`` a pair at the threshold as rarely."""
@@ -113,7 +119,7 @@ class Linker:
         """The groups, as a stored union-find forest."""
         led = self._verify(self._leaders())
         forest = union_find.flatten(led.where("similar").selectExpr("a AS node", "b AS root"))
-        rooted = union_find.find(self.items.select("node", "tag", "buckets"), forest)
+        rooted = store(union_find.find(self.items.select("node", "tag", "buckets"), forest))
         members = _open(rooted.select("node", "tag", "root", F.explode("buckets").alias("bucket")))
         if not members.isEmpty():
             pairs = self._remaining_pairs(members)
@@ -121,7 +127,7 @@ class Linker:
             verdicts = self._verify(pairs.join(tried, ["a", "b"], "anti"))
             forest = union_find.unite(forest, verdicts.where("similar"))
             release(pairs, verdicts)
-        release(led, members)
+        release(led, rooted, members)
         return forest
 
     def _reaches(self, common: Column, sizes: Column) -> Column:
@@ -144,7 +150,8 @@ class Linker:
         similar = suffices(F.size("x")) & (
             suffices(F.size(F.array_distinct(part))) | suffices(F.size(F.array_distinct("x")))
         )
-        return store(sets.select("a", "b", similar.alias("similar")))
+        with settings(pairs.sparkSession, _SPLIT_EARLY):
+            return store(sets.select("a", "b", similar.alias("similar")))
 
     def _leaders(self) -> DataFrame:
         """Each node ``a`` with the heaviest plausible one, ``b``, among the other nodes that lead its buckets."""
@@ -179,39 +186,43 @@ class Linker:
         return finer
 
     def _remaining_pairs(self, members: DataFrame) -> DataFrame:
+        """The distinct pairs of different groups that share an open bucket and may be similar."""
+        small, large = (members.where(test) for test in (f"members <= {FEW_MEMBERS}", f"members > {FEW_MEMBERS}"))
         crowded = F.col("outsiders") > self.few_outsiders
-        spent = [store(self.parities(self._sets(members.where(F.col("members") > FEW_MEMBERS))))]
-        entries = members.where(~crowded).withColumn("rest", F.lit(None).cast("int"))
-        if not members.where(crowded).isEmpty():
-            spent.append(self._by_rare_shingles(members.where(crowded)))
+        spent = [store(self.parities(self._sets(large)))]
+        entries = large.where(~crowded).withColumn("rest", F.lit(None).cast("int"))
+        if not large.where(crowded).isEmpty():
+            spent.append(self._by_rare_shingles(large.where(crowded)))
             entries = entries.union(spent[-1].select(entries.columns))
-        entries = store(entries.join(spent[0], "node", "left"))
-        pairs = store(self._meet(entries))
+        entries = store(entries.join(spent[0], "node"))
+        in_small = self._meet(small, small, ["bucket"], F.lit(True))
+        pairs = store(in_small.union(self._meet_in_tiles(entries)).distinct())
         release(entries, *spent)
         return pairs
 
-    def _meet(self, entries: DataFrame) -> DataFrame:
-        """The distinct pairs of an outsider and a member of another group that the bounds leave possible."""
+    def _meet(self, x: DataFrame, y: DataFrame, keys: list[str], possible: Column) -> DataFrame:
+        """The possible pairs of an outsider from x and a member of another group from y."""
+        return (
+            x.where("root <> main")
+            .alias("x")
+            .join(y.alias("y"), keys)
+            .where(F.expr("y.root = y.main OR x.root < y.root") & self.plausible(F.col("x.tag"), F.col("y.tag")))
+            .where(possible)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        )
 
+    def _meet_in_tiles(self, entries: DataFrame) -> DataFrame:
         def own_tile(count: str) -> Column:
             return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE))
 
         def every_tile(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE) - 1))
 
-        words = {f"word_{n}": F.get("parity", n) for n in range(PARITY_WORDS)}
-        entries = entries.withColumns({name: F.coalesce(word, F.lit(0)) for name, word in words.items()})
-        outsiders = entries.where(F.col("root") != F.col("main"))
-        x = outsiders.withColumn("row", own_tile("outsiders")).withColumn("column", every_tile("members"))
+        words = {f"word_{n}": F.coalesce(F.get("parity", n), F.lit(0)) for n in range(PARITY_WORDS)}
+        entries = entries.withColumns(words)
+        x = entries.withColumn("row", own_tile("outsiders")).withColumn("column", every_tile("members"))
         y = entries.withColumn("column", own_tile("members")).withColumn("row", every_tile("outsiders"))
         sizes = F.col("x.size") + F.col("y.size")
         differing = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in words)
         most_common = F.least("x.rest", "y.rest", "x.size", "y.size", F.shiftright(sizes - differing, 1))
-        return (
-            x.alias("x")
-            .join(y.alias("y"), ["bucket", "row", "column"])
-            .where(F.expr("y.root = y.main OR x.root < y.root") & self.plausible(F.col("x.tag"), F.col("y.tag")))
-            .where(sizes.isNull() | self._reaches(most_common, sizes))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct()
-        )
+        return self._meet(x, y, ["bucket", "row", "column"], self._reaches(most_common, sizes))

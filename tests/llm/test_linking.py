@@ -60,10 +60,10 @@ def test_sets_that_only_share_a_template_are_not_paired_up(spark, monkeypatch):
     sets = {node: {*template, *shingles(rng, 6)} for node in range(3000)}
     sets[3000] = sets[17] - {template[0]}
 
-    def watched(self, entries, meet=Linker._meet):
+    def watched(self, entries, meet=Linker._meet_in_tiles):
         largest_buckets.append(entries.agg(F.max("members")).first()[0] or 0)
         return meet(self, entries)
 
-    monkeypatch.setattr(Linker, "_meet", watched)
+    monkeypatch.setattr(Linker, "_meet_in_tiles", watched)
     assert least_of_groups(sets, linker(spark, sets).forest()) == {node: node for node in sets} | {3000: 17}
     assert max(largest_buckets) <= 2
