@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import run_starts
 from tallyworks.llm.frames import store
 from tallyworks.llm.workers import map_batches
+from tallyworks.session import shuffle_width
 from tallyworks.sources.folders import qualified, release
 
 # Hashes, and columns with a number for each.
@@ -136,16 +137,17 @@ class HashArrays:
         fractions as long as their sums are whole. Returns the totals of what ``summarize`` says of each shard.
         """
         spark = source.sparkSession
-        schema = "shard BIGINT, " + ", ".join(f"{name} BINARY" for name in _Block._fields)
+        schema = "shard INT, " + ", ".join(f"{name} BINARY" for name in _Block._fields)
         blocks = map_batches(source, lambda batches: self._deal(entries(batches)), schema)
-        every_shard = spark.range(self.shards, numPartitions=1).select("id", *[F.lit(b"")] * len(_Block._fields))
+        every_shard = spark.range(self.shards, numPartitions=1).selectExpr("int(id)", *["X''"] * len(_Block._fields))
+        dealt = blocks.union(every_shard).repartitionById(min(self.shards, shuffle_width(spark)), F.col("shard"))
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, keys, values = self._merge(batches)
             self._save(shard, _Block.pack(keys, np.rint(values, out=values)))
             yield pa.record_batch({"figures": pa.array([summarize(values)], pa.list_(pa.int64()))})
 
-        written = store(blocks.union(every_shard).groupBy("shard").applyInArrow(write_shard, "figures ARRAY<BIGINT>"))
+        written = store(dealt.groupBy("shard").applyInArrow(write_shard, "figures ARRAY<BIGINT>"))
         totals = written.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col")).collect()
         release(written)
         return [total for _, total in sorted(totals)]
@@ -168,7 +170,7 @@ class HashArrays:
         for portion in portions:
             hashes, values = _summed(*portion, self.width)
             blocks = [
-                {"shard": shard, **_Block.pack(keys, values.take(chosen, axis=0)).record()}
+                {"shard": np.int32(shard), **_Block.pack(keys, values.take(chosen, axis=0)).record()}
                 for shard, chosen, keys in _by_shard(hashes, self.shards)
             ]
             if blocks:
