@@ -2,13 +2,14 @@
 
 The groups are those that verifying every two sets of every bucket would give, but those pairs are not listed:
 
-1. Each set is verified against one leader, the best connected set in its buckets. That settles a group of
+1. Each set is verified against one leader, the best connected set in its buckets. That settles most groups of
    near copies, however large, with one comparison per member.
 2. A bucket whose members now lie in one group is finished. In the others, only the *outsiders* to the largest
-   group still need partners.
-3. A bucket with many outsiders is replaced by finer ones, one for each of its members' rarest shingles. Two
-   similar sets must share one of those (Xiao, Wang, Lin and Yu, 2008); sets that merely share a template do not.
-4. Outsiders meet the other members in tiles, where bounds that never reject a true link discard most pairs.
+   group still need partners. In a large bucket, each first tries the likeliest of a few members. That joins up
+   dense groups whose leader lay off centre, and leaves few links between different groups.
+3. A bucket that still has many outsiders is replaced by finer ones, one for each of its members' rarest shingles.
+   Two similar sets must share one of those (Xiao, Wang, Lin and Yu, 2008); sets that merely share a template do not.
+4. The outsiders meet all other members, in tiles, where bounds that never reject a true link discard most pairs.
 """
 
 from collections.abc import Callable
@@ -24,12 +25,15 @@ from tallyworks.operators.joins import hot_keys
 from tallyworks.session import settings, shuffle_width
 from tallyworks.sources.folders import release
 
-# The next two limits choose the cheapest way to the same groups. Up to so many members, verifying a bucket's
+# The next three limits choose the cheapest way to the same groups. Up to so many members, verifying a bucket's
 # pairs costs less than computing bounds for them.
 FEW_MEMBERS = 4
 
 # Up to so many outsiders, testing a member's bounds against all of them costs less than sorting its shingles.
-FEW_OUTSIDERS = 512
+FEW_OUTSIDERS = 2048
+
+# About so many members of a large bucket are tried first.
+_TRIED_FIRST = 32
 
 # A tile has about this many outsiders and as many members at most.
 _TILE = 256
@@ -40,7 +44,7 @@ PARITY_WORDS = 16
 # Spark judges skew by bytes. A pair has few until it meets its contents, so a leader's pairs must be split early.
 _SPLIT_EARLY = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 
@@ -76,7 +80,7 @@ def with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
 
 
 def summed_parities(sets: DataFrame) -> DataFrame:
-    """Each ``node`` and ``size`` with the ``parity`` of its ``set``. Sets differ in at least as many shingles as bits."""
+    """Each ``node`` and ``size`` with the ``parity`` of its ``set``. Every differing bit is a differing shingle."""
     word = F.pmod(F.shiftright("shingle", 6), F.lit(PARITY_WORDS)).alias("word")
     shingles = sets.select("node", "size", F.explode_outer("set").alias("shingle"))
     flips = shingles.select("node", "size", word, F.expr("shiftleft(1L, int(shingle & 63)) AS bit"))
@@ -84,6 +88,19 @@ def summed_parities(sets: DataFrame) -> DataFrame:
     return flips.groupBy("node", "size").agg(F.array(*words).alias("parity"))
 
 
+def _with_words(entries: DataFrame) -> DataFrame:
+    """Parities as plain columns, which a join compares ten times as fast as arrays."""
+    return entries.withColumns({f"word_{n}": F.coalesce(F.get("parity", n), F.lit(0)) for n in range(PARITY_WORDS)})
+
+
+def _differing_bits() -> Column:
+    return F.expr(" + ".join(f"bit_count(x.word_{n} ^ y.word_{n})" for n in range(PARITY_WORDS)))
+
+
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
 def _open(members: DataFrame) -> DataFrame:
     """The members of the buckets that span several roots, with the bucket's ``main`` root and its sizes."""
     groups = members.groupBy("bucket", "root").count()
@@ -121,13 +138,22 @@ class Linker:
         forest = union_find.flatten(led.where("similar").selectExpr("a AS node", "b AS root"))
         rooted = store(union_find.find(self.items.select("node", "tag", "buckets"), forest))
         members = _open(rooted.select("node", "tag", "root", F.explode("buckets").alias("bucket")))
-        if not members.isEmpty():
-            pairs = self._remaining_pairs(members)
-            tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            verdicts = self._verify(pairs.join(tried, ["a", "b"], "anti"))
-            forest = union_find.unite(forest, verdicts.where("similar"))
-            release(pairs, verdicts)
-        release(led, rooted, members)
+        small, large = (members.where(test) for test in (f"members <= {FEW_MEMBERS}", f"members > {FEW_MEMBERS}"))
+        pairs, spent = self._meet(small, small, ["bucket"]).select(_ordered("x.node", "y.node")), [led, rooted, members]
+        if not large.isEmpty():
+            bounds = store(self.parities(self._sets(large)))
+            forest = self._unite(forest, self._likeliest(large.join(bounds, "node")))
+            large = _open(union_find.find(large.select("bucket", "node", "tag"), forest))
+            spent += [bounds, large, self._remaining_pairs(large, bounds)]
+            pairs = pairs.union(spent[-1])
+        forest = self._unite(forest, pairs.subtract(led.select(_ordered("a", "b"))))
+        release(*spent)
+        return forest
+
+    def _unite(self, forest: DataFrame, pairs: DataFrame) -> DataFrame:
+        verdicts = self._verify(pairs)
+        forest = union_find.unite(forest, verdicts.where("similar").select("a", "b"))
+        release(verdicts)
         return forest
 
     def _reaches(self, common: Column, sizes: Column) -> Column:
@@ -139,16 +165,17 @@ class Linker:
         """The pairs that pass the screen, stored with whether they are ``similar``."""
         both = with_both(self.screen(pairs), self.items, "content")
         sets = both.select("a", "b", self.shingles(F.col("of_a")).alias("x"), self.shingles(F.col("of_b")).alias("y"))
-        only_x, only_y = F.size(F.array_except("x", "y")), F.size(F.array_except("y", "x"))
-        sets = sets.select("a", "b", "x", only_x.alias("only_x"), only_y.alias("only_y"))
+        sets = sets.withColumn("only_x", F.size(F.array_except("x", "y")))
 
-        def suffices(size: Column) -> Column:
-            return self._reaches(size - F.col("only_x"), 2 * size - F.col("only_x") + F.col("only_y"))
+        def suffices(size: Column, only_y: Column) -> Column:
+            return self._reaches(size - F.col("only_x"), 2 * size - F.col("only_x") + only_y)
 
-        # Counting distinct shingles is slow. Mostly the list is too short anyway, or a part of it has enough.
-        part = F.slice("x", 1, (F.col("only_x") + F.col("only_y")) * 6 + 1)
-        similar = suffices(F.size("x")) & (
-            suffices(F.size(F.array_distinct(part))) | suffices(F.size(F.array_distinct("x")))
+        # Set operations are slow, so each is skipped if bounds on the size of x already decide.
+        hopeful, only_y = suffices(F.size("x"), F.lit(0)), F.col("only_y")
+        sets = sets.withColumn("only_y", F.when(hopeful, F.size(F.array_except("y", "x"))).otherwise(0))
+        part = F.slice("x", 1, (F.col("only_x") + only_y) * 6 + 1)
+        similar = suffices(F.size("x"), only_y) & (
+            suffices(F.size(F.array_distinct(part)), only_y) | suffices(F.size(F.array_distinct("x")), only_y)
         )
         with settings(pairs.sparkSession, _SPLIT_EARLY):
             return store(sets.select("a", "b", similar.alias("similar")))
@@ -185,32 +212,36 @@ class Linker:
         release(rare)
         return finer
 
-    def _remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """The distinct pairs of different groups that share an open bucket and may be similar."""
-        small, large = (members.where(test) for test in (f"members <= {FEW_MEMBERS}", f"members > {FEW_MEMBERS}"))
-        crowded = F.col("outsiders") > self.few_outsiders
-        spent = [store(self.parities(self._sets(large)))]
-        entries = large.where(~crowded).withColumn("rest", F.lit(None).cast("int"))
-        if not large.where(crowded).isEmpty():
-            spent.append(self._by_rare_shingles(large.where(crowded)))
-            entries = entries.union(spent[-1].select(entries.columns))
-        entries = store(entries.join(spent[0], "node"))
-        in_small = self._meet(small, small, ["bucket"], F.lit(True))
-        pairs = store(in_small.union(self._meet_in_tiles(entries)).distinct())
+    def _meet(self, x: DataFrame, y: DataFrame, keys: list[str]) -> DataFrame:
+        """Each outsider from x beside the plausible members of other groups from y."""
+        met = x.where("root <> main").alias("x").join(y.alias("y"), keys)
+        return met.where(F.expr("y.root = y.main OR x.root < y.root") & self.plausible(F.col("x.tag"), F.col("y.tag")))
+
+    def _within_bounds(self, met: DataFrame, *limits: str) -> DataFrame:
+        """The pairs that their sizes, their parities and any further limits on common shingles leave possible."""
+        sizes = F.col("x.size") + F.col("y.size")
+        most_common = F.least("x.size", "y.size", F.shiftright(sizes - _differing_bits(), 1), *limits)
+        return met.where(self._reaches(most_common, sizes))
+
+    def _likeliest(self, entries: DataFrame) -> DataFrame:
+        """For each outsider, the closest of a few members in its buckets' main groups, and in the other groups."""
+        entries = _with_words(entries)
+        few = entries.where(F.pmod(F.xxhash64("bucket", "node"), "members") < _TRIED_FIRST)
+        choices = self._within_bounds(self._meet(entries, few, ["bucket"])).groupBy("x.node", F.expr("y.root = y.main"))
+        return choices.agg(F.min_by("y.node", _differing_bits()).alias("b")).selectExpr("node AS a", "b")
+
+    def _remaining_pairs(self, members: DataFrame, bounds: DataFrame) -> DataFrame:
+        """The distinct pairs of different groups that share one of the open buckets and may be similar."""
+        crowded, spent = F.col("outsiders") > self.few_outsiders, []
+        entries = members.where(~crowded).withColumn("rest", F.lit(None).cast("int"))
+        if not members.where(crowded).isEmpty():
+            spent.append(self._by_rare_shingles(members.where(crowded)))
+            entries = entries.union(spent[0].select(entries.columns))
+        entries = store(entries.join(bounds, "node"))
+        pairs = store(self._meet_in_tiles(entries).select(_ordered("x.node", "y.node")).distinct())
         release(entries, *spent)
         return pairs
 
-    def _meet(self, x: DataFrame, y: DataFrame, keys: list[str], possible: Column) -> DataFrame:
-        """The possible pairs of an outsider from x and a member of another group from y."""
-        return (
-            x.where("root <> main")
-            .alias("x")
-            .join(y.alias("y"), keys)
-            .where(F.expr("y.root = y.main OR x.root < y.root") & self.plausible(F.col("x.tag"), F.col("y.tag")))
-            .where(possible)
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        )
-
     def _meet_in_tiles(self, entries: DataFrame) -> DataFrame:
         def own_tile(count: str) -> Column:
             return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE))
@@ -218,11 +249,7 @@ class Linker:
         def every_tile(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE) - 1))
 
-        words = {f"word_{n}": F.coalesce(F.get("parity", n), F.lit(0)) for n in range(PARITY_WORDS)}
-        entries = entries.withColumns(words)
+        entries = _with_words(entries)
         x = entries.withColumn("row", own_tile("outsiders")).withColumn("column", every_tile("members"))
         y = entries.withColumn("column", own_tile("members")).withColumn("row", every_tile("outsiders"))
-        sizes = F.col("x.size") + F.col("y.size")
-        differing = sum(F.expr(f"bit_count(x.{name} ^ y.{name})") for name in words)
-        most_common = F.least("x.rest", "y.rest", "x.size", "y.size", F.shiftright(sizes - differing, 1))
-        return self._meet(x, y, ["bucket", "row", "column"], self._reaches(most_common, sizes))
+        return self._within_bounds(self._meet(x, y, ["bucket", "row", "column"]), "x.rest", "y.rest")
