@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import with_group_figures
 from tallyworks.operators.joins import skew_join
-from tallyworks.sources.folders import materialize, release
+from tallyworks.sources.folders import advance, materialize, release
 
 # A task takes its edges in portions of about this many, which bounds its memory.
 EDGES_PER_PORTION = 1 << 20
@@ -88,14 +88,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, portion: int = EDGE
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
         leaders = materialize(_elect(edges, len(steps), portion))
-        spent, edges = edges, materialize(_simple(_follow(_follow(edges, "a", leaders), "b", leaders, edges)))
-        release(spent)
+        edges = advance(edges, lambda old: _simple(_follow(_follow(old, "a", leaders), "b", leaders, old)))
         steps.append(leaders)
     # The chain of leaders is resolved from its small end, so that the whole of it costs linear work.
     roots = steps.pop()
     while steps:
-        spent, roots = roots, materialize(_follow(steps[-1], "leader", roots))
-        release(spent, steps.pop())
+        roots = advance(roots, lambda later: _follow(steps[-1], "leader", later))
+        release(steps.pop())
     figures = {"component": F.min("node"), "size": F.count("*")}
     return with_group_figures(roots, ["leader"], figures, spread_by=["node"]).drop("leader")
 

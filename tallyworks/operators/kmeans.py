@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 from tallyworks.functions.numbers import quotient
 from tallyworks.functions.vectors import difference, squared_distance
 from tallyworks.operators.joins import grid_join, skew_join, with_match, without_match
-from tallyworks.sources.folders import materialize, release
+from tallyworks.sources.folders import advance, materialize, release
 
 BLOCK_ROWS = 4096
 
@@ -127,8 +127,7 @@ def _move_centres(blocks: DataFrame, models: DataFrame, sample: Sequence[str]) -
 def _iterate_over_blocks(blocks: DataFrame, models: DataFrame, sample: Sequence[str], iterations: int) -> DataFrame:
     blocks = materialize(with_match(blocks, models, sample).repartition(*sample, "_block"))
     for _ in range(iterations):
-        spent, models = models, materialize(_move_centres(blocks, models, sample))
-        release(spent)
+        models = advance(models, lambda current: _move_centres(blocks, current, sample))
         if models.where("moved").isEmpty():
             break
     release(blocks)
@@ -152,18 +151,27 @@ def _cluster_in_blocks(
     return skew_join(blocks, models, sample, spread_by=["_block"]).withColumn("to", finished).select(*sample, triples)
 
 
-def _least_distances(points: DataFrame, centres: DataFrame, sample: Sequence[str]) -> DataFrame:
-    met = grid_join(points, centres, sample, "row_no", "centre")
-    least = F.min(squared_distance(F.col("vals"), F.col("place")))
-    return materialize(met.groupBy(*points.columns).agg(least.alias("least")))
-
-
-def _assign_by_join(bounded: DataFrame, centres: DataFrame, sample: Sequence[str]) -> DataFrame:
-    """Replace each point's ``least`` squared distance by its ``centre`` and ``distance``, settling ties."""
+def _assign_by_join(points: DataFrame, centres: DataFrame, sample: Sequence[str]) -> DataFrame:
+    """Add each point's ``centre`` and ``distance``: one pass finds the least distance, and one settles ties."""
     squared = squared_distance(F.col("vals"), F.col("place"))
+    met = grid_join(points, centres, sample, "row_no", "centre")
+    bounded = materialize(met.groupBy(*points.columns).agg(F.min(squared).alias("least")))
     tied = grid_join(bounded, centres, sample, "row_no", "centre").where(squared <= F.col("least") + TIE)
     chosen = F.min("centre").alias("centre"), F.sqrt(F.min_by(squared, "centre")).alias("distance")
-    return tied.groupBy(*bounded.drop("least").columns).agg(*chosen)
+    return tied.groupBy(*points.columns).agg(*chosen)
+
+
+def _move_by_join(points: DataFrame, centres: DataFrame, sample: Sequence[str]) -> DataFrame:
+    means = (
+        _assign_by_join(points, centres, sample)
+        .select(*sample, "centre", F.posexplode("vals").alias("axis", "value"))
+        .groupBy(*sample, "centre", "axis")
+        .agg(F.avg("value").alias("mean"))
+        .groupBy(*sample, "centre")
+        .agg(_in_order("axis", "mean")["mean"].alias("means"))
+    )
+    moved = centres.join(means, [*sample, "centre"], "left")
+    return moved.withColumn("place", F.coalesce("means", "place")).drop("means")
 
 
 def _cluster_by_joins(rows: DataFrame, seeds: DataFrame, sample: Sequence[str], iterations: int) -> DataFrame:
@@ -175,19 +183,8 @@ def _cluster_by_joins(rows: DataFrame, seeds: DataFrame, sample: Sequence[str],
     )
     centres = centres.toDF(*sample, "centre", "place")
     for _ in range(iterations):
-        bounded = _least_distances(points, centres, sample)
-        means = (
-            _assign_by_join(bounded, centres, sample)
-            .select(*sample, "centre", F.posexplode("vals").alias("axis", "value"))
-            .groupBy(*sample, "centre", "axis")
-            .agg(F.avg("value").alias("mean"))
-            .groupBy(*sample, "centre")
-            .agg(_in_order("axis", "mean")["mean"].alias("means"))
-        )
-        moved = centres.join(means, [*sample, "centre"], "left")
-        spent, centres = centres, materialize(moved.withColumn("place", F.coalesce("means", "place")).drop("means"))
-        release(spent, bounded)
-    return _assign_by_join(_least_distances(points, centres, sample), centres, sample).drop("vals")
+        centres = advance(centres, lambda current: _move_by_join(points, current, sample))
+    return _assign_by_join(points, centres, sample).drop("vals")
 
 
 def kmeans(

@@ -19,16 +19,6 @@ Resolve = Callable[[DataFrame], DataFrame]
 COMPACT_AT = 0.1
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str, resolve: Resolve) -> DataFrame:
-    """The stored rows with new keys inserted and known keys resolved against the changes.
-
-    If both are bucketed alike by the key, nothing is shuffled, and untouched rows are not even sorted.
-    """
-    changed = changes.select(key).hint("shuffle_hash")
-    touched = stored.join(changed, key, "semi")
-    return stored.join(changed, key, "anti").unionByName(resolve(touched.unionByName(changes)))
-
-
 class KeyedTable:
     """A stored table with one row per key. Batches may be merged in any order and any number of times.
 
@@ -45,12 +35,16 @@ class KeyedTable:
         return next((segment.number for segment in self.log.history()), 0)
 
     def rows(self, version: int | None = None) -> DataFrame:
-        """The row of every key, now or at an earlier version."""
+        """The row of every key, now or at an earlier version. Reading it shuffles nothing."""
         segments = replace(self.log, until=version).segments()
         if not segments or not segments[0].is_base:
             raise FileNotFoundError(f"{self.log.folder} has no rows of that version")
-        base, changes = self.log.read("rows", segments[:1]), segments[1:]
-        return upsert(base, self.log.read("rows", changes), self.key, self.resolve) if changes else base
+        base = self.log.read("rows", segments[:1])
+        if len(segments) == 1:
+            return base
+        changed = self.log.read("rows", segments[1:]).select(self.key).hint("shuffle_hash")
+        contested = self.log.read("rows", segments).join(changed, self.key, "semi")
+        return base.join(changed, self.key, "anti").unionByName(self.resolve(contested))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update the known ones."""

@@ -21,7 +21,7 @@ from tallyworks.functions.aggregates import share
 from tallyworks.functions.numbers import quotient
 from tallyworks.operators.joins import skew_join, with_match
 from tallyworks.operators.ranking import top_k
-from tallyworks.sources.folders import materialize, release
+from tallyworks.sources.folders import materialize, release, scratch_scope
 
 LEAF_ROWS = 1024
 CURVES_PER_PASS = 3
@@ -89,12 +89,9 @@ def _search(leaves: DataFrame, sample: Sequence[str], queries: str = "leaf") ->
     return found.select(*sample, F.inline(triples).alias("row_no", "neighbour_row", "distance"))
 
 
-def _on_curves(points: DataFrame, curves: range) -> DataFrame:
+def _search_curves(points: DataFrame, sample: Sequence[str], curves: range, leaf_rows: int) -> DataFrame:
     placed = points.withColumn("_curve", F.explode(F.lit(list(curves))))
-    return materialize(placed.withColumn("_place", _place_on_curve("vals", "_curve")))
-
-
-def _search_curves(placed: DataFrame, sample: Sequence[str], leaf_rows: int) -> DataFrame:
+    placed = materialize(placed.withColumn("_place", _place_on_curve("vals", "_curve")))
     along = placed.orderBy(*sample, "_curve", "_place", F.xxhash64("_curve", "row_no"))
     leaves = along.withColumn("_leaf", quotient(F.monotonically_increasing_id(), leaf_rows))
     return _search(_packed(leaves, sample, "leaf", "_curve", "_leaf"), sample)
@@ -119,14 +116,15 @@ def _search_until_audit_passes(
     mark = share(F.col("distance") <= slack * F.col("true_distance"))
     fails = (mark < pass_mark) | (F.max("distance") == math.inf)
     closest = F.min_by("neighbour_row", "distance").alias("neighbour_row"), F.min("distance").alias("distance")
-    best, pending = None, points
+    earlier, pending = [], points
     for first in itertools.count(step=CURVES_PER_PASS):
-        placed = _on_curves(pending, range(first, first + CURVES_PER_PASS))
-        # Leaves grow a little each time, so that no row is cut off from the others again and again.
-        found = _search_curves(placed, sample, leaf_rows + first)
-        earlier = found.limit(0) if best is None else best
-        best = materialize(found.union(earlier).groupBy(*sample, "row_no").agg(*closest))
-        release(placed, earlier)
+        with scratch_scope() as kept:
+            # Leaves grow a little each time, so that no row is cut off from the others again and again.
+            found = _search_curves(pending, sample, range(first, first + CURVES_PER_PASS), leaf_rows + first)
+            best = materialize((found.union(*earlier) if earlier else found).groupBy(*sample, "row_no").agg(*closest))
+            kept.append(best)
+        release(*earlier)
+        earlier = kept
         audit = best.join(truth, [*sample, "row_no"], "left").groupBy(*sample).agg(fails.alias("fails"))
         if audit.where("fails").isEmpty():
             return best

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.census import reports
 from tallyworks.plans.census.tables import AGE_EDGES, AGE_LABELS, read_census_csv, read_numbered_csv, with_age_group
+from tallyworks.sources.folders import scratch_scope
 from tallyworks.sources.tables import read_parquet
 from tallyworks.sources.versions import Versions
 
@@ -31,14 +32,16 @@ def load(
     multiline: bool = True,
 ) -> DataFrame:
     """Store the census as the typed table ``people`` with everyone's age group, and return that table."""
-    people = with_age_group(read_census_csv(spark, csv_path, multiline), edges, labels)
-    return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
+    with scratch_scope():
+        people = with_age_group(read_census_csv(spark, csv_path, multiline), edges, labels)
+        return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
 
 
 def load_numbered(spark: SparkSession, csv_path: str, output: str, multiline: bool = True) -> DataFrame:
     """Store files without ids as the typed table ``people`` with a stable ``row_no``, and return that table."""
-    people = read_numbered_csv(spark, csv_path, multiline)
-    return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
+    with scratch_scope():
+        people = read_numbered_csv(spark, csv_path, multiline)
+        return read_parquet(spark, Versions(spark, output).publish_tables({"people": people}), "people")
 
 
 def run_study(spark: SparkSession, csv_path: str, output: str, multiline: bool = True) -> str:

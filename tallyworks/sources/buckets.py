@@ -120,7 +120,7 @@ class BucketedLog(Versions):
                 key = self.keys[table]
                 # Without rows there would be no file to read the columns from.
                 create_file(self.spark, f"{path}/{table}.ddl", rows.schema.toNullable().toDDL())
-                writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+                writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
                 with _passing_name(self.spark) as name:
                     writer.saveAsTable(name, "parquet", path=qualified(self.spark, table_path(path, table)))
         return path

@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The folder that ``scratch_table`` made for each of its results.
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The scratch tables that this thread has made within its innermost ``scratch_scope``.
+_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path in Hadoop's form."""
@@ -81,6 +86,7 @@ def scratch_table(spark: SparkSession, fill: Callable[[str], DataFrame]) -> Data
     folder = scratch_folder(spark)
     stored = fill(folder)
     _SCRATCH_TABLES[stored] = folder
+    _IN_SCOPE.get([]).append(stored)
     return stored
 
 
@@ -105,3 +111,24 @@ def release(*tables: DataFrame) -> None:
             files, location = locate(table.sparkSession, folder)
             files.delete(location, True)
             files.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Free the scratch tables that a block makes, also within operators, but for those it adds to the list."""
+    made, kept = [], []
+    token = _IN_SCOPE.set(made)
+    try:
+        yield kept
+    finally:
+        _IN_SCOPE.reset(token)
+        _IN_SCOPE.get([]).extend(kept)
+        release(*(table for table in made if table not in kept))
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store a loop's next state. The last one is freed, and so is whatever the step stored on its way."""
+    with scratch_scope() as kept:
+        kept.append(materialize(step(state)))
+    release(state)
+    return kept[0]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.session import settings
+from tallyworks.sources.folders import scratch_scope
 from tallyworks.sources.tables import empty_table
 from tallyworks.sources.versions import Versions
 from tallyworks.streaming.changes import start_available, stream_id
@@ -38,7 +39,8 @@ def _start(stream: DataFrame, versions: Versions, step: Step, output_mode: str)
         if number < applied or owner not in (None, own):
             raise RuntimeError(f"the progress in {versions.folder} is behind its tables; rows would count twice")
         if number > applied:
-            versions.publish_tables(step(batch), suffix=f"{own}-batch{number}")
+            with scratch_scope():
+                versions.publish_tables(step(batch), suffix=f"{own}-batch{number}")
         else:
             # A stateful stream only moves its state on if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyworks.sources.folders import materialize, scratch_folder
+from tallyworks.sources.folders import advance, exists, materialize, release, scratch_folder
 from tallyworks.sources.tables import write_tables
 from tallyworks.sources.versions import Versions
 from tests.support import assert_rows
@@ -31,6 +31,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_loop_frees_its_own_tables_and_no_others(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    given, start, made = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(1)), []
+
+    def step(state):
+        made.append(materialize(state.union(given)))
+        return made[0]
+
+    result = advance(start, step)
+    release(given)
+    present = [exists(spark, table.inputFiles()[0]) for table in (start, made[0], result, given)]
+    assert present == [False, False, True, True]
+    assert_rows(result, [(0,), (0,), (1,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
