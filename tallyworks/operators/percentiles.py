@@ -21,8 +21,11 @@ def _ranked_values(
     df: DataFrame, column: str, keys: Sequence[str], position: str | None = None, **figures: GroupFigure
 ) -> DataFrame:
     """Rows of a group's ``_value``, its ``_copies``, the number of values sorted ``_below`` them, and group figures."""
-    copies = F.col("_copies")
-    figures = {"_n": (F.sum, copies), "_total": (F.sum, F.col("_value").cast("double") * copies), **figures}
+    copies, value = F.col("_copies"), F.col("_value").cast("double")
+    # Leading and trailing digits are summed apart, so that small values survive among huge ones that cancel.
+    leading = F.rint(value / 2**32) * 2**32
+    sums = {"_n": copies, "_leading": leading * copies, "_trailing": F.nanvl(value - leading, F.lit(0.0)) * copies}
+    figures = {name: (F.sum, part) for name, part in sums.items()} | figures
     if position:
         ranked = df.select(*keys, column, F.lit(1), position).toDF(*keys, "_value", "_copies", "_below")
         return with_group_figures(ranked, keys, {name: combine(value) for name, (combine, value) in figures.items()})
@@ -51,13 +54,17 @@ def _count() -> Column:
     return F.coalesce(F.sum("_copies"), F.lit(0))
 
 
+def _total() -> Column:
+    return F.col("_leading") + F.col("_trailing")
+
+
 def _mean() -> Column:
-    return F.try_divide(F.max("_total"), _count())
+    return F.try_divide(F.max(_total()), _count())
 
 
 def _deviation(ddof: int) -> Column:
     """The corrected two-pass formula, which stays accurate for large values with a small spread."""
-    offset = F.col("_value") - F.try_divide("_total", "_n")
+    offset = F.col("_value") - F.try_divide(_total(), "_n")
     weighted = offset * F.col("_copies")
     squares = F.sum(weighted * offset) - F.try_divide(F.sum(weighted) ** 2, _count())
     return F.when(_count() > ddof, F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), _count() - ddof)))

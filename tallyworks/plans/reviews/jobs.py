@@ -50,8 +50,8 @@ def load_all_columns(spark: SparkSession, csv_path: str, collection: str, time:
 def load_new_files(spark: SparkSession, csv_folder: str, collection: str, file_date: date | None = None) -> None:
     """Clean and append the files that no earlier run of this job has loaded, each exactly once."""
 
-    def write(paths: list[str], folder: str) -> None:
-        export_json(read_cleaned_csv(spark, paths, file_date), folder)
+    def write(session: SparkSession, paths: list[str], folder: str) -> None:
+        export_json(read_cleaned_csv(session, paths, file_date), folder)
 
     append_new_files(spark, csv_folder, write, streamed_part(collection), f"{collection}/progress")
 
