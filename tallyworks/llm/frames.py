@@ -19,13 +19,21 @@ _WHILE_STORING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
+# A table is bucketed because it is read whole several times, so it is also kept ready to read. A task writes only
+# a few buckets, and need not sort its rows by bucket first.
+_WHILE_BUCKETING = {
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 # A table with fewer bytes than this per core is likely to be read by too few tasks.
 _BYTES_PER_CORE = 1 << 22
 
 
 def store(df: DataFrame, bucketed_by: str | None = None) -> DataFrame:
     """Compute rows into a scratch table, splitting skewed joins, and free the shuffle files that took."""
-    with settings(df.sparkSession, _WHILE_STORING):
+    with settings(df.sparkSession, _WHILE_STORING | (_WHILE_BUCKETING if bucketed_by else {})):
         return materialize_bucketed(df, bucketed_by) if bucketed_by else materialize(df)
 
 

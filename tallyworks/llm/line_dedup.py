@@ -35,7 +35,7 @@ def _has_text(line: Column) -> Column:
 
 
 def _wide(line: Column) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+    return F.encode(line, "UTF-32")
 
 
 def _last_start(wide: Column, width: int) -> Column:
@@ -53,36 +53,64 @@ def shingle_hashes(line: Column, width: int) -> Column:
     return let(_wide(line), hashes)
 
 
-def _signed(lines: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """Each line's ``buckets``, which are the hashes of its signature's bands, and its ``tag``.
+def _on_circle(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 2)
 
-    One hash function serves the whole signature (Shrivastava and Li, 2014): each value is the first hash after
-    one of some evenly spaced marks on a circle. Hashes far behind their mark could hardly come first, and are
-    spared the aggregate.
+
+def _signatures(points: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Each node's ``buckets``, which are the hashes of its signature's bands, and its ``tag``.
+
+    One hash function serves the whole signature (Shrivastava and Li, 2014): each value is the first ``point``
+    after one of some evenly spaced marks. A signature is ``sparse`` if over a quarter of the arcs have no point.
     """
     count = bands * rows
     arc = _CIRCLE // count
-    reach = F.least(F.lit(1.0), _CONTENDERS * count * _CHAR_BYTES / F.col("last")) * arc
-    shingle = F.substring("wide", F.col("start"), width * _CHAR_BYTES)
-    contenders = (
+    values = [F.min((F.col("point") - mark * arc).bitwiseAND(_CIRCLE - 1)) for mark in range(count)]
+    buckets = F.array(*[F.xxhash64(*values[band::bands]) for band in range(bands)])
+    tag = sum(F.shiftleft(value.bitwiseAND(7), 3 * place) for place, value in enumerate(values[:_TAGGED]))
+    sparse = sum((value >= arc).cast("int") for value in values) > count / 4
+    return points.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"), sparse.alias("sparse"))
+
+
+def _contenders(lines: DataFrame, width: int, marks: int) -> DataFrame:
+    """Each line's first ``point``, and those so close behind a mark that they may come first in a line that long."""
+    arc = _CIRCLE // marks
+    reach = F.least(F.lit(1.0), _CONTENDERS * marks * _CHAR_BYTES / F.col("last")) * arc
+    return (
         lines.select("node", _wide(F.col("line")).alias("wide"))
         .withColumn("last", _last_start(F.col("wide"), width))
         .withColumn("reach", reach.cast("bigint"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES))))
-        .withColumn("hash", F.shiftrightunsigned(F.xxhash64(shingle), 2))
-        .where(F.col("hash") % arc <= F.col("reach"))
+        .withColumn("point", _on_circle(F.xxhash64(F.substring("wide", F.col("start"), width * _CHAR_BYTES))))
+        .where((F.col("point") % arc <= F.col("reach")) | (F.col("start") == 1))
     )
-    signature = [F.min((F.col("hash") - mark * arc).bitwiseAND(_CIRCLE - 1)) for mark in range(count)]
-    buckets = F.array(*[F.xxhash64(*signature[band::bands]) for band in range(bands)])
-    tag = sum(F.shiftleft(value.bitwiseAND(7), 3 * place) for place, value in enumerate(signature[:_TAGGED]))
-    return contenders.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"))
 
 
-def _tags_agree(a: Column, b: Column, threshold: float) -> Column:
+def _candidates(lines: DataFrame, width: int, bands: int, rows: int) -> list[DataFrame]:
+    """Two stored tables of the lines that may have a partner: all of them, and the ``sparse`` ones signed anew.
+
+    Signing from the contenders spares the aggregate most of its work. A line that repeats itself has fewer
+    shingles than its length suggests, and so too few contenders. It gets further buckets from all its shingles.
+    """
+    signed = store(_signatures(_contenders(lines, width, bands * rows), bands, rows))
+    marked = signed.drop("buckets").join(shared_buckets(signed).hint("shuffle_hash"), "node", "left")
+    wanted = marked.fillna({"weight": 0}).where("sparse OR weight > 0")
+    fetched = store(lines.withColumnRenamed("line", "content").join(wanted.hint("shuffle_hash"), "node"))
+    release(signed)
+    sparse = fetched.where("sparse")
+    hashes = sparse.select("node", F.array_distinct(shingle_hashes(F.col("content"), width)).alias("hashes"))
+    points = hashes.withColumn("hash", F.explode_outer("hashes")).withColumn("point", _on_circle(F.col("hash")))
+    thorough = _signatures(points, bands, rows).selectExpr("node", "buckets AS further", "tag")
+    buckets = F.array_union("further", F.coalesce("buckets", F.array()))
+    anew = sparse.drop("tag").join(thorough, "node").withColumn("buckets", buckets)
+    return [fetched, store(anew.select(fetched.columns))]
+
+
+def _tags_agree(a: Column, b: Column, threshold: float, standard_errors: float = _STANDARD_ERRORS) -> Column:
     bits = a.bitwiseXOR(b)
     folded = bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseOR(F.shiftright(bits, 2))
     chance = (1 - threshold) * 7 / 8
-    most = _TAGGED * chance + _STANDARD_ERRORS * math.sqrt(_TAGGED * chance * (1 - chance))
+    most = _TAGGED * chance + standard_errors * math.sqrt(_TAGGED * chance * (1 - chance))
     return F.bit_count(folded.bitwiseAND(int("001" * _TAGGED, 2))) <= most
 
 
@@ -97,16 +125,14 @@ def _distinct_lines(docs: DataFrame, key: Column, text: str) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, threshold: float, width: int, bands: int, rows: int) -> DataFrame:
     """The ``place`` of each distinct line that is not the first of its group."""
-    signed = store(_signed(lines, width, bands, rows))
-    shared = store(signed.select("node", "tag").join(shared_buckets(signed).hint("shuffle_hash"), "node"))
-    release(signed)
-    items = store(lines.withColumnRenamed("line", "content").join(shared.hint("shuffle_hash"), "node"))
+    fetched, anew = _candidates(lines, width, bands, rows)
+    items = fetched.where("NOT sparse").union(anew)
     plausible, shingles = partial(_tags_agree, threshold=threshold), partial(shingle_hashes, width=width)
-    forest = Linker(items, threshold, plausible, shingles).forest()
+    forest = Linker(items, threshold, plausible, partial(plausible, standard_errors=1), shingles).forest()
     rooted = union_find.find(items.select("node", "place"), forest)
     grouped = join_figures(rooted, rooted.groupBy("root").agg(F.min("place").alias("first")), "root")
     repeats = store(grouped.where(F.col("place") != F.col("first")).select("place"))
-    release(shared, items, forest)
+    release(fetched, anew, forest)
     return repeats
 
 
@@ -122,8 +148,8 @@ def remove_repeated_lines(
     """Keep only the first line, by id and then by position, of each group of equal or similar lines.
 
     Lines end at line feeds and are compared as they are. Two are linked if the Jaccard similarity of their
-    shingles is ``threshold`` or more, and chains of links make a group. The default bands propose 99.7% of the
-    pairs at 0.8 and 99.997% at 0.9.
+    shingles is ``threshold`` or more, and chains of links make a group. The default bands find over 99% of the
+    pairs right at 0.8, and all but about one in ten thousand at 0.9.
 
     Adds ``n_lines``, ``n_removed_lines`` and the remaining lines as ``kept_text``. Blank lines always stay and are
     not counted. A null text has no lines and stays null. Null ids rank last, and texts that share an id have a
@@ -143,7 +169,7 @@ def remove_repeated_lines(
     release(lines, repeats)
 
     def fields(match: Column) -> Column:
-        indexes = F.coalesce(match["indexes"], F.array())
+        whole, indexes = F.col(text), F.coalesce(match["indexes"], F.array())
 
         def rebuilt(parts: Column, blank: Column) -> Column:
             n_lines = F.coalesce(F.array_size(parts) - F.array_size(blank), F.lit(0)).cast("bigint")
@@ -151,7 +177,7 @@ def remove_repeated_lines(
             return F.struct(
                 n_lines.alias("n_lines"),
                 (n_lines - F.size(indexes)).alias("n_removed_lines"),
-                F.array_join(remaining, "\n").alias("kept_text"),
+                F.when(n_lines > F.size(indexes), F.array_join(remaining, "\n")).otherwise(whole).alias("kept_text"),
             )
 
         def blank_lines(parts: Column) -> Column:

@@ -119,6 +119,7 @@ class Linker:
     Attributes:
         items: A stored result of ``shared_buckets``, with each node's ``content`` and one number as ``tag`` added.
         plausible: Tells from two tags whether their sets may be similar.
+        likely: A stricter test of that kind, for a set and its leader. What it turns down is looked at again later.
         shingles: Gives the 64-bit shingle hashes of a content, which may repeat.
         screen: Drops further pairs that are not worth verifying.
         parities: Does what ``summed_parities`` does.
@@ -127,6 +128,7 @@ class Linker:
     items: DataFrame
     threshold: float
     plausible: Callable[[Column, Column], Column]
+    likely: Callable[[Column, Column], Column] | None = None
     shingles: Callable[[Column], Column] = lambda content: content
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
     parities: Callable[[DataFrame], DataFrame] = summed_parities
@@ -181,12 +183,12 @@ class Linker:
             return store(sets.select("a", "b", similar.alias("similar")))
 
     def _leaders(self) -> DataFrame:
-        """Each node ``a`` with the heaviest plausible one, ``b``, among the other nodes that lead its buckets."""
+        """Each node ``a`` with the heaviest likely one, ``b``, among the other nodes that lead its buckets."""
         members = self.items.select("node", "tag", "weight", F.explode("buckets").alias("bucket"))
         leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node", "tag")).alias("leader"))
         led = join_figures(members.drop("weight"), leaders, "bucket").where(F.col("node") != F.col("leader.node"))
-        plausible = led.where(self.plausible(F.col("tag"), F.col("leader.tag")))
-        return plausible.groupBy(F.col("node").alias("a")).agg(F.max("leader")["node"].alias("b"))
+        likely = led.where((self.likely or self.plausible)(F.col("tag"), F.col("leader.tag")))
+        return likely.groupBy(F.col("node").alias("a")).agg(F.max("leader")["node"].alias("b"))
 
     def _sets(self, members: DataFrame) -> DataFrame:
         nodes = self.items.select("node", "tag", "content").join(members.select("node", "root").distinct(), "node")

@@ -45,6 +45,13 @@ def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below(spark):
     assert sum(removed[:1000]) >= 990 and not any(removed[1000:])
 
 
+def test_lines_that_repeat_themselves_are_compared_by_their_few_shingles(spark):
+    rng = random.Random(10)
+    phrases = ["".join(rng.choices("abcdefghij", k=rng.randint(20, 400))) for _ in range(200)]
+    texts = [f"{phrase * 40}\n{phrase * rng.randint(3, 30)}!" for phrase in phrases]
+    assert [row.kept_text for row in by_id(remove_repeated_lines(documents(spark, texts)))] == [p * 40 for p in phrases]
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(1), 40_000)
     texts = [None, "", " \n\n", "a\n\na\n \nb\n", "c\nc", "c\nc", long, long + "!", "b\nd"]
