@@ -1,4 +1,4 @@
-"""Removing repeated and nearly repeated lines from a corpus, with DataFrame functions only.
+"""Removing repeated and nearly repeated lines from a corpus.
 
 Equal lines are folded first. Each distinct line gets a MinHash signature of its character shingles, bands of the
 signature propose partners, the Jaccard similarity of the whole shingle sets decides, and union-find joins the
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import union_find
 from tallyworks.llm.frames import document_key, extend_from, join_figures, let, store
+from tallyworks.llm.line_signatures import sign_lines
 from tallyworks.llm.linking import Linker, shared_buckets
-from tallyworks.sources.folders import release
+from tallyworks.sources.folders import release, scratch_scope
 
 # Lines are cut as UTF-32, in which the place of a character is known without reading up to it.
 _CHAR_BYTES = 4
@@ -22,9 +23,6 @@ _CHAR_BYTES = 4
 # Shingle hashes are points on a circle of this size.
 _CIRCLE = 1 << 62
 
-# About this many of a long line's hashes compete for each value of its signature.
-_CONTENDERS = 2.5
-
 # A line's tag packs three bits each of so many values. Two lines are verified unless their tags put them this
 # many standard errors below the threshold.
 _TAGGED, _STANDARD_ERRORS = 21, 4
@@ -38,72 +36,45 @@ def _wide(line: Column) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _last_start(wide: Column, width: int) -> Column:
-    """Where the last shingle starts. A line shorter than a shingle is one."""
-    return F.greatest(F.length(wide) - width * _CHAR_BYTES, F.lit(0)) + 1
-
-
-def shingle_hashes(line: Column, width: int) -> Column:
-    """The hashes of a line's runs of ``width`` characters."""
+def _starts(wide: Column, width: int) -> Column:
+    """Where the shingles start. A line shorter than a shingle is one."""
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - width * _CHAR_BYTES, F.lit(0)) + 1, F.lit(_CHAR_BYTES))
 
-    def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width * _CHAR_BYTES)))
 
-    return let(_wide(line), hashes)
+def _hash_at(wide: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(F.substring(wide, start, width * _CHAR_BYTES))
 
 
-def _on_circle(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 2)
+def shingle_hashes(line: Column, width: int) -> Column:
+    """The hashes of a line's runs of ``width`` characters."""
+    return let(_wide(line), lambda wide: F.transform(_starts(wide, width), lambda start: _hash_at(wide, start, width)))
 
 
-def _signatures(points: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Each node's ``buckets``, which are the hashes of its signature's bands, and its ``tag``.
+def _sign_natively(lines: DataFrame, width: int, bands: int, rows: int, tagged: int) -> DataFrame:
+    """Each line's ``buckets``, which are the hashes of its signature's bands, and its ``tag``.
 
-    One hash function serves the whole signature (Shrivastava and Li, 2014): each value is the first ``point``
-    after one of some evenly spaced marks. A signature is ``sparse`` if over a quarter of the arcs have no point.
+    One hash function serves the whole signature (Shrivastava and Li, 2014): each value is the first shingle's
+    ``point`` after one of some evenly spaced marks on a circle.
     """
-    count = bands * rows
-    arc = _CIRCLE // count
-    values = [F.min((F.col("point") - mark * arc).bitwiseAND(_CIRCLE - 1)) for mark in range(count)]
-    buckets = F.array(*[F.xxhash64(*values[band::bands]) for band in range(bands)])
-    tag = sum(F.shiftleft(value.bitwiseAND(7), 3 * place) for place, value in enumerate(values[:_TAGGED]))
-    sparse = sum((value >= arc).cast("int") for value in values) > count / 4
-    return points.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"), sparse.alias("sparse"))
-
-
-def _contenders(lines: DataFrame, width: int, marks: int) -> DataFrame:
-    """Each line's first ``point``, and those so close behind a mark that they may come first in a line that long."""
-    arc = _CIRCLE // marks
-    reach = F.least(F.lit(1.0), _CONTENDERS * marks * _CHAR_BYTES / F.col("last")) * arc
-    return (
+    points = (
         lines.select("node", _wide(F.col("line")).alias("wide"))
-        .withColumn("last", _last_start(F.col("wide"), width))
-        .withColumn("reach", reach.cast("bigint"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES))))
-        .withColumn("point", _on_circle(F.xxhash64(F.substring("wide", F.col("start"), width * _CHAR_BYTES))))
-        .where((F.col("point") % arc <= F.col("reach")) | (F.col("start") == 1))
+        .withColumn("start", F.explode(_starts(F.col("wide"), width)))
+        .withColumn("point", F.shiftrightunsigned(_hash_at(F.col("wide"), F.col("start"), width), 2))
     )
+    marks = [mark * _CIRCLE // (bands * rows) for mark in range(bands * rows)]
+    values = [F.min((F.col("point") - mark).bitwiseAND(_CIRCLE - 1)) for mark in marks]
+    buckets = F.array(*[F.xxhash64(*values[band::bands]) for band in range(bands)])
+    tag = sum(F.shiftleft(value.bitwiseAND(7), 3 * place) for place, value in enumerate(values[:tagged]))
+    return points.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"))
 
 
-def _candidates(lines: DataFrame, width: int, bands: int, rows: int) -> list[DataFrame]:
-    """Two stored tables of the lines that may have a partner: all of them, and the ``sparse`` ones signed anew.
-
-    Signing from the contenders spares the aggregate most of its work. A line that repeats itself has fewer
-    shingles than its length suggests, and so too few contenders. It gets further buckets from all its shingles.
-    """
-    signed = store(_signatures(_contenders(lines, width, bands * rows), bands, rows))
-    marked = signed.drop("buckets").join(shared_buckets(signed).hint("shuffle_hash"), "node", "left")
-    wanted = marked.fillna({"weight": 0}).where("sparse OR weight > 0")
-    fetched = store(lines.withColumnRenamed("line", "content").join(wanted.hint("shuffle_hash"), "node"))
+def _candidates(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """The stored lines that share a bucket, with their text as ``content``."""
+    signed = store(signed)
+    shared = signed.drop("buckets").join(shared_buckets(signed).hint("shuffle_hash"), "node")
+    items = store(lines.withColumnRenamed("line", "content").join(shared.hint("shuffle_hash"), "node"))
     release(signed)
-    sparse = fetched.where("sparse")
-    hashes = sparse.select("node", F.array_distinct(shingle_hashes(F.col("content"), width)).alias("hashes"))
-    points = hashes.withColumn("hash", F.explode_outer("hashes")).withColumn("point", _on_circle(F.col("hash")))
-    thorough = _signatures(points, bands, rows).selectExpr("node", "buckets AS further", "tag")
-    buckets = F.array_union("further", F.coalesce("buckets", F.array()))
-    anew = sparse.drop("tag").join(thorough, "node").withColumn("buckets", buckets)
-    return [fetched, store(anew.select(fetched.columns))]
+    return items
 
 
 def _tags_agree(a: Column, b: Column, threshold: float, standard_errors: float = _STANDARD_ERRORS) -> Column:
@@ -123,17 +94,23 @@ def _distinct_lines(docs: DataFrame, key: Column, text: str) -> DataFrame:
     return store(firsts, bucketed_by="node")
 
 
-def _near_repeats(lines: DataFrame, threshold: float, width: int, bands: int, rows: int) -> DataFrame:
+def _near_repeats(items: DataFrame, threshold: float, width: int) -> DataFrame:
     """The ``place`` of each distinct line that is not the first of its group."""
-    fetched, anew = _candidates(lines, width, bands, rows)
-    items = fetched.where("NOT sparse").union(anew)
     plausible, shingles = partial(_tags_agree, threshold=threshold), partial(shingle_hashes, width=width)
     forest = Linker(items, threshold, plausible, partial(plausible, standard_errors=1), shingles).forest()
     rooted = union_find.find(items.select("node", "place"), forest)
     grouped = join_figures(rooted, rooted.groupBy("root").agg(F.min("place").alias("first")), "root")
-    repeats = store(grouped.where(F.col("place") != F.col("first")).select("place"))
-    release(fetched, anew, forest)
-    return repeats
+    return grouped.where(F.col("place") != F.col("first")).select("place")
+
+
+def _staying(lines: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The ``indexes`` of the lines that each ``doc`` keeps."""
+    firsts, struck = (
+        places.select("place.*").repartition("doc").groupBy("doc").agg(F.collect_list("index").alias(name))
+        for places, name in ((lines, "indexes"), (repeats, "struck"))
+    )
+    indexes = F.array_except("indexes", F.coalesce("struck", F.array()))
+    return firsts.join(struck, "doc", "left").select("doc", indexes.alias("indexes"))
 
 
 def remove_repeated_lines(
@@ -144,6 +121,7 @@ def remove_repeated_lines(
     rows: int = 3,
     id_column: str = "doc_id",
     text: str = "text",
+    sign_in_python: bool = False,
 ) -> DataFrame:
     """Keep only the first line, by id and then by position, of each group of equal or similar lines.
 
@@ -154,19 +132,18 @@ def remove_repeated_lines(
     Adds ``n_lines``, ``n_removed_lines`` and the remaining lines as ``kept_text``. Blank lines always stay and are
     not counted. A null text has no lines and stays null. Null ids rank last, and texts that share an id have a
     fixed order; rows that repeat both id and text are one document and get the same result.
+
+    By default only DataFrame functions run. ``sign_in_python`` leaves the signatures to NumPy, which is cheaper.
     """
     if not 0 < threshold <= 1 or min(shingle_chars, bands, rows) < 1:
         raise ValueError("the threshold lies above 0 and up to 1, and shingles and bands cannot be empty")
     key = document_key(id_column, text)
-    lines = _distinct_lines(docs, key, text)
-    repeats = _near_repeats(lines, threshold, shingle_chars, bands, rows)
-    firsts, struck = (
-        places.select("place.*").repartition("doc").groupBy("doc").agg(F.collect_list("index").alias(name))
-        for places, name in ((lines, "indexes"), (repeats, "struck"))
-    )
-    staying = F.array_except("indexes", F.coalesce("struck", F.array()))
-    kept = store(firsts.join(struck, "doc", "left").select("doc", staying.alias("indexes")))
-    release(lines, repeats)
+    sign = sign_lines if sign_in_python else _sign_natively
+    with scratch_scope() as kept:
+        lines = _distinct_lines(docs, key, text)
+        items = _candidates(lines, sign(lines, shingle_chars, bands, rows, _TAGGED))
+        repeats = _near_repeats(items, threshold, shingle_chars)
+        kept.append(staying := store(_staying(lines, repeats)))
 
     def fields(match: Column) -> Column:
         whole, indexes = F.col(text), F.coalesce(match["indexes"], F.array())
@@ -185,4 +162,4 @@ def remove_repeated_lines(
 
         return let(F.split(text, "\n"), lambda parts: let(blank_lines(parts), partial(rebuilt, parts)))
 
-    return extend_from(docs, key, kept, fields)
+    return extend_from(docs, key, staying, fields)

@@ -121,7 +121,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier one."""
-    cleaned = remove_repeated_lines(_documents(spark, folder))
+    cleaned = remove_repeated_lines(_documents(spark, folder), sign_in_python=True)
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", F.col("kept_text").alias("text"))
 
 

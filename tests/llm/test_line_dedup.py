@@ -1,4 +1,7 @@
 import random
+from functools import partial
+
+import pytest
 
 from tallyworks.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import (
@@ -12,6 +15,11 @@ from tests.llm.corpus import (
 )
 
 
+@pytest.fixture(params=[False, True], ids=["native", "numpy"])
+def remove(request):
+    return partial(remove_repeated_lines, sign_in_python=request.param)
+
+
 def plain_texts(texts):
     lines = {(doc, at): line for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
     sets = {place: {line[at : at + 8] for at in range(max(len(line) - 7, 1))} for place, line in lines.items()}
@@ -22,7 +30,7 @@ def plain_texts(texts):
     ]
 
 
-def test_kept_lines_equal_those_of_comparing_all_pairs(spark, as_if_large):
+def test_kept_lines_equal_those_of_comparing_all_pairs(spark, as_if_large, remove):
     rng = random.Random(8)
     footer, drifting = prose(rng, 25), prose(rng, 50)
     lines = [prose(rng, rng.randint(1, 60)) for _ in range(100)] + [footer] * 60 + ["ok", "ok", "OK", "\U0001f600" * 9]
@@ -31,32 +39,32 @@ def test_kept_lines_equal_those_of_comparing_all_pairs(spark, as_if_large):
     lines += [f"This entry was posted in the general forum by member {rng.getrandbits(40)}" for _ in range(76)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
-    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    rows = by_id(remove(documents(spark, texts)))
     assert [row.kept_text for row in rows] == plain_texts(texts)
     assert all((row.n_lines, row.n_removed_lines) == (5, 5 - len(row.kept_text.splitlines())) for row in rows)
 
 
-def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below(spark):
+def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below(spark, remove):
     rng = random.Random(9)
     lines = ["".join(rng.choices("abcdefghij中é\U0001f600", k=107)) for _ in range(1200)]
     # A line has 100 shingles, of which its first 87 characters have 80.
     texts = [f"{line}\n{line[:87]}" for line in lines[:1000]] + [f"{line}\n{line[:86]}" for line in lines[1000:]]
-    removed = [row.n_removed_lines for row in by_id(remove_repeated_lines(documents(spark, texts)))]
+    removed = [row.n_removed_lines for row in by_id(remove(documents(spark, texts)))]
     assert sum(removed[:1000]) >= 990 and not any(removed[1000:])
 
 
-def test_lines_that_repeat_themselves_are_compared_by_their_few_shingles(spark):
+def test_lines_that_repeat_themselves_are_compared_by_their_few_shingles(spark, remove):
     rng = random.Random(10)
     phrases = ["".join(rng.choices("abcdefghij", k=rng.randint(20, 400))) for _ in range(200)]
     texts = [f"{phrase * 40}\n{phrase * rng.randint(3, 30)}!" for phrase in phrases]
-    assert [row.kept_text for row in by_id(remove_repeated_lines(documents(spark, texts)))] == [p * 40 for p in phrases]
+    assert [row.kept_text for row in by_id(remove(documents(spark, texts)))] == [p * 40 for p in phrases]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, remove):
     long = prose(random.Random(1), 40_000)
     texts = [None, "", " \n\n", "a\n\na\n \nb\n", "c\nc", "c\nc", long, long + "!", "b\nd"]
     docs = with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 4, 4, 5, 6, None]))
-    rows = by_id(remove_repeated_lines(docs))
+    rows = by_id(remove(docs))
     assert [(row.n_lines, row.n_removed_lines, row.kept_text) for row in rows] == [
         (0, 0, None),
         (0, 0, ""),
@@ -71,5 +79,5 @@ def test_odd_rows(spark):
     assert_clashing_columns_kept(rows)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeated_lines(documents(spark, [])).collect() == []
+def test_an_empty_table_stays_empty(spark, remove):
+    assert remove(documents(spark, [])).collect() == []
