@@ -22,6 +22,9 @@ PIECE_OF_TASK = 0.25
 # The matches of a grid join are cut into about so many tiles per task, though none with fewer matches than this.
 TILES_PER_TASK, SMALLEST_TILE = 64, 1 << 13
 
+# So many matches of one key take a task less time than dealing them out would.
+FEW_MATCHES = 1 << 16
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys too frequent for one task, as ``_key``, with the number of ``_ways`` to split each.
@@ -125,7 +128,8 @@ def _tilings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     share = counts.agg(F.sum(matches)).scalar() / (shuffle_width(left.sparkSession) * TILES_PER_TASK)
     square = F.ceil(F.sqrt(F.col("tiles") * F.col("left") / F.col("right")))
     return materialize(
-        counts.withColumn("tiles", F.ceil(matches / F.greatest(share, F.lit(SMALLEST_TILE))))
+        counts.where(matches > FEW_MATCHES)
+        .withColumn("tiles", F.ceil(matches / F.greatest(share, F.lit(SMALLEST_TILE))))
         .where("tiles > 1")
         .withColumn("_left", F.least(square, "tiles"))
         .select("_key", "_left", F.ceil(F.col("tiles") / F.col("_left")).alias("_right"))
@@ -138,12 +142,13 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: s
     Tiles follow the number of matches, which can be vast even where both sides are small.
     """
     tilings = _tilings(left, right, keys)
+    tasks = shuffle_width(left.sparkSession)
     if tilings.isEmpty():
-        return left.join(right, list(keys))
+        return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
     left_ways, right_ways = (tilings.select("_key", F.col(side).alias("_ways")) for side in ("_left", "_right"))
     left, right = _salted(left, right, left_ways, keys, [left_id], "_left_salt")
     right, left = _salted(right, left, right_ways, keys, [right_id], "_right_salt")
-    tile, tasks = [*keys, "_left_salt", "_right_salt"], shuffle_width(left.sparkSession)
+    tile = [*keys, "_left_salt", "_right_salt"]
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop(*tile[-2:])
 
 
