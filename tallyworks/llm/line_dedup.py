@@ -20,9 +20,6 @@ from tallyworks.sources.folders import release, scratch_scope
 # Lines are cut as UTF-32, in which the place of a character is known without reading up to it.
 _CHAR_BYTES = 4
 
-# Shingle hashes are points on a circle of this size.
-_CIRCLE = 1 << 62
-
 # A line's tag packs three bits each of so many values. Two lines are verified unless their tags put them this
 # many standard errors below the threshold.
 _TAGGED, _STANDARD_ERRORS = 21, 4
@@ -53,19 +50,18 @@ def shingle_hashes(line: Column, width: int) -> Column:
 def _sign_natively(lines: DataFrame, width: int, bands: int, rows: int, tagged: int) -> DataFrame:
     """Each line's ``buckets``, which are the hashes of its signature's bands, and its ``tag``.
 
-    One hash function serves the whole signature (Shrivastava and Li, 2014): each value is the first shingle's
-    ``point`` after one of some evenly spaced marks on a circle.
+    Each value is the least hash of the shingles under a seed of its own. That keeps the values independent
+    however few shingles a line has, so one differing shingle seldom breaks every band.
     """
-    points = (
+    shingles = (
         lines.select("node", _wide(F.col("line")).alias("wide"))
         .withColumn("start", F.explode(_starts(F.col("wide"), width)))
-        .withColumn("point", F.shiftrightunsigned(_hash_at(F.col("wide"), F.col("start"), width), 2))
+        .withColumn("shingle", _hash_at(F.col("wide"), F.col("start"), width))
     )
-    marks = [mark * _CIRCLE // (bands * rows) for mark in range(bands * rows)]
-    values = [F.min((F.col("point") - mark).bitwiseAND(_CIRCLE - 1)) for mark in marks]
+    values = [F.min(F.xxhash64(F.lit(seed), "shingle")) for seed in range(bands * rows)]
     buckets = F.array(*[F.xxhash64(*values[band::bands]) for band in range(bands)])
     tag = sum(F.shiftleft(value.bitwiseAND(7), 3 * place) for place, value in enumerate(values[:tagged]))
-    return points.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"))
+    return shingles.groupBy("node").agg(buckets.alias("buckets"), tag.alias("tag"))
 
 
 def _candidates(lines: DataFrame, signed: DataFrame) -> DataFrame:
@@ -126,8 +122,8 @@ def remove_repeated_lines(
     """Keep only the first line, by id and then by position, of each group of equal or similar lines.
 
     Lines end at line feeds and are compared as they are. Two are linked if the Jaccard similarity of their
-    shingles is ``threshold`` or more, and chains of links make a group. The default bands find over 99% of the
-    pairs right at 0.8, and all but about one in ten thousand at 0.9.
+    shingles is ``threshold`` or more, and chains of links make a group. Whatever the lines' length, the default
+    bands miss about one pair in 300 right at 0.8, and one in 30,000 at 0.9.
 
     Adds ``n_lines``, ``n_removed_lines`` and the remaining lines as ``kept_text``. Blank lines always stay and are
     not counted. A null text has no lines and stays null. Null ids rank last, and texts that share an id have a

@@ -9,28 +9,24 @@ from pyspark.sql import DataFrame
 from tallyworks.llm.arrays import chain, lists, mix, offsets_of, portions, ranges
 from tallyworks.llm.workers import batched
 
-_NO_POINT = np.iinfo(np.uint64).max
-
 # Small portions stay within the processor's cache.
 _PORTION_BYTES = 1 << 15
 
 
-def _least_points(lines: list[str], width: int, arcs: int) -> np.ndarray:
-    """For each line and each arc of the circle of hashes, the first shingle hash from the arc's start on."""
+def _least_hashes(lines: list[str], width: int, count: int) -> np.ndarray:
+    """For each line, its least shingle hash under each of ``count`` independent hash functions."""
     padded = [line.ljust(width, "\n") for line in lines]
     codes = np.frombuffer("".join([*padded, "\n" * (width - 1)]).encode("utf-32-le"), np.uint32).astype(np.uint64)
     bounds = offsets_of([len(line) for line in padded])
-    points = np.ones(bounds[-1], np.uint64)
+    runs = np.ones(bounds[-1], np.uint64)
     for step in range(width):
-        points *= 0x9E3779B97F4A7C15
-        points += codes[step : step + len(points)]
-    points = mix(points)
-    points[ranges(bounds[1:] - width + 1, np.full(len(lines), width - 1))] = _NO_POINT
-    cells = np.repeat(np.arange(len(lines)) * arcs, np.diff(bounds)) + ((points >> 32) * arcs >> 32).view(np.int64)
-    least = np.full((len(lines), arcs), _NO_POINT, np.uint64)
-    np.minimum.at(least.ravel(), cells, points)
-    following = np.minimum.accumulate(least[:, ::-1], axis=1)[:, ::-1]
-    return np.where(following == _NO_POINT, following[:, :1], following)
+        runs *= 0x9E3779B97F4A7C15
+        runs += codes[step : step + len(runs)]
+    sizes = np.diff(bounds) - width + 1
+    shingles, starts = mix(runs[ranges(bounds[:-1], sizes)]), offsets_of(sizes)[:-1]
+    factors = mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
+    # A product's low bits follow from its shingle's, so they are scrambled before they serve as a tag.
+    return mix(np.stack([np.minimum.reduceat(shingles * factor, starts) for factor in factors], axis=1))
 
 
 def sign_lines(lines: DataFrame, width: int, bands: int, rows: int, tagged: int) -> DataFrame:
@@ -40,7 +36,7 @@ def sign_lines(lines: DataFrame, width: int, bands: int, rows: int, tagged: int)
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches):
             parts = portions([texts], _PORTION_BYTES)
-            values = np.concatenate([_least_points(part.to_pylist(), width, bands * rows) for part in parts])
+            values = np.concatenate([_least_hashes(part.to_pylist(), width, bands * rows) for part in parts])
             buckets = np.arange(1, bands + 1, dtype=np.uint64)
             for row in np.hsplit(values, rows):
                 buckets = chain(buckets, row)

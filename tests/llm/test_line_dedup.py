@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -53,6 +54,16 @@ def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below(spark, remov
     assert sum(removed[:1000]) >= 990 and not any(removed[1000:])
 
 
+def test_short_lines_are_found_as_surely_as_long_ones(spark, remove):
+    rng, lengths, pairs = random.Random(11), range(12, 31), 500
+    lines = ["".join(rng.choices("abcdefghij中é\U0001f600", k=length)) for length in lengths for _ in range(pairs)]
+    # The second line, of 11 characters or more, lacks up to a fifth of the first one's shingles.
+    texts = [f"{line}\n{line[: -((len(line) - 7) // 5)]}" for line in lines]
+    rows = by_id(remove(documents(spark, texts)))
+    missed = Counter(len(line) for line, row in zip(lines, rows, strict=True) if not row.n_removed_lines)
+    assert missed.total() <= 0.005 * len(lines) and all(count <= 0.02 * pairs for count in missed.values()), missed
+
+
 def test_lines_that_repeat_themselves_are_compared_by_their_few_shingles(spark, remove):
     rng = random.Random(10)
     phrases = ["".join(rng.choices("abcdefghij", k=rng.randint(20, 400))) for _ in range(200)]
