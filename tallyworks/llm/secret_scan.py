@@ -4,6 +4,7 @@ A generous pattern proposes candidates. Most are long words, identifiers, checks
 random forest learns from labelled findings to tell those from real secrets. Its trees are compiled into SQL.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,12 +15,17 @@ from pyspark.sql import functions as F
 from tallyworks.llm.frames import extend, let, spare_name, text_of
 from tallyworks.llm.trees import Tree, as_sql, trees_of
 
+# How a URL, a key block, or a key behind a name or a bracket begins. Taken as one value, these would hide a key.
+_ENCLOSING = r"//|-----BEGIN |(?:[\w+.-]*+:|[\[{`*]++)(?://|[A-Za-z0-9_+/-]{20})"
+
 # A private key block, a value that is assigned with or without quotes, or any long run of key characters.
+# A look-behind cannot span any number of blanks, so a match may begin with some that are not part of the candidate.
 CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
         r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",
         r"""(?<==)[^\s"'&;,<>()=]{8,}+={0,2}""",
+        rf"""(?<=[=:])[ \t]*+(?!{_ENCLOSING})[^\s"'&;,<>()=]{{8,}}+={{0,2}}""",
         r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+){0,2}+={0,2}",
     ]
 )
@@ -27,6 +33,9 @@ CANDIDATE = "|".join(
 # So many characters on either side of a candidate are its neighbourhood.
 CONTEXT_CHARS = 40
 
+# A candidate has eight characters or more, so this many others fill one side of a neighbourhood.
+_NEIGHBOURS = math.ceil(CONTEXT_CHARS / 8)
+
 # Words that are common in identifiers, paths and placeholders, and frequent endings of English words.
 DICTIONARY = """
     abstract access account admin api app application auth base blob build cache change class client code com
@@ -88,6 +97,25 @@ def _running_totals(numbers: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), numbers, doubled)
 
 
+def _values_and_gaps(text: Column) -> Column:
+    """Two arrays: a text's candidates, and the stretches before, between and after them."""
+
+    def parted(matches: Column) -> Column:
+        blanks = F.transform(matches, lambda match: F.regexp_extract(match, r"^[ \t]*", 0))
+        gaps = F.zip_with(F.split(text, CANDIDATE), blanks, lambda gap, blank: F.concat_ws("", gap, blank))
+        return F.array(F.transform(matches, lambda match: F.ltrim(match, F.lit(" \t"))), gaps)
+
+    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), parted)
+
+
+def _neighbourhood(values: Column, gaps: Column, at: Column) -> Column:
+    """The text before and after a candidate. It reaches across other candidates, since its name may be one."""
+    steps, reach = range(1, _NEIGHBOURS + 1), F.lit(CONTEXT_CHARS)
+    before = [part for step in reversed(steps) for part in (F.get(values, at - step), F.get(gaps, at - step + 1))]
+    after = [part for step in steps for part in (F.get(gaps, at + step), F.get(values, at + step))]
+    return F.array(F.substr(F.concat_ws("", *before), -reach), F.left(F.concat_ws("", *after), reach))
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """A forest whose trees each vote 1 for a secret and 0 against."""
@@ -121,10 +149,11 @@ class SecretScanner:
         name, location = spare_name(docs, "scanned"), text_of(path) if path else F.lit("")
 
         def described(values: Column, gaps: Column) -> Column:
-            rows = F.transform(values, lambda value, at: features(value, gaps[at], gaps[at + 1], location))
+            sides = F.transform(values, lambda _, at: _neighbourhood(values, gaps, at))
+            rows = F.zip_with(values, sides, lambda value, side: features(value, side[0], side[1], location))
             return F.struct(values.alias("values"), gaps.alias("gaps"), rows.alias("features"))
 
-        parts = F.array(F.regexp_extract_all(text_of(text), F.lit(CANDIDATE), 0), F.split(text_of(text), CANDIDATE))
+        parts = _values_and_gaps(text_of(text))
         scanned = docs.withColumn(name, F.explode(F.array(let(parts, lambda both: described(both[0], both[1])))))
         values, gaps = F.col(name)["values"], F.col(name)["gaps"]
         ballot = " + ".join(as_sql(tree, "features") for tree in self.trees)

@@ -25,10 +25,24 @@ def scanner(spark) -> SecretScanner:
 
 def test_held_out_findings_are_told_apart(spark, scanner):
     held_out = labelled_findings(spark, 1000, seed=1).withColumn("text", F.concat("before", "candidate", "after"))
-    rows = scanner.scan(held_out.where("NOT startswith(candidate, '-')"), path="path").collect()
+    rows = scanner.scan(held_out, path="path").collect()
     flagged = [row.is_secret for row in rows if any(finding.is_secret for finding in row.findings)]
     assert sum(flagged) / len(flagged) > 0.95
-    assert sum(flagged) / sum(row.is_secret for row in rows if row.findings) > 0.95
+    assert sum(flagged) / sum(row.is_secret for row in rows) > 0.95
+
+
+def test_unquoted_values_are_masked_however_they_are_spaced(spark, scanner):
+    # Made-up settings, with a made-up password and key.
+    settings = ["password: {}", "password = {}\n", "password:{}", "password =\t{}", "password:" + " " * 30 + "{}"]
+    settings += ["db: password: {}", "env: DB_PASSWORD={}", "user: administrator\npassword: {}\nmode: production"]
+    enclosed = ["url: https://bob:{} x", "keys: [{}]", "token: `{}`"]
+    secrets = [(around, "Xk93mPq2aB7z") for around in settings] + [(around, f"ghp_{MIXED}") for around in enclosed]
+    secrets.append(("key: {}", f"-----BEGIN PRIVATE KEY-----\n{MIXED}\n-----END PRIVATE KEY-----"))
+    harmless = ["password: your_password_here", "password = ${DB_PASSWORD}", "Note: everything", "at https://host.org"]
+    rows = by_id(scanner.scan(documents(spark, [around.format(value) for around, value in secrets] + harmless)))
+    assert [row.redacted_text for row in rows] == [around.format("[SECRET]") for around, _ in secrets] + harmless
+    spans = [finding[:2] for row in rows for finding in row.findings if finding.is_secret]
+    assert spans == [(around.index("{}"), len(value)) for around, value in secrets]
 
 
 def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
