@@ -6,12 +6,14 @@ whole shop, and either way in proportion to the films' popularity there. Popular
 all customers, and a customer's own history tells, by Bayes' rule, how likely each shelf is their favourite. A
 film's parts start out equal, and are then estimated once more from the favourites of those who rented it.
 
-All customers rank a shelf alike. So a customer's candidates are the first k + seen films of each shelf that
-they know and of the overall chart, which keeps the work in proportion to the history. Every candidate is then
-scored on all of its shelves.
+All customers rank a shelf alike. So a customer starts with the first k + seen films of each shelf that
+they know and of the overall chart, and every candidate is scored on all of its shelves. The first unread entries
+bound the score of all other films. Customers for whom one of those could still be among the best k read deeper
+until none can, so the result is that of scoring every film.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tallyworks.operators.joins import count_children, skew_join
 from tallyworks.operators.ordering import total_before
 from tallyworks.operators.ranking import top_k
 from tallyworks.plans.rentals.tables import with_film
-from tallyworks.sources.folders import materialize
+from tallyworks.sources.folders import materialize, release, scratch_scope
 
 # Shelves are named by their category id. These two names are for films without one, and for the whole shop.
 UNSORTED, WHOLE_SHOP = "none", "all"
@@ -29,6 +31,9 @@ UNSORTED, WHOLE_SHOP = "none", "all"
 # Even the most loyal customers are taken to look elsewhere now and then.
 MOST_LOYALTY = 0.95
 
+# Each further reading of the charts goes this many times as deep as the last.
+_DEEPER = 4
+
 
 def _equal_parts() -> Column:
     """A film's shelves in a fixed order, each with the ``part`` of the film that stands there."""
@@ -115,16 +120,81 @@ def _with_learned_parts(films: DataFrame, tastes: DataFrame, profiles: DataFrame
     return materialize(films.drop("parts").join(gathered.select("film_id", parts.alias("parts")), "film_id"))
 
 
-def _candidates(films: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """For every customer, the first k + seen films of each shelf that they know, and of the whole shop."""
+def _charts(films: DataFrame) -> DataFrame:
+    """The films of each shelf and of the whole shop, ranked from 0 by their popularity there, the ``weight``."""
     whole = F.struct(F.lit(WHOLE_SHOP).alias("shelf"), F.lit(1.0).alias("part"))
     entries = films.select("*", F.inline(F.array_append("parts", whole)))
-    order = [F.desc(F.col("popularity") * F.col("part")), "film_id"]
-    charts = total_before(entries, ["shelf"], order, F.lit(1), "rank")
-    depths = profiles.select("customer_id", F.explode("seen").alias("shelf", "seen"))
-    wanted = count_out(depths.withColumn("depth", F.col("seen") + k), ["customer_id", "shelf"], "depth", "rank")
-    listed = materialize(charts.select("shelf", "rank", "film_id"))
-    return skew_join(wanted, listed, ["shelf", "rank"], spread_by=["customer_id"]).select("customer_id", "film_id")
+    weight = F.col("popularity") * F.col("part")
+    charts = total_before(entries, ["shelf"], [F.desc(weight), "film_id"], F.lit(1), "rank")
+    return materialize(charts.select("shelf", "rank", "film_id", weight.alias("weight")))
+
+
+def _candidates(charts: DataFrame, depths: DataFrame) -> DataFrame:
+    """For every customer, the first ``depth`` films of each of their charts."""
+    wanted = count_out(depths, ["customer_id", "shelf"], "depth", "rank")
+    return skew_join(wanted, charts, ["shelf", "rank"], spread_by=["customer_id"]).select("customer_id", "film_id")
+
+
+def _best(unseen: DataFrame, films: DataFrame, profiles: DataFrame, k: int, loyalty: float) -> DataFrame:
+    """The k of each customer's unseen films that score highest."""
+    described = skew_join(unseen, films, ["film_id"], spread_by=["customer_id"]).join(profiles, "customer_id")
+
+    def add_part(so_far: Column, one: Column) -> Column:
+        return so_far + one.part * F.coalesce(F.col("leaning")[one.shelf], F.col("leaning")[WHOLE_SHOP])
+
+    lift = 1 - loyalty + loyalty * F.aggregate("parts", F.lit(0.0), add_part)
+    # Rounding keeps the order of additions from deciding between films that are tied.
+    scored = described.withColumn("score", F.rint(lift * 1e10) / 1e10 * F.col("popularity"))
+    best = top_k(scored.select("customer_id", "film_id", "score"), [F.desc("score"), "film_id"], k, ["customer_id"])
+    return materialize(best.select("customer_id", "place", "film_id", "score"))
+
+
+def _unsettled(profiles: DataFrame, last: DataFrame, charts: DataFrame, depths: DataFrame, loyalty: float) -> DataFrame:
+    """The profiles of the customers for whom an unread film could reach the score of the ``last`` of their best.
+
+    On no chart does such a film weigh more than the first unread entry. At best it has that weight in the whole
+    shop, and as much of it as fits on the customer's likeliest shelf, then on the next, and so on.
+    """
+    unread = skew_join(depths.withColumnRenamed("depth", "rank"), charts, ["shelf", "rank"], spread_by=["customer_id"])
+    limits = unread.groupBy("customer_id").agg(
+        F.collect_list(F.struct("shelf", "weight")).alias("limits"),
+        F.max(F.when(F.col("shelf") == WHOLE_SHOP, F.col("weight"))).alias("popularity"),
+    )
+    leaning, popularity = F.col("leaning"), F.col("popularity")
+
+    def fill(so_far: Column, one: Column) -> Column:
+        placed = F.least(so_far.left, one.weight)
+        bound = so_far.bound + loyalty * placed * one.leaning
+        return F.struct((so_far.left - placed).alias("left"), bound.alias("bound"))
+
+    shelves = F.transform(
+        "limits", lambda one: F.struct(leaning[one.shelf].alias("leaning"), one.weight.alias("weight"))
+    )
+    start = F.struct(popularity.alias("left"), ((1 - loyalty) * popularity).alias("bound"))
+    bound = F.aggregate(F.sort_array(shelves, asc=False), start, fill).bound
+    # The margin covers ties and the rounding of scores.
+    within_reach = F.col("score") <= (bound + popularity * 1e-9) * (1 + 1e-9)
+    # Whoever leans towards no shelf ranks the films just as the overall chart does, ties included.
+    leans = F.array_max(F.map_values(leaning)) > leaning[WHOLE_SHOP]
+    compared = profiles.join(limits, "customer_id").join(last, "customer_id")
+    return materialize(compared.where(popularity.isNotNull() & leans & within_reach).select(profiles.columns))
+
+
+def _best_of_all(films: DataFrame, profiles: DataFrame, history: DataFrame, k: int, loyalty: float) -> DataFrame:
+    """Each customer's best k films, from reading their charts only as deep as it takes to be sure."""
+    charts, settled = _charts(films), []
+    while not settled or not profiles.isEmpty():
+        with scratch_scope() as kept:
+            depth = (F.col("seen") + k).cast("bigint") * _DEEPER ** len(settled)
+            known = profiles.select("customer_id", F.explode("seen").alias("shelf", "seen"))
+            depths = known.select("customer_id", "shelf", depth.alias("depth"))
+            best = _best(_candidates(charts, depths).subtract(history), films, profiles, k, loyalty)
+            unsettled = _unsettled(profiles, best.where(F.col("place") == k), charts, depths, loyalty)
+            kept.extend([best, unsettled])
+        settled.append(best.join(unsettled, "customer_id", "anti"))
+        profiles = unsettled
+    release(charts)
+    return reduce(lambda earlier, later: earlier.union(later), settled)
 
 
 def recommend(
@@ -145,18 +215,7 @@ def recommend(
         loyalty = _estimate_loyalty(tastes, films)
     films = _with_learned_parts(films, tastes, _profiles(tastes, customers, loyalty))
     profiles = _profiles(_tastes(films, history), customers, loyalty)
-
-    unseen = _candidates(films, profiles, k).subtract(history)
-    described = skew_join(unseen, films, ["film_id"], spread_by=["customer_id"]).join(profiles, "customer_id")
-
-    def add_part(so_far: Column, one: Column) -> Column:
-        return so_far + one.part * F.coalesce(F.col("leaning")[one.shelf], F.col("leaning")[WHOLE_SHOP])
-
-    lift = 1 - loyalty + loyalty * F.aggregate("parts", F.lit(0.0), add_part)
-    # Rounding keeps the order of additions from deciding between films that are tied.
-    scored = described.withColumn("score", F.rint(lift * 1e10) / 1e10 * F.col("popularity"))
-    best = top_k(scored.select("customer_id", "film_id", "score"), [F.desc("score"), "film_id"], k, ["customer_id"])
-    return best.select("customer_id", "place", "film_id", "score")
+    return _best_of_all(films, profiles, history, k, loyalty)
 
 
 def hit_rate(recommended: DataFrame, later_rentals: DataFrame, inventory: DataFrame) -> float | None:

@@ -143,6 +143,19 @@ def test_a_second_category_counts_wherever_it_is_listed(spark, order):
     assert_rows(recommend(rentals, inventory, films, loyalty=0.5), expected)
 
 
+def test_a_film_that_leads_no_chart_can_be_the_best(spark):
+    # Customer 0 knows shelves 7 and 8. Film 3 stands on both, behind the teens on one and the twenties on the other.
+    listed = {1: [7], 2: [8], 3: [7, 8]} | {film: [min(6 + film // 10, 9)] for film in range(10, 45)}
+    picks = [film for film, shelves in listed.items() if film > 2 for _ in range(7 if 9 in shelves else 3)] + [3] * 3
+    films = partial_frame(spark, FILMS, "film_id categories", [(f, [(c, "") for c in cs]) for f, cs in listed.items()])
+    inventory = partial_frame(spark, INVENTORY, "inventory_id film_id", [(film, film) for film in listed])
+    rentals = partial_frame(spark, RENTALS, "customer_id inventory_id", [(0, 1), (0, 2), *enumerate(picks, 1)])
+    best = sorted(row[:3] for row in rows_of(recommend(rentals, inventory, films, k=1, loyalty=0.5)))
+    assert best[0] == (0, 1, 3)
+    every_film = recommend(rentals, inventory, films, k=len(listed), loyalty=0.5)
+    assert best == sorted(row[:3] for row in rows_of(every_film.where("place = 1")))
+
+
 def test_recommendations_beat_the_overall_chart_on_later_rentals(spark, sample_tables):
     tables, earlier = RentalTables.read(spark, sample_tables), F.year("rental_date") < 2024
 
