@@ -1,10 +1,14 @@
 import random
+import re
 from collections import Counter
 from functools import partial
 
 import pytest
 
+from tallyworks.llm import frames, line_dedup, queries
 from tallyworks.llm.line_dedup import remove_repeated_lines
+from tallyworks.llm.tables import DOCUMENTS
+from tallyworks.sources.folders import materialize
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     by_id,
@@ -14,6 +18,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture(params=[False, True], ids=["native", "numpy"])
@@ -92,3 +97,27 @@ def test_odd_rows(spark, remove):
 
 def test_an_empty_table_stays_empty(spark, remove):
     assert remove(documents(spark, [])).collect() == []
+
+
+def test_the_query_runs_no_python_in_its_tasks(spark, tmp_path, monkeypatch):
+    plans, line = [], prose(random.Random(12), 30)
+
+    def note_plan(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr(frames, "materialize", note_plan)
+    documents(spark, [line, f"{line}!\nnew"]).write.parquet(DOCUMENTS.path(str(tmp_path)))
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert [row.text for row in by_id(result)] == [line, "new"]
+    assert plans and not re.search("EvalPython|InPandas|InArrow", "".join([*plans, plan_of(result)]))
+
+
+def test_a_signature_is_that_of_all_turns_however_few_are_taken_first(spark, monkeypatch):
+    rng = random.Random(14)
+    texts = [prose(rng, words) for words in range(1, 80)] + ["é", "=" * 900, "to and fro " * 90]
+    lines, signatures = frame(spark, "node BIGINT, line STRING", enumerate(texts)), []
+    for throws in (1, line_dedup._THROWS_PER_VALUE, 10_000):
+        monkeypatch.setattr(line_dedup, "_THROWS_PER_VALUE", throws)
+        signatures.append(sorted(rows_of(line_dedup._sign_natively(lines, 8, 8, 3, 21))))
+    assert len(signatures[0]) == len(texts) and signatures[0] == signatures[1] == signatures[2]
