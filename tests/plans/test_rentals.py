@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.plans.rentals import customers, jobs, queries, sql
+from tallyworks.plans.rentals import customers, jobs, queries, recommendations, sql
 from tallyworks.plans.rentals.normalized import NORMALIZED_TABLES
 from tallyworks.plans.rentals.recommendations import hit_rate, recommend
 from tallyworks.plans.rentals.tables import FILMS, INVENTORY, RENTALS, RentalTables
 from tallyworks.sources.database import execute
+from tallyworks.sources.folders import materialize
 from tests.support import assert_matches_sql, assert_rows, partial_frame, rows_of, run_sql
 
 # A tiny normalized database, made up for the test.
@@ -156,6 +157,44 @@ def test_a_film_that_leads_no_chart_can_be_the_best(spark):
     assert best == sorted(row[:3] for row in rows_of(every_film.where("place = 1")))
 
 
+def _small_shop(spark):
+    """Rentals, inventory and 60 films on up to three shelves each. Customer 1 has rented nearly all of them."""
+    listed = {film: {film % 3, film % 4, film % 5} for film in range(60)}
+    picks = [(customer, film) for customer in range(1, 30) for film in range(customer % 7, 56, customer)]
+    return (
+        partial_frame(spark, RENTALS, "customer_id inventory_id", picks),
+        partial_frame(spark, INVENTORY, "inventory_id film_id", [(film, film) for film in listed]),
+        partial_frame(spark, FILMS, "film_id categories", [(f, [(c, "") for c in cs]) for f, cs in listed.items()]),
+    )
+
+
+def _broadcast_plans(step):
+    if step.nodeName() == "BroadcastExchange":
+        yield step.toString()
+    for child in range(step.children().size()):
+        yield from _broadcast_plans(step.children().apply(child))
+
+
+def test_candidates_are_not_broadcast_however_few_customers_they_stem_from(spark, monkeypatch):
+    broadcast, threshold = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def note_broadcasts(df):
+        plan = df._jdf.queryExecution().executedPlan()
+        broadcast.extend(_broadcast_plans(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+        return materialize(df)
+
+    monkeypatch.setattr(recommendations, "materialize", note_broadcasts)
+    assert recommend(*_small_shop(spark), k=2, loyalty=0.5).count() == 29 * 2
+    assert broadcast and not [plan for plan in broadcast if "explode(seen" in plan]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def test_films_below_the_broadcast_tops_of_the_charts_are_found_too(spark, monkeypatch):
+    every_film = recommend(*_small_shop(spark), k=60, loyalty=0.5)
+    monkeypatch.setattr(recommendations, "TOP_ENTRIES", 12)
+    assert_rows(recommend(*_small_shop(spark), k=3, loyalty=0.5), rows_of(every_film.where("place <= 3")))
+
+
 def test_recommendations_beat_the_overall_chart_on_later_rentals(spark, sample_tables):
     tables, earlier = RentalTables.read(spark, sample_tables), F.year("rental_date") < 2024
 
