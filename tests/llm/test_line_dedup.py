@@ -121,3 +121,34 @@ def test_a_signature_is_that_of_all_turns_however_few_are_taken_first(spark, mon
         monkeypatch.setattr(line_dedup, "_THROWS_PER_VALUE", throws)
         signatures.append(sorted(rows_of(line_dedup._sign_natively(lines, 8, 8, 3, 21))))
     assert len(signatures[0]) == len(texts) and signatures[0] == signatures[1] == signatures[2]
+
+
+def test_a_small_edit_of_a_long_line_is_judged_from_few_shingles(spark):
+    line = prose(random.Random(15), 2000)
+    both = frame(spark, "of_a STRING, of_b STRING", [(line, f"{line[:5000]}#{line[5000:]}")])
+    parts = line_dedup._with_parts(both, 8).first()
+    assert (len(parts.middle_a), len(parts.middle_b)) == (7, 8) and len(parts.ends) < 100
+
+
+@pytest.mark.parametrize("width, percent", [(8, 80), (1, 100), (3, 95)])
+def test_verdicts_equal_those_of_the_whole_sets(spark, width, percent):
+    rng, pairs = random.Random(width), []
+
+    def piece():
+        letters = rng.choices("abcdé\U0001f600", k=rng.choice([0, 1, 2, 7, 8, 30, 90]))
+        return "".join(letters) * rng.choice([1, 1, 1, 40])
+
+    while len(pairs) < 1500:
+        head, tail, inner = piece(), piece(), piece()
+        a, b = (head + rng.choice(["", "a", piece()]) + inner + rng.choice(["", "b"]) + tail for _ in range(2))
+        if a and b and a != b:
+            pairs.append((len(pairs), 0, a, b))
+
+    def similar(*lines):
+        x, y = ({line[at : at + width] for at in range(max(len(line) - width + 1, 1))} for line in lines)
+        return 100 * len(x & y) >= percent * len(x | y)
+
+    both = frame(spark, "a BIGINT, b BIGINT, of_a STRING, of_b STRING", pairs)
+    shingles = partial(line_dedup.shingle_hashes, width=width)
+    linker = line_dedup._LineLinker(both, percent / 100, None, shingles=shingles, width=width)
+    assert sorted(rows_of(linker._judge(both))) == [(a, b, similar(*lines)) for a, b, *lines in pairs]

@@ -67,3 +67,16 @@ def test_sets_that_only_share_a_template_are_not_paired_up(spark, monkeypatch):
     monkeypatch.setattr(Linker, "_meet_in_tiles", watched)
     assert least_of_groups(sets, linker(spark, sets).forest()) == {node: node for node in sets} | {3000: 17}
     assert max(largest_buckets) <= 2
+
+
+def test_buckets_with_the_same_members_become_one_and_implausible_pairs_go(spark):
+    rows = [(1, [10, 11, 12], 0), (2, [10, 11, 12], 0), (3, [12, 13], 7), (4, [13, 14], 8), (5, [15], 0)]
+    signed = frame(spark, "node BIGINT, buckets ARRAY<BIGINT>, tag BIGINT", rows)
+    signed = signed.union(spark.range(100, 20_000).selectExpr("id", "array(id)", "0L"))
+
+    def members(shared) -> list[list[int]]:
+        buckets = shared.select("node", F.explode("buckets").alias("bucket")).groupBy("bucket")
+        return sorted(sorted(nodes) for _, nodes in buckets.agg(F.collect_list("node")).collect())
+
+    assert members(shared_buckets(signed)) == [[1, 2], [1, 2, 3], [3, 4]]
+    assert members(shared_buckets(signed, lambda a, b: a == b)) == [[1, 2], [1, 2, 3]]
